@@ -10,30 +10,39 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import (
     BooleanType,
+    DataType,
     DecimalType,
     IntegerType,
     LongType,
     StringType,
+    StructField,
+    StructType,
     TimestampNTZType,
     TimestampType,
 )
 
 from tablewright.schema import NOW, Field, ForeignKey, TableSpec
 
+ID = LongType()
+INT = IntegerType()
+TEXT = StringType()
+FLAG = BooleanType()
+TIME = TimestampNTZType()
+INSTANT = TimestampType()
 PRICE = DecimalType(10, 2)
 ORDER_TOTAL = DecimalType(12, 2)
 
-_CREATED_AT = Field("created_at", TimestampNTZType(), default=NOW)
-_UPDATED_AT = Field("updated_at", TimestampNTZType(), default=NOW)
+_CREATED_AT = Field("created_at", TIME, default=NOW)
+_UPDATED_AT = Field("updated_at", TIME, default=NOW)
 
 CUSTOMERS = TableSpec(
     "customers",
     (
-        Field("customer_id", LongType()),
-        Field("first_name", StringType(), limit=100, editable=True),
-        Field("last_name", StringType(), limit=100, editable=True),
-        Field("email", StringType(), limit=320),
-        Field("phone", StringType(), required=False, limit=20, editable=True),
+        Field("customer_id", ID),
+        Field("first_name", TEXT, limit=100, editable=True),
+        Field("last_name", TEXT, limit=100, editable=True),
+        Field("email", TEXT, limit=320),
+        Field("phone", TEXT, required=False, limit=20, editable=True),
         _CREATED_AT,
         _UPDATED_AT,
     ),
@@ -45,12 +54,12 @@ CUSTOMERS = TableSpec(
 PRODUCTS = TableSpec(
     "products",
     (
-        Field("product_id", LongType()),
-        Field("product_name", StringType(), limit=200, editable=True),
-        Field("description", StringType(), required=False, editable=True),
+        Field("product_id", ID),
+        Field("product_name", TEXT, limit=200, editable=True),
+        Field("description", TEXT, required=False, editable=True),
         Field("price", PRICE, editable=True),
-        Field("stock_quantity", IntegerType(), default=0),
-        Field("is_active", BooleanType(), default=True, editable=True),
+        Field("stock_quantity", INT, default=0),
+        Field("is_active", FLAG, default=True, editable=True),
         _CREATED_AT,
         _UPDATED_AT,
     ),
@@ -60,11 +69,11 @@ PRODUCTS = TableSpec(
 ORDERS = TableSpec(
     "orders",
     (
-        Field("order_id", LongType()),
-        Field("customer_id", LongType()),
-        Field("order_date", TimestampNTZType(), default=NOW),
+        Field("order_id", ID),
+        Field("customer_id", ID),
+        Field("order_date", TIME, default=NOW),
         Field("total_amount", ORDER_TOTAL),
-        Field("status", StringType(), limit=20, default="pending", editable=True),
+        Field("status", TEXT, limit=20, default="pending", editable=True),
         _CREATED_AT,
         _UPDATED_AT,
     ),
@@ -75,10 +84,10 @@ ORDERS = TableSpec(
 ORDER_ITEMS = TableSpec(
     "order_items",
     (
-        Field("order_item_id", LongType()),
-        Field("order_id", LongType()),
-        Field("product_id", LongType()),
-        Field("quantity", IntegerType()),
+        Field("order_item_id", ID),
+        Field("order_id", ID),
+        Field("product_id", ID),
+        Field("quantity", INT),
         Field("unit_price", PRICE),
         _CREATED_AT,
     ),
@@ -93,13 +102,13 @@ SHOP = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
 USERS = TableSpec(
     "users",
     (
-        Field("user_id", LongType()),
-        Field("username", StringType(), limit=255),
-        Field("email", StringType(), limit=320),
-        Field("password_hash", StringType()),
-        Field("profile", StringType(), required=False),
-        Field("created_at", TimestampType(), required=False, default=NOW),
-        Field("updated_at", TimestampType(), required=False, default=NOW),
+        Field("user_id", ID),
+        Field("username", TEXT, limit=255),
+        Field("email", TEXT, limit=320),
+        Field("password_hash", TEXT),
+        Field("profile", TEXT, required=False),
+        Field("created_at", INSTANT, required=False, default=NOW),
+        Field("updated_at", INSTANT, required=False, default=NOW),
     ),
     unique=("username", "email"),
     issues_keys=True,
@@ -108,9 +117,9 @@ USERS = TableSpec(
 SHORT_USERS = TableSpec(
     "short_users",
     (
-        Field("user_id", LongType()),
-        Field("username", StringType(), limit=100),
-        Field("email", StringType()),
+        Field("user_id", ID),
+        Field("username", TEXT, limit=100),
+        Field("email", TEXT),
         _CREATED_AT,
     ),
     unique=("username",),
@@ -129,39 +138,88 @@ class NumberSequence:
 INVOICE_NUMBERS = NumberSequence("invoice_number", start=1000)
 TRACKING_NUMBERS = NumberSequence("tracking_number", start=100000)
 
-LINE_CHANGES_SCHEMA = """
-    change_seq bigint, op string, order_item_id bigint,
-    order_id bigint, product_id bigint, quantity int, unit_price decimal(10,2),
-    old_order_id bigint, old_product_id bigint, old_quantity int, old_unit_price decimal(10,2),
-    changed_at timestamp_ntz, received_at timestamp_ntz
-"""
 
-STOCK_CHANGES_SCHEMA = """
-    change_id bigint, product_id bigint, quantity_change int, changed_at timestamp_ntz, received_at timestamp_ntz
-"""
+def _schema(**columns: DataType) -> StructType:
+    return StructType([StructField(name, data_type) for name, data_type in columns.items()])
+
+
+LINE_CHANGES_SCHEMA = _schema(
+    change_seq=ID,
+    op=TEXT,
+    order_item_id=ID,
+    order_id=ID,
+    product_id=ID,
+    quantity=INT,
+    unit_price=PRICE,
+    old_order_id=ID,
+    old_product_id=ID,
+    old_quantity=INT,
+    old_unit_price=PRICE,
+    changed_at=TIME,
+    received_at=TIME,
+)
 
-REQUESTS_SCHEMA = """
-    request_id bigint, kind string, customer_id bigint, order_id bigint, product_id bigint, quantity int,
-    search_text string, new_customer_id bigint, requested_at timestamp_ntz
-"""
+STOCK_CHANGES_SCHEMA = _schema(change_id=ID, product_id=ID, quantity_change=INT, changed_at=TIME, received_at=TIME)
+
+REQUESTS_SCHEMA = _schema(
+    request_id=ID,
+    kind=TEXT,
+    customer_id=ID,
+    order_id=ID,
+    product_id=ID,
+    quantity=INT,
+    search_text=TEXT,
+    new_customer_id=ID,
+    requested_at=TIME,
+)
 
-STAGED_ROWS_SCHEMA = """
-    staged_id bigint, batch_id bigint, source_dialect string, table_name string,
-    customer_id bigint, order_id bigint, product_id bigint,
-    first_name string, last_name string, email string, phone string,
-    product_name string, description string, price string, stock_quantity string, is_active string,
-    order_date string, total_amount string, status string, quantity string, unit_price string, created_at string
-"""
+STAGED_ROWS_SCHEMA = _schema(
+    staged_id=ID,
+    batch_id=ID,
+    source_dialect=TEXT,
+    table_name=TEXT,
+    customer_id=ID,
+    order_id=ID,
+    product_id=ID,
+    first_name=TEXT,
+    last_name=TEXT,
+    email=TEXT,
+    phone=TEXT,
+    product_name=TEXT,
+    description=TEXT,
+    price=TEXT,
+    stock_quantity=TEXT,
+    is_active=TEXT,
+    order_date=TEXT,
+    total_amount=TEXT,
+    status=TEXT,
+    quantity=TEXT,
+    unit_price=TEXT,
+    created_at=TEXT,
+)
 
-CHANGELOG_SCHEMA = """
-    edit_seq bigint, changeset_no bigint, checksum string, run_on_change boolean, op string, table_name string,
-    customer_id bigint, order_id bigint, product_id bigint,
-    column_name string, edit_value string, new_updated_at timestamp_ntz
-"""
+CHANGELOG_SCHEMA = _schema(
+    edit_seq=ID,
+    changeset_no=ID,
+    checksum=TEXT,
+    run_on_change=FLAG,
+    op=TEXT,
+    table_name=TEXT,
+    customer_id=ID,
+    order_id=ID,
+    product_id=ID,
+    column_name=TEXT,
+    edit_value=TEXT,
+    new_updated_at=TIME,
+)
 
-LEDGER_SCHEMA = """
-    ledger_id bigint, database_id string, changeset_no bigint, checksum string, exec_type string,
-    executed_at timestamp_ntz
-"""
+LEDGER_SCHEMA = _schema(
+    ledger_id=ID,
+    database_id=TEXT,
+    changeset_no=ID,
+    checksum=TEXT,
+    exec_type=TEXT,
+    executed_at=TIME,
+)
 
-SESSIONS_SCHEMA = "session_id bigint, user_id bigint, expires_at timestamp_ntz"
+SESSIONS_SCHEMA = _schema(session_id=ID, user_id=ID, expires_at=TIME)

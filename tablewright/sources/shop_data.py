@@ -14,7 +14,7 @@ from tablewright.sources.files import Folder
 from tablewright.sources.scratch import new_output_folder
 
 # Each table's file name and schema. Nothing is inferred from the files.
-_DATASETS: dict[str, tuple[str, StructType | str]] = {
+DATASETS: dict[str, tuple[str, StructType]] = {
     **{spec.name: (f"shop_{spec.name}", spec.schema) for spec in shop.SHOP},
     "users": ("app_users", shop.USERS.schema),
     "user_sessions": ("user_sessions", shop.SESSIONS_SCHEMA),
@@ -38,8 +38,8 @@ class ShopData:
         return self.folder(table).read(self.spark)
 
     def folder(self, table: str) -> Folder:
-        name, schema = _DATASETS[table]
-        return Folder(f"{self.path}/{name}.parquet", StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+        name, schema = DATASETS[table]
+        return Folder(f"{self.path}/{name}.parquet", schema)
 
     def shop_tables(self) -> dict[str, DataFrame]:
         return {spec.name: self[spec.name] for spec in shop.SHOP}

@@ -20,6 +20,15 @@ def first_that_applies(rules: Mapping[str, Column], otherwise: str | None = None
     return F.coalesce(*named, F.lit(otherwise).cast("string"))
 
 
+def evaluated_once(value: Column) -> Column:
+    """A costly value for a `select`, shielded so that later filters and joins do not each get a copy of it.
+
+    The optimizer inlines a column's expression into every condition that it pushes down, but it cannot
+    push a condition below the generator that produces the column.
+    """
+    return F.explode(F.array(value))
+
+
 def or_zero(count: Column | str) -> Column:
     return F.coalesce(count, F.lit(0))
 

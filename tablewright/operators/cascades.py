@@ -11,17 +11,23 @@ from pyspark.sql import functions as F
 from tablewright.functions.logic import or_false
 from tablewright.operators.joins import lookup
 from tablewright.schema import Tables, TableSpec, references_to
+from tablewright.sources.scratch import Scratch
 
 REMOVED_AT = "removed_at"
 
 
-def mark_removals(tables: Tables, specs: Sequence[TableSpec], deletes: Tables) -> dict[str, DataFrame]:
+def mark_removals(
+    tables: Tables, specs: Sequence[TableSpec], deletes: Tables, scratch: Scratch
+) -> dict[str, DataFrame]:
     """Add to each table of `specs` the column `REMOVED_AT`: the step that removes the row, or null.
 
     `deletes` maps table names to frames with that table's key and a `step`. Steps run in ascending
     order, so a whole series of deletes is resolved with one join per foreign key. A delete is refused
     while a row refers to its target through a key that does not cascade and outlives that step.
     Null, unknown and repeated keys do nothing.
+
+    The keys that cascade are kept in `scratch`. Each level is then computed once, and Spark knows its
+    size in time to broadcast a small one instead of shuffling the whole child table.
     """
     names = {spec.name for spec in specs}
 
@@ -29,8 +35,11 @@ def mark_removals(tables: Tables, specs: Sequence[TableSpec], deletes: Tables) -
         wanted = deletes[spec.name].select(spec.key, F.col("step").cast("bigint"))
         for child, link in references_to(spec, specs):
             if not link.cascade:
-                referrers = marked(child).groupBy(F.col(link.column).alias(spec.key))
-                referrers = referrers.agg(F.bool_or(F.col(REMOVED_AT).isNull()).alias("stay"), F.max(REMOVED_AT).alias("until"))
+                referrers = (
+                    marked(child)
+                    .groupBy(F.col(link.column).alias(spec.key))
+                    .agg(F.bool_or(F.col(REMOVED_AT).isNull()).alias("stay"), F.max(REMOVED_AT).alias("until"))
+                )
                 refused = or_false(F.col("stay") | (F.col("until") > F.col("step")))
                 wanted = lookup(wanted, referrers, spec.key).where(~refused).select(spec.key, "step")
         return wanted.groupBy(spec.key).agg(F.min("step").alias("step"))
@@ -40,7 +49,8 @@ def mark_removals(tables: Tables, specs: Sequence[TableSpec], deletes: Tables) -
         causes = [(spec.key, permitted_deletes(spec))] if spec.name in deletes else []
         for link in spec.foreign_keys:
             if link.cascade and link.parent.name in names:
-                causes.append((link.column, removed(marked(link.parent)).select(link.parent.key, REMOVED_AT)))
+                gone = removed(marked(link.parent)).select(link.parent.key, REMOVED_AT)
+                causes.append((link.column, scratch.keep(gone)))
         rows = tables[spec.name].withColumn(REMOVED_AT, F.lit(None).cast("bigint"))
         columns = rows.columns
         for column, steps in causes:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.cells import Cell, broken_rule
-from tablewright.functions.logic import first_that_applies
+from tablewright.functions.logic import evaluated_once, first_that_applies
 from tablewright.operators.joins import lookup, union_all
 from tablewright.operators.mutations import sets
 from tablewright.operators.ordered import Slices
@@ -48,8 +48,9 @@ def check_edits(edits: DataFrame, specs: Sequence[TableSpec], now: datetime) ->
             "unknown_column": (op != "delete") & F.col("_cell").isNull(),
         }
     )
+    cell = evaluated_once(F.when(op != "delete", F.coalesce(*cells)))
     return (
-        edits.withColumns({"row_key": F.coalesce(*keys), "_cell": F.when(op != "delete", F.coalesce(*cells))})
+        edits.select("*", F.coalesce(*keys).alias("row_key"), cell.alias("_cell"))
         .withColumns({"value": F.col("_cell.value"), "rule": F.coalesce(misshapen, "_cell.rule")})
         .drop("_cell")
     )
@@ -92,17 +93,16 @@ def changeset_status(edits: DataFrame, ledger: DataFrame, database_ids: Sequence
         .agg(F.count("*").alias("edit_count"), F.bool_or("run_on_change").alias("run_on_change"))
         .withColumn("database_id", F.explode(F.lit(list(database_ids)).cast("array<string>")))
     )
-    ran = ledger.select(*pair, "checksum", F.lit(True).alias("ran")).distinct()
-    reworded = F.col("ran").isNull()
+    runs = ledger.select(*pair, "checksum", F.col("executed_at").alias("last_run"))
+    totals = [F.sum("edit_count").alias("edit_count"), F.max("last_run").alias("last_run")]
+    never_ran = F.col("last_run").isNull()
     changesets = (
-        wordings.join(ran, [*pair, "checksum"], "left")
+        union_all([wordings, runs], fill_missing=True)
+        .groupBy(*pair, "checksum")
+        .agg(*totals, F.bool_or("run_on_change").alias("run_on_change"))
         .groupBy(*pair)
-        .agg(
-            F.sum("edit_count").alias("edit_count"),
-            F.bool_or(reworded).alias("altered"),
-            F.bool_or(reworded & F.col("run_on_change")).alias("rerun"),
-        )
-        .join(ledger.groupBy(*pair).agg(F.max("executed_at").alias("last_run")), pair, "left")
+        .agg(*totals, F.bool_or(never_ran).alias("altered"), F.bool_or(never_ran & F.col("run_on_change")).alias("rerun"))
+        .where(F.col("edit_count").isNotNull())
     )
     state = first_that_applies(
         {"new": F.col("last_run").isNull(), "rerun": F.col("rerun"), "altered": F.col("altered")}, "applied"

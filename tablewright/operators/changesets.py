@@ -18,10 +18,12 @@ from tablewright.operators.cascades import REMOVED_AT, mark_removals, removed
 from tablewright.operators.changelog import QUESTION, editable_cells, edits_of
 from tablewright.operators.joins import lookup, union_all
 from tablewright.schema import STAMP_COLUMN, Field, Tables, TableSpec
+from tablewright.session import collect_small
+from tablewright.sources.scratch import Scratch
 
 
 def changeset_diffs(
-    tables: Tables, specs: Sequence[TableSpec], edits: DataFrame, now: datetime
+    tables: Tables, specs: Sequence[TableSpec], edits: DataFrame, now: datetime, scratch: Scratch
 ) -> dict[str, DataFrame]:
     """Per table, the diff of each `changeset_no` against the state that the earlier ones leave.
 
@@ -35,7 +37,7 @@ def changeset_diffs(
         for spec in specs
         if spec.editable
     }
-    marked = mark_removals(tables, specs, deletes)
+    marked = mark_removals(tables, specs, deletes, scratch)
     return {
         spec.name: _edited_rows(marked[spec.name], spec, edits, now)
         if spec.editable
@@ -105,7 +107,20 @@ def _as_diff(rows: DataFrame, spec: TableSpec, **columns: Column) -> DataFrame:
     return rows.select(spec.key, *(value.alias(name) for name, value in columns.items()), "changeset_no")
 
 
-def failing_changesets(counted_guards: DataFrame, diffs: Tables, specs: Sequence[TableSpec]) -> DataFrame:
+def likely_failing_changesets(counted_guards: DataFrame, edits: DataFrame) -> set[int]:
+    """A cheap guess at `failing_changesets`: a guard fails if its value is stored, or set by an earlier changeset."""
+    setters = edits.where(F.col("op") == "update").select(*QUESTION, F.col("changeset_no").alias("step"))
+    set_earlier = lookup(setters, counted_guards, QUESTION, "inner").where("step < changeset_no")
+    causes = union_all([counted_guards.where(F.col("actual") > 0), set_earlier], fill_missing=True)
+    causes = causes.groupBy("changeset_no").agg(F.max("actual"), F.collect_set("step"))
+    failing: set[int] = set()
+    for changeset_no, stored, steps in sorted(collect_small(causes, "changesets")):
+        if stored or not failing.issuperset(steps):
+            failing.add(changeset_no)
+    return failing
+
+
+def failing_changesets(counted_guards: DataFrame, diffs: Tables, specs: Sequence[TableSpec]) -> set[int]:
     """The changesets with a guard that matches a row once the earlier changesets have made these diffs.
 
     `counted_guards` has one row per changeset and question, with the `actual` count of stored rows.
@@ -118,13 +133,9 @@ def failing_changesets(counted_guards: DataFrame, diffs: Tables, specs: Sequence
         if spec.editable
     )
     gains = lookup(cells, counted_guards.drop("actual"), QUESTION, "inner").where("step < changeset_no")
-    return (
-        counted_guards.unionByName(gains.withColumnRenamed("gain", "actual").drop("step"))
-        .groupBy("changeset_no")
-        .agg(F.sum("actual").alias("matches"))
-        .where(F.col("matches") > 0)
-        .select("changeset_no")
-    )
+    counts = counted_guards.select("changeset_no", "actual").union(gains.select("changeset_no", "gain"))
+    matches = collect_small(counts.groupBy("changeset_no").agg(F.sum("actual")), "changesets")
+    return {changeset_no for changeset_no, matching_rows in matches if matching_rows}
 
 
 def changeset_counts(diffs: Tables) -> DataFrame:

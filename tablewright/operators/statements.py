@@ -29,10 +29,11 @@ from tablewright.operators.stock import MAX_STOCK, MIN_STOCK, with_stock
 from tablewright.operators.totals import with_line_sums
 from tablewright.schema import STAMP_COLUMN, Tables, TableSpec
 from tablewright.shop import ORDERS
+from tablewright.sources.scratch import Scratch
 
 
 def run_edits(
-    tables: Tables, specs: Sequence[TableSpec], edits: DataFrame, now: datetime, dialect: Dialect
+    tables: Tables, specs: Sequence[TableSpec], edits: DataFrame, now: datetime, dialect: Dialect, scratch: Scratch
 ) -> dict[str, DataFrame]:
     """The tables after well-formed updates and deletes, run by ascending `edit_seq`."""
     editable = [spec for spec in specs if spec.editable]
@@ -40,7 +41,7 @@ def run_edits(
         spec.name: edits_of(edits, spec, "delete").select("row_key", "edit_seq").toDF(spec.key, "step")
         for spec in editable
     }
-    result = {name: remaining(marked) for name, marked in mark_removals(tables, specs, deletes).items()}
+    result = {name: remaining(marked) for name, marked in mark_removals(tables, specs, deletes, scratch).items()}
     for spec in editable:
         updates = edits_of(edits, spec, "update")
         folded = last_updates(updates, spec)

@@ -14,6 +14,7 @@ from tablewright.plans.violations import REFUSED_DELETES, require_none
 from tablewright.schema import TableSpec, references_to
 from tablewright.shop import SHOP
 from tablewright.sources.database import Database
+from tablewright.sources.scratch import Scratch
 
 
 def delete_cascading(
@@ -28,7 +29,8 @@ def delete_cascading(
         raise ValueError(f"deletes from {spec.name} can be refused; use delete_unreferenced")
     # Each delete is a step of its own, named after its key, so a row's step tells what it went with.
     deletes = {spec.name: keys.select(spec.key, F.col(spec.key).alias("step"))}
-    marked = mark_removals(database.read_all(table.name for table in reached), reached, deletes)
+    tables = database.read_all(table.name for table in reached)
+    marked = mark_removals(tables, reached, deletes, Scratch(database.spark))
     database.publish(
         replace={name: remaining(rows) for name, rows in marked.items()}, values=last_keys(database, reached)
     )

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from tablewright.functions.logic import first_that_applies, or_zero
 from tablewright.functions.times import moment
 from tablewright.operators.changelog import QUESTION, changeset_status, check_edits, count_matches
-from tablewright.operators.changesets import changeset_counts, changeset_diffs, failing_changesets
+from tablewright.operators.changesets import (
+    changeset_counts,
+    changeset_diffs,
+    failing_changesets,
+    likely_failing_changesets,
+)
 from tablewright.operators.constraints import faulty, well_formed
 from tablewright.operators.diffs import changed_cells, diff_schema, net_diff, real_changes
 from tablewright.operators.joins import union_all
@@ -156,27 +161,24 @@ def _settle_guards(
 ) -> tuple[set[int], dict[str, Folder]]:
     """The pending changesets that their guards skip, and the written diffs of the others.
 
-    Guards are first judged by the stored rows, and then again in the light of the diffs that follow from
-    those verdicts. A verdict depends on earlier ones only, so each repetition settles at least one more
-    changeset, and there is none at all unless a changeset turns a later one's guard.
+    The verdicts are first guessed, and then checked against the diffs that follow from the guess. If they
+    differ, that is repeated. A verdict depends on earlier ones only, so every pass settles at least one
+    more changeset, and verdicts that confirm themselves are the right ones.
     """
     spark, specs = changelog.edits.sparkSession, changelog.specs
 
     def among(changesets: Collection[int]) -> Column:
         return F.col("changeset_no").isin(list(changesets))
 
-    def numbers(changesets: DataFrame) -> set[int]:
-        return {row.changeset_no for row in collect_small(changesets.select("changeset_no").distinct(), "changesets")}
-
     with Scratch(spark) as scratch:
         guards = scratch.keep(count_matches(changelog.guards.where(among(pending)), tables, specs))
-        skipped = numbers(guards.where(F.col("actual") > 0))
+        skipped = likely_failing_changesets(guards, changelog.statements.where(among(pending)))
         while True:
             running = changelog.statements.where(among(set(pending) - skipped))
-            diffs = changeset_diffs(tables, specs, running, changelog.now)
+            diffs = changeset_diffs(tables, specs, running, changelog.now, scratch)
             written = dict(zip(diffs, side_by_side(spark, lambda item: write(*item), diffs.items())))
             diffs = {name: folder.read(spark) for name, folder in written.items()}
-            previous, skipped = skipped, numbers(failing_changesets(guards, diffs, specs))
+            previous, skipped = skipped, failing_changesets(guards, diffs, specs)
             if skipped == previous:
                 return skipped, written
 

@@ -23,7 +23,7 @@ from tablewright.plans.numbering import last_keys
 from tablewright.plans.violations import REJECTED_PROFILES, REJECTED_USERS, held_back
 from tablewright.shop import CUSTOMERS, ORDERS, SHOP, SHORT_USERS, USERS
 from tablewright.sources.database import Database
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import Scratch, materialize
 
 # Maps each `customer_id` that gave way to the `kept_customer_id` with an equal email.
 DUPLICATE_CUSTOMERS = "duplicate_customers"
@@ -125,7 +125,7 @@ def port_to_dialect(database: Database, dialect: Dialect) -> None:
     tables = database.read_all(spec.name for spec in SHOP)
     mapping = database.write(DUPLICATE_CUSTOMERS, duplicate_customers(tables[CUSTOMERS.name], dialect))
     deletes = {CUSTOMERS.name: mapping.read(database.spark).withColumn("step", F.col("customer_id"))}
-    marked = mark_removals(tables, SHOP, deletes)
+    marked = mark_removals(tables, SHOP, deletes, Scratch(database.spark))
     held = {
         held_back(spec.name): removed(marked[spec.name]).withColumnRenamed(REMOVED_AT, "held_with")
         for spec in SHOP

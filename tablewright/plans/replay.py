@@ -95,10 +95,9 @@ class Replay:
     def _edit(self, scratch: Scratch, progress: dict) -> None:
         changelog = validate(self.edits, self.now)
         tables = self.database.read_all(spec.name for spec in SHOP)
+        edited = run_edits(tables, SHOP, scratch.keep(changelog.statements), self.now, self.dialect, scratch)
         self.database.publish(
-            replace=self._stored_form(run_edits(tables, SHOP, scratch.keep(changelog.statements), self.now, self.dialect)),
-            append={REJECTED_EDITS: changelog.faults},
-            values=progress,
+            replace=self._stored_form(edited), append={REJECTED_EDITS: changelog.faults}, values=progress
         )
 
     def _change_lines_and_stock(self, scratch: Scratch, progress: dict) -> None:

@@ -37,6 +37,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.sql.session.timeZone": "UTC",
             # Recording a Python call site for every Column multiplies the time to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Streams and deploys run the same plans again and again, and the default keeps only 100 of them compiled.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager, suppress
+from contextlib import ExitStack, closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import Any
@@ -36,6 +36,14 @@ _TYPE_NAMES = {
     "oracle": {"string": "CLOB", "timestamp_ntz": "TIMESTAMP(6)", "boolean": "NUMBER(1)", "bigint": "NUMBER(19)"},
 }
 
+# A throwaway database needs no log file and no flushing to disk, and its writers may wait for one another.
+_EMBEDDED_SETTINGS = {
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+    "derby.system.durability": "test",
+    "derby.storage.pageCacheSize": "20000",
+    "derby.locks.waitTimeout": "-1",
+}
+
 
 @dataclass(frozen=True, repr=False)
 class Connection:
@@ -73,14 +81,15 @@ def embedded_database(spark: SparkSession) -> Iterator[Connection]:
         raise ValueError(f"executors cannot reach an embedded database; set {SETTINGS_PREFIX}url")
     folder = TemporaryFolder(spark, shared_folder(spark))
     path = urlparse(folder.absolute(folder.path)).path
-    system = spark._jvm.java.lang.System.getProperties()
-    # Keep Derby's log out of the working directory, and let writers wait for one another without a limit.
-    system.putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
-    system.putIfAbsent("derby.locks.waitTimeout", "-1")
-    system.putIfAbsent("derby.storage.pageCacheSize", "20000")
-    manager = spark._jvm.java.sql.DriverManager
+    system, manager = spark._jvm.java.lang.System, spark._jvm.java.sql.DriverManager
     url = f"jdbc:derby:{path}/database"
-    manager.getConnection(f"{url};create=true").close()
+    # Derby reads its settings when a database starts. They are taken back so as not to affect any other.
+    with ExitStack() as starting:
+        for name, value in _EMBEDDED_SETTINGS.items():
+            if system.getProperty(name) is None:
+                system.setProperty(name, value)
+                starting.callback(system.clearProperty, name)
+        manager.getConnection(f"{url};create=true").close()
     try:
         yield Connection(url)
     finally:

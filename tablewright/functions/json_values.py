@@ -12,7 +12,7 @@ from tablewright.session import temporary_setting
 
 
 def repeated_members_allowed(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block, actions accept objects that repeat a member name and keep the last value."""
+    """Plans that are built and run within this block accept a repeated member name, and keep its last value."""
     return temporary_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
 
 

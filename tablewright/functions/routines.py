@@ -24,11 +24,12 @@ _STOCK_ANSWER = """
     RETURN stock IS NOT NULL AND coalesce(stock >= wanted_quantity, {null_quantity_answer})
 """
 
+# A product has one row, but without an aggregate Spark can only run this subquery by broadcasting the table.
 _STOCK_CHECK = """
     check_stock_available(wanted_product BIGINT, wanted_quantity INT) RETURNS BOOLEAN
     COMMENT 'Whether a product is active and has at least this quantity in stock'
     RETURN stock_covers(
-        (SELECT stock_quantity FROM routine_products WHERE is_active AND product_id = wanted_product),
+        (SELECT max(stock_quantity) FROM routine_products WHERE is_active AND product_id = wanted_product),
         wanted_quantity)
 """
 

@@ -32,12 +32,11 @@ def bounded_balance(moves: DataFrame, account: str, order_by: Sequence[str], flo
     """
     slices = Slices(moves, order_by, within=[account])
     walker = _Walker(account, order_by, floor, ceiling)
-    sliced = slices.assign(moves)
     openings: SliceBalances = {}
     if slices.cut_count:
         with Scratch(moves.sparkSession) as scratch:
-            openings = walker.settle(scratch.keep(sliced.where(slices.in_cut_group())))
-    return walker.walk(sliced, openings).drop(SLICE)
+            openings = walker.settle(scratch.keep(slices.assign(slices.in_cut_groups(moves))))
+    return walker.walk(slices.assign(moves), openings).drop(SLICE)
 
 
 class _Walker:

@@ -159,4 +159,4 @@ def evaluate_guards(counted: DataFrame, expected: Column | None = None) -> DataF
         (F.col("actual") == expected).alias("passed"),
     )
     verdicts = judged.groupBy("changeset_no").agg(F.bool_or(~F.col("passed")).alias("changeset_skipped"))
-    return lookup(judged, verdicts, "changeset_no").select(*judged.columns, "changeset_skipped")
+    return lookup(judged, verdicts, "changeset_no")

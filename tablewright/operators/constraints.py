@@ -145,7 +145,7 @@ def foreign_key_violations(children: DataFrame, column: str, parent_keys: DataFr
     references = children.select(
         F.lit(column).alias("column_name"), F.col(row_key).alias("row_key"), F.col(column).alias("missing_key")
     ).where(F.col("missing_key").isNotNull())
-    return lookup(references, parent_keys.toDF("missing_key"), "missing_key", "left_anti").select(references.columns)
+    return lookup(references, parent_keys.toDF("missing_key"), "missing_key", "left_anti")
 
 
 def key_update_violations(

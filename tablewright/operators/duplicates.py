@@ -73,4 +73,4 @@ def customer_clusters(customers: DataFrame) -> DataFrame:
     clustered = customers.join(members, "customer_id", "left").select(
         "customer_id", F.coalesce("cluster_id", "customer_id").alias("cluster_id")
     )
-    return lookup(clustered, sizes, "cluster_id").select(*clustered.columns, "cluster_size").fillna(1, "cluster_size")
+    return lookup(clustered, sizes, "cluster_id").fillna(1, "cluster_size")

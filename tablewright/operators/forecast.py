@@ -88,5 +88,6 @@ def _discounted(level: Column, discount: Column) -> Column:
 
 
 def _repeatable_sum(value: Column) -> Column:
-    """A sum of doubles that does not depend on the order in which tasks finish."""
-    return F.sum(value.cast("decimal(28,6)")).cast("double")
+    """A sum of doubles that does not depend on the order of the rows, as it adds up whole numbers of steps."""
+    steps_per_unit = 2**16
+    return F.sum(F.rint(value * steps_per_unit)) / steps_per_unit

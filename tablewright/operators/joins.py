@@ -16,13 +16,14 @@ def as_list(columns: str | Sequence[str]) -> list[str]:
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` with few rows per key.
 
-    Adaptive execution splits a hot key over many tasks only if both sides of the join come straight
-    from a shuffle. A table that was just aggregated by the key needs no shuffle, which would leave the
-    hot key in one task. Restating its key as an equal expression makes Spark shuffle that side again.
-    A small table is still broadcast by Spark's own size check.
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle,
+    and if no later step counts on the join's partitioning. Grouping by the same key, before or after the
+    join, would leave the hot key in one task. So the join is made on a copy of the key that Spark does
+    not know to be equal to it. A small table is still broadcast by Spark's own size check.
     """
     keys = as_list(on)
-    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    copies = {f"_on_{key}": F.greatest(key, key) for key in keys}
+    return rows.withColumns(copies).join(table.withColumns(copies).drop(*keys), list(copies), how).drop(*copies)
 
 
 def with_stored(changes: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from itertools import accumulate, groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -57,32 +57,35 @@ class Slices:
     def __init__(self, rows: DataFrame, order_by: Sequence[str | Column], within: Sequence[str] = ()):
         self.within = list(within)
         self.order_by = [F.col(column) if isinstance(column, str) else column for column in order_by]
-        self._group = F.struct(*self.within) if self.within else F.lit(0)
-        self._position = F.struct(
-            self._group.alias("group"), *(column.alias(f"order_{i}") for i, column in enumerate(self.order_by))
-        )
-        positions = rows.select(self._position.alias("position"))
+        self._group_hash = F.xxhash64(*self.within) if self.within else F.lit(0)
+        parts = [*map(F.col, self.within), *self.order_by]
+        self._position = F.struct(*(part.alias(f"part_{number}") for number, part in enumerate(parts)))
+
+        positions = rows.select(self._group_hash.alias("group"), self._position.alias("position"))
         cuts = _choose_cuts(positions)
         self.cut_count = len(cuts)
+        self._cut_groups = {cut.group for cut in cuts}
+        # One parsed constant is far cheaper to send and to plan than a literal for every value.
+        as_json = F.lit(f"[{','.join(cut.position for cut in cuts)}]")
         cuts_type = ArrayType(positions.schema["position"].dataType)
-        self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type, MICROSECOND_FORMATS))
+        self._cuts = F.sort_array(F.from_json(as_json, cuts_type, MICROSECOND_FORMATS))
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the column `SLICE`: the number of cuts at or before the row, found by binary search."""
-        if not self.cut_count:
-            return rows.withColumn(SLICE, F.lit(0))
-        strides = F.lit([1 << bit for bit in reversed(range(self.cut_count.bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.get(self._cuts, further - 1) <= self._position, further).otherwise(passed)
-
-        return rows.withColumn(SLICE, F.aggregate(strides, F.lit(0), advance))
-
-    def in_cut_group(self) -> Column:
-        """Whether an assigned row belongs to a group with several slices, seen from the cuts on either side."""
-        before, after = (F.get(self._cuts, F.col(SLICE) - back)["group"] for back in (1, 0))
-        return before.eqNullSafe(self._group) | after.eqNullSafe(self._group)
+        """Add the column `SLICE`: the number of cuts at or before the row.
+
+        This is a binary search, unrolled into one projection per step so that Spark can compile it.
+        """
+        searching = rows.withColumns({SLICE: F.lit(0), "_position": self._position})
+        passed, position = F.col(SLICE), F.col("_position")
+        for bit in reversed(range(self.cut_count.bit_length())):
+            further = passed + (1 << bit)
+            reached = F.try_element_at(self._cuts, further) <= position
+            searching = searching.withColumn(SLICE, F.when(reached, further).otherwise(passed))
+        return searching.drop("_position")
+
+    def in_cut_groups(self, rows: DataFrame) -> DataFrame:
+        """The rows of the groups that have several slices."""
+        return rows.where(self._group_hash.isin(sorted(self._cut_groups)))
 
     def window(self, backwards: bool = False) -> WindowSpec:
         """The order within one slice of one group."""
@@ -107,7 +110,8 @@ class Slices:
         def last_known(values: Column) -> Column:
             return F.last(values, ignorenulls=True)
 
-        outermost = (F.min_by if backwards else F.max_by)(value, F.when(value.isNotNull(), self._position))
+        place = self.order_by[0] if len(self.order_by) == 1 else self._position
+        outermost = (F.min_by if backwards else F.max_by)(value, F.when(value.isNotNull(), place))
         carried, carry = self._carry(rows, outermost, last_known, backwards)
         in_slice = last_known(value).over(_rows_before(self.window(backwards)))
         return carried.withColumn(name, F.coalesce(in_slice, carry)).drop(SLICE, "_carry")
@@ -119,16 +123,19 @@ class Slices:
         sliced = self.assign(rows)
         if not self.cut_count:
             return sliced, F.lit(None)
-        by_slice = Window.partitionBy("_group").orderBy(F.desc(SLICE) if backwards else SLICE)
-        grouped = sliced.withColumn("_group", self._group)
+        keys = [*self.within, SLICE]
+        by_slice = Window.partitionBy(*self.within).orderBy(F.desc(SLICE) if backwards else SLICE)
         carries = (
-            grouped.where(self.in_cut_group())
-            .groupBy("_group", SLICE)
+            self.assign(self.in_cut_groups(rows))
+            .groupBy(keys)
             .agg(summary.alias("_carry"))
             .withColumn("_carry", combine(F.col("_carry")).over(_rows_before(by_slice)))
+            .withColumnsRenamed({key: f"_of_{key}" for key in keys})
         )
+        same_slice = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
         # Only slices that border on a cut have a row, so there are at most two per cut.
-        return grouped.join(F.broadcast(carries), ["_group", SLICE], "left").drop("_group"), F.col("_carry")
+        carried = sliced.join(F.broadcast(carries), same_slice, "left")
+        return carried.drop(*(f"_of_{key}" for key in keys)), F.col("_carry")
 
 
 def _rows_before(window: WindowSpec) -> WindowSpec:
@@ -141,8 +148,8 @@ def _slice_count(row_count: int, partitions: int) -> int:
     return min(max(MIN_SLICES, for_parallelism, row_count // MAX_SLICE_ROWS), MAX_SLICES)
 
 
-def _choose_cuts(positions: DataFrame) -> list[str]:
-    """Sampled positions as JSON, about one slice apart within each group that exceeds a slice."""
+def _choose_cuts(positions: DataFrame) -> list[Row]:
+    """Sampled positions, as JSON, about one slice apart within each group that exceeds a slice."""
     row_count = positions.count()
     if not row_count:
         return []
@@ -150,9 +157,9 @@ def _choose_cuts(positions: DataFrame) -> list[str]:
     sample = (
         positions.sample(fraction=min(1.0, sample_size / row_count), seed=0)
         .orderBy("position")
-        .select(F.xxhash64("position.group").alias("group"), F.to_json("position", MICROSECOND_FORMATS).alias("json"))
+        .withColumn("position", F.to_json("position", MICROSECOND_FORMATS))
     )
     cuts = []
     for _, members in groupby(collect_small(sample, "sampled rows", 4 * sample_size), key=lambda row: row.group):
-        cuts += [row.json for row in list(members)[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]]
+        cuts += list(members)[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
     return cuts

@@ -22,7 +22,7 @@ from tablewright.operators.joins import lookup, union_all
 from tablewright.operators.ordered import number_rows
 from tablewright.operators.totals import refresh_totals
 from tablewright.plans.numbering import highest_key, last_issued
-from tablewright.plans.violations import OVERFLOWING_TOTALS, REJECTED_STAGED_ROWS, require_none
+from tablewright.plans.violations import OVERFLOWING_TOTALS, REJECTED_STAGED_ROWS, new_overflows, require_none
 from tablewright.schema import STAMP_COLUMN, TableSpec
 from tablewright.session import side_by_side
 from tablewright.shop import ORDER_ITEMS, ORDERS
@@ -170,7 +170,7 @@ def load_lines_with_totals(database: Database, staged: DataFrame, now: datetime)
     orders = written.read(database.spark)
     load.publish(
         replace={ORDERS.name: written.only(ORDERS.columns)},
-        append={OVERFLOWING_TOTALS: orders.where("overflow").select("order_id", "fresh_total")},
+        append={OVERFLOWING_TOTALS: new_overflows(database, orders)},
     )
     gains = new_lines.groupBy("order_id").agg(
         F.count("*").alias("lines_added"), F.min("order_item_id").alias("first_item_id")

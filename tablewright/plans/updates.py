@@ -18,13 +18,13 @@ from tablewright.operators.mutations import update_rows
 from tablewright.operators.stock import adjust_stock, counted_changes
 from tablewright.operators.totals import refresh_totals, repair_totals
 from tablewright.plans.numbering import highest_key, last_issued
-from tablewright.plans.violations import OVERFLOWING_TOTALS, REJECTED_EDITS, REJECTED_STOCK_CHANGES
+from tablewright.plans.violations import OVERFLOWING_TOTALS, REJECTED_EDITS, REJECTED_STOCK_CHANGES, new_overflows
 from tablewright.schema import TableSpec
 from tablewright.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from tablewright.sources.database import Database
+from tablewright.sources.scratch import Scratch
 
 SEEN_STOCK_CHANGES = "seen_stock_changes"
-LAST_LINE_DIFF = "last_line_diff"
 TOTAL_REPAIRS = "total_repairs"
 
 
@@ -46,16 +46,16 @@ def update_table(
 def apply_line_changes(database: Database, changes: DataFrame, now: datetime) -> None:
     """Merge captured changes into the lines, and refresh every order that held or holds a changed line."""
     spark, lines, orders = database.spark, database.read(ORDER_ITEMS.name), database.read(ORDERS.name)
-    saved = database.write(LAST_LINE_DIFF, line_diff(lines, changes))
-    diff = saved.read(spark)
-    merged = database.write(ORDER_ITEMS.name, apply_diff(lines, diff, ORDER_ITEMS.key))
-    refreshed = refresh_totals(orders, merged.read(spark), orders_of(diff, "old", "new"), now)
-    written = database.write(ORDERS.name, refreshed)
-    database.publish(
-        replace={ORDER_ITEMS.name: merged, ORDERS.name: written.only(orders.columns), LAST_LINE_DIFF: saved},
-        append={OVERFLOWING_TOTALS: written.read(spark).where("overflow").select("order_id", "fresh_total")},
-        values={last_issued(ORDER_ITEMS.key): highest_key(database, ORDER_ITEMS, diff)},
-    )
+    with Scratch(spark) as scratch:
+        diff = scratch.keep(line_diff(lines, changes))
+        merged = database.write(ORDER_ITEMS.name, apply_diff(lines, diff, ORDER_ITEMS.key))
+        refreshed = refresh_totals(orders, merged.read(spark), orders_of(diff, "old", "new"), now)
+        written = database.write(ORDERS.name, refreshed)
+        database.publish(
+            replace={ORDER_ITEMS.name: merged, ORDERS.name: written.only(orders.columns)},
+            append={OVERFLOWING_TOTALS: new_overflows(database, written.read(spark))},
+            values={last_issued(ORDER_ITEMS.key): highest_key(database, ORDER_ITEMS, diff)},
+        )
 
 
 def apply_stock_changes(database: Database, changes: DataFrame, now: datetime) -> DataFrame:
@@ -85,12 +85,14 @@ def apply_stock_changes(database: Database, changes: DataFrame, now: datetime) -
 def repair_stored_totals(database: Database, now: datetime, save_as: str = TOTAL_REPAIRS) -> DataFrame:
     """Correct the wrong totals, and return all orders as `repair_totals` does.
 
-    The repair is kept as the saved diff `save_as`, from which `revert_saved_diff` can undo it.
+    The repair is kept as the saved diff `save_as`, from which `revert_saved_diff` can undo it. A run
+    that finds nothing to repair leaves that diff alone.
     """
     orders = database.read(ORDERS.name)
     written = database.write(ORDERS.name, repair_totals(orders, database.read(ORDER_ITEMS.name), now))
     result = written.read(database.spark)
     repaired = result.where(F.col("outcome") == "repaired").select(orders.columns)
-    diff = pack(orders, ORDERS.key, "old").join(pack(repaired, ORDERS.key, "new"), ORDERS.key)
-    database.publish(replace={ORDERS.name: written.only(orders.columns), save_as: diff})
+    if not repaired.isEmpty():
+        diff = pack(orders, ORDERS.key, "old").join(pack(repaired, ORDERS.key, "new"), ORDERS.key)
+        database.publish(replace={ORDERS.name: written.only(orders.columns), save_as: diff})
     return result

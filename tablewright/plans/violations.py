@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tablewright.sources.database import Database
+
 REJECTED_STAGED_ROWS = "rejected_staged_rows"
 REJECTED_EDITS = "rejected_edits"
 REJECTED_LINE_CHANGES = "rejected_line_changes"
@@ -19,6 +21,12 @@ def held_back(table: str) -> str:
     return f"held_back_{table}"
 
 
+def new_overflows(database: Database, refreshed: DataFrame) -> DataFrame:
+    """The refreshed orders whose total did not fit, with that total, unless they were reported before."""
+    overflows = refreshed.where("overflow").select("order_id", "fresh_total")
+    return overflows.subtract(database.read(OVERFLOWING_TOTALS)) if OVERFLOWING_TOTALS in database else overflows
+
+
 class ConstraintViolation(ValueError):
     """A strict job met rows that break a rule, and changed nothing. `rows` has all of them."""
 

@@ -133,15 +133,15 @@ def sql_routine_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     register_routines(data["order_items"], data["products"], data["users"])
 
     def answer(kind: str, arguments: list[str], call: str) -> DataFrame:
+        requests = data.requests(kind)
+        answers = spark.sql(f"SELECT *, {call} FROM {{calls}}", calls=requests.select(arguments).distinct())
         # Structs are equal even where their fields are null, so calls with null arguments find their answers.
-        requests = data.requests(kind).select("request_id", "kind", F.struct(*arguments).alias("args"))
-        answers = spark.sql(f"SELECT args, {call} FROM (SELECT DISTINCT args FROM {{calls}})", calls=requests)
-        return lookup(requests, answers, "args").drop("args")
+        question = F.struct(arguments).alias("question")
+        answers = answers.select("*", question).drop(*arguments)
+        return lookup(requests.select("request_id", "kind", question), answers, "question").drop("question")
 
-    totals = answer("order_total", ["order_id"], "calculate_order_total(args.order_id) AS order_total")
-    checks = answer(
-        "stock_check", ["product_id", "quantity"], "check_stock_available(args.product_id, args.quantity) AS available"
-    )
+    totals = answer("order_total", ["order_id"], "calculate_order_total(order_id) AS order_total")
+    checks = answer("stock_check", ["product_id", "quantity"], "check_stock_available(product_id, quantity) AS available")
     return spark.sql(
         "SELECT *, get_user_count() AS user_count, get_constant() AS constant_text FROM {answered}",
         answered=totals.unionByName(checks, allowMissingColumns=True),

@@ -13,17 +13,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Settings that change no result, but that large or skewed inputs need.
-SCALE_SETTINGS = {
-    # Split a hot join key even if the next step then has to shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state has no expiry here, so it belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 MAX_CONCURRENT_ACTIONS = 8
 MAX_COLLECTED_ROWS = 100_000
 
@@ -44,15 +33,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     )
     if master:
         builder = builder.master(master)
-    return tune(builder.getOrCreate())
-
-
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply those of `SCALE_SETTINGS` that the session's owner has not set."""
-    for name, value in SCALE_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    return builder.getOrCreate()
 
 
 @contextmanager

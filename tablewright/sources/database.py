@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.operators.diffs import apply_diff, diff_schema, pack
 from tablewright.operators.joins import latest_per_key, not_yet_in, union_all
-from tablewright.session import side_by_side, tune
+from tablewright.session import side_by_side
 from tablewright.sources.files import FileSystem, Folder, unique_name
 
 # When a table has more folders than this, all but the first are merged into one.
@@ -41,7 +41,7 @@ class Database:
     """The tables under `root` as of one version: the latest when opened, or the last one published here."""
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
-        self.spark = tune(spark)
+        self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.absolute(root)
         self._load(self._latest_version() if version is None else version)
@@ -82,7 +82,7 @@ class Database:
 
     def unrecorded(self, table: str, rows: DataFrame, key: str) -> DataFrame:
         """Those of `rows` whose key the table does not hold; all of them if there is no such table yet."""
-        return not_yet_in(rows, self.read(table), key).select(rows.columns) if table in self else rows
+        return not_yet_in(rows, self.read(table), key) if table in self else rows
 
     def read_all(self, tables: Iterable[str]) -> dict[str, DataFrame]:
         return {table: self.read(table) for table in tables}

@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from tablewright import shop
 from tablewright.schema import TableSpec
-from tablewright.session import tune
 from tablewright.sources.database import Database
 from tablewright.sources.files import Folder
 from tablewright.sources.scratch import new_output_folder
@@ -31,7 +30,7 @@ class ShopData:
     """Read-only access to the tables in `path`, as in `data["orders"]`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = tune(spark)
+        self.spark = spark
         self.path = str(path).rstrip("/")
 
     def __getitem__(self, table: str) -> DataFrame:

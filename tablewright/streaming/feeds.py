@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright.session import temporary_setting
 from tablewright.sources.database import Database
 from tablewright.sources.files import FileSystem
 from tablewright.sources.scratch import new_output_folder
@@ -17,6 +19,14 @@ from tablewright.sources.scratch import new_output_folder
 Trigger = Mapping[str, Any]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+# State never expires here, so unless the session says otherwise it is kept on disk rather than on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def follow(
     database: Database,
@@ -41,7 +51,12 @@ def follow(
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{database.root}/streams/{name}")
+    # A stream takes a copy of the session's settings when it starts.
+    with ExitStack() as starting:
+        for setting, value in _STATE_SETTINGS.items():
+            if database.spark.conf.get(setting, None) is None:
+                starting.enter_context(temporary_setting(database.spark, setting, value))
+        return writer.start(checkpointLocation=f"{database.root}/streams/{name}")
 
 
 def play_feed(rows: DataFrame, arrival: str, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 3) -> None:

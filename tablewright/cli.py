@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.dialects import DIALECTS
+from tablewright.operators.diffs import changed_cells, diff_tables
 from tablewright.plans.deploy import rollback, validate
 from tablewright.plans.fleet import ACTIONS, Fleet
 from tablewright.plans.loading import LoadRules, load_staged
@@ -58,6 +59,16 @@ def _rollback(data: ShopData, options: Namespace) -> int:
     return 0
 
 
+def _compare(data: ShopData, options: Namespace) -> int:
+    """Show the rows and cells in which a table differs between two databases. Exits with 1 if there are any."""
+    fleet = _fleet(data, options)
+    before, after = (fleet.database(database_id).read(options.table) for database_id in options.database_ids)
+    key, *columns = before.columns
+    differences = changed_cells(diff_tables(before, after, key), key, columns)
+    _show(differences, options)
+    return 0 if differences.isEmpty() else 1
+
+
 def _load(data: ShopData, options: Namespace) -> int:
     """Load the staged rows into one database, creating it if absent. Exits with 1 if a strict load fails."""
     database = _fleet(data, options).create(options.database_id)
@@ -115,6 +126,10 @@ def _parser() -> ArgumentParser:
     undo.add_argument("database_id")
     undo.add_argument("--count", type=int, default=1, help="how many changesets to undo")
 
+    compare = add("compare", _compare)
+    compare.add_argument("table", choices=[spec.name for spec in SHOP])
+    compare.add_argument("database_ids", nargs=2, metavar="database_id")
+
     load = add("load", _load)
     load.add_argument("database_id")
     load.add_argument("--dialect", choices=DIALECTS, default="postgres", help="how emails are compared")

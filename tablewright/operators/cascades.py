@@ -46,21 +46,22 @@ def mark_removals(
 
     @cache
     def marked(spec: TableSpec) -> DataFrame:
-        causes = [(spec.key, permitted_deletes(spec))] if spec.name in deletes else []
+        rows = tables[spec.name].withColumn(REMOVED_AT, F.lit(None).cast("bigint"))
         for link in spec.foreign_keys:
             if link.cascade and link.parent.name in names:
-                gone = removed(marked(link.parent)).select(link.parent.key, REMOVED_AT)
-                causes.append((link.column, scratch.keep(gone)))
-        rows = tables[spec.name].withColumn(REMOVED_AT, F.lit(None).cast("bigint"))
-        columns = rows.columns
-        for column, steps in causes:
-            rows = lookup(rows, steps.toDF(column, "_step"), column)
-            rows = rows.withColumn(REMOVED_AT, F.least(REMOVED_AT, "_step")).select(columns)
+                gone = removed(marked(link.parent)).select(link.parent.key, REMOVED_AT).toDF(link.column, "step")
+                rows = _take_earlier_step(lookup(rows, scratch.keep(gone), link.column))
+        if spec.name in deletes:
+            rows = _take_earlier_step(rows.join(permitted_deletes(spec), spec.key, "left"))
         return rows
 
     return {spec.name: marked(spec) for spec in specs}
 
 
+def _take_earlier_step(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(REMOVED_AT, F.least(REMOVED_AT, "step")).drop("step")
+
+
 def removed(marked: DataFrame) -> DataFrame:
     return marked.where(F.col(REMOVED_AT).isNotNull())
 

@@ -60,9 +60,12 @@ def edits_of(edits: DataFrame, spec: TableSpec, *ops: str) -> DataFrame:
     return edits.where((F.col("table_name") == spec.name) & F.col("op").isin(*ops))
 
 
-def last_updates(updates: DataFrame, spec: TableSpec) -> DataFrame:
-    """Fold a table's well-formed updates into one row per key for `update_rows`. The last edit of a cell wins."""
-    folded = [F.max_by("new_updated_at", "edit_seq").alias(STAMP_COLUMN)]
+def last_updates(updates: DataFrame, spec: TableSpec, stamp: Column | None = None) -> DataFrame:
+    """Fold a table's well-formed updates into one row per key for `update_rows`. The last edit of a cell wins.
+
+    The supplied stamp is the aggregate `stamp`, by default whatever the row's last edit supplies.
+    """
+    folded = [(F.max_by("new_updated_at", "edit_seq") if stamp is None else stamp).alias(STAMP_COLUMN)]
     for field in spec.editable:
         names_it = F.col("column_name") == field.name
         folded.append(F.max_by("value", F.when(names_it, F.col("edit_seq"))).cast(field.type).alias(field.name))
@@ -70,6 +73,27 @@ def last_updates(updates: DataFrame, spec: TableSpec) -> DataFrame:
     return updates.groupBy(F.col("row_key").alias(spec.key)).agg(*folded)
 
 
+def ineffective_updates(statements: DataFrame) -> DataFrame:
+    """The updates that leave no trace even if every changeset runs, found without reading any table.
+
+    The `reason` is 'row_deleted' if the same or an earlier changeset asks to delete the row, and else
+    'overwritten' if the same changeset sets the cell again. `cause_seq` is the edit that does so.
+    """
+    row = ["table_name", "row_key"]
+    cell = [*row, "changeset_no", "column_name"]
+    updates, deletes = (statements.where(F.col("op") == op) for op in ("update", "delete"))
+    last_sets = updates.groupBy(cell).agg(F.max("edit_seq").alias("last_set"))
+    first_deletes = deletes.groupBy(row).agg(F.min(F.struct("changeset_no", "edit_seq")).alias("deleted_by"))
+    deleted = F.col("deleted_by.changeset_no") <= F.col("changeset_no")
+    reason = first_that_applies({"row_deleted": deleted, "overwritten": F.col("edit_seq") < F.col("last_set")})
+    cause = F.when(deleted, F.col("deleted_by.edit_seq")).otherwise(F.col("last_set"))
+    return (
+        lookup(lookup(updates, last_sets, cell), first_deletes, row)
+        .select("edit_seq", "changeset_no", reason.alias("reason"), cause.alias("cause_seq"))
+        .where(F.col("reason").isNotNull())
+    )
+
+
 def select_databases(ledger: DataFrame, target: str = "all") -> list[str]:
     """The ids that `target` means: 'all' in the ledger, those of a platform such as 'mysql', or just one.
 
@@ -101,7 +125,11 @@ def changeset_status(edits: DataFrame, ledger: DataFrame, database_ids: Sequence
         .groupBy(*pair, "checksum")
         .agg(*totals, F.bool_or("run_on_change").alias("run_on_change"))
         .groupBy(*pair)
-        .agg(*totals, F.bool_or(never_ran).alias("altered"), F.bool_or(never_ran & F.col("run_on_change")).alias("rerun"))
+        .agg(
+            *totals,
+            F.bool_or(never_ran).alias("altered"),
+            F.bool_or(never_ran & F.col("run_on_change")).alias("rerun"),
+        )
         .where(F.col("edit_count").isNotNull())
     )
     state = first_that_applies(
@@ -143,9 +171,10 @@ def editable_cells(spec: TableSpec, row: str | None = None) -> Column:
 def count_matches(guards: DataFrame, tables: Tables, specs: Sequence[TableSpec]) -> DataFrame:
     """Add to each guard `actual`, the number of rows that hold its value. One scan serves all guards."""
     cells = union_all(tables[spec.name].select(F.inline(editable_cells(spec))) for spec in specs if spec.editable)
-    asked_for = lookup(cells, guards.select(QUESTION).distinct(), QUESTION, "left_semi")
-    counts = asked_for.groupBy(QUESTION).agg(F.count("*").alias("actual"))
-    return lookup(guards, counts, QUESTION).fillna(0, "actual")
+    counts = cells.groupBy(QUESTION).agg(F.count("*").alias("actual"))
+    # With few guards Spark moves this join below the count, so that only matching cells are shuffled.
+    asked_for = counts.join(guards.select(QUESTION).distinct(), QUESTION, "left_semi")
+    return lookup(guards, asked_for, QUESTION).fillna(0, "actual")
 
 
 def evaluate_guards(counted: DataFrame, expected: Column | None = None) -> DataFrame:

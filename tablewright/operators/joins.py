@@ -31,6 +31,7 @@ def with_stored(changes: DataFrame, table: DataFrame, on: str | Sequence[str]) -
 
     An outer join cannot broadcast the side it keeps, so it would shuffle the whole table. Narrowing
     the table with a semi join first lets Spark broadcast the changes whenever they are small enough.
+    If the table is an aggregate, Spark then also moves that join below the aggregation.
     """
     keys = as_list(on)
     return changes.join(table.join(changes, keys, "left_semi"), keys, "left")

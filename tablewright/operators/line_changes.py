@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import first_that_applies, or_zero
-from tablewright.functions.money import as_order_total, line_amount
+from tablewright.functions.money import as_order_total, exact_amount, line_amount
 from tablewright.operators.diffs import pack
-from tablewright.operators.joins import lookup, with_stored
+from tablewright.operators.joins import lookup, union_all, with_stored
 from tablewright.operators.ordered import Slices
+from tablewright.sources.scratch import materialize
 
 LINE = "order_item_id"
 IMAGE = ("order_id", "product_id", "quantity", "unit_price")
@@ -62,6 +63,16 @@ def orders_of(diff: DataFrame, *sides: str) -> DataFrame:
     return diff.select(F.explode(order_ids).alias("order_id")).dropna()
 
 
+def with_offsetting_lines(lines: DataFrame, diff: DataFrame) -> DataFrame:
+    """Rows with the same sums per order as the lines after the diff, without joining the two.
+
+    As in bookkeeping, an old line is not removed but cancelled by one with the opposite price.
+    """
+    cancelled = diff.where("old IS NOT NULL").select("old.*").withColumn("unit_price", -F.col("unit_price"))
+    added = diff.where("new IS NOT NULL").select("new.*")
+    return union_all(rows.select(*IMAGE) for rows in (lines, cancelled, added))
+
+
 def in_line_order(changes: DataFrame) -> tuple[DataFrame, Slices]:
     """Each change once, and the order of the changes within each line."""
     known = of_op(changes, *OPS)
@@ -82,6 +93,40 @@ def with_state_before(changes: DataFrame, order: Slices, lines: DataFrame) -> Da
     return chained.select(*changes.columns, before.alias("before"), F.col("_previous.change_seq").alias("previous_seq"))
 
 
+def order_moves(lines: DataFrame, distinct: DataFrame, order: Slices) -> DataFrame:
+    """The `amount` by which each change moves the sum of an order: two rows if a line changes orders, else one.
+
+    `holds_line` is false for the order that the line moved out of. Deleting an absent line gives no row.
+    """
+    old_order, new_order = F.col("before.order_id"), F.col("after.order_id")
+    old_amount, new_amount = or_zero(line_amount("before")), or_zero(line_amount("after"))
+
+    def move(order_id: Column, amount: Column, holds_line: bool) -> Column:
+        return F.struct(order_id.alias("order_id"), amount.alias("amount"), F.lit(holds_line).alias("holds_line"))
+
+    between_orders = F.array(move(old_order, -old_amount, False), move(new_order, new_amount, True))
+    in_one_order = F.array(move(F.coalesce(new_order, old_order), new_amount - old_amount, True))
+    return (
+        with_state_before(distinct, order, lines)
+        .withColumn("after", state_after())
+        .select("change_seq", F.inline(F.when(old_order != new_order, between_orders).otherwise(in_one_order)))
+        .where(F.col("order_id").isNotNull())
+    )
+
+
+def total_history(lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per change and order that it touches, the `amount_change` and the exact `total_after` it."""
+    moves = materialize(order_moves(lines, *in_line_order(changes)))
+    moved = Slices(moves, ["change_seq"], within=["order_id"]).running_sum(moves, F.col("amount"), "moved")
+    openings = lines.groupBy("order_id").agg(F.sum(line_amount()).alias("opening"))
+    return lookup(moved, openings, "order_id").select(
+        "order_id",
+        "change_seq",
+        exact_amount("amount").alias("amount_change"),
+        exact_amount(or_zero("opening") + F.col("moved")).alias("total_after"),
+    )
+
+
 def conflicts(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """The changes that do not fit the state before them, which is how lost changes show."""
     op, before = F.col("op"), F.col("before")

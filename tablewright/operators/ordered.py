@@ -26,7 +26,7 @@ SLICE = "_slice"
 
 # Slices are sized for the session's parallelism, within these bounds.
 MIN_SLICES = 4
-MAX_SLICES = 50_000
+MAX_SLICES = 40_000
 MIN_SLICE_ROWS = 20_000
 MAX_SLICE_ROWS = 5_000_000
 SAMPLES_PER_SLICE = 20

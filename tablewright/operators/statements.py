@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.dialects import Dialect
@@ -22,12 +22,12 @@ from tablewright.operators.cascades import mark_removals, remaining
 from tablewright.operators.changelog import edits_of, last_updates
 from tablewright.operators.diffs import apply_diff
 from tablewright.operators.joins import lookup
-from tablewright.operators.line_changes import LINE, in_line_order, line_diff, of_op, state_after, with_state_before
+from tablewright.operators.line_changes import LINE, in_line_order, line_diff, of_op, order_moves
 from tablewright.operators.mutations import update_rows
 from tablewright.operators.ordered import Slices
 from tablewright.operators.stock import MAX_STOCK, MIN_STOCK, with_stock
 from tablewright.operators.totals import with_line_sums
-from tablewright.schema import STAMP_COLUMN, Tables, TableSpec
+from tablewright.schema import Tables, TableSpec
 from tablewright.shop import ORDERS
 from tablewright.sources.scratch import Scratch
 
@@ -42,29 +42,30 @@ def run_edits(
         for spec in editable
     }
     result = {name: remaining(marked) for name, marked in mark_removals(tables, specs, deletes, scratch).items()}
+    updates = edits.where(F.col("op") == "update")
+    if dialect.stamps_only_changes:
+        per_cell = Slices(updates, ["edit_seq"], within=["table_name", "row_key", "column_name"])
+        updates = scratch.keep(per_cell.previous(updates, F.struct("value"), "earlier"))
     for spec in editable:
-        updates = edits_of(edits, spec, "update")
-        folded = last_updates(updates, spec)
+        own_updates = edits_of(updates, spec, "update")
         if dialect.stamps_only_changes:
-            stamps = _last_stamps(tables[spec.name], spec, updates, now)
-            folded = folded.drop(STAMP_COLUMN).join(stamps, spec.key, "left")
+            own_updates = _with_stamps(own_updates, tables[spec.name], spec, now)
+        last_stamp = F.max_by("new_updated_at", F.when(F.col("new_updated_at").isNotNull(), F.col("edit_seq")))
+        folded = last_updates(own_updates, spec, last_stamp)
         result[spec.name] = update_rows(result[spec.name], folded, spec, now, dialect).drop("changed")
     return result
 
 
-def _last_stamps(table: DataFrame, spec: TableSpec, updates: DataFrame, now: datetime) -> DataFrame:
-    """Per row, the stamp left by its last update that supplied one or really changed a cell."""
+def _with_stamps(updates: DataFrame, table: DataFrame, spec: TableSpec, now: datetime) -> DataFrame:
+    """Let each update that supplies no stamp, but differs from the `earlier` or stored value, supply `now`."""
     cells = F.map_from_arrays(
         F.lit([field.name for field in spec.editable]),
         F.array(*(F.col(field.name).cast("string") for field in spec.editable)),
     )
-    order = Slices(updates, ["edit_seq"], within=["row_key", "column_name"])
-    chained = order.previous(updates, F.struct("value"), "earlier")
-    chained = lookup(chained, table.select(spec.key, cells).toDF("row_key", "stored"), "row_key", "inner")
     before = F.when(F.col("earlier").isNull(), F.col("stored")[F.col("column_name")]).otherwise(F.col("earlier.value"))
     stamp = F.coalesce("new_updated_at", F.when(~before.eqNullSafe(F.col("value")), moment(now)))
-    stamping = chained.where(stamp.isNotNull()).groupBy(F.col("row_key").alias(spec.key))
-    return stamping.agg(F.max_by(stamp, "edit_seq").alias(STAMP_COLUMN))
+    stored = table.select(spec.key, cells).toDF("row_key", "stored")
+    return lookup(updates, stored, "row_key", "inner").withColumn("new_updated_at", stamp)
 
 
 def judge_line_changes(changes: DataFrame, lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -100,46 +101,36 @@ def run_line_changes(lines: DataFrame, effective: DataFrame) -> DataFrame:
 
 
 def total_moves(lines: DataFrame, loaded: DataFrame, effective: DataFrame) -> DataFrame:
-    """Every `amount` that enters or leaves an order: first by the `loaded` ones of the lines, then by changes.
-
-    A move `fires` the trigger if its order is the one that the line is in afterwards, or was in when deleted.
-    """
-    order = Slices(effective, ["change_seq"], within=[LINE])
-    changed = with_state_before(effective, order, lines).withColumn("after", state_after())
-
-    def move(order_id: str, amount: Column, enters: bool, fires: Column) -> Column:
-        facts = {"order_id": F.col(order_id), "amount": amount, "enters": F.lit(enters), "fires": fires}
-        return F.struct(*(fact.alias(name) for name, fact in facts.items()))
-
-    leaves = move("before.order_id", -line_amount("before"), False, F.col("after").isNull())
-    enters = move("after.order_id", line_amount("after"), True, F.lit(True))
-    by_change = changed.select(F.lit(2), "change_seq", F.explode(F.array(leaves, enters)))
-    by_load = loaded.select(F.lit(1), LINE, move("order_id", line_amount(), True, F.lit(True)))
-    moves = by_load.union(by_change).toDF("feed", "position", "move").select("feed", "position", "move.*")
-    return moves.where(F.col("order_id").isNotNull())
+    """The `order_moves` of inserting the `loaded` ones of the lines (`feed` 1), and of the changes after that (2)."""
+    by_load = loaded.withColumn("amount", line_amount()).selectExpr(
+        "1 AS feed", f"{LINE} AS change_seq", "order_id", "amount", "true AS holds_line"
+    )
+    by_change = order_moves(lines, effective, Slices(effective, ["change_seq"], within=[LINE]))
+    return by_load.unionByName(by_change.withColumn("feed", F.lit(2)))
 
 
 def fire_total_triggers(orders: DataFrame, lines: DataFrame, moves: DataFrame, now: datetime) -> DataFrame:
     """The orders after `moves`, starting from these lines.
 
-    A sum that does not fit leaves the order as it is, so each ends with the last refreshed sum that did fit.
+    The trigger refreshes only the order that holds the line. A sum that does not fit leaves the order as it
+    is, so each order ends with the last refreshed sum that did fit.
     """
-    order = Slices(moves, ["feed", "position", "enters"], within=["order_id"])
-    refreshes = order.running_sum(moves, F.col("amount"), "moved").where("fires")
+    order = Slices(moves, ["feed", "change_seq"], within=["order_id"])
+    refreshes = order.running_sum(moves, F.col("amount"), "moved").where("holds_line")
     totals = (
         lookup(refreshes, with_line_sums(orders.select("order_id"), lines), "order_id", "inner")
         .withColumn("total_amount", as_order_total(F.col("computed_total") + F.col("moved")))
         .where(F.col("total_amount").isNotNull())
         .groupBy("order_id")
-        .agg(F.max_by("total_amount", F.struct("feed", "position")).alias("total_amount"))
+        .agg(F.max_by("total_amount", F.struct("feed", "change_seq")).alias("total_amount"))
     )
     return update_rows(orders, totals, ORDERS, now).drop("changed")
 
 
 def judge_stock_calls(changes: DataFrame, products: DataFrame) -> DataFrame:
-    """Each change of a known product once, by `changed_at`, with a `rule` if it fails: 'not_null' or 'range'."""
+    """Each change of a known product once, with the `stock_after` it and a `rule` if it fails: 'not_null', 'range'."""
     calls = with_stock(changes.dropDuplicates(["change_id"]), products, "inner")
     calls = calls.withColumns({"opening": F.col("stock_quantity"), "delta": F.col("quantity_change")})
     walked = bounded_balance(calls, "product_id", ["changed_at", "change_id"], MIN_STOCK, MAX_STOCK)
     rule = first_that_applies({"not_null": F.col("delta").isNull(), "range": ~F.col("accepted")})
-    return walked.select(*changes.columns, rule.alias("rule"))
+    return walked.select(*changes.columns, F.col("balance").cast("int").alias("stock_after"), rule.alias("rule"))

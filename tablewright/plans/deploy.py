@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import first_that_applies, or_zero
@@ -70,7 +70,9 @@ def validate(edits: DataFrame, now: datetime, specs: Sequence[TableSpec] = SHOP)
     return Changelog(
         edits=edits,
         faults=faulty(checked).select(*edits.columns, "rule"),
-        statements=sound.where(~is_guard).select("edit_seq", "changeset_no", "op", "row_key", *QUESTION, "new_updated_at"),
+        statements=sound.where(~is_guard).select(
+            "edit_seq", "changeset_no", "op", "row_key", *QUESTION, "new_updated_at"
+        ),
         guards=sound.where(is_guard).select("changeset_no", *QUESTION).distinct(),
         specs=specs,
         now=now,
@@ -152,7 +154,8 @@ def rollback(database: Database, specs: Sequence[TableSpec] = SHOP) -> DataFrame
         if not database.unchanged_since(run["version"], tables):
             raise RuntimeError("the tables have changed since the last changeset, so it cannot be rolled back")
         database.restore(run["version"] - 1, tables, values=[_LAST_RUN])
-        restored += [_restored_rows(database, spec, run["diffs"][spec.name]) for spec in specs if spec.name in run["diffs"]]
+        diffs = run["diffs"]
+        restored += [_restored_rows(database, spec, diffs[spec.name]) for spec in specs if spec.name in diffs]
     return union_all(restored)
 
 
@@ -191,8 +194,11 @@ def _ledger_entries(
     exec_type = first_that_applies({"MARK_RAN": number.isin(list(skipped)), "RERAN": number.isin(reruns)}, "EXECUTED")
     last_id = or_zero(ledger.agg(F.max("ledger_id")).scalar())
     wordings = changelog.edits.where(number.isin(list(pending))).select(number, "checksum").distinct()
-    return wordings.sortWithinPartitions(number, "checksum").select(
-        (last_id + 1 + F.monotonically_increasing_id()).alias("ledger_id"),
+    # Ids follow the order of the runs. Should a changeset have further checksums, those come after all runs.
+    wording_no = F.row_number().over(Window.partitionBy(number).orderBy("checksum")) - 1
+    run_no = F.array_position(F.lit(list(pending)), number)
+    return wordings.select(
+        (last_id + wording_no * len(pending) + run_no).alias("ledger_id"),
         F.lit(database_id).alias("database_id"),
         number,
         "checksum",

@@ -56,11 +56,13 @@ class Fleet:
         ledgers += [database.read(LEDGER) for database in created.values()]
         return changeset_status(edits, union_all(ledgers), database_ids)
 
-    def run(self, changelog: Changelog, action: str = "auto", branch: str | None = None, target: str = "all") -> RunResult:
+    def run(
+        self, changelog: Changelog, action: str = "auto", branch: str | None = None, target: str = "all"
+    ) -> RunResult:
         """Preview ('test') or deploy the changelog on the chosen databases, side by side.
 
-        'auto' deploys from the main branch and previews from any other. A preview is written to a new
-        folder under `root`/previews for review, and changes no database.
+        'auto' deploys from the main branch and previews from any other. A preview changes no database;
+        it is written for review, together with the faulty edits, to a new folder under `root`/previews.
         """
         if action not in ACTIONS:
             raise ValueError(f"action must be one of {ACTIONS}, not {action!r}")
@@ -85,4 +87,5 @@ class Fleet:
         state |= database.read_all(name for name in state if name in database)
         changes = preview(state, state[LEDGER], database_id, changelog)
         path = f"{self.root}/previews/{unique_name(folder_name(database_id))}"
-        return Folder.write(changes, path).read(self.spark)
+        Folder.write(changelog.faults, f"{path}/faulty_edits")
+        return Folder.write(changes, f"{path}/changes").read(self.spark)

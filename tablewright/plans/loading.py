@@ -136,7 +136,7 @@ class Load:
 
 def _fail_whole_batches(judged: DataFrame) -> DataFrame:
     failed = faulty(judged).select("batch_id", F.lit(BATCH_FAILED).alias("batch_rule")).distinct()
-    return lookup(judged, failed, "batch_id").withColumn("rule", F.coalesce("rule", "batch_rule")).select(judged.columns)
+    return lookup(judged, failed, "batch_id").withColumn("rule", F.coalesce("rule", "batch_rule")).drop("batch_rule")
 
 
 def load_staged(

@@ -13,7 +13,7 @@ from pyspark.sql.types import TimestampNTZType
 from tablewright.dialects import MYSQL, Dialect
 from tablewright.functions.json_values import parse_whole_json, repeated_members_allowed
 from tablewright.functions.times import moment, nearest_second, utc_wall_clock
-from tablewright.operators.cascades import REMOVED_AT, mark_removals, remaining, removed
+from tablewright.operators.cascades import REMOVED_AT, mark_removals
 from tablewright.operators.constraints import conform, faulty, well_formed
 from tablewright.operators.duplicates import duplicates_of
 from tablewright.operators.inserts import compared_value, judge_inserts
@@ -25,6 +25,8 @@ from tablewright.shop import CUSTOMERS, ORDERS, SHOP, SHORT_USERS, USERS
 from tablewright.sources.database import Database
 from tablewright.sources.scratch import Scratch, materialize
 
+SESSIONS = "user_sessions"
+
 # Maps each `customer_id` that gave way to the `kept_customer_id` with an equal email.
 DUPLICATE_CUSTOMERS = "duplicate_customers"
 
@@ -110,10 +112,13 @@ def merge_customers(database: Database, now: datetime, dialect: Dialect = MYSQL)
     return written[ORDERS.name].read(spark).where(F.col("old_customer_id").isNotNull())
 
 
-def as_stored_by(rows: DataFrame, dialect: Dialect) -> DataFrame:
-    """The rows with their timestamps at the dialect's precision."""
+def as_stored_by(rows: DataFrame, dialect: Dialect, unless: Column | None = None) -> DataFrame:
+    """The rows with their timestamps at the dialect's precision, except those for which `unless` holds."""
+    if not dialect.whole_seconds:
+        return rows
+    exempt = F.lit(False) if unless is None else unless
     times = [field.name for field in rows.schema if isinstance(field.dataType, TimestampNTZType)]
-    return rows.withColumns({name: nearest_second(F.col(name)) for name in times}) if dialect.whole_seconds else rows
+    return rows.withColumns({name: F.when(exempt, rows[name]).otherwise(nearest_second(rows[name])) for name in times})
 
 
 def port_to_dialect(database: Database, dialect: Dialect) -> None:
@@ -125,14 +130,49 @@ def port_to_dialect(database: Database, dialect: Dialect) -> None:
     tables = database.read_all(spec.name for spec in SHOP)
     mapping = database.write(DUPLICATE_CUSTOMERS, duplicate_customers(tables[CUSTOMERS.name], dialect))
     deletes = {CUSTOMERS.name: mapping.read(database.spark).withColumn("step", F.col("customer_id"))}
-    marked = mark_removals(tables, SHOP, deletes, Scratch(database.spark))
-    held = {
-        held_back(spec.name): removed(marked[spec.name]).withColumnRenamed(REMOVED_AT, "held_with")
-        for spec in SHOP
-        if spec is CUSTOMERS or spec.foreign_keys
-    }
+    is_held = F.col("held_with").isNotNull()
+    with Scratch(database.spark) as scratch:
+        converted = {
+            name: as_stored_by(marked.withColumnRenamed(REMOVED_AT, "held_with"), dialect, unless=is_held)
+            for name, marked in mark_removals(tables, SHOP, deletes, scratch).items()
+        }
+        held, ported = database.write_split(converted, is_held)
     database.publish(
-        replace={name: as_stored_by(remaining(rows), dialect) for name, rows in marked.items()},
-        append={**held, DUPLICATE_CUSTOMERS: mapping},
+        replace={name: folder.only(tables[name].columns) for name, folder in ported.items()},
+        append={held_back(name): folder for name, folder in held.items()} | {DUPLICATE_CUSTOMERS: mapping},
         values=last_keys(database, SHOP),
     )
+
+
+def port_users(database: Database, dialect: Dialect, now: datetime) -> DataFrame:
+    """Keep the users that the dialect accepts when they are inserted by ascending key, and hold back the others.
+
+    Returns each `user_id` with its `rule`. A user who is held back gives up both their name and their email.
+    """
+    users = database.read(USERS.name)
+    conformed = conform(users, USERS, now, keep=["user_id"], cells=False).select("user_id", *USERS.unique, "rule")
+    verdicts = judge_inserts(conformed, USERS, {}, "user_id", dialect).select("user_id", "rule")
+    held, ported = database.write_split({USERS.name: users.join(verdicts, "user_id")}, F.col("rule").isNotNull())
+    database.publish(
+        replace={USERS.name: ported[USERS.name].only(users.columns)},
+        append={held_back(USERS.name): held[USERS.name]},
+        values=last_keys(database, [USERS]),
+    )
+    return verdicts
+
+
+def key_sessions(database: Database) -> None:
+    """Make `session_id` a primary key and `user_id` a foreign key of the session table.
+
+    Rows of null or unknown users are held back. Of a session's other rows the one that expires last stays,
+    a null expiry counting as the earliest and ties going to the highest user.
+    """
+    users = database.read(USERS.name).select("user_id", F.lit(True).alias("known"))
+    sessions = database.read(SESSIONS)
+    held, sound = database.write_split({SESSIONS: lookup(sessions, users, "user_id")}, F.col("known").isNull())
+    last = F.max(F.struct("expires_at", "user_id")).alias("last")
+    keyed = sound[SESSIONS].read(database.spark).groupBy("session_id").agg(last).select("session_id", "last.*")
+    database.publish(
+        replace={SESSIONS: keyed.select(sessions.columns)},
+        append={held_back(SESSIONS): held[SESSIONS].only(sessions.columns)},
+    )

@@ -72,13 +72,13 @@ class Replay:
         customers = self.stored[CUSTOMERS.name]
         duplicates = scratch.keep(duplicate_customers(customers, self.dialect))
         distinct = {**self.stored, CUSTOMERS.name: customers.join(duplicates, CUSTOMERS.key, "left_anti")}
-        marked = mark_orphans(distinct, SHOP)
-        held = {name: marked[name].where("orphaned").drop("orphaned") for name in (ORDERS.name, ORDER_ITEMS.name)}
+        orphans, admitted = self.database.write_split(mark_orphans(distinct, SHOP), F.col("orphaned"))
+        held = {spec.name: orphans[spec.name].only(spec.columns) for spec in SHOP if spec.foreign_keys}
         held[CUSTOMERS.name] = customers.join(duplicates, CUSTOMERS.key, "left_semi")
         # The keys in the line feed were issued already, so loaded lines must get higher ones.
         last_line = highest_of(ORDER_ITEMS.key, self.stored[ORDER_ITEMS.name], self.line_changes)
         self.database.publish(
-            replace={name: rows.where("NOT orphaned").drop("orphaned") for name, rows in marked.items()},
+            replace={spec.name: admitted[spec.name].only(spec.columns) for spec in SHOP},
             append={held_back(name): rows for name, rows in held.items()},
             values={
                 **progress,

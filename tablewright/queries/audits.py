@@ -23,7 +23,8 @@ def key_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 KEY_GAPS_SQL = """
 WITH ids(table_name, id) AS (
     SELECT 'customers', customer_id FROM shop_customers UNION ALL SELECT 'products', product_id FROM shop_products
-    UNION ALL SELECT 'orders', order_id FROM shop_orders UNION ALL SELECT 'order_items', order_item_id FROM shop_order_items)
+    UNION ALL SELECT 'orders', order_id FROM shop_orders
+    UNION ALL SELECT 'order_items', order_item_id FROM shop_order_items)
 SELECT table_name, before + 1 AS gap_start, id - 1 AS gap_end, id - before - 1 AS missing_count
 FROM (SELECT *, lag(id) OVER (PARTITION BY table_name ORDER BY id) AS before FROM ids) WHERE before + 1 < id"""
 

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from tablewright.dialects import MYSQL, Dialect
 from tablewright.functions.times import moment
-from tablewright.operators.changelog import check_edits, count_matches, edit_queues, evaluate_guards
+from tablewright.operators.changelog import (
+    check_edits,
+    count_matches,
+    edit_queues,
+    evaluate_guards,
+    ineffective_updates,
+)
 from tablewright.operators.constraints import well_formed
 from tablewright.operators.joins import union_all
 from tablewright.plans.deploy import deploy, rollback, validate
@@ -20,7 +26,7 @@ from tablewright.queries import AS_OF
 from tablewright.queries import shared_sql as sql
 from tablewright.session import no_rows
 from tablewright.shop import SHOP
-from tablewright.sources.scratch import new_output_folder
+from tablewright.sources.scratch import materialize, new_output_folder
 from tablewright.sources.shop_data import ShopData
 
 PRODUCTION = "postgres-prod-shop"
@@ -43,6 +49,29 @@ CHANGELOG_VALIDATE_SQL = f"""
 WITH {sql.CHECKED_EDITS} SELECT edit_seq, changeset_no, rule FROM checked_edits WHERE rule IS NOT NULL"""
 
 
+def changelog_ineffective_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For review before a deploy: the well-formed updates that another edit of the changelog makes pointless."""
+    return ineffective_updates(materialize(validate(ShopData(spark, data_dir)["changelog"], AS_OF).statements))
+
+
+CHANGELOG_INEFFECTIVE_UPDATES_SQL = f"""
+WITH {sql.CHECKED_EDITS},
+sound AS (SELECT * FROM checked_edits WHERE rule IS NULL),
+caused AS (
+    SELECT u.edit_seq, u.changeset_no,
+           first(c.edit_seq ORDER BY c.changeset_no, c.edit_seq) FILTER (c.op = 'delete') AS deleted_by,
+           max(c.edit_seq) AS last_seq
+    FROM sound u JOIN sound c USING (table_name, row_key)
+    WHERE u.op = 'update'
+      AND (c.op = 'delete' AND c.changeset_no <= u.changeset_no
+           OR c.op = 'update' AND c.changeset_no = u.changeset_no AND c.column_name = u.column_name
+              AND c.edit_seq > u.edit_seq)
+    GROUP BY ALL)
+SELECT edit_seq, changeset_no, if(deleted_by IS NULL, 'overwritten', 'row_deleted') AS reason,
+       coalesce(deleted_by, last_seq) AS cause_seq
+FROM caused"""
+
+
 def changelog_status(spark: SparkSession, data_dir: str, target: str = "all") -> DataFrame:
     """Which changesets are applied, new, altered or due to run again: in all databases, a platform's, or one."""
     data = ShopData(spark, data_dir)
@@ -91,7 +120,8 @@ cells(column_name, value) AS (
     UNION ALL SELECT 'status', status FROM shop_orders
     UNION ALL SELECT unnest(['product_name', 'description', 'price', 'is_active']),
                      unnest([product_name, description, price::VARCHAR, is_active::VARCHAR]) FROM shop_products)
-SELECT *, 0::BIGINT AS expected, actual = 0 AS passed, max(actual) OVER (PARTITION BY changeset_no) > 0 AS changeset_skipped
+SELECT *, 0::BIGINT AS expected, actual = 0 AS passed,
+       max(actual) OVER (PARTITION BY changeset_no) > 0 AS changeset_skipped
 FROM (SELECT edit_seq, changeset_no,
              (SELECT count(*) FROM cells c WHERE c.column_name = g.column_name AND c.value = g.value) AS actual
       FROM checked_edits g WHERE op = 'guard' AND rule IS NULL)"""

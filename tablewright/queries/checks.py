@@ -18,7 +18,8 @@ from tablewright.sources.shop_data import ShopData
 def _cells_sql(columns: dict[str, str]) -> str:
     """One row per staged row and listed column of its table, with the `cell` as text."""
     return " UNION ALL ".join(
-        f"SELECT table_name, '{name}' AS column_name, staged_id AS row_key, {name}::VARCHAR AS cell FROM {sql.staged(table)}"
+        f"SELECT table_name, '{name}' AS column_name, staged_id AS row_key, {name}::VARCHAR AS cell "
+        f"FROM {sql.staged(table)}"
         for table, names in columns.items()
         for name in names.split()
     )
@@ -53,13 +54,15 @@ def apply_column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APPLY_COLUMN_DEFAULTS_SQL = f"""
-SELECT staged_id, table_name, {sql.text("s.status", "'pending'")} AS status, {sql.timestamp("s.order_date")} AS order_date,
+SELECT staged_id, table_name, {sql.text("s.status", "'pending'")} AS status,
+       {sql.timestamp("s.order_date")} AS order_date,
        NULL::INTEGER AS stock_quantity, NULL::BOOLEAN AS is_active, {sql.timestamp("s.created_at")} AS created_at,
        len([c FOR c IN [s.status, s.order_date, s.created_at] IF c = 'DEFAULT'])::INTEGER AS defaults_used
 FROM {sql.staged("orders")}
 UNION ALL
 SELECT staged_id, table_name, NULL, NULL, {sql.integer("stock_quantity", "0")}, {sql.boolean("is_active")},
-       {sql.timestamp("created_at")}, len([c FOR c IN [stock_quantity, is_active, created_at] IF c = 'DEFAULT'])::INTEGER
+       {sql.timestamp("created_at")},
+       len([c FOR c IN [stock_quantity, is_active, created_at] IF c = 'DEFAULT'])::INTEGER
 FROM {sql.staged("products")}"""
 
 
@@ -73,7 +76,8 @@ NULL_VIOLATIONS_SQL = f"""
 SELECT table_name, 'not_null' AS rule, column_name, row_key FROM ({_STAGED_CELLS})
 WHERE column_name NOT IN ('phone', 'description')
   AND (cell IS NULL
-       OR cell = 'DEFAULT' AND column_name NOT IN ('status', 'stock_quantity', 'is_active', 'order_date', 'created_at'))"""
+       OR cell = 'DEFAULT'
+          AND column_name NOT IN ('status', 'stock_quantity', 'is_active', 'order_date', 'created_at'))"""
 
 
 def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +89,10 @@ def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LENGTH_VIOLATIONS_SQL = f"""
 WITH limits(column_name, max_length) AS (
-    VALUES ('first_name', 100), ('last_name', 100), ('email', 320), ('phone', 20), ('product_name', 200), ('status', 20))
-SELECT table_name, 'length' AS rule, column_name, row_key, length(rtrim(cell, ' '))::INTEGER AS actual_length, max_length
+    VALUES ('first_name', 100), ('last_name', 100), ('email', 320), ('phone', 20),
+           ('product_name', 200), ('status', 20))
+SELECT table_name, 'length' AS rule, column_name, row_key,
+       length(rtrim(cell, ' '))::INTEGER AS actual_length, max_length
 FROM ({_STAGED_CELLS}) JOIN limits USING (column_name) WHERE actual_length > max_length"""
 
 
@@ -118,7 +124,8 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRIMARY_KEY_VIOLATIONS_SQL = f"""
-SELECT table_name, if(cell IS NULL, 'null_key', 'duplicate_key') AS rule, column_name, row_key, cell::BIGINT AS key_value,
+SELECT table_name, if(cell IS NULL, 'null_key', 'duplicate_key') AS rule, column_name, row_key,
+       cell::BIGINT AS key_value,
        nullif(count(cell) OVER (PARTITION BY table_name, cell), 0) AS copies
 FROM ({_cells_sql({"orders": "order_id", "products": "product_id"})}) QUALIFY copies IS DISTINCT FROM 1"""
 
@@ -180,7 +187,8 @@ parents(origin, column_name, id) AS (
     UNION ALL SELECT 'staged', 'product_id', product_id FROM {sql.staged("products")})
 SELECT * FROM refs r
 WHERE missing_key IS NOT NULL AND NOT EXISTS (
-    SELECT 1 FROM parents p WHERE p.column_name = r.column_name AND id = missing_key AND p.origin IN ('stored', r.origin))"""
+    SELECT 1 FROM parents p
+    WHERE p.column_name = r.column_name AND id = missing_key AND p.origin IN ('stored', r.origin))"""
 
 
 def key_update_violations(spark: SparkSession, data_dir: str) -> DataFrame:

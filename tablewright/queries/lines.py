@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.times import moment
+from tablewright.operators.constraints import faulty
 from tablewright.operators.diffs import real_changes, side_by_side_values
 from tablewright.operators.line_changes import IMAGE, LINE, conflicts, history, line_diff
+from tablewright.operators.statements import judge_line_changes
 from tablewright.plans.saved_diffs import apply_saved_diff, revert_saved_diff, save_diff
 from tablewright.plans.updates import apply_line_changes
 from tablewright.queries import AS_OF
@@ -47,7 +49,8 @@ WITH {sql.LINE_CHANGES},
 events AS (SELECT * FROM changes UNION ALL BY NAME SELECT *, 'stored' AS op FROM shop_order_items),
 chained AS (
     SELECT *, lag(change_seq) OVER per_line AS previous_seq,
-           lag(if(op = 'delete', NULL, concat_ws('|', order_id, product_id, quantity, unit_price))) OVER per_line AS was,
+           lag(if(op = 'delete', NULL, concat_ws('|', order_id, product_id, quantity, unit_price)))
+           OVER per_line AS was,
            if(op = 'delete', concat_ws('|', order_id, product_id, quantity, unit_price),
               concat_ws('|', old_order_id, old_product_id, old_quantity, old_unit_price)) AS claimed
     FROM events WINDOW per_line AS (PARTITION BY order_item_id ORDER BY change_seq NULLS FIRST))
@@ -58,6 +61,34 @@ SELECT change_seq, order_item_id, op,
 FROM chained WHERE op <> 'stored' AND conflict_kind IS NOT NULL"""
 
 
+def refused_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that would have no effect as SQL statements, given the keys and what the earlier ones did."""
+    data = ShopData(spark, data_dir)
+    judged = judge_line_changes(data["line_changes"], data["order_items"], data["orders"], data["products"])
+    return faulty(judged).select("change_seq", LINE, "op", "rule")
+
+
+REFUSED_LINE_CHANGES_SQL = f"""
+WITH RECURSIVE {sql.LINE_CHANGES},
+queue AS (
+    SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY change_seq) AS place,
+           order_id IN (SELECT order_id FROM shop_orders) AND product_id IN (SELECT product_id FROM shop_products)
+           AS has_parents
+    FROM changes),
+ran(change_seq, order_item_id, op, rule, present, place) AS (
+    SELECT NULL::BIGINT, order_item_id, '', NULL::VARCHAR,
+           order_item_id IN (SELECT order_item_id FROM shop_order_items), 0::BIGINT
+    FROM queue WHERE place = 1
+    UNION ALL
+    SELECT q.change_seq, q.order_item_id, q.op,
+           CASE WHEN q.op = 'insert' AND present THEN 'primary_key'
+                WHEN q.op <> 'insert' AND NOT present THEN 'no_such_row'
+                WHEN q.op <> 'delete' AND NOT has_parents THEN 'foreign_key' END AS refusal,
+           if(refusal IS NULL, q.op <> 'delete', present), q.place
+    FROM ran r JOIN queue q ON q.order_item_id = r.order_item_id AND q.place = r.place + 1)
+SELECT change_seq, order_item_id, op, rule FROM ran WHERE rule IS NOT NULL"""
+
+
 def apply_order_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the lines and refresh the totals that it affects. One row per line afterwards."""
     data = ShopData(spark, data_dir)
@@ -89,7 +120,8 @@ def revert_order_item_diff(
     return database.read("order_items").select(LINE, *IMAGE)
 
 
-REVERT_ORDER_ITEM_DIFF_SQL = f"""WITH {sql.final_lines("changed_at < TIMESTAMP '2024-01-08'")} SELECT * FROM final_lines"""
+REVERT_ORDER_ITEM_DIFF_SQL = f"""
+WITH {sql.final_lines("changed_at < TIMESTAMP '2024-01-08'")} SELECT * FROM final_lines"""
 
 
 def order_item_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,8 @@ def products_by_name_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRODUCTS_BY_NAME_PREFIX_SQL = """
 SELECT p.product_id, product_name, count(*) AS request_count, max(search_text) AS longest_prefix
-FROM shop_products p JOIN app_requests ON kind = 'product_name' AND starts_with(product_name, search_text) GROUP BY ALL"""
+FROM shop_products p JOIN app_requests ON kind = 'product_name' AND starts_with(product_name, search_text)
+GROUP BY ALL"""
 
 
 def orders_in_date_range(
@@ -92,7 +93,8 @@ def orders_in_date_range(
 ) -> DataFrame:
     """All orders from `start` until just before `end`, ranked from the newest."""
     orders = ShopData(spark, data_dir)["orders"]
-    return lookups.orders_between(orders.select("order_id", "customer_id", "order_date", "status", "total_amount"), start, end)
+    orders = orders.select("order_id", "customer_id", "order_date", "status", "total_amount")
+    return lookups.orders_between(orders, start, end)
 
 
 ORDERS_IN_DATE_RANGE_SQL = """
@@ -120,7 +122,8 @@ def active_products_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ACTIVE_PRODUCTS_BY_NAME_SQL = """
-SELECT product_id, product_name, price, stock_quantity, row_number() OVER (ORDER BY product_name, product_id) AS sort_rank
+SELECT product_id, product_name, price, stock_quantity,
+       row_number() OVER (ORDER BY product_name, product_id) AS sort_rank
 FROM shop_products WHERE is_active"""
 
 
@@ -141,7 +144,9 @@ def sql_routine_calls(spark: SparkSession, data_dir: str) -> DataFrame:
         return lookup(requests.select("request_id", "kind", question), answers, "question").drop("question")
 
     totals = answer("order_total", ["order_id"], "calculate_order_total(order_id) AS order_total")
-    checks = answer("stock_check", ["product_id", "quantity"], "check_stock_available(product_id, quantity) AS available")
+    checks = answer(
+        "stock_check", ["product_id", "quantity"], "check_stock_available(product_id, quantity) AS available"
+    )
     return spark.sql(
         "SELECT *, get_user_count() AS user_count, get_constant() AS constant_text FROM {answered}",
         answered=totals.unionByName(checks, allowMissingColumns=True),

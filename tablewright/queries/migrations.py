@@ -39,6 +39,18 @@ def migrate_session_flag(spark: SparkSession, data_dir: str, now: datetime = AS_
 MIGRATE_SESSION_FLAG_SQL = f"SELECT *, expires_at > {sql.NOW} AS is_active FROM user_sessions"
 
 
+def add_session_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean up the sessions so that they can have a primary and a foreign key. One row per session that stays."""
+    database = ShopData(spark, data_dir).working_copy("users", "user_sessions")
+    migrations.key_sessions(database)
+    return database.read("user_sessions")
+
+
+ADD_SESSION_KEYS_SQL = """
+SELECT DISTINCT ON (session_id) * FROM user_sessions SEMI JOIN app_users USING (user_id)
+ORDER BY session_id, expires_at DESC NULLS LAST, user_id DESC"""
+
+
 def add_column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add two columns to the lines: `note`, left null, and `line_amount`, filled from each line."""
     database = ShopData(spark, data_dir).working_copy("order_items")
@@ -99,7 +111,8 @@ def narrow_users_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NARROW_USERS_TABLE_SQL = f"""
 WITH checked AS (
-    SELECT *, CASE WHEN created_at IS NULL THEN 'not_null' WHEN {sql.too_long("username", 100)} THEN 'length' END AS rule
+    SELECT *, CASE WHEN created_at IS NULL THEN 'not_null'
+                   WHEN {sql.too_long("username", 100)} THEN 'length' END AS rule
     FROM app_users),
 migrated AS (
     SELECT * FROM checked WHERE rule IS NULL QUALIFY user_id = min(user_id) OVER (PARTITION BY left(username, 100)))
@@ -151,3 +164,9 @@ SELECT customer_id, customer_id = kept_customer_id AS ported, kept_customer_id,
        if(ported, date_trunc('second', k.created_at + INTERVAL 500 MILLISECOND), NULL) AS created_at,
        if(ported, date_trunc('second', k.updated_at + INTERVAL 500 MILLISECOND), NULL) AS updated_at
 FROM kept k LEFT JOIN held USING (customer_id)"""
+
+
+def port_users_to_mysql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the users over to MySQL, where both name and email must be unique under lenient comparison."""
+    verdicts = migrations.port_users(ShopData(spark, data_dir).working_copy("users"), MYSQL, AS_OF)
+    return verdicts.select("user_id", F.coalesce("rule", F.lit("ported")).alias("outcome"))

@@ -62,7 +62,8 @@ def per_dialect(rows: str) -> str:
 
 
 def line_sum(lines: str, order_id: str = "o.order_id") -> str:
-    return f"(SELECT coalesce(sum(l.quantity * l.unit_price::DECIMAL(28,2)), 0) FROM {lines} l WHERE l.order_id = {order_id})"
+    total = "coalesce(sum(l.quantity * l.unit_price::DECIMAL(28,2)), 0)"
+    return f"(SELECT {total} FROM {lines} l WHERE l.order_id = {order_id})"
 
 
 def fitting_line_sum(lines: str, order_id: str = "o.order_id") -> str:

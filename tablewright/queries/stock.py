@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.dialects import MYSQL, POSTGRES
 from tablewright.operators import forecast, stock
+from tablewright.operators.statements import judge_stock_calls
 from tablewright.plans.updates import apply_stock_changes
 from tablewright.queries import AS_OF
 from tablewright.queries import shared_sql as sql
@@ -64,6 +65,31 @@ FROM (SELECT product_id, stock_quantity, updated_at, count(change_id) AS change_
       FROM shop_products LEFT JOIN counted USING (product_id) GROUP BY product_id, stock_quantity, updated_at) p"""
 
 
+def stock_calls_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call the stock procedure once per change of a known product, by time, with each call's outcome and stock.
+
+    Unlike the batch adjustment, only the single call that would overflow the stock column fails.
+    """
+    data = ShopData(spark, data_dir)
+    calls = judge_stock_calls(data["stock_changes"], data["products"])
+    return calls.select("change_id", "product_id", F.coalesce("rule", F.lit("applied")).alias("outcome"), "stock_after")
+
+
+STOCK_CALLS_IN_ORDER_SQL = """
+WITH RECURSIVE queue AS (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY changed_at, change_id) AS place
+    FROM (SELECT DISTINCT * FROM stock_changes)),
+made(change_id, product_id, outcome, stock_after, place) AS (
+    SELECT NULL::BIGINT, product_id, '', stock_quantity, 0::BIGINT FROM shop_products
+    UNION ALL
+    SELECT q.change_id, q.product_id,
+           CASE WHEN quantity_change IS NULL THEN 'not_null'
+                WHEN try_cast(stock_after::BIGINT + quantity_change AS INTEGER) IS NULL THEN 'range' ELSE 'applied' END,
+           coalesce(try_cast(stock_after::BIGINT + quantity_change AS INTEGER), stock_after), q.place
+    FROM made m JOIN queue q ON q.product_id = m.product_id AND q.place = m.place + 1)
+SELECT * EXCLUDE (place) FROM made WHERE place > 0"""
+
+
 def stock_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock ledger: each product's balance after every change, marking where it was oversold."""
     data = ShopData(spark, data_dir)

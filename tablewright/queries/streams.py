@@ -87,7 +87,8 @@ def stream_stock_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_STOCK_REFUSALS_SQL = """
-SELECT requested_at::DATE AS request_day, product_id, count(*) AS check_count, count(*) FILTER (refused) AS refused_count,
+SELECT requested_at::DATE AS request_day, product_id, count(*) AS check_count,
+       count(*) FILTER (refused) AS refused_count,
        coalesce(sum(quantity) FILTER (refused), 0)::BIGINT AS refused_units
 FROM (SELECT *, (is_active AND stock_quantity >= quantity) IS NOT TRUE AS refused
       FROM app_requests LEFT JOIN shop_products USING (product_id))

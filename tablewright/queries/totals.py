@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.money import as_order_total
 from tablewright.operators import totals
-from tablewright.operators.diffs import apply_diff
-from tablewright.operators.line_changes import IMAGE, LINE, line_diff, of_op, orders_of, totals_left_by_triggers
+from tablewright.operators.line_changes import (
+    IMAGE,
+    LINE,
+    line_diff,
+    of_op,
+    orders_of,
+    total_history,
+    totals_left_by_triggers,
+    with_offsetting_lines,
+)
 from tablewright.plans.updates import repair_stored_totals
 from tablewright.queries import AS_OF
 from tablewright.queries import shared_sql as sql
@@ -79,16 +87,17 @@ GROUP BY ALL"""
 
 
 def _one_kind_of_change(data: ShopData, op: str) -> tuple[DataFrame, DataFrame]:
-    """The diff made by only inserting new lines, or only updating or deleting stored ones, and the lines after it."""
+    """The diff of just inserting new lines, or just updating or deleting stored ones, and the lines to sum after it."""
     lines = data["order_items"].select(LINE, *IMAGE)
     diff = line_diff(lines, of_op(data["line_changes"], op))
     diff = materialize(diff.where(F.col("old").isNull() if op == "insert" else F.col("old").isNotNull()))
-    return diff, apply_diff(lines, diff, LINE)
+    return diff, with_offsetting_lines(lines, diff)
 
 
 def _refreshed_sql(affected: str) -> str:
     return f"""
-    SELECT order_id, coalesce(fresh, s.total_amount) AS total_amount, if(fresh IS NULL, s.updated_at, {sql.NOW}) AS updated_at
+    SELECT order_id, coalesce(fresh, s.total_amount) AS total_amount,
+           if(fresh IS NULL, s.updated_at, {sql.NOW}) AS updated_at
     FROM (SELECT *, if(order_id IN ({affected}), {sql.fitting_line_sum("final_lines")}, NULL) AS fresh
           FROM shop_orders o) s"""
 
@@ -163,3 +172,23 @@ seen AS (
 SELECT order_id, if(n IS NULL, o.total_amount, {sql.fitting_line_sum("seen")}) AS total_amount,
        coalesce(fired_at, o.updated_at) AS updated_at, coalesce(n, 0) AS refreshes
 FROM shop_orders o LEFT JOIN fired USING (order_id)"""
+
+
+def order_total_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An audit trail of the true totals: each order's sum after every change that touches one of its lines."""
+    data = ShopData(spark, data_dir)
+    return total_history(data["order_items"], data["line_changes"])
+
+
+ORDER_TOTAL_HISTORY_SQL = f"""
+WITH {sql.LINE_CHANGES},
+events AS (SELECT * FROM changes UNION ALL BY NAME SELECT *, 'stored' AS op FROM shop_order_items),
+versions AS (
+    SELECT order_id, quantity * unit_price::DECIMAL(28,2) AS amount, change_seq AS since,
+           lead(change_seq) OVER (PARTITION BY order_item_id ORDER BY change_seq NULLS FIRST) AS until
+    FROM events QUALIFY op <> 'delete'),
+moves AS (SELECT order_id, unnest([since, until]) AS change_seq, unnest([amount, -amount]) AS moved FROM versions)
+SELECT *, (SELECT coalesce(sum(amount), 0) FROM versions v
+           WHERE v.order_id = m.order_id AND (since > change_seq OR until <= change_seq) IS NOT TRUE) AS total_after
+FROM (SELECT order_id, change_seq, sum(moved) AS amount_change FROM moves WHERE change_seq IS NOT NULL GROUP BY ALL) m
+"""

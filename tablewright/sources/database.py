@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import json
 from bisect import bisect
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from itertools import takewhile
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,6 +74,13 @@ class Database:
             return rows
         return apply_diff(rows, self._as_one_diff(schema, folders[len(plain) :]), schema.names[0])
 
+    def fetch(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows with these distinct keys. Unlike a join with `read`, this applies diffs to those rows only."""
+        entry = self._tables[table]
+        schema = StructType.fromJson(entry["schema"])
+        found = self._as_one_diff(schema, entry["folders"], keys)
+        return found.where(F.col("new").isNotNull()).select(schema.names[0], "new.*")
+
     def folder(self, table: str) -> Folder:
         """The files of a table that was published in one piece."""
         entry = self._tables[table]
@@ -99,8 +106,23 @@ class Database:
         """Write rows to a new folder. Nobody sees them until that folder is published."""
         return Folder.write(rows, self.new_path(table), partition_by)
 
-    def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, Folder]:
-        return dict(zip(frames, side_by_side(self.spark, self._written, frames.items())))
+    def write_all(self, frames: Mapping[str, DataFrame], partition_by: str | None = None) -> dict[str, Folder]:
+        written = side_by_side(self.spark, lambda table: self.write(table, frames[table], partition_by), frames)
+        return dict(zip(frames, written))
+
+    def write_split(
+        self, frames: Mapping[str, DataFrame], condition: Column
+    ) -> tuple[dict[str, Folder], dict[str, Folder]]:
+        """Write each frame's rows that meet a condition, and all its others, computing the frame only once."""
+        side = F.when(condition, "in").otherwise("out")
+        written = self.write_all({table: rows.withColumn("side", side) for table, rows in frames.items()}, "side")
+
+        def folder(table: str, name: str) -> Folder:
+            path = f"{written[table].path}/side={name}"
+            self.files.make_folder(path)
+            return Folder(path, frames[table].schema)
+
+        return {table: folder(table, "in") for table in frames}, {table: folder(table, "out") for table in frames}
 
     def publish(
         self,
@@ -149,8 +171,8 @@ class Database:
         table, rows = item
         return rows if isinstance(rows, Folder) else self.write(table, rows)
 
-    def _as_one_diff(self, schema: StructType, folders: list[dict]) -> DataFrame:
-        """The last state of each key in these folders."""
+    def _as_one_diff(self, schema: StructType, folders: list[dict], keys: DataFrame | None = None) -> DataFrame:
+        """The last state in these folders of each key, or of each of `keys`."""
         key = schema.names[0]
         diffs = [
             Folder(folder["path"], diff_schema(schema)).only([key, "new"]).read(self.spark)
@@ -158,10 +180,10 @@ class Database:
             else pack(Folder(folder["path"], schema).read(self.spark), key, "new")
             for folder in folders
         ]
-        if len(diffs) == 1:
-            return diffs[0]
-        numbered = union_all(diff.withColumn("folder_no", F.lit(number)) for number, diff in enumerate(diffs))
-        return latest_per_key(numbered, key, "folder_no").drop("folder_no")
+        states = union_all(diff.withColumn("folder_no", F.lit(number)) for number, diff in enumerate(diffs))
+        if keys is not None:
+            states = states.join(keys, key, "left_semi")
+        return (latest_per_key(states, key, "folder_no") if len(diffs) > 1 else states).drop("folder_no")
 
     def _with_folder(self, table: str, entry: dict, added: dict) -> dict:
         first, *later = [*entry["folders"], added]

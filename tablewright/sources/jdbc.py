@@ -153,7 +153,9 @@ class RemoteTable:
         """Step through the key's index by row counts. Equal widths would be uneven wherever keys have gaps."""
         table, key = self.spec.name, self.spec.key
         step = max(1, self.row_count() // ranges)
-        skip = f"LIMIT 1 OFFSET {step}" if self.connection.platform == "mysql" else f"OFFSET {step} ROWS FETCH NEXT 1 ROWS ONLY"
+        skip = f"OFFSET {step} ROWS FETCH NEXT 1 ROWS ONLY"
+        if self.connection.platform == "mysql":
+            skip = f"LIMIT 1 OFFSET {step}"
         bounds: list[int] = []
         while len(bounds) < ranges - 1:
             rest = f"WHERE {key} >= {bounds[-1]}" if bounds else ""

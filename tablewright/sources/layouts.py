@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.times import moment, month_of
+from tablewright.schema import TableSpec
 from tablewright.session import side_by_side
 from tablewright.sources.database import Database
 from tablewright.sources.files import Folder
@@ -56,6 +57,38 @@ def sorted_subset(rows: DataFrame, condition: Column | str, order_by: Sequence[s
     return matching.repartitionByRange(*order, "_source").drop("_source").sortWithinPartitions(*order)
 
 
+def index_table(spec: TableSpec, columns: Sequence[str]) -> str:
+    return f"{spec.name}_by_{'_'.join(columns)}"
+
+
+def write_indexes(database: Database, specs: Sequence[TableSpec]) -> None:
+    """Keep, for each declared index, a narrow copy of its columns and the key, sorted by them.
+
+    A copy reflects the table as of this run. The key breaks ties, so a frequent value spans several files.
+    """
+    copies = {}
+    for spec in specs:
+        for columns in spec.indexes:
+            order = [*columns, spec.key]
+            entries = database.read(spec.name).select(order)
+            copies[index_table(spec, columns)] = entries.repartitionByRange(*order).sortWithinPartitions(*order)
+    database.publish(replace=copies)
+
+
+def find_keys(database: Database, spec: TableSpec, **wanted: Column | str | int | bool) -> DataFrame:
+    """The keys of the rows with these values, from an index that begins with the columns named.
+
+    Sorted files barely overlap, so Parquet's statistics skip all but those that hold the values.
+    """
+    for columns in spec.indexes:
+        if set(columns[: len(wanted)]) == set(wanted):
+            entries = database.read(index_table(spec, columns))
+            for column, value in wanted.items():
+                entries = entries.where(F.col(column) == value)
+            return entries.select(spec.key)
+    raise ValueError(f"no index of {spec.name} begins with {sorted(wanted)}")
+
+
 def lay_out_in_buckets(database: Database, sort_orders: Mapping[str, Sequence[str]], buckets: int) -> None:
     """Rewrite tables divided alike by the first column of their sort order, and publish them together.
 

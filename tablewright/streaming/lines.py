@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.functions.money import as_order_total, exact_amount, line_amount
 from tablewright.operators.diffs import pack
-from tablewright.operators.joins import union_all, with_stored
+from tablewright.operators.joins import union_all
 from tablewright.operators.line_changes import IMAGE, LINE, OPS, last_changes, of_op
 from tablewright.operators.totals import with_line_sums
 from tablewright.plans.creation import create_tables
@@ -51,15 +51,17 @@ def follow_totals(database: Database, changes: DataFrame, trigger: Trigger = UNT
     create_tables(database, {_COUNTED_LINES: _stored_lines(database), CURRENT_TOTALS: opening})
 
     def apply_batch(batch: DataFrame, progress: dict[str, int]) -> None:
-        paired = with_stored(_winners(batch), pack(database.read(_COUNTED_LINES), LINE, "old"), LINE)
+        winners = _winners(batch)
+        paired = winners.join(pack(database.fetch(_COUNTED_LINES, winners), LINE, "old"), LINE, "left")
         newer = paired.where("old.last_change_seq IS NULL OR old.last_change_seq < new.last_change_seq")
         lines = database.write(_COUNTED_LINES, newer)
+
+        gains = _gains(batch, lines.read(database.spark))
         line_sum = exact_amount(F.col("line_sum") + F.col("gain"))
-        totals = database.read(CURRENT_TOTALS).join(_gains(batch, lines.read(database.spark)), "order_id")
-        totals = totals.withColumns({"total_amount": as_order_total(line_sum), "touched": F.lit(True), "line_sum": line_sum})
-        database.publish(
-            patch={_COUNTED_LINES: lines, CURRENT_TOTALS: pack(totals.drop("gain"), "order_id", "new")}, values=progress
-        )
+        moved = {"total_amount": as_order_total(line_sum), "touched": F.lit(True), "line_sum": line_sum}
+        totals = database.fetch(CURRENT_TOTALS, gains).join(gains, "order_id").withColumns(moved).drop("gain")
+        patches = {_COUNTED_LINES: lines, CURRENT_TOTALS: pack(totals, "order_id", "new")}
+        database.publish(patch=patches, values=progress)
 
     return follow(database, CURRENT_TOTALS, of_op(changes, *OPS), apply_batch, trigger)
 
@@ -76,7 +78,8 @@ def _winners(changes: DataFrame) -> DataFrame:
 def _gains(batch: DataFrame, diff: DataFrame) -> DataFrame:
     """The `gain` of each order that the batch touches. An outdated change touches its orders for no gain."""
     states = diff.selectExpr("stack(2, old, -1, new, 1) AS (line, sign)")
-    moved = states.select("line.order_id", F.when(~F.col("line.deleted"), F.col("sign") * line_amount("line")).alias("gain"))
+    gain = F.when(~F.col("line.deleted"), F.col("sign") * line_amount("line"))
+    moved = states.select("line.order_id", gain.alias("gain"))
     named = batch.select(F.explode(F.array("order_id", "old_order_id")).alias("order_id"))
     touched = union_all([moved, named], fill_missing=True)
     return touched.groupBy("order_id").agg(exact_amount(F.sum("gain")).alias("gain"))

@@ -26,7 +26,8 @@ STREAMED_STOCK_CHANGES = "streamed_stock_changes"
 REFUSALS = "stock_refusals"
 
 _REFUSALS_SCHEMA = """
-    checked struct<request_day: date, product_id: bigint>, check_count bigint, refused_count bigint, refused_units bigint
+    checked struct<request_day: date, product_id: bigint>,
+    check_count bigint, refused_count bigint, refused_units bigint
 """
 
 
@@ -45,7 +46,7 @@ def follow_stock_levels(database: Database, changes: DataFrame, trigger: Trigger
         recorded = database.write(STREAMED_STOCK_CHANGES, unseen)
         fresh, is_null = recorded.read(database.spark), F.col("quantity_change").isNull()
         net = pack(net_changes(fresh.where(~is_null)), "product_id", "net")
-        levels = database.read(STOCK_LEVELS).join(net, "product_id")
+        levels = database.fetch(STOCK_LEVELS, net).join(net, "product_id")
         levels = levels.selectExpr(
             "product_id",
             "stock_level + net.net_change AS stock_level",
@@ -76,7 +77,7 @@ def follow_refusals(database: Database, checks: DataFrame, trigger: Trigger = UN
             (refused * or_zero("quantity")).alias("refused_units"),
         )
         gained = _add_up(answers)
-        counts = _add_up(gained.unionByName(database.read(REFUSALS).join(gained, "checked", "left_semi")))
+        counts = _add_up(gained.unionByName(database.fetch(REFUSALS, gained)))
         database.publish(patch={REFUSALS: pack(counts, "checked", "new")}, values=progress)
 
     return follow(database, REFUSALS, checks.where(F.col("product_id").isNotNull()), apply_batch, trigger)

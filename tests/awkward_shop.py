@@ -44,6 +44,7 @@ TIME_CELLS = (
     + ["2023-01-01 00:00:00Z", "2023-01-01 00:00:00.", "2023-01-01t00:00:00", "2023-01-01 00:00:00.12345678"],
 )
 NAME_CELLS = ([*NAMES, "y" * 99 + "   ", "🌿" * 100, " DEFAULT"], ["z" * 101, " " * 100 + "z"])
+ODD_EMAIL_CELLS = [None, "DEFAULT", "e" * 321, "e" * 320, "e" * 320 + " "]
 CELLS = {
     "first_name": NAME_CELLS,
     "last_name": NAME_CELLS,
@@ -130,7 +131,7 @@ class _Builder:
         ]
 
     def tables(self) -> dict[str, list[dict]]:
-        lines = [{"order_item_id": key, "created_at": self.pick(TIMES)} | self.image() for key in self.keys["order_item_id"]]
+        lines = [line | self.image() for line in self.stored("order_item_id")]
         return {
             "customers": self.stored("customer_id", first_name=NAMES, last_name=NAMES, email=self.email, phone=PHONES),
             "products": self.stored(
@@ -211,7 +212,7 @@ class _Builder:
             "customer_id": self.key("customer_id", unknown=0.3, null=0.03),
             "order_id": self.key("order_id", unknown=0.6 if table == "orders" else 0.15, null=0.03),
             "product_id": self.key("product_id", unknown=0.4 if table == "products" else 0.1, null=0.03),
-            "email": self.pick([None, "DEFAULT", "e" * 321, "e" * 320, "e" * 320 + " "]) if self.chance(0.1) else self.email(),
+            "email": self.pick(ODD_EMAIL_CELLS) if self.chance(0.1) else self.email(),
         } | {column: self.cell(column) for column in CELLS}
 
     def changelog(self) -> list[dict]:
@@ -248,7 +249,9 @@ class _Builder:
             objection = self.pick([changeset - 1, changeset - 1, changeset, changeset + 1])
             edits += [cell | {"op": "guard", "edit_value": f"mark {objection}"} for _ in range(2)]
         price = {"op": "guard", "table_name": "products", "column_name": "price"}
-        return [*edits, price | {"changeset_no": 4, "edit_value": " 4.500"}, price | {"changeset_no": 6, "edit_value": "x"}]
+        edits.append(price | {"changeset_no": 4, "edit_value": " 4.500"})
+        edits.append(price | {"changeset_no": 6, "edit_value": "x"})
+        return edits
 
     def ledger(self) -> list[dict]:
         runs = [("postgres-prod-shop", 1, "old"), ("postgres-prod-shop", 2, "a"), ("postgres-prod-shop", 2, "a")]

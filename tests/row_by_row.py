@@ -120,7 +120,8 @@ def deploy(data: dict[str, list[dict]], database_id: str) -> Deployment:
     result = Deployment([], [deepcopy(state)])
     for number in sorted({edit["changeset_no"] for edit in data["changelog"]}):
         edits = [edit for edit in data["changelog"] if edit["changeset_no"] == number]
-        ran = {run["checksum"] for run in data["ledger"] if (run["database_id"], run["changeset_no"]) == (database_id, number)}
+        runs = [run for run in data["ledger"] if (run["database_id"], run["changeset_no"]) == (database_id, number)]
+        ran = {run["checksum"] for run in runs}
         if not ran or any(edit["run_on_change"] and edit["checksum"] not in ran for edit in edits):
             counts = _run_changeset(state, sound_edits(edits))
             exec_type = "MARK_RAN" if counts is None else "RERAN" if ran else "EXECUTED"
@@ -199,7 +200,8 @@ class Replay:
         elif edit["op"] == "update" and row:
             stamp = NOW
             if self.dialect.stamps_only_changes:
-                stamp = edit["new_updated_at"] or (NOW if row[edit["column_name"]] != edit["value"] else row["updated_at"])
+                changed = row[edit["column_name"]] != edit["value"]
+                stamp = edit["new_updated_at"] or (NOW if changed else row["updated_at"])
             row |= {edit["column_name"]: edit["value"], "updated_at": stamp}
 
     def change_line(self, change: dict) -> None:

@@ -5,7 +5,7 @@ import pytest
 from tablewright.cli import main
 from tests.support import records, tiny_shop, values, write_data_folder
 
-EDIT = {"edit_seq": 1, "changeset_no": 1, "checksum": "c", "run_on_change": False, "table_name": "orders", "order_id": 100}
+EDIT = {"edit_seq": 1, "changeset_no": 1, "checksum": "c", "table_name": "orders", "order_id": 100}
 
 
 @pytest.fixture
@@ -30,6 +30,11 @@ def test_a_new_database_is_deployed_and_rolled_back(run, tmp_path):
     root, target = f"--root={tmp_path}/fleet", "--target=oracle-new-shop"
     assert "|1|EXECUTED|0|3|0|" in run("run", root, target, "--branch=main", "--now=2024-02-03T04:05:06")[1]
     assert "|applied|false|1|2024-02-0304:05:06|" in run("status", root, target)[1]
+
+    run("load", root, "oracle-old-shop")
+    status, printed = run("compare", root, "orders", "oracle-old-shop", "oracle-new-shop")
+    assert status == 1 and "|100|*|delete|" in printed
+
     assert "|order_items|reinserted|2|" in run("rollback", root, "oracle-new-shop")[1]
     assert "|new|true|" in run("status", root, target)[1]
 

@@ -76,7 +76,8 @@ def test_appends_and_patches_apply_in_order_also_after_folders_are_merged(spark,
             database.publish(append={"t": table(spark, new)})
             state |= new
         else:
-            after = {key: random.choice([text, None, f"step {step}"]) for key, text in state.items() if random.random() < 0.7}
+            kept = [key for key in state if random.random() < 0.7]
+            after = {key: random.choice([state[key], None, f"step {step}"]) for key in kept}
             database.publish(patch={"t": diff_tables(table(spark, state), table(spark, after), "id")})
             state = after
         assert contents(database.read("t")) == state
@@ -97,7 +98,7 @@ def test_a_diff_applies_once_and_its_inverse_undoes_it(spark):
 
 def test_a_creation_that_stopped_is_finished_without_touching_what_exists(spark, database):
     with pytest.raises(JOB_FAILURE):
-        create_tables(database, {"parent": table(spark, {1: "p"}), "child": failing(spark), "grandchild": spark.range(1)})
+        create_tables(database, {"parent": table(spark, {1: "p"}), "child": failing(spark), "last": spark.range(1)})
     reopened = Database(spark, database.root)
     assert reopened.table_names == ["parent"]
 

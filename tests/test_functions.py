@@ -36,7 +36,9 @@ def evaluate(spark, texts, **expressions) -> list:
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize(
-    "field", [*PRODUCTS.supplied[1:], ORDERS["status"], ORDERS["total_amount"], CUSTOMERS["phone"]], ids=lambda f: f.name
+    "field",
+    [*PRODUCTS.supplied[1:], ORDERS["status"], ORDERS["total_amount"], CUSTOMERS["phone"]],
+    ids=lambda field: field.name,
 )
 @examples(max_examples=3, deadline=None, database=None, derandomize=True)
 @given(texts=st.lists(NEAR_MISSES, min_size=40, max_size=60))
@@ -88,7 +90,8 @@ def test_case_does_not_depend_on_the_locale(spark):
     original = locale.getDefault()
     locale.setDefault(locale.forLanguageTag("tr"))
     try:
-        found = evaluate(spark, ["Iris é ß "], up=unicode_upper(F.col("text")), key=comparison_key(F.col("text"), MYSQL))
+        text = F.col("text")
+        found = evaluate(spark, ["Iris é ß "], upper=unicode_upper(text), key=comparison_key(text, MYSQL))
     finally:
         locale.setDefault(original)
     assert found == [("IRIS É SS ", "iris e ss")]
@@ -136,7 +139,8 @@ def test_routines_answer_from_sql_and_can_be_redefined(spark):
 
     check = "check_stock_available(col.col1, col.col2)"
     register_routines(shop["order_items"], shop["products"], shop["customers"])
-    assert call("calculate_order_total(col)", "100, 101, 102, 999, NULL") == [Decimal("29.97"), Decimal("7.50"), 0, 0, 0]
+    totals = call("calculate_order_total(col)", "100, 101, 102, 999, NULL")
+    assert totals == [Decimal("29.97"), Decimal("7.50"), 0, 0, 0]
     assert call(check, "(10, 5), (10, 6), (11, 0), (12, 1), (99, 1)") == [True, False, True, False, False]
     assert call(check, "(10, int(NULL)), (12, NULL), (99, NULL)") == [None, False, False]
     assert call("get_user_count() || get_constant()", "1") == ["3constant_value"]

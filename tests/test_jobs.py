@@ -26,6 +26,7 @@ from tablewright.plans.updates import (
     update_table,
 )
 from tablewright.plans.violations import ConstraintViolation
+from tablewright.queries.migrations import port_users_to_mysql
 from tablewright.shop import (
     CHANGELOG_SCHEMA,
     CUSTOMERS,
@@ -39,7 +40,8 @@ from tablewright.shop import (
     STOCK_CHANGES_SCHEMA,
     USERS,
 )
-from tests.support import NOW, THEN, bag, by_key, frame, records, tiny_shop, values
+from tests.row_by_row import compared
+from tests.support import NOW, THEN, bag, by_key, frame, read_data_folder, records, tiny_shop, values
 
 
 @pytest.fixture
@@ -48,9 +50,9 @@ def shop(spark, database) -> Database:
     return database
 
 
-def staged(spark, *rows: dict, first_id: int = 1):
+def staged(spark, *rows: dict):
     common = {"batch_id": 1, "source_dialect": "postgres", "created_at": "DEFAULT"}
-    return frame(spark, STAGED_ROWS_SCHEMA, [common | row | {"staged_id": key} for key, row in enumerate(rows, first_id)])
+    return frame(spark, STAGED_ROWS_SCHEMA, [common | row | {"staged_id": key} for key, row in enumerate(rows, 1)])
 
 
 def customer(email: str | None) -> dict:
@@ -82,7 +84,8 @@ def assert_rerun_changes_nothing(database, job):
 
 
 def test_a_load_stamps_new_rows_quarantines_raw_cells_and_runs_once(spark, shop):
-    rows = staged(spark, customer("bo@example.com"), customer("di@example.com"), customer("DEFAULT"), line(100), line(7))
+    customers = map(customer, ["bo@example.com", "di@example.com", "DEFAULT"])
+    rows = staged(spark, *customers, line(100), line(7))
     load_staged(shop, rows, SHOP, NOW)
 
     assert by_key(shop.read("customers"), "customer_id", "updated_at") == {1: THEN, 2: THEN, 3: THEN, 4: NOW}
@@ -127,7 +130,8 @@ def test_a_loaded_line_replaces_the_total_unless_that_overflows(spark, shop):
 
 
 def test_typed_rows_take_defaults_for_missing_columns_but_not_for_nulls(spark):
-    rows = frame(spark, "order_id int, customer_id int, total_amount double", [(1, 1, 1.5), (2, 1, 1e10), (3, None, 0.0)])
+    schema = "order_id int, customer_id int, total_amount double"
+    rows = frame(spark, schema, [(1, 1, 1.5), (2, 1, 1e10), (3, None, 0.0)])
     conformed = conform(rows, ORDERS, NOW, cells=False)
     assert by_key(conformed, "order_id", "rule") == {1: None, 2: "type", 3: "not_null"}
     assert set(bag(conformed, "status", "order_date")) == {("pending", NOW)}
@@ -135,9 +139,9 @@ def test_typed_rows_take_defaults_for_missing_columns_but_not_for_nulls(spark):
 
 def test_a_row_rejected_for_one_unique_column_frees_its_other_values(spark):
     # Made-up users, each sharing one value with the one before it.
-    chain = [(1, "a", "x"), (2, "a", "y"), (3, "b", "y"), (4, "b", "z"), (5, "c", "z"), (6, "stored", "w"), (7, "d", "w")]
+    chain = [(1, "a", "x"), (2, "a", "y"), (3, "b", "y"), (4, "b", "z"), (5, "c", "z"), (6, "old", "w"), (7, "d", "w")]
     rows = frame(spark, "place int, username string, email string", chain).withColumn("password_hash", F.lit("-"))
-    stored = frame(spark, "username string, email string", [("stored", "v")])
+    stored = frame(spark, "username string, email string", [("old", "v")])
     judged = judge_inserts(conform(rows, USERS, NOW, keep=["place"]), USERS, {"users": stored}, "place")
     assert values(judged.where("rule IS NULL"), "place") == [1, 3, 5, 7]
 
@@ -161,7 +165,8 @@ def test_faulty_updates_are_quarantined_once(spark, shop):
 
 def test_merging_a_catalog_again_changes_nothing(spark, shop):
     product = {"table_name": "products", "product_name": "Cup", "stock_quantity": "DEFAULT", "is_active": "t"}
-    export = staged(spark, *(product | {"product_id": key, "price": price} for key, price in [(10, "6"), (14, "1"), (11, "?")]))
+    prices = {10: "6", 14: "1", 11: "?"}
+    export = staged(spark, *(product | {"product_id": key, "price": price} for key, price in prices.items()))
     merge_catalog(shop, export, NOW)
     assert by_key(shop.read("products"), "product_id", "price") == {10: 6, 11: 20, 12: Decimal("7.5"), 13: 1, 14: 1}
     assert by_key(shop.read(violations.REJECTED_STAGED_ROWS), "price", "rule") == {"?": "type"}
@@ -190,7 +195,8 @@ def test_stock_changes_are_applied_or_quarantined_once(spark, shop):
     apply_stock_changes(shop, changes, NOW)
     stock = by_key(shop.read("products"), "product_id", "stock_quantity", "updated_at")
     assert stock == {10: (-2, NOW), 11: (0, THEN), 12: (100, THEN), 13: (3, NOW)}
-    assert by_key(shop.read(violations.REJECTED_STOCK_CHANGES), "change_id", "rule") == {1: "range", 2: "range", 5: "not_null"}
+    rejected = shop.read(violations.REJECTED_STOCK_CHANGES)
+    assert by_key(rejected, "change_id", "rule") == {1: "range", 2: "range", 5: "not_null"}
     assert_rerun_changes_nothing(shop, lambda database: apply_stock_changes(database, changes, NOW))
 
 
@@ -243,7 +249,8 @@ def test_a_column_is_added_only_once(shop):
 
 
 def test_profiles_become_json_and_invalid_ones_keep_their_text(spark, database):
-    users = frame(spark, USERS.schema, [{"user_id": 1, "profile": '{"a": 1, "a": 2}'}, {"user_id": 2, "profile": "{a}"}])
+    profiles = {1: '{"a": 1, "a": 2}', 2: "{a}"}
+    users = frame(spark, USERS.schema, [{"user_id": key, "profile": text} for key, text in profiles.items()])
     database.publish(replace={"users": users})
     migrations.convert_profiles(database)
     migrations.convert_profiles(database)
@@ -264,7 +271,8 @@ def test_merging_customers_loses_no_order(shop_with_a_duplicate):
     shop = shop_with_a_duplicate
     migrations.merge_customers(shop, NOW)
     assert values(shop.read("customers"), "customer_id") == [1, 3]
-    assert by_key(shop.read("orders"), "order_id", "customer_id", "updated_at") == {100: (1, THEN), 101: (1, THEN), 102: (1, NOW)}
+    owners = by_key(shop.read("orders"), "order_id", "customer_id", "updated_at")
+    assert owners == {100: (1, THEN), 101: (1, THEN), 102: (1, NOW)}
     assert bag(shop.read(migrations.DUPLICATE_CUSTOMERS)) == Counter([(2, 1)])
     assert_rerun_changes_nothing(shop, lambda database: migrations.merge_customers(database, NOW))
 
@@ -276,3 +284,15 @@ def test_porting_holds_back_a_duplicate_with_its_orders(shop_with_a_duplicate):
     assert by_key(shop.read(violations.held_back("orders")), "order_id", "held_with") == {102: 2}
     assert values(shop.read(violations.held_back("customers")), "email") == ["RENÉ@example.com "]
     assert_rerun_changes_nothing(shop, lambda database: migrations.port_to_dialect(database, MYSQL))
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_porting_users_equals_inserting_them_one_by_one(spark, request, folder):
+    folder, expected, taken = request.getfixturevalue(folder), {}, set()
+    for user in sorted(read_data_folder(folder)["users"], key=lambda user: user["user_id"]):
+        claims = {(name, compared(user[name], MYSQL)) for name in USERS.unique}
+        too_long = any(len(user[name].rstrip(" ")) > USERS[name].limit for name in USERS.unique)
+        expected[user["user_id"]] = "length" if too_long else "unique" if claims & taken else "ported"
+        if expected[user["user_id"]] == "ported":
+            taken |= claims
+    assert by_key(port_users_to_mysql(spark, folder), "user_id", "outcome") == expected

@@ -43,9 +43,12 @@ def test_sliced_windows_equal_plain_windows(events):
     earlier = (Window.unboundedPreceding, -1)
     backwards = Window.partitionBy("grp").orderBy(F.desc("time"), F.desc("id"))
 
-    assert bag(order.running_sum(events, value, "x")) == bag(events.select("*", F.coalesce(F.sum(value).over(plain), F.lit(0))))
-    assert bag(order.previous(events, value, "x")) == bag(events.select("*", nearest.over(plain.rowsBetween(*earlier))))
-    assert bag(order.following(events, value, "x")) == bag(events.select("*", nearest.over(backwards.rowsBetween(*earlier))))
+    def with_plain(result):
+        return bag(events.withColumn("x", result))
+
+    assert bag(order.running_sum(events, value, "x")) == with_plain(F.coalesce(F.sum(value).over(plain), F.lit(0)))
+    assert bag(order.previous(events, value, "x")) == with_plain(nearest.over(plain.rowsBetween(*earlier)))
+    assert bag(order.following(events, value, "x")) == with_plain(nearest.over(backwards.rowsBetween(*earlier)))
 
 
 def test_a_hot_group_is_cut_into_small_slices_and_a_small_group_is_not(events):
@@ -87,7 +90,8 @@ def test_numbering_nothing_issues_nothing(events):
 )
 def test_bounded_balance_equals_a_walk_through_all_moves(spark, opening, floor, ceiling, deltas):
     random = Random(1)
-    moves = [(step, random.choice([7, 8, random.randrange(100)]), opening, random.choice(deltas)) for step in range(900)]
+    accounts = [random.choice([7, 8, random.randrange(100)]) for _ in range(900)]
+    moves = [(step, account, opening, random.choice(deltas)) for step, account in enumerate(accounts)]
     balances, expected = defaultdict(lambda: opening), {}
     for step, account, _, delta in moves:
         accepted = delta is not None and floor <= balances[account] + delta <= ceiling

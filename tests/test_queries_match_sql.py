@@ -22,7 +22,8 @@ def folder(request) -> str:
 @pytest.fixture(scope="module")
 def results(request, spark, folder) -> Iterator[dict[str, Future]]:
     """The selected queries' results. On so few rows a query mostly waits for the scheduler, so several run at once."""
-    selected = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.module is request.module)
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in selected}
         pool.shutdown(cancel_futures=True)

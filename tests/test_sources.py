@@ -113,6 +113,17 @@ def test_buckets_are_sorted_pruned_and_joined_without_a_shuffle(spark, sample_di
         assert "Exchange" not in final_plan(orders.join(lines, "order_id"))
 
 
+def test_index_copies_are_sorted_and_answer_lookups_by_their_leading_columns(spark, database):
+    database.publish(replace={"orders": tiny_shop(spark)["orders"]})
+    layouts.write_indexes(database, [ORDERS])
+    copy = database.read(layouts.index_table(ORDERS, ("customer_id", "status")))
+    assert all(rows == sorted(rows) for rows in files_of(copy, *copy.columns))
+    assert values(layouts.find_keys(database, ORDERS, customer_id=1), "order_id") == [100, 101]
+    assert values(layouts.find_keys(database, ORDERS, status="paid", customer_id=1), "order_id") == [101]
+    with pytest.raises(ValueError, match="no index"):
+        layouts.find_keys(database, ORDERS, total_amount=50)
+
+
 def test_an_oversized_bucket_is_written_and_read_by_several_tasks(spark, database):
     hot = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     database.publish(replace={"t": spark.range(0, 60_000, 1, 8).select(F.xxhash64("id").alias("id"), hot.alias("key"))})
@@ -123,14 +134,15 @@ def test_an_oversized_bucket_is_written_and_read_by_several_tasks(spark, databas
 
 
 def test_a_subset_is_sorted_with_nulls_last(spark, database, awkward_dir):
-    subset = layouts.sorted_subset(ShopData(spark, awkward_dir)["user_sessions"], "expires_at IS NOT NULL", ["user_id", "expires_at"])
+    sessions = ShopData(spark, awkward_dir)["user_sessions"]
+    subset = layouts.sorted_subset(sessions, "expires_at IS NOT NULL", ["user_id", "expires_at"])
     for rows in files_of(database.write("subset", subset).read(spark), "user_id", "expires_at"):
         assert rows == sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1]))
 
 
 @pytest.mark.parametrize(
     "condition",
-    ["t > current_timestamp", "t > now()", "t > localtimestamp()", "t > curdate()", "unix_timestamp() > 0", "rand() < 1"],
+    ["t > current_timestamp", "t > now()", "t > localtimestamp()", "t > curdate()", "unix_timestamp()>0", "rand()<1"],
 )
 def test_a_subset_that_reads_the_clock_is_refused(spark, condition):
     rows = frame(spark, "t timestamp_ntz, now timestamp_ntz", [])

@@ -93,7 +93,8 @@ def test_refusals_add_up_across_batches(deliver):
 
     deliver(follow_refusals, REQUESTS_SCHEMA, checks(5, 6))
     counts = deliver(follow_refusals, REQUESTS_SCHEMA, checks(6, None)).read(REFUSALS).selectExpr("checked.*", "*")
-    assert by_key(counts, "request_day", "check_count", "refused_count", "refused_units") == {date(2024, 1, 1): (4, 3, 12)}
+    per_day = by_key(counts, "request_day", "check_count", "refused_count", "refused_units")
+    assert per_day == {date(2024, 1, 1): (4, 3, 12)}
 
 
 def test_keys_stay_dense_and_emails_unique_across_batches(deliver):
@@ -118,5 +119,6 @@ def test_a_stored_feed_is_played_whole_in_several_batches_by_arrival(spark, data
         batches.append(values(batch, "id"))
         database.publish(values=progress)
 
-    play_feed(spark.range(30).repartition(4), "id", lambda stream: follow(database, "ids", stream, note, UNTIL_CAUGHT_UP))
+    feed = spark.range(30).repartition(4)
+    play_feed(feed, "id", lambda stream: follow(database, "ids", stream, note, UNTIL_CAUGHT_UP))
     assert batches == [list(range(start, start + 10)) for start in (0, 10, 20)]

@@ -20,7 +20,8 @@ def parse_whole_json(text: Column) -> Column:
     """The text as a variant if all of it is one JSON value, else null.
 
     Spark's parser stops after the first value and ignores the rest. Trailing content can continue or
-    close an array, or an object, but never both, so the text is parsed inside each.
+    close an array, or an object, but never both, so the text is parsed inside each. Values beyond the
+    parser's limits, such as a thousand levels of nesting, cannot be stored and give null too.
     """
     as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     as_member = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
@@ -29,11 +30,12 @@ def parse_whole_json(text: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """'object', 'array', 'string', 'boolean', 'null' or 'number'; null for a SQL null."""
+    # A schema describes every level of a value, so it is asked for only once containers are ruled out.
     schema = F.schema_of_variant(value)
     return first_that_applies(
         {
-            "object": schema.startswith("OBJECT"),
-            "array": schema.startswith("ARRAY"),
+            "object": member_count(value).isNotNull(),
+            "array": F.try_variant_get(value, "$", "array<variant>").isNotNull(),
             "string": schema == "STRING",
             "boolean": schema == "BOOLEAN",
             "null": schema == "VOID",

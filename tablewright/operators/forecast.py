@@ -1,93 +1,53 @@
 """Predict next month's units of each product from its past order lines.
 
-The prediction is an exponentially weighted mean of the past months, less a fixed discount. Most products
-sell in small bursts, so their typical month lies below their mean, and the discount corrects for that.
-Both parameters are chosen by predicting the last months before the cut-off from the ones before them.
+The prediction is the median of the product's last months, which minimises the absolute error and is not
+thrown by one huge order. How many months to look back is learnt by predicting the last months before the
+cut-off from the ones before them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.times import month_of
-from tablewright.session import collect_small
-
-# A decay of 0 with no discount repeats last month, so the chosen model never tested worse than that.
-DECAYS = (0.0, 0.5, 0.8, 0.95, 1.0)
-DISCOUNTS = (0.0, 0.25, 0.5, 0.75, 1.0)
+# A look-back of 1 repeats last month, so the one chosen never tested worse than that.
+LOOK_BACKS = (1, 3, 6, 12, 18)
 TEST_MONTHS = 3
 
 
-@dataclass(frozen=True)
-class DemandModel:
-    """`decay` is a month's weight relative to the month after it; `months` is the length of the history."""
-
-    decay: float
-    discount: float
-    months: int
-
-
 def monthly_units(lines: DataFrame, month: date) -> DataFrame:
-    """The `units` sold per product and `age`, the number of months before `month`. Returns do not count."""
-    age = F.months_between(F.lit(month.replace(day=1)), month_of("created_at")).cast("int")
-    sold = lines.where(F.col("quantity") > 0)
-    return sold.groupBy("product_id", age.alias("age")).agg(F.sum("quantity").alias("units"))
-
-
-def fit(units: DataFrame) -> DemandModel:
-    """The model with the least absolute error in the test months. Only ages from 1 are looked at."""
-    past = units.where("age >= 1")
-    months = past.agg(F.max("age")).first()[0] or 0
-    test_ages = list(range(1, min(TEST_MONTHS + 1, months)))
-    if not test_ages:
-        return DemandModel(decay=0.0, discount=0.0, months=months)
-
-    test_age = F.col("test_age")
-    levels = [_level(decay, F.col("age") - test_age, months - test_age) for decay in DECAYS]
-    trials = (
-        past.withColumn("test_age", F.explode(F.lit(test_ages)))
-        .groupBy("product_id", "test_age")
-        .agg(_units_at(test_age).alias("actual"), F.array(*levels).alias("levels"))
-        .select("actual", F.posexplode("levels").alias("decay_no", "level"))
-        .withColumn("discount", F.explode(F.lit(list(DISCOUNTS))))
-    )
-    error = F.abs(_discounted(F.col("level"), F.col("discount")) - F.col("actual"))
-    scores = trials.groupBy("decay_no", "discount").agg(_repeatable_sum(error).alias("error"))
-    best = min(collect_small(scores, "models"), key=lambda row: (row.error, row.decay_no, row.discount))
-    return DemandModel(DECAYS[best.decay_no], best.discount, months)
-
-
-def predict(products: DataFrame, units: DataFrame, model: DemandModel) -> DataFrame:
-    """Per product, `predicted_units` for age 0 beside the `previous_units` and, once known, the `actual_units`."""
-    level = _level(model.decay, F.col("age"), F.lit(model.months))
-    per_product = units.groupBy("product_id").agg(
-        _units_at(F.lit(1)).alias("previous_units"),
-        _units_at(F.lit(0)).alias("actual_units"),
-        _discounted(level, F.lit(model.discount)).alias("predicted_units"),
+    """Per product the array `units`, whose element n is what it sold n months before `month`. Returns do not count."""
+    ages = range(max(LOOK_BACKS) + TEST_MONTHS + 1)
+    earliest = F.add_months(F.lit(month.replace(day=1)), -ages[-1]).cast("timestamp_ntz")
+    age = (month.year - F.year("created_at")) * 12 + month.month - F.month("created_at")
+    sold = lines.where((F.col("quantity") > 0) & (F.col("created_at") >= earliest)).withColumn("age", age)
+    per_age = [F.expr(f"sum(if(age = {n}, quantity, 0))") for n in ages]
+    return sold.groupBy("product_id").agg(F.array(per_age).alias("units"))
+
+
+def best_look_back(units: DataFrame) -> int:
+    """The look-back with the least absolute error in the test months. The month to predict is not looked at."""
+    test_ages = range(1, TEST_MONTHS + 1)
+    errors = [
+        F.sum(sum(F.abs(_median_before(age, months) - F.col("units")[age]) for age in test_ages))
+        for months in LOOK_BACKS
+    ]
+    return min(zip(units.agg(*errors).first(), LOOK_BACKS), key=lambda scored: scored[0] or 0)[1]
+
+
+def predict(products: DataFrame, units: DataFrame, look_back: int) -> DataFrame:
+    """Per product, the `predicted_units` beside the `previous_units` and, once known, the `actual_units`."""
+    predicted = units.select(
+        "product_id",
+        F.col("units")[1].alias("previous_units"),
+        F.col("units")[0].alias("actual_units"),
+        _median_before(0, look_back).alias("predicted_units"),
     )
-    return products.select("product_id").join(per_product, "product_id", "left").fillna(0)
-
-
-def _units_at(age: Column) -> Column:
-    return F.sum(F.when(F.col("age") == age, F.col("units")).otherwise(0))
-
-
-def _level(decay: float, distance: Column, months: Column) -> Column:
-    """The weighted mean over the `months` at a `distance` from 1. Months without a row count as 0."""
-    weighted = _repeatable_sum(F.when(distance >= 1, F.col("units") * F.pow(decay, distance - 1)).otherwise(0))
-    all_weights = months if decay == 1 else (1 - F.pow(decay, months)) / (1 - decay)
-    return F.try_divide(weighted, all_weights)
-
-
-def _discounted(level: Column, discount: Column) -> Column:
-    return F.greatest(level - discount, F.lit(0.0))
+    return products.select("product_id").join(predicted, "product_id", "left").fillna(0)
 
 
-def _repeatable_sum(value: Column) -> Column:
-    """A sum of doubles that does not depend on the order of the rows, as it adds up whole numbers of steps."""
-    steps_per_unit = 2**16
-    return F.sum(F.rint(value * steps_per_unit)) / steps_per_unit
+def _median_before(age: int, months: int) -> Column:
+    ordered = f"sort_array(slice(units, {age + 2}, {months}))"
+    return F.expr(f"({ordered}[{(months - 1) // 2}] + {ordered}[{months // 2}]) / 2")

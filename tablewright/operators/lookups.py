@@ -62,8 +62,8 @@ def orders_between(orders: DataFrame, start: datetime, end: datetime) -> DataFra
     """The orders from `start` until just before `end`, with a `sort_rank` that counts from the newest."""
     order_date = F.col("order_date")
     in_range = orders.where((order_date >= moment(start)) & (order_date < moment(end)))
-    age = F.timestamp_diff("MICROSECOND", order_date, moment(end))
-    return number_rows(in_range, [age, "order_id"], "sort_rank").rows
+    seconds_old = (moment(end) - order_date).cast("decimal(18,6)")
+    return number_rows(in_range, [seconds_old, "order_id"], "sort_rank").rows
 
 
 def newest_orders_per_status(orders: DataFrame, count: int) -> DataFrame:

@@ -14,8 +14,8 @@ from tablewright.operators.ordered import Slices
 
 # 2^14 registers count distinct values with a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+# At this size of sketch, a quantile's rank is off by about 0.04% of the rows.
+_QUANTILE_SKETCH_SIZE = 8_000
 # Counters for each value that could be frequent. A count is then off by a few percent of the threshold.
 _COUNTERS_PER_FREQUENT_VALUE = 100
 
@@ -56,11 +56,16 @@ def hot_keys(table: DataFrame, columns: Sequence[str], share: float = 0.01) -> D
 
 
 def range_bounds(table: DataFrame, columns: Sequence[str], ranges: int) -> DataFrame:
-    """For columns of one type, the values that divide the rows into `ranges` nearly equal parts."""
-    shares = [number / ranges for number in range(1, ranges)]
+    """For integer columns, the values that divide the rows into `ranges` nearly equal parts.
+
+    `percentile_approx` works on doubles, and for large keys would give values that are no keys at all.
+    """
+    shares = F.lit([number / ranges for number in range(1, ranges)])
+    sketches = [F.kll_sketch_agg_bigint(name, _QUANTILE_SKETCH_SIZE).alias(name) for name in columns]
+    bounds = F.when(F.col("row_count") > 0, F.kll_sketch_get_quantile_bigint("sketch", shares))
     return (
-        table.agg(*(F.percentile_approx(name, shares, _QUANTILE_ACCURACY).alias(name) for name in columns))
-        .unpivot([], None, "column_name", "bounds")
-        .select("column_name", F.posexplode("bounds").alias("index", "bound_value"))
+        table.agg(F.count("*").alias("row_count"), *sketches)
+        .unpivot("row_count", None, "column_name", "sketch")
+        .select("column_name", F.posexplode(bounds).alias("index", "bound_value"))
         .select("column_name", (F.col("index") + 1).alias("bound_no"), "bound_value")
     )

@@ -100,13 +100,14 @@ def run_line_changes(lines: DataFrame, effective: DataFrame) -> DataFrame:
     return apply_diff(lines, diff.withColumn("new", created), LINE)
 
 
-def total_moves(lines: DataFrame, loaded: DataFrame, effective: DataFrame) -> DataFrame:
-    """The `order_moves` of inserting the `loaded` ones of the lines (`feed` 1), and of the changes after that (2)."""
-    by_load = loaded.withColumn("amount", line_amount()).selectExpr(
-        "1 AS feed", f"{LINE} AS change_seq", "order_id", "amount", "true AS holds_line"
-    )
-    by_change = order_moves(lines, effective, Slices(effective, ["change_seq"], within=[LINE]))
-    return by_load.unionByName(by_change.withColumn("feed", F.lit(2)))
+def moves_of_inserts(inserted: DataFrame) -> DataFrame:
+    """The `order_moves` of inserting new lines by ascending key."""
+    amounts = inserted.withColumn("amount", line_amount())
+    return amounts.selectExpr(f"{LINE} AS change_seq", "order_id", "amount", "true AS holds_line")
+
+
+def moves_of_changes(lines: DataFrame, effective: DataFrame) -> DataFrame:
+    return order_moves(lines, effective, Slices(effective, ["change_seq"], within=[LINE]))
 
 
 def fire_total_triggers(orders: DataFrame, lines: DataFrame, moves: DataFrame, now: datetime) -> DataFrame:
@@ -115,14 +116,14 @@ def fire_total_triggers(orders: DataFrame, lines: DataFrame, moves: DataFrame, n
     The trigger refreshes only the order that holds the line. A sum that does not fit leaves the order as it
     is, so each order ends with the last refreshed sum that did fit.
     """
-    order = Slices(moves, ["feed", "change_seq"], within=["order_id"])
+    order = Slices(moves, ["change_seq"], within=["order_id"])
     refreshes = order.running_sum(moves, F.col("amount"), "moved").where("holds_line")
     totals = (
         lookup(refreshes, with_line_sums(orders.select("order_id"), lines), "order_id", "inner")
         .withColumn("total_amount", as_order_total(F.col("computed_total") + F.col("moved")))
         .where(F.col("total_amount").isNotNull())
         .groupBy("order_id")
-        .agg(F.max_by("total_amount", F.struct("feed", "change_seq")).alias("total_amount"))
+        .agg(F.max_by("total_amount", "change_seq").alias("total_amount"))
     )
     return update_rows(orders, totals, ORDERS, now).drop("changed")
 

@@ -27,9 +27,10 @@ from tablewright.operators.statements import (
     fire_total_triggers,
     judge_line_changes,
     judge_stock_calls,
+    moves_of_changes,
+    moves_of_inserts,
     run_edits,
     run_line_changes,
-    total_moves,
 )
 from tablewright.operators.stock import adjust_stock
 from tablewright.plans.deploy import validate
@@ -44,7 +45,6 @@ from tablewright.sources.database import Database
 from tablewright.sources.scratch import Scratch
 
 _STAGES_DONE = "replay.stages_done"
-_LAST_STORED_LINE = "replay.last_key_before_loading"
 
 
 @dataclass(frozen=True)
@@ -84,13 +84,18 @@ class Replay:
                 **progress,
                 last_issued(CUSTOMERS.key): highest_of(CUSTOMERS.key, customers),
                 last_issued(ORDER_ITEMS.key): last_line,
-                _LAST_STORED_LINE: last_line or 0,
             },
         )
 
     def _insert(self, scratch: Scratch, progress: dict) -> None:
         rules = LoadRules(self.dialect, in_arrival_order=True)
-        Load(self.database, self.staged_rows, SHOP, self.now, rules, scratch).publish(values=progress)
+        load = Load(self.database, self.staged_rows, SHOP, self.now, rules, scratch)
+        refreshed = {}
+        if self.dialect.maintains_totals:
+            moves = scratch.keep(moves_of_inserts(load.inserted[ORDER_ITEMS.name]))
+            lines = self.database.read(ORDER_ITEMS.name)
+            refreshed[ORDERS.name] = fire_total_triggers(load.table_after(ORDERS), lines, moves, self.now)
+        load.publish(replace=refreshed, values=progress)
 
     def _edit(self, scratch: Scratch, progress: dict) -> None:
         changelog = validate(self.edits, self.now)
@@ -113,9 +118,8 @@ class Replay:
             PRODUCTS.name: adjust_stock(products, well_formed(calls), self.now).select(products.columns),
         }
         if self.dialect.maintains_totals:
-            was_loaded = F.col(ORDER_ITEMS.key) > self.database.value(_LAST_STORED_LINE)
-            moves = scratch.keep(total_moves(lines, lines.where(was_loaded), well_formed(changes)))
-            tables[ORDERS.name] = fire_total_triggers(orders, lines.where(~was_loaded), moves, self.now)
+            moves = scratch.keep(moves_of_changes(lines, well_formed(changes)))
+            tables[ORDERS.name] = fire_total_triggers(orders, lines, moves, self.now)
         self.database.publish(
             replace=self._stored_form(tables),
             append={REJECTED_LINE_CHANGES: faulty(changes), REJECTED_STOCK_CHANGES: faulty(calls)},

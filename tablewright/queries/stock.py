@@ -183,4 +183,4 @@ def forecast_product_demand(spark: SparkSession, data_dir: str, month: date = da
     """Predict each product's units in `month` from earlier lines only, beside what it really sold."""
     data = ShopData(spark, data_dir)
     units = materialize(forecast.monthly_units(data["order_items"], month))
-    return forecast.predict(data["products"], units, forecast.fit(units))
+    return forecast.predict(data["products"], units, forecast.best_look_back(units))

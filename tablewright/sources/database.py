@@ -65,7 +65,7 @@ class Database:
         return self._values.get(name, default)
 
     def read(self, table: str) -> DataFrame:
-        entry = self._tables[table]
+        entry = self._entry(table)
         folders = entry["folders"]
         plain = list(takewhile(lambda folder: not folder["diff"], folders))
         schema = StructType.fromJson(entry["schema"])
@@ -76,14 +76,14 @@ class Database:
 
     def fetch(self, table: str, keys: DataFrame) -> DataFrame:
         """The rows with these distinct keys. Unlike a join with `read`, this applies diffs to those rows only."""
-        entry = self._tables[table]
+        entry = self._entry(table)
         schema = StructType.fromJson(entry["schema"])
         found = self._as_one_diff(schema, entry["folders"], keys)
         return found.where(F.col("new").isNotNull()).select(schema.names[0], "new.*")
 
     def folder(self, table: str) -> Folder:
         """The files of a table that was published in one piece."""
-        entry = self._tables[table]
+        entry = self._entry(table)
         (folder,) = entry["folders"]
         return Folder(folder["path"], StructType.fromJson(entry["schema"]))
 
@@ -167,6 +167,11 @@ class Database:
             {**self._values, **{name: earlier.value(name) for name in values}},
         )
 
+    def _entry(self, table: str) -> dict:
+        if table not in self._tables:
+            raise LookupError(f"version {self.version} of {self.root} has no table {table!r}")
+        return self._tables[table]
+
     def _written(self, item: tuple[str, DataFrame | Folder]) -> Folder:
         table, rows = item
         return rows if isinstance(rows, Folder) else self.write(table, rows)

@@ -70,7 +70,8 @@ def play_feed(rows: DataFrame, arrival: str, start: Callable[[DataFrame], Stream
     files = FileSystem(spark, folder)
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     cut = rows.withColumn("_ends", rows.agg(F.percentile_approx(arrival, shares, 100)).scalar())
-    delivery = F.array_size(F.filter("_ends", lambda end: end < F.col(arrival)))
+    # The ends are approximate, so the last delivery also takes whatever lies beyond its own.
+    delivery = F.least(F.array_size(F.filter("_ends", lambda end: end < F.col(arrival))), F.lit(deliveries - 1))
     cut.withColumn("delivery", delivery).drop("_ends").write.parquet(f"{folder}/waiting", partitionBy="delivery")
 
     files.make_folder(f"{folder}/landed")

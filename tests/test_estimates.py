@@ -6,9 +6,10 @@ from datetime import datetime
 
 import pytest
 
+from tablewright.operators.profiling import range_bounds
 from tablewright.queries.audits import approx_hot_keys, approx_index_cardinality, approx_range_bounds
 from tablewright.queries.stock import forecast_product_demand
-from tests.support import by_key, read_data_folder, records, run_sql, write_data_folder
+from tests.support import by_key, read_data_folder, records, run_sql, values, write_data_folder
 
 
 @pytest.fixture(params=["larger_dir", "awkward_dir", "empty_dir"])
@@ -49,6 +50,11 @@ def test_range_bounds_divide_the_rows_evenly(spark, folder):
             assert below / len(keys) - 0.005 <= number / 16 <= (below + keys.count(bound)) / len(keys) + 0.005
 
 
+def test_range_bounds_are_real_keys_even_beyond_the_precision_of_a_double(spark):
+    keys = spark.range(2**62 + 1, 2**62 + 801, 2)
+    assert values(range_bounds(keys, ["id"], 4), "bound_value") == [2**62 + 199, 2**62 + 399, 2**62 + 599]
+
+
 def test_the_forecast_beats_repeating_last_month_on_the_held_out_month(spark, larger_dir):
     rows = records(forecast_product_demand(spark, larger_dir))
     _, sold = run_sql(
@@ -83,6 +89,7 @@ def test_the_forecast_never_looks_past_the_cut_off(spark, awkward_dir, tmp_path)
         pytest.param({}, 0, id="no history"),
         pytest.param({11: 7}, 7, id="one month"),
         pytest.param(dict.fromkeys(range(1, 12), 40), 40, id="steady"),
+        pytest.param(dict.fromkeys(range(1, 12), 40) | {10: 2**31 - 1}, 40, id="one huge order"),
         pytest.param({month: 100 * month for month in range(1, 12)}, 1100, id="growing"),
     ],
 )
@@ -93,4 +100,4 @@ def test_the_forecast_adapts_to_the_history(spark, tmp_path, units_by_month, exp
     ]
     folder = write_data_folder(tmp_path, products=[{"product_id": 1}, {"product_id": 2}], order_items=lines)
     predicted = by_key(forecast_product_demand(spark, folder), "product_id", "predicted_units")
-    assert predicted == pytest.approx({1: expected, 2: 0}, abs=0.01)
+    assert predicted == {1: expected, 2: 0}

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from random import Random
 
 import pytest
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import ordered
 from tablewright.operators.balances import bounded_balance
+from tablewright.operators.lookups import orders_between
 from tablewright.operators.ordered import SLICE, Slices, number_rows
-from tests.support import THEN, bag, by_key, frame
+from tests.support import THEN, bag, by_key, frame, settings
 
 
 @pytest.fixture(autouse=True)
@@ -100,3 +101,10 @@ def test_bounded_balance_equals_a_walk_through_all_moves(spark, opening, floor,
 
     rows = frame(spark, "step int, account bigint, opening int, delta int", moves)
     assert by_key(bounded_balance(rows, "account", ["step"], floor, ceiling), "step", "accepted", "balance") == expected
+
+
+def test_orders_are_ranked_by_wall_clock_even_in_an_hour_that_the_sessions_zone_skips(spark):
+    times = [datetime(2023, 10, 1, hour, minute) for hour, minute in [(3, 10), (2, 30), (1, 50)]]
+    orders = frame(spark, "order_id int, order_date timestamp_ntz", list(enumerate(times)))
+    with settings(spark, {"spark.sql.session.timeZone": "Australia/Sydney"}):
+        assert by_key(orders_between(orders, datetime.min, THEN), "order_id", "sort_rank") == {0: 1, 1: 2, 2: 3}

@@ -4,10 +4,11 @@ import pytest
 
 from tablewright.dialects import MYSQL, POSTGRES, SQLSERVER
 from tablewright.queries.changelog import replay_all_statements
+from tablewright.queries.totals import replay_total_triggers
 from tests import row_by_row
 from tests.awkward_shop import awkward_tables
 from tests.row_by_row import SPECS, as_bag
-from tests.support import bag, read_data_folder, write_data_folder
+from tests.support import bag, by_key, read_data_folder, write_data_folder
 
 
 def assert_replay_matches(spark, folder, dialect):
@@ -27,3 +28,20 @@ def test_replay_equals_running_each_statement_in_turn(spark, request, folder):
 @pytest.mark.parametrize("seed, dialect", [(3, MYSQL), (4, POSTGRES), (5, SQLSERVER)])
 def test_replay_of_awkward_rows_in_each_dialect(spark, tmp_path, seed, dialect):
     assert_replay_matches(spark, write_data_folder(tmp_path, **awkward_tables(seed)), dialect)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_trigger_totals_equal_refreshing_one_order_after_each_change(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    data = read_data_folder(folder)
+    lines = {line["order_item_id"]: line for line in data["order_items"]}
+    expected = {order["order_id"]: (order["total_amount"], order["updated_at"], 0) for order in data["orders"]}
+    changes = {row["change_seq"]: row for row in data["line_changes"] if row["op"] in ("insert", "update", "delete")}
+    for _, change in sorted(changes.items()):
+        lines[change["order_item_id"]] = None if change["op"] == "delete" else change
+        if (order := change["order_id"]) in expected:
+            own = [line for line in lines.values() if line and line["order_id"] == order]
+            total = sum(line["quantity"] * line["unit_price"] for line in own)
+            expected[order] = (total if abs(total) < 10**10 else None, change["changed_at"], expected[order][2] + 1)
+    totals = replay_total_triggers(spark, folder)
+    assert by_key(totals, "order_id", "total_amount", "updated_at", "refreshes") == expected

@@ -112,13 +112,20 @@ def test_keys_stay_dense_and_emails_unique_across_batches(deliver):
     assert by_key(database.read(REJECTED_STAGED_ROWS), "staged_id", "rule") == {1: "not_null", 3: "unique"}
 
 
-def test_a_stored_feed_is_played_whole_in_several_batches_by_arrival(spark, database):
+def played(database, feed) -> list[list[int]]:
     batches = []
 
     def note(batch, progress):
         batches.append(values(batch, "id"))
         database.publish(values=progress)
 
-    feed = spark.range(30).repartition(4)
     play_feed(feed, "id", lambda stream: follow(database, "ids", stream, note, UNTIL_CAUGHT_UP))
-    assert batches == [list(range(start, start + 10)) for start in (0, 10, 20)]
+    return batches
+
+
+def test_a_stored_feed_is_played_in_several_batches_by_arrival(spark, database):
+    assert played(database, spark.range(30).repartition(4)) == [list(range(start, start + 10)) for start in (0, 10, 20)]
+
+
+def test_a_stored_feed_is_played_whole_even_if_its_arrivals_are_too_large_for_a_double(spark, database):
+    assert sum(played(database, spark.range(2**62, 2**62 + 30)), []) == list(range(2**62, 2**62 + 30))

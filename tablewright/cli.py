@@ -47,7 +47,7 @@ def _run(data: ShopData, options: Namespace) -> int:
     print(f"{result.mode} mode, {result.faults.count()} faulty edits left out")
     for database_id, report in result.reports.items():
         print(database_id)
-        _show(report, options)
+        _show(report.orderBy(report.columns), options)
     return 0
 
 

@@ -30,6 +30,10 @@ def mark_removals(
     size in time to broadcast a small one instead of shuffling the whole child table.
     """
     names = {spec.name for spec in specs}
+    for spec in specs:
+        reached = any(link.cascade and link.parent.name in names for link in spec.foreign_keys)
+        if reached and any(not link.cascade for _, link in references_to(spec, specs)):
+            raise ValueError(f"{spec.name} is both reached by a cascade and protected from deletes")
 
     def permitted_deletes(spec: TableSpec) -> DataFrame:
         wanted = deletes[spec.name].select(spec.key, F.col("step").cast("bigint"))

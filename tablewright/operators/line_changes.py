@@ -76,7 +76,8 @@ def with_offsetting_lines(lines: DataFrame, diff: DataFrame) -> DataFrame:
 def in_line_order(changes: DataFrame) -> tuple[DataFrame, Slices]:
     """Each change once, and the order of the changes within each line."""
     known = of_op(changes, *OPS)
-    return known.dropDuplicates(["change_seq"]), Slices(known, ["change_seq"], within=[LINE])
+    # Copies agree in every column. Naming these as keys too lets filters on them pass through to the scan.
+    return known.dropDuplicates(["change_seq", LINE, "op"]), Slices(known, ["change_seq"], within=[LINE])
 
 
 def state_after() -> Column:

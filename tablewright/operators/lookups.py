@@ -44,10 +44,11 @@ def match_prefixes(table: DataFrame, key: str, column: str, requests: DataFrame)
     Each text is cut at the lengths that are asked for, which makes the search an equality join.
     """
     questions = requests.groupBy("search_text").agg(F.count("*").alias("request_count"))
-    asked_lengths = requests.agg(F.collect_set(F.length("search_text"))).scalar()
+    asked_lengths = requests.agg(F.sort_array(F.collect_set(F.length("search_text")))).scalar()
     beginnings = (
-        table.select(key, column, asked_lengths.alias("lengths"))
-        .select(key, column, F.explode(F.filter("lengths", lambda n: n <= F.length(column))).alias("length"))
+        table.select(key, column, F.length(column).alias("full_length"), asked_lengths.alias("lengths"))
+        .withColumn("length", F.explode(F.slice("lengths", 1, F.col("full_length") + 1)))
+        .where("length <= full_length")
         .select(key, "length", F.left(column, "length").alias("search_text"))
     )
     matches = (

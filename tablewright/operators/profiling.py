@@ -7,11 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordered import Slices
+from tablewright.sources.scratch import materialize
 
+# Gaps are sought in blocks of 2^15 consecutive integers.
+_BLOCK_BITS = 15
 # 2^14 registers count distinct values with a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 # At this size of sketch, a quantile's rank is off by about 0.04% of the rows.
@@ -21,8 +24,17 @@ _COUNTERS_PER_FREQUENT_VALUE = 100
 
 
 def key_gaps(keys: DataFrame) -> DataFrame:
-    """The runs of integers missing between the values of `key`, for each `table_name`."""
-    neighbours = Slices(keys, ["key"], within=["table_name"]).previous(keys, F.col("key"), "previous")
+    """The runs of integers missing between the values of `key`, for each `table_name`.
+
+    Keys are unique, so a block of consecutive integers holds few enough of them for a plain window. Only
+    the first key of a block has to look further back, to the last key of the block before.
+    """
+    block = ["table_name", "block"]
+    keys = keys.withColumn("block", F.shiftright("key", _BLOCK_BITS))
+    within_blocks = keys.withColumn("previous", F.lag("key").over(Window.partitionBy(block).orderBy("key")))
+    ends = materialize(keys.groupBy(block).agg(F.min("key").alias("key"), F.max("key").alias("last")))
+    between_blocks = Slices(ends, ["block"], within=["table_name"]).previous(ends, F.col("last"), "previous")
+    neighbours = within_blocks.unionByName(between_blocks.drop("last"))
     start, end = F.col("previous") + 1, F.col("key") - 1
     return neighbours.where(start < F.col("key")).select(
         "table_name",

@@ -25,7 +25,7 @@ from tablewright.operators.joins import lookup
 from tablewright.operators.line_changes import LINE, in_line_order, line_diff, of_op, order_moves
 from tablewright.operators.mutations import update_rows
 from tablewright.operators.ordered import Slices
-from tablewright.operators.stock import MAX_STOCK, MIN_STOCK, with_stock
+from tablewright.operators.stock import MAX_STOCK, MIN_STOCK, each_once, with_stock
 from tablewright.operators.totals import with_line_sums
 from tablewright.schema import Tables, TableSpec
 from tablewright.shop import ORDERS
@@ -77,7 +77,6 @@ def judge_line_changes(changes: DataFrame, lines: DataFrame, orders: DataFrame,
     distinct, order = in_line_order(changes)
     rows = lookup(distinct, orders.selectExpr("order_id", "true AS has_order"), "order_id")
     rows = lookup(rows, products.selectExpr("product_id", "true AS has_product"), "product_id")
-    rows = lookup(rows, lines.selectExpr(LINE, "true AS stored"), LINE)
 
     op, referenced = F.col("op"), or_false(F.col("has_order") & F.col("has_product"))
     leaves_present = F.when(op == "delete", False).when((op == "insert") & referenced, True)
@@ -89,7 +88,8 @@ def judge_line_changes(changes: DataFrame, lines: DataFrame, orders: DataFrame,
             "foreign_key": (op != "delete") & ~referenced,
         }
     )
-    return order.previous(rows, leaves_present, "left_present").select(*changes.columns, rule.alias("rule"))
+    rows = lookup(order.previous(rows, leaves_present, "left_present"), lines.selectExpr(LINE, "true AS stored"), LINE)
+    return rows.select(*changes.columns, rule.alias("rule"))
 
 
 def run_line_changes(lines: DataFrame, effective: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def fire_total_triggers(orders: DataFrame, lines: DataFrame, moves: DataFrame, n
 
 def judge_stock_calls(changes: DataFrame, products: DataFrame) -> DataFrame:
     """Each change of a known product once, with the `stock_after` it and a `rule` if it fails: 'not_null', 'range'."""
-    calls = with_stock(changes.dropDuplicates(["change_id"]), products, "inner")
+    calls = with_stock(each_once(changes), products, "inner")
     calls = calls.withColumns({"opening": F.col("stock_quantity"), "delta": F.col("quantity_change")})
     walked = bounded_balance(calls, "product_id", ["changed_at", "change_id"], MIN_STOCK, MAX_STOCK)
     rule = first_that_applies({"not_null": F.col("delta").isNull(), "range": ~F.col("accepted")})

@@ -29,9 +29,14 @@ def is_available(dialect: Dialect = POSTGRES, stock: str = "stock_quantity") ->
     return answer if dialect.null_stock_answer else or_false(answer)
 
 
+def each_once(changes: DataFrame) -> DataFrame:
+    """Copies agree in every column. Naming the product as a key too lets a filter on it reach the scan."""
+    return changes.dropDuplicates(["change_id", "product_id"])
+
+
 def counted_changes(changes: DataFrame) -> DataFrame:
     """Each stock change once, leaving out those without a product or a quantity."""
-    return changes.dropna(subset=["product_id", "quantity_change"]).dropDuplicates(["change_id"])
+    return each_once(changes.dropna(subset=["product_id", "quantity_change"]))
 
 
 def net_changes(counted: DataFrame) -> DataFrame:

@@ -49,11 +49,11 @@ def delete_unreferenced(
 
     With `strict`, a single refusal raises `ConstraintViolation` and nothing is deleted.
     """
+    links = references_to(spec, specs)
+    if not links or any(link.cascade for _, link in links):
+        raise ValueError(f"deletes from {spec.name} cascade or are never refused; use delete_cascading")
     table = database.read(spec.name)
-    references = union_all(
-        database.read(child.name).select(F.col(link.column).alias(spec.key))
-        for child, link in references_to(spec, specs)
-    )
+    references = union_all(database.read(child.name).select(link.column).toDF(spec.key) for child, link in links)
     verdicts = judge_restricted_deletes(keys.select(spec.key), table, references)
     verdicts = database.write(REFUSED_DELETES, verdicts).read(database.spark)
     refused = verdicts.where(F.col("outcome") == "refused")

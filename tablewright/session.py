@@ -28,6 +28,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Streams and deploys run the same plans again and again, and the default keeps only 100 of them compiled.
             "spark.sql.codegen.cache.maxEntries": "2000",
+            # Beyond 2000 partitions Spark records only average block sizes, which would hide every hot key.
+            "spark.shuffle.accurateBlockSkewedFactor": "5",
             **(settings or {}),
         }
     )

@@ -87,6 +87,9 @@ class Database:
         (folder,) = entry["folders"]
         return Folder(folder["path"], StructType.fromJson(entry["schema"]))
 
+    def size(self, table: str) -> int:
+        return sum(self.files.size(folder["path"]) for folder in self._entry(table)["folders"])
+
     def unrecorded(self, table: str, rows: DataFrame, key: str) -> DataFrame:
         """Those of `rows` whose key the table does not hold; all of them if there is no such table yet."""
         return not_yet_in(rows, self.read(table), key) if table in self else rows

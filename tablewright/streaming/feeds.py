@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,13 +19,7 @@ from tablewright.sources.scratch import new_output_folder
 Trigger = Mapping[str, Any]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-# State never expires here, so unless the session says otherwise it is kept on disk rather than on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_BYTES_PER_PARTITION = 256 * 2**20
 
 
 def follow(
@@ -34,11 +28,13 @@ def follow(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, dict[str, int]], None],
     trigger: Trigger,
+    state_bytes: int | None = None,
 ) -> StreamingQuery:
     """Apply each batch of a stream to the database exactly once.
 
     `apply_batch` gets the batch and a value that it must publish along with its changes. After a failure
     Spark delivers the last batch again, and that value tells whether it had been published already.
+    A stateful stream tells in `state_bytes` how large its state may get.
     """
     last_batch = f"last_batch.{name}"
 
@@ -51,14 +47,31 @@ def follow(
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    defaults = {} if state_bytes is None else _state_settings(database.spark, state_bytes)
     # A stream takes a copy of the session's settings when it starts.
     with ExitStack() as starting:
-        for setting, value in _STATE_SETTINGS.items():
+        for setting, value in defaults.items():
             if database.spark.conf.get(setting, None) is None:
                 starting.enter_context(temporary_setting(database.spark, setting, value))
         return writer.start(checkpointLocation=f"{database.root}/streams/{name}")
 
 
+def _state_settings(spark: SparkSession, state_bytes: int) -> dict[str, str]:
+    """Settings for state that never expires, each used only if the session has none of its own.
+
+    The state lives on disk rather than on the heap. Every partition of it costs files in every batch, and
+    their number is fixed by the first, so it follows the expected size instead of Spark's constant default.
+    """
+    partitions = max(spark.sparkContext.defaultParallelism, state_bytes // _STATE_BYTES_PER_PARTITION)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
 def play_feed(rows: DataFrame, arrival: str, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 3) -> None:
     """Deliver stored rows to a streaming job in the order of `arrival`, as files landing in a folder.
 

@@ -38,7 +38,7 @@ def follow_replica(database: Database, changes: DataFrame, trigger: Trigger = UN
     def apply_batch(winners: DataFrame, progress: dict[str, int]) -> None:
         database.publish(patch={REPLICA: winners}, values=progress)
 
-    return follow(database, REPLICA, _winners(changes), apply_batch, trigger)
+    return follow(database, REPLICA, _winners(changes), apply_batch, trigger, state_bytes=database.size(REPLICA))
 
 
 def follow_totals(database: Database, changes: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:

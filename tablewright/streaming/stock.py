@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.dialects import MYSQL
 from tablewright.functions.logic import or_zero
 from tablewright.operators.diffs import pack
-from tablewright.operators.stock import is_available, net_changes, with_stock
+from tablewright.operators.stock import each_once, is_available, net_changes, with_stock
 from tablewright.plans.creation import create_tables
 from tablewright.plans.violations import REJECTED_STOCK_CHANGES
 from tablewright.session import no_rows
@@ -42,7 +42,7 @@ def follow_stock_levels(database: Database, changes: DataFrame, trigger: Trigger
     create_tables(database, {STOCK_LEVELS: opening})
 
     def apply_batch(batch: DataFrame, progress: dict[str, int]) -> None:
-        unseen = database.unrecorded(STREAMED_STOCK_CHANGES, batch, "change_id").dropDuplicates(["change_id"])
+        unseen = database.unrecorded(STREAMED_STOCK_CHANGES, each_once(batch), "change_id")
         recorded = database.write(STREAMED_STOCK_CHANGES, unseen)
         fresh, is_null = recorded.read(database.spark), F.col("quantity_change").isNull()
         net = pack(net_changes(fresh.where(~is_null)), "product_id", "net")

@@ -102,7 +102,10 @@ def select_databases(ledger: DataFrame, target: str = "all") -> list[str]:
     if "-" in target:
         return [target]
     known = sorted(row.database_id for row in collect_small(ledger.select("database_id").distinct(), "databases"))
-    return [name for name in known if target in ("all", name.split("-")[0])]
+    chosen = [name for name in known if target in ("all", name.split("-")[0])]
+    if not chosen and target != "all":
+        raise LookupError(f"the ledger has no database on the platform {target!r}")
+    return chosen
 
 
 def changeset_status(edits: DataFrame, ledger: DataFrame, database_ids: Sequence[str]) -> DataFrame:
@@ -154,23 +157,15 @@ def edit_queues(edits: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def editable_cells(spec: TableSpec, row: str | None = None) -> Column:
-    """An array of a row's editable cells in the form of `QUESTION`, read from the struct `row` if given."""
+    """One output row per editable cell in the form of `QUESTION`, read from the struct `row` if given."""
     prefix = f"{row}." if row else ""
-    return F.array(
-        *(
-            F.struct(
-                F.lit(spec.name).alias("table_name"),
-                F.lit(field.name).alias("column_name"),
-                F.col(prefix + field.name).cast("string").alias("value"),
-            )
-            for field in spec.editable
-        )
-    )
+    cells = [f"'{spec.name}', '{field.name}', CAST({prefix}`{field.name}` AS STRING)" for field in spec.editable]
+    return F.expr(f"stack({len(cells)}, {', '.join(cells)})").alias(*QUESTION)
 
 
 def count_matches(guards: DataFrame, tables: Tables, specs: Sequence[TableSpec]) -> DataFrame:
     """Add to each guard `actual`, the number of rows that hold its value. One scan serves all guards."""
-    cells = union_all(tables[spec.name].select(F.inline(editable_cells(spec))) for spec in specs if spec.editable)
+    cells = union_all(tables[spec.name].select(editable_cells(spec)) for spec in specs if spec.editable)
     counts = cells.groupBy(QUESTION).agg(F.count("*").alias("actual"))
     # With few guards Spark moves this join below the count, so that only matching cells are shuffled.
     asked_for = counts.join(guards.select(QUESTION).distinct(), QUESTION, "left_semi")

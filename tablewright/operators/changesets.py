@@ -17,7 +17,7 @@ from tablewright.functions.times import moment
 from tablewright.operators.cascades import REMOVED_AT, mark_removals, removed
 from tablewright.operators.changelog import QUESTION, editable_cells, edits_of
 from tablewright.operators.joins import lookup, union_all
-from tablewright.schema import STAMP_COLUMN, Field, Tables, TableSpec
+from tablewright.schema import STAMP_COLUMN, Tables, TableSpec
 from tablewright.session import collect_small
 from tablewright.sources.scratch import Scratch
 
@@ -46,8 +46,13 @@ def changeset_diffs(
     }
 
 
+def _value_columns(marked: DataFrame, spec: TableSpec) -> list[str]:
+    """The table's own columns, since a migration may have added some that are not declared."""
+    return [name for name in marked.columns if name not in (spec.key, REMOVED_AT)]
+
+
 def _removed_rows(marked: DataFrame, spec: TableSpec) -> DataFrame:
-    stored = F.struct(*spec.columns[1:])
+    stored = F.struct(*_value_columns(marked, spec))
     never = F.lit(False)
     rows = removed(marked).withColumn("changeset_no", F.col(REMOVED_AT))
     return _as_diff(rows, spec, old=stored, new=F.when(never, stored), updated=never, refused=never)
@@ -79,28 +84,30 @@ def _edited_rows(marked: DataFrame, spec: TableSpec, edits: DataFrame, now: date
             f"NOT changeset_no <=> {REMOVED_AT} AS survives",
         )
     )
+    columns = _value_columns(marked, spec)
     return _as_diff(
         rows,
         spec,
-        old=_row_after(F.col("updates_before"), spec, now),
-        new=F.when(F.col("survives"), _row_after(F.col("updates_after"), spec, now)),
+        old=_row_after("updates_before", columns, spec, now),
+        new=F.when(F.col("survives"), _row_after("updates_after", columns, spec, now)),
         updated=F.col("updated"),
         refused=F.col("wanted_gone") & F.col("survives"),
     )
 
 
-def _row_after(updates: Column, spec: TableSpec, now: datetime) -> Column:
-    """The stored row as a struct, after an ordered array of (column, value) updates."""
+def _row_after(updates: str, columns: list[str], spec: TableSpec, now: datetime) -> Column:
+    """The stored row as a struct, after the (column, value) entries of the ordered array `updates`."""
+    editable = {field.name: field.type.simpleString() for field in spec.editable}
 
-    def value(field: Field) -> Column:
-        if field.name == STAMP_COLUMN:
-            return F.when(F.array_size(updates) > 0, moment(now, field.type)).otherwise(F.col(field.name))
-        if not field.editable:
-            return F.col(field.name)
-        last = F.try_element_at(F.filter(updates, lambda update: update["column"] == field.name), F.lit(-1))
-        return F.when(last.isNull(), F.col(field.name)).otherwise(last["value"].cast(field.type))
+    def value(name: str) -> Column | str:
+        if name == STAMP_COLUMN and spec.stamped:
+            return F.coalesce(F.when(F.array_size(updates) > 0, moment(now, spec[name].type)), name).alias(name)
+        if name not in editable:
+            return name
+        last = f"try_element_at(filter({updates}, e -> e.column = '{name}'), -1)"
+        return F.expr(f"if({last} IS NULL, `{name}`, CAST({last}.value AS {editable[name]})) AS `{name}`")
 
-    return F.struct(*(value(field).alias(field.name) for field in spec.fields[1:]))
+    return F.struct(*map(value, columns))
 
 
 def _as_diff(rows: DataFrame, spec: TableSpec, **columns: Column) -> DataFrame:
@@ -128,7 +135,7 @@ def failing_changesets(counted_guards: DataFrame, diffs: Tables, specs: Sequence
     cells = union_all(
         diffs[spec.name]
         .selectExpr("changeset_no AS step", "stack(2, old, -1, new, 1) AS (row, gain)")
-        .select("step", "gain", F.inline(editable_cells(spec, "row")))
+        .select("step", "gain", editable_cells(spec, "row"))
         for spec in specs
         if spec.editable
     )

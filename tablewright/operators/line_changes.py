@@ -46,14 +46,11 @@ def last_changes(changes: DataFrame) -> DataFrame:
 def line_diff(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored and the final state of every line that has a change, even where the two are equal.
 
-    `lines` has the key and the image, and may have `created_at`, which a stored line keeps.
+    A stored line keeps whatever `lines` has beyond the key and the image, such as `created_at`.
     """
     paired = with_stored(last_changes(changes), pack(lines, LINE, "old"), LINE)
-    values = [
-        F.coalesce("old.created_at", name).alias(name) if name == "created_at" else F.col(name)
-        for name in lines.columns
-        if name != LINE
-    ]
+    given = {name: F.col(name) for name in IMAGE} | {"created_at": F.coalesce("old.created_at", "created_at")}
+    values = [given.get(name, F.col(f"old.{name}")).alias(name) for name in lines.columns if name != LINE]
     return paired.select(LINE, "old", F.when(~F.col("deleted"), F.struct(*values)).alias("new"))
 
 

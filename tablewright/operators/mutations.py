@@ -61,22 +61,24 @@ def upsert(table: DataFrame, rows: DataFrame, spec: TableSpec, columns: Sequence
     paired = pack(table, spec.key, "old").join(pack(rows, spec.key, "new"), spec.key, "full")
     return paired.select(
         spec.key,
-        F.when(new.isNull(), old).otherwise(merged_row(spec, columns, now)).alias("row"),
+        F.when(new.isNull(), old).otherwise(merged_row(table, spec, columns, now)).alias("row"),
         first_that_applies({"kept": new.isNull(), "inserted": old.isNull()}, "updated").alias("action"),
     ).select(spec.key, "row.*", "action")
 
 
-def merged_row(spec: TableSpec, columns: Sequence[str], now: datetime) -> Column:
+def merged_row(table: DataFrame, spec: TableSpec, columns: Sequence[str], now: datetime) -> Column:
     """The stamped struct that results from merging `columns` of the struct `new` into `old`, which may be null."""
 
     def value(name: str) -> Column:
         if name == STAMP_COLUMN:
             return moment(now, spec[name].type)
+        if name not in spec.columns:
+            return F.col(f"old.{name}")
         if name in columns:
             return F.col(f"new.{name}")
         return F.when(F.col("old").isNull(), F.col(f"new.{name}")).otherwise(F.col(f"old.{name}"))
 
-    return F.struct(*(value(name).alias(name) for name in spec.columns[1:]))
+    return F.struct(*(value(name).alias(name) for name in table.columns if name != spec.key))
 
 
 def new_or_altered(table: DataFrame, rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

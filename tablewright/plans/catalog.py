@@ -36,20 +36,22 @@ def catalog_diff(products: DataFrame, export: DataFrame, lines: DataFrame, now:
     A product is deleted only if the export does not mention it at all and no order line refers to it.
     """
     key = PRODUCTS.key
-    merged = merged_row(PRODUCTS, CATALOG_COLUMNS, now).alias("new")
+    merged = merged_row(products, PRODUCTS, CATALOG_COLUMNS, now).alias("new")
     needed = export.select(key).union(lines.select(key)).distinct()
     dropped = pack(products.join(needed, key, "left_anti"), key, "old")
-    return catalog_changes(products, export, now).select(key, "old", merged).unionByName(dropped, True)
+    changed = catalog_changes(products, export, now).select(key, "old", merged)
+    return changed.unionByName(dropped, allowMissingColumns=True)
 
 
 def merge_catalog(database: Database, export: DataFrame, now: datetime) -> DataFrame:
     """Update known products and insert new ones. Returns the merged table with each row's `action`."""
-    merged = upsert(database.read(PRODUCTS.name), _latest_rows(export, now), PRODUCTS, CATALOG_COLUMNS, now)
+    products = database.read(PRODUCTS.name)
+    merged = upsert(products, _latest_rows(export, now), PRODUCTS, CATALOG_COLUMNS, now)
     rejected = faulty(conform(export, PRODUCTS, now, keep=[F.struct("*").alias("raw")])).select("raw.*", "rule")
     rejected = database.unrecorded(REJECTED_STAGED_ROWS, rejected, "staged_id")
     written = database.write_all({PRODUCTS.name: merged, REJECTED_STAGED_ROWS: rejected})
     database.publish(
-        replace={PRODUCTS.name: written[PRODUCTS.name].only(PRODUCTS.columns)},
+        replace={PRODUCTS.name: written[PRODUCTS.name].only(products.columns)},
         append={REJECTED_STAGED_ROWS: written[REJECTED_STAGED_ROWS]},
     )
     return written[PRODUCTS.name].read(database.spark)

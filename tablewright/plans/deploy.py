@@ -24,7 +24,7 @@ from tablewright.operators.joins import union_all
 from tablewright.plans.numbering import last_keys
 from tablewright.plans.violations import REJECTED_EDITS
 from tablewright.schema import STAMP_COLUMN, Tables, TableSpec
-from tablewright.session import collect_small, no_rows, side_by_side
+from tablewright.session import collect_small, no_rows, side_by_side, together
 from tablewright.shop import SHOP
 from tablewright.sources.database import Database
 from tablewright.sources.files import Folder
@@ -117,16 +117,18 @@ def deploy(
     pending = pending_changesets(changelog, ledger, database_id)
     if not pending:
         return no_rows(spark, _REPORT_SCHEMA)
-    database.publish(
-        append={REJECTED_EDITS: database.unrecorded(REJECTED_EDITS, changelog.faults, "edit_seq")},
-        values=last_keys(database, changelog.specs),
-    )
 
     def write(table: str, rows: DataFrame) -> Folder:
         return database.write(table, rows.withColumn("changeset", F.col("changeset_no")), partition_by="changeset")
 
     tables = database.read_all(spec.name for spec in changelog.specs)
-    skipped, diffs = _settle_guards(tables, changelog, pending, write)
+    (skipped, diffs), faults, keys = together(
+        spark,
+        lambda: _settle_guards(tables, changelog, pending, write),
+        lambda: database.write(REJECTED_EDITS, database.unrecorded(REJECTED_EDITS, changelog.faults, "edit_seq")),
+        lambda: last_keys(database, changelog.specs),
+    )
+    database.publish(append={REJECTED_EDITS: faults}, values=keys)
     entries = write(LEDGER, _ledger_entries(changelog, ledger, database_id, pending, skipped))
 
     for changeset_no in pending:

@@ -94,7 +94,8 @@ class Load:
         return self.staged.join(rules, "staged_id")
 
     def table_after(self, spec: TableSpec) -> DataFrame:
-        return self.database.read(spec.name).unionByName(self.inserted[spec.name].select(spec.columns))
+        new_rows = self.inserted[spec.name].select(spec.columns)
+        return self.database.read(spec.name).unionByName(new_rows, allowMissingColumns=True)
 
     def publish(
         self, replace: Contents | None = None, append: Contents | None = None, values: Mapping[str, Any] | None = None
@@ -164,12 +165,11 @@ def load_lines_with_totals(database: Database, staged: DataFrame, now: datetime)
     Returns those orders with `lines_added`, `first_item_id`, and `overflow` where the total did not fit.
     """
     load = Load(database, staged, [ORDER_ITEMS], now)
-    new_lines = load.inserted[ORDER_ITEMS.name]
-    refreshed = refresh_totals(database.read(ORDERS.name), load.table_after(ORDER_ITEMS), new_lines, now)
-    written = database.write(ORDERS.name, refreshed)
+    new_lines, stored = load.inserted[ORDER_ITEMS.name], database.read(ORDERS.name)
+    written = database.write(ORDERS.name, refresh_totals(stored, load.table_after(ORDER_ITEMS), new_lines, now))
     orders = written.read(database.spark)
     load.publish(
-        replace={ORDERS.name: written.only(ORDERS.columns)},
+        replace={ORDERS.name: written.only(stored.columns)},
         append={OVERFLOWING_TOTALS: new_overflows(database, orders)},
     )
     gains = new_lines.groupBy("order_id").agg(

@@ -39,7 +39,7 @@ from tablewright.plans.migrations import as_stored_by, duplicate_customers
 from tablewright.plans.numbering import highest_of, last_issued
 from tablewright.plans.violations import REJECTED_EDITS, REJECTED_LINE_CHANGES, REJECTED_STOCK_CHANGES, held_back
 from tablewright.schema import Tables
-from tablewright.session import side_by_side
+from tablewright.session import together
 from tablewright.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP
 from tablewright.sources.database import Database
 from tablewright.sources.scratch import Scratch
@@ -108,11 +108,11 @@ class Replay:
     def _change_lines_and_stock(self, scratch: Scratch, progress: dict) -> None:
         """Lines never touch stock, so these two feeds are judged side by side."""
         products, orders, lines = (self.database.read(spec.name) for spec in (PRODUCTS, ORDERS, ORDER_ITEMS))
-        judges = (
-            lambda: judge_line_changes(self.line_changes, lines, orders, products),
-            lambda: judge_stock_calls(self.stock_changes, products),
+        changes, calls = together(
+            self.database.spark,
+            lambda: scratch.keep(judge_line_changes(self.line_changes, lines, orders, products)),
+            lambda: scratch.keep(judge_stock_calls(self.stock_changes, products)),
         )
-        changes, calls = side_by_side(self.database.spark, lambda judge: scratch.keep(judge()), judges)
         tables = {
             ORDER_ITEMS.name: run_line_changes(lines, well_formed(changes)),
             PRODUCTS.name: adjust_stock(products, well_formed(calls), self.now).select(products.columns),

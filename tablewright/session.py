@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -67,6 +67,11 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: I
     return list(as_they_finish_in_order(spark, action, items))
 
 
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side, and return their results in order."""
+    return side_by_side(spark, lambda step: step(), steps)
+
+
 def as_they_finish_in_order(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> Iterator[Result]:

@@ -84,7 +84,9 @@ class Database:
     def folder(self, table: str) -> Folder:
         """The files of a table that was published in one piece."""
         entry = self._entry(table)
-        (folder,) = entry["folders"]
+        folder, *later = entry["folders"]
+        if later:
+            raise LookupError(f"{table} has been appended to or patched, so it is no longer one folder")
         return Folder(folder["path"], StructType.fromJson(entry["schema"]))
 
     def size(self, table: str) -> int:

@@ -37,9 +37,13 @@ def lay_out_by_month(database: Database, table: str, time: str, month: str) -> N
 
 
 def read_time_range(rows: DataFrame, time: str, month: str, start: datetime, end: datetime) -> DataFrame:
-    """The rows of a table laid out by month from `start` until just before `end`, touching only those months."""
+    """The rows of a table laid out by month from `start` until just before `end`, touching only those months.
+
+    Rows appended since the layout was made have no month, and are always looked at.
+    """
     first, last = (F.trunc(moment(at).cast("date"), "month") for at in (start, end - timedelta(microseconds=1)))
-    return rows.where(F.col(month).between(first, last) & (F.col(time) >= moment(start)) & (F.col(time) < moment(end)))
+    in_months = F.col(month).between(first, last) | F.col(month).isNull()
+    return rows.where(in_months & (F.col(time) >= moment(start)) & (F.col(time) < moment(end)))
 
 
 def sorted_subset(rows: DataFrame, condition: Column | str, order_by: Sequence[str]) -> DataFrame:
@@ -102,15 +106,19 @@ def lay_out_in_buckets(database: Database, sort_orders: Mapping[str, Sequence[st
         writer.saveAsTable(_catalog_name(table, path), format="parquet", path=path)
         return Folder(path, rows.schema)
 
-    database.publish(
-        replace=dict(zip(sort_orders, side_by_side(database.spark, write, sort_orders))),
-        values={f"{table}.buckets": {"count": buckets, "order": list(order)} for table, order in sort_orders.items()},
-    )
+    written = dict(zip(sort_orders, side_by_side(database.spark, write, sort_orders)))
+    described = {
+        f"{table}.buckets": {"count": buckets, "order": list(sort_orders[table]), "path": folder.path}
+        for table, folder in written.items()
+    }
+    database.publish(replace=written, values=described)
 
 
 def read_buckets(database: Database, table: str) -> DataFrame:
     """A table laid out in buckets, read through the catalog so that Spark knows about them."""
-    folder, layout = database.folder(table), database.value(f"{table}.buckets")
+    folder, layout = database.folder(table), database.value(f"{table}.buckets", {})
+    if folder.path != layout.get("path"):
+        raise LookupError(f"{table} is not laid out in buckets, or has been rewritten since")
     name = _catalog_name(table, folder.path)
     database.spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {name} ({folder.schema.toNullable().toDDL()}) USING parquet

@@ -81,6 +81,7 @@ def test_appends_and_patches_apply_in_order_also_after_folders_are_merged(spark,
             database.publish(patch={"t": diff_tables(table(spark, state), table(spark, after), "id")})
             state = after
         assert contents(database.read("t")) == state
+    assert contents(database.fetch("t", spark.range(10))) == {key: state[key] for key in state if key < 10}
     assert len({Path(name).parent for name in database.read("t").inputFiles()}) <= 3
     database.compact("t")
     assert contents(database.folder("t").read(spark)) == state

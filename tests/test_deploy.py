@@ -3,9 +3,11 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.plans.deploy import LEDGER, deploy, rollback, validate
 from tablewright.plans.fleet import Fleet
+from tablewright.plans.migrations import NewColumn, add_columns
 from tablewright.plans.violations import REJECTED_EDITS
 from tablewright.queries import changelog as queries
 from tablewright.shop import CHANGELOG_SCHEMA, LEDGER_SCHEMA
@@ -173,6 +175,15 @@ def test_auto_deploys_only_from_the_main_branch_and_only_to_the_target(fleet, ch
     assert values(fleet.status(changelog.edits, "mysql-b").where("pending"), "changeset_no") == [3]
 
 
-def test_an_unknown_action_is_refused(fleet, changelog):
+def test_a_deploy_keeps_the_values_of_an_added_column(fleet, changelog):
+    database = fleet.create("mysql-b")
+    add_columns(database, "customers", [NewColumn("tier", "int", F.lit(7))])
+    deploy(database, "mysql-b", changelog)
+    assert by_key(database.read("customers"), "customer_id", "phone", "tier")[2] == (None, 7)
+
+
+def test_an_unknown_action_or_platform_is_refused(fleet, changelog):
+    with pytest.raises(LookupError, match="platform"):
+        fleet.status(changelog.edits, "postgress")
     with pytest.raises(ValueError, match="action"):
         fleet.run(changelog, "ship")

@@ -248,6 +248,21 @@ def test_a_column_is_added_only_once(shop):
     assert shop.version == version
 
 
+def test_later_jobs_keep_the_values_of_an_added_column(spark, shop):
+    for table in ("products", "orders", "order_items"):
+        migrations.add_columns(shop, table, [migrations.NewColumn("tier", "int", F.lit(7))])
+    product = {"product_id": 10, "product_name": "Cup", "price": "1", "stock_quantity": "1", "is_active": "t"}
+    image = {"order_id": 100, "product_id": 10, "quantity": 9, "unit_price": Decimal(1), "changed_at": NOW}
+    change = {"change_seq": 1, "op": "update", "order_item_id": 1000} | image
+
+    merge_catalog(shop, staged(spark, product), NOW)
+    load_lines_with_totals(shop, staged(spark, line(102)), NOW)
+    apply_line_changes(shop, frame(spark, LINE_CHANGES_SCHEMA, [change]), NOW)
+
+    assert values(shop.read("products"), "tier") + values(shop.read("orders"), "tier") == [7] * 7
+    assert by_key(shop.read("order_items"), "order_item_id", "tier") == {1000: 7, 1001: 7, 1002: 7, 1003: None}
+
+
 def test_profiles_become_json_and_invalid_ones_keep_their_text(spark, database):
     profiles = {1: '{"a": 1, "a": 2}', 2: "{a}"}
     users = frame(spark, USERS.schema, [{"user_id": key, "profile": text} for key, text in profiles.items()])

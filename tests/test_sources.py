@@ -89,12 +89,16 @@ def test_monthly_layout_is_newest_first_and_a_range_reads_only_its_months(spark,
     for rows in files_of(laid_out, "order_date", "order_id"):
         assert rows == sorted(rows, key=lambda row: (THEN - row[0], row[1]))
 
-    found = layouts.read_time_range(laid_out, "order_date", "month", datetime(2023, 10, 1), datetime(2023, 12, 1))
+    appended = orders.withColumn("order_id", F.col("order_id") + 10**12)
+    database.publish(append={"orders": appended})
+    autumn = datetime(2023, 10, 1), datetime(2023, 12, 1)
+    found = layouts.read_time_range(database.read("orders"), "order_date", "month", *autumn)
     # Emptying the files of all other months shows that the read never opens them.
     for name in laid_out.inputFiles():
         if "2023-10" not in name and "2023-11" not in name:
             open(unquote(urlparse(name).path), "w").close()
-    assert bag(found.drop("month")) == bag(orders.where("CAST(order_date AS STRING) RLIKE '^2023-1[01]'"))
+    expected = orders.union(appended).where("CAST(order_date AS STRING) RLIKE '^2023-1[01]'")
+    assert bag(found.drop("month")) == bag(expected)
 
 
 def test_buckets_are_sorted_pruned_and_joined_without_a_shuffle(spark, sample_dir):
@@ -112,6 +116,10 @@ def test_buckets_are_sorted_pruned_and_joined_without_a_shuffle(spark, sample_di
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Exchange" not in final_plan(orders.join(lines, "order_id"))
 
+    reopened.compact("orders")
+    with pytest.raises(LookupError, match="rewritten"):
+        layouts.read_buckets(reopened, "orders")
+
 
 def test_index_copies_are_sorted_and_answer_lookups_by_their_leading_columns(spark, database):
     database.publish(replace={"orders": tiny_shop(spark)["orders"]})

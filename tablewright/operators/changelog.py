@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.cells import Cell, broken_rule
 from tablewright.functions.logic import evaluated_once, first_that_applies
-from tablewright.operators.joins import lookup, union_all
+from tablewright.operators.joins import lookup, prefilter, union_all
 from tablewright.operators.mutations import sets
 from tablewright.operators.ordered import Slices
 from tablewright.schema import STAMP_COLUMN, Tables, TableSpec
@@ -166,10 +166,8 @@ def editable_cells(spec: TableSpec, row: str | None = None) -> Column:
 def count_matches(guards: DataFrame, tables: Tables, specs: Sequence[TableSpec]) -> DataFrame:
     """Add to each guard `actual`, the number of rows that hold its value. One scan serves all guards."""
     cells = union_all(tables[spec.name].select(editable_cells(spec)) for spec in specs if spec.editable)
-    counts = cells.groupBy(QUESTION).agg(F.count("*").alias("actual"))
-    # With few guards Spark moves this join below the count, so that only matching cells are shuffled.
-    asked_for = counts.join(guards.select(QUESTION).distinct(), QUESTION, "left_semi")
-    return lookup(guards, asked_for, QUESTION).fillna(0, "actual")
+    counts = prefilter(cells, guards, QUESTION).groupBy(QUESTION).agg(F.count("*").alias("actual"))
+    return lookup(guards, counts, QUESTION).fillna(0, "actual")
 
 
 def evaluate_guards(counted: DataFrame, expected: Column | None = None) -> DataFrame:

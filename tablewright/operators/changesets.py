@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.times import moment
 from tablewright.operators.cascades import REMOVED_AT, mark_removals, removed
 from tablewright.operators.changelog import QUESTION, editable_cells, edits_of
-from tablewright.operators.joins import lookup, union_all
+from tablewright.operators.joins import lookup, lookup_exploded, union_all
 from tablewright.schema import STAMP_COLUMN, Tables, TableSpec
 from tablewright.session import collect_small
 from tablewright.sources.scratch import Scratch
@@ -139,7 +139,7 @@ def failing_changesets(counted_guards: DataFrame, diffs: Tables, specs: Sequence
         for spec in specs
         if spec.editable
     )
-    gains = lookup(cells, counted_guards.drop("actual"), QUESTION, "inner").where("step < changeset_no")
+    gains = lookup_exploded(cells, counted_guards.drop("actual"), QUESTION).where("step < changeset_no")
     counts = counted_guards.select("changeset_no", "actual").union(gains.select("changeset_no", "gain"))
     matches = collect_small(counts.groupBy("changeset_no").agg(F.sum("actual")), "changesets")
     return {changeset_no for changeset_no, matching_rows in matches if matching_rows}

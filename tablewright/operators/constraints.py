@@ -16,7 +16,7 @@ from tablewright.dialects import Dialect
 from tablewright.functions.cells import Cell, Incoming, broken_rule, default_value
 from tablewright.functions.logic import first_that_applies, or_zero
 from tablewright.functions.text import comparison_keys
-from tablewright.operators.joins import lookup
+from tablewright.operators.joins import lookup, lookup_exploded
 from tablewright.schema import Field, TableSpec
 
 
@@ -137,7 +137,7 @@ def unique_violations(rows: DataFrame, key: str, column: str, dialects: Iterable
         .agg(F.min("row_key").alias("first_key"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    return lookup(compared, collisions, ["dialect", "compared"], "inner").drop("compared")
+    return lookup_exploded(compared, collisions, ["dialect", "compared"]).drop("compared")
 
 
 def foreign_key_violations(children: DataFrame, column: str, parent_keys: DataFrame, row_key: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.dialects import MYSQL
 from tablewright.functions.text import comparison_key
-from tablewright.operators.joins import lookup
+from tablewright.operators.joins import lookup, lookup_exploded
 from tablewright.sources.scratch import Scratch
 
 
@@ -24,7 +24,7 @@ def duplicates_of(rows: DataFrame, key: str, traits: Sequence[Column]) -> DataFr
         .agg(F.min("high").alias("low"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    return lookup(holders, shared, ["trait", "value"], "inner").where("high > low").select("high", "low")
+    return lookup_exploded(holders, shared, ["trait", "value"]).where("high > low").select("high", "low")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     relinked = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return lookup(links, lowest, "high", "inner").select(relinked, "lowest").toDF("high", "low").distinct()
+    return lookup(links, lowest, "high").select(relinked, "lowest").toDF("high", "low").distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

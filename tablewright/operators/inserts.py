@@ -10,7 +10,7 @@ from tablewright.dialects import POSTGRES, Dialect
 from tablewright.functions.logic import or_false
 from tablewright.functions.text import comparison_key
 from tablewright.operators.constraints import well_formed
-from tablewright.operators.joins import lookup
+from tablewright.operators.joins import lookup, prefilter, union_all
 from tablewright.schema import Field, Tables, TableSpec
 from tablewright.sources.scratch import Scratch
 
@@ -27,21 +27,14 @@ def judge_inserts(
     `position`, and a rejected row never blocks a later one.
     """
     candidates = _check_references(conformed, spec, tables, position)
-    constraints = [] if spec.issues_keys else [("primary_key", F.col(spec.key))]
-    constraints += [("unique", compared_value(spec[column], dialect)) for column in spec.unique]
+    compared = [] if spec.issues_keys else [("primary_key", F.col(spec.key))]
+    compared += [("unique", compared_value(spec[column], dialect)) for column in spec.unique]
+    constraints = [_Uniqueness(rule, value, conformed, tables.get(spec.name)) for rule, value in compared]
 
     def against(claimants: DataFrame) -> DataFrame:
-        """Reject the candidates whose value is stored, or held by an earlier claimant that breaks no rule."""
         judged = candidates
-        for rule, compared in constraints:
-            value = compared.alias("_value")
-            holders = well_formed(claimants).select(value, position, F.lit(False).alias("_stored"))
-            if spec.name in tables:
-                stored = _stored_among(conformed.select(value), tables[spec.name].select(value))
-                holders = holders.unionByName(stored.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
-            owners = holders.groupBy("_value").agg(F.min(position).alias("_first"), F.max("_stored").alias("_stored"))
-            taken = F.col("_stored") | (F.col("_first") < F.col(position))
-            judged = _reject(lookup(judged.select("*", value), owners, "_value"), taken, rule).select(conformed.columns)
+        for constraint in constraints:
+            judged = constraint.check(judged, claimants, position)
         return judged
 
     if len(constraints) <= 1:
@@ -62,9 +55,27 @@ def compared_value(field: Field, dialect: Dialect) -> Column:
     return comparison_key(value, dialect) if isinstance(field.type, StringType) else value
 
 
-def _stored_among(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """With a small batch Spark moves this join down to the scan, so that the large table is never shuffled."""
-    return stored.distinct().join(offered.distinct(), offered.columns, "left_semi")
+class _Uniqueness:
+    """A value that no two rows may share, and those of the `stored` ones that the `offered` rows could meet."""
+
+    def __init__(self, rule: str, value: Column, offered: DataFrame, stored: DataFrame | None):
+        self.rule, self.value = rule, value.alias("_value")
+        offered = offered.select(self.value)
+        if stored is None:
+            self.stored = offered.where("false")
+        else:
+            self.stored = prefilter(stored.select(self.value), offered, "_value")
+
+    def check(self, rows: DataFrame, claimants: DataFrame, position: str) -> DataFrame:
+        """Reject the rows whose value is stored, or held by an earlier claimant that breaks no rule."""
+        holders = [well_formed(claimants).select(self.value, position), self.stored.withColumn("_stored", F.lit(True))]
+        owners = (
+            union_all(holders, fill_missing=True)
+            .groupBy("_value")
+            .agg(F.min(position).alias("_first"), F.bool_or("_stored").alias("_stored"))
+        )
+        taken = F.col("_stored") | (F.col("_first") < F.col(position))
+        return _reject(lookup(rows.select("*", self.value), owners, "_value"), taken, self.rule).select(rows.columns)
 
 
 def _check_references(rows: DataFrame, spec: TableSpec, tables: Tables, position: str) -> DataFrame:

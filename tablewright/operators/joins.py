@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_HASHES = 1_000_000
+
 
 def as_list(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
@@ -26,12 +28,38 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.withColumns(copies).join(table.withColumns(copies).drop(*keys), list(copies), how).drop(*copies)
 
 
+def lookup_exploded(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner `lookup` for rows that a generator has multiplied.
+
+    Spark's size estimate ignores the multiplication, and could have it broadcast these rows. It cannot
+    broadcast the kept side of an outer join, so the unmatched rows are dropped afterwards, by a generator
+    rather than by a filter that the optimizer would turn back into an inner join.
+    """
+    keys = as_list(on)
+    packed = table.select(*keys, F.struct(*(name for name in table.columns if name not in keys)).alias("_match"))
+    matches = F.when(F.col("_match").isNotNull(), F.array("_match"))
+    return lookup(rows, packed, keys).select(*rows.columns, F.inline(matches))
+
+
+def prefilter(table: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Before an aggregation by `on`, drop the rows that are not `wanted`, if that needs no shuffle.
+
+    Few wanted keys are broadcast as hashes. With many, the table is returned whole, because aggregating
+    it first shuffles less than joining it would. Either way the caller still has to make the exact join.
+    """
+    types = dict(table.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in as_list(on))).alias("_hash")
+    hashes = wanted.select(key_hash).distinct()
+    if hashes.count() > MAX_BROADCAST_HASHES:
+        return table
+    return table.select("*", key_hash).join(F.broadcast(hashes), "_hash", "left_semi").drop("_hash")
+
+
 def with_stored(changes: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Left-join a few changes to a large table, both with one row per key.
 
     An outer join cannot broadcast the side it keeps, so it would shuffle the whole table. Narrowing
     the table with a semi join first lets Spark broadcast the changes whenever they are small enough.
-    If the table is an aggregate, Spark then also moves that join below the aggregation.
     """
     keys = as_list(on)
     return changes.join(table.join(changes, keys, "left_semi"), keys, "left")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.dialects import Dialect
 from tablewright.functions.text import comparison_keys
 from tablewright.functions.times import moment
-from tablewright.operators.joins import lookup
+from tablewright.operators.joins import lookup, lookup_exploded
 from tablewright.operators.ordered import number_rows
 
 
@@ -35,7 +35,7 @@ def match_text(table: DataFrame, column: str, requests: DataFrame, dialects: Seq
         .agg(F.count("*").alias("request_count"), F.min("request_id").alias("first_request_id"))
     )
     compared = table.select("*", F.inline(comparison_keys(F.col(column), dialects)))
-    return lookup(compared, questions, ["dialect", "compared"], "inner").drop("compared")
+    return lookup_exploded(compared, questions, ["dialect", "compared"]).drop("compared")
 
 
 def match_prefixes(table: DataFrame, key: str, column: str, requests: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def match_prefixes(table: DataFrame, key: str, column: str, requests: DataFrame)
         .select(key, "length", F.left(column, "length").alias("search_text"))
     )
     matches = (
-        lookup(beginnings, questions, "search_text", "inner")
+        lookup_exploded(beginnings, questions, "search_text")
         .groupBy(key)
         .agg(F.sum("request_count").alias("request_count"), F.max("length").alias("length"))
     )

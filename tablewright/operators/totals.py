@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.logic import first_that_applies, or_zero
 from tablewright.functions.money import exact_amount, line_amount
 from tablewright.functions.times import moment, month_of
-from tablewright.operators.joins import with_stored
+from tablewright.operators.joins import prefilter
 from tablewright.shop import ORDER_TOTAL
 
 
@@ -37,8 +37,8 @@ def total_drift(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def with_fresh_totals(orders: DataFrame, lines: DataFrame, affected: DataFrame) -> DataFrame:
     """Add `fresh_total`: the exact sum of an order's lines if `affected` has its `order_id`, else null."""
     affected = affected.select("order_id").distinct()
-    sums = lines.groupBy("order_id").agg(F.sum(line_amount()).alias("fresh_total"))
-    fresh = with_stored(affected, sums, "order_id").withColumn("fresh_total", exact_amount("fresh_total"))
+    sums = prefilter(lines, affected, "order_id").groupBy("order_id").agg(F.sum(line_amount()).alias("fresh_total"))
+    fresh = affected.join(sums, "order_id", "left").withColumn("fresh_total", exact_amount("fresh_total"))
     return orders.join(fresh, "order_id", "left")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.dialects import MYSQL, Dialect
 from tablewright.functions.times import moment
 from tablewright.operators.changelog import (
+    QUESTION,
     check_edits,
     count_matches,
     edit_queues,
@@ -110,6 +111,7 @@ def count_preconditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every well-formed guard by the stored rows, to see which changesets would be skipped."""
     data = ShopData(spark, data_dir)
     guards = well_formed(check_edits(data["changelog"].where(F.col("op") == "guard"), SHOP, AS_OF))
+    guards = materialize(guards.select("edit_seq", "changeset_no", *QUESTION))
     return evaluate_guards(count_matches(guards, data.shop_tables(), SHOP))
 
 

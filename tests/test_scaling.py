@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators import duplicates
-from tablewright.operators.joins import lookup
+from tablewright.operators import duplicates, joins
+from tablewright.operators.joins import lookup, lookup_exploded
 from tablewright.queries import lookups, totals
-from tablewright.queries.listing import all_queries
-from tests.support import by_key, final_plan, frame, settings
+from tablewright.queries.listing import all_queries, sql_of
+from tests.support import bag, by_key, final_plan, frame, run_sql, settings
 
 # Nothing is small enough to broadcast, and a few kilobytes make a partition large.
 AS_IF_HUGE = {
@@ -50,6 +51,29 @@ def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark, how):
         assert "skew=true" in final_plan(joined.groupBy("key").agg(F.sum(F.hash("*"))))
 
 
+def test_multiplied_rows_are_never_the_broadcast_side(spark):
+    rows = spark.range(10).select(F.explode(F.sequence("id", F.lit(5000))).alias("key"))
+    table = spark.range(0, 2000, 2).selectExpr("id AS key", "id AS value")
+    found = lookup_exploded(rows, table, "key").where("value > 1990")
+    assert "LeftOuter, BuildRight" in final_plan(found)
+    assert found.count() == 40
+
+
+def test_only_a_counted_few_keys_are_broadcast_to_filter_a_table(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 3)
+    table = spark.range(100)
+    assert joins.prefilter(table, table.selectExpr("int(id % 3) AS id"), "id").count() == 3
+    assert joins.prefilter(table, spark.range(4), "id") is table
+
+
+@pytest.mark.parametrize("name", ["count_preconditions", "totals_after_update", "load_orders"])
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
+    query = all_queries()[name]
+    with settings(spark, AS_IF_HUGE):
+        assert bag(query(spark, awkward_dir)) == Counter(run_sql(awkward_dir, sql_of(query))[1])
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "GreaterThanOrEqual(order_date,2023-10-01" in final_plan(lookups.orders_in_date_range(spark, sample_dir))

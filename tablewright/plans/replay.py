@@ -73,12 +73,12 @@ class Replay:
         duplicates = scratch.keep(duplicate_customers(customers, self.dialect))
         distinct = {**self.stored, CUSTOMERS.name: customers.join(duplicates, CUSTOMERS.key, "left_anti")}
         orphans, admitted = self.database.write_split(mark_orphans(distinct, SHOP), F.col("orphaned"))
-        held = {spec.name: orphans[spec.name].only(spec.columns) for spec in SHOP if spec.foreign_keys}
+        held = {name: folder.only(self.stored[name].columns) for name, folder in orphans.items()}
         held[CUSTOMERS.name] = customers.join(duplicates, CUSTOMERS.key, "left_semi")
         # The keys in the line feed were issued already, so loaded lines must get higher ones.
         last_line = highest_of(ORDER_ITEMS.key, self.stored[ORDER_ITEMS.name], self.line_changes)
         self.database.publish(
-            replace={spec.name: admitted[spec.name].only(spec.columns) for spec in SHOP},
+            replace={name: folder.only(self.stored[name].columns) for name, folder in admitted.items()},
             append={held_back(name): rows for name, rows in held.items()},
             values={
                 **progress,

@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import json
 from bisect import bisect
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from itertools import takewhile
-from typing import Any
+from threading import RLock
+from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +28,13 @@ from tablewright.operators.joins import latest_per_key, not_yet_in, union_all
 from tablewright.session import side_by_side
 from tablewright.sources.files import FileSystem, Folder, unique_name
 
-# When a table has more folders than this, all but the first are merged into one.
+# When a table has more folders than this, its latest ones are merged.
 MAX_FOLDERS = 16
 
+MAX_ATTEMPTS = 5
+
+Result = TypeVar("Result")
+
 
 class ConcurrentChange(RuntimeError):
     """Another writer published first. Nothing of this job is visible; refresh and run it again."""
@@ -44,12 +50,26 @@ class Database:
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.absolute(root)
+        self._turn = RLock()
         self._load(self._latest_version() if version is None else version)
 
     def refresh(self) -> None:
         """Catch up with what other writers have published."""
         self._load(self._latest_version())
 
+    def run_on_latest(self, job: Callable[[], Result]) -> Result:
+        """Run a job on the latest version, and again if another writer publishes first.
+
+        Threads that share this object must publish through here, where they take turns.
+        """
+        with self._turn:
+            for _ in range(MAX_ATTEMPTS - 1):
+                self.refresh()
+                with suppress(ConcurrentChange):
+                    return job()
+            self.refresh()
+            return job()
+
     def as_of(self, version: int) -> Database:
         return Database(self.spark, self.root, version)
 
@@ -196,16 +216,23 @@ class Database:
         return (latest_per_key(states, key, "folder_no") if len(diffs) > 1 else states).drop("folder_no")
 
     def _with_folder(self, table: str, entry: dict, added: dict) -> dict:
-        first, *later = [*entry["folders"], added]
-        if len(later) >= MAX_FOLDERS:
-            schema = StructType.fromJson(entry["schema"])
-            diff = any(folder["diff"] for folder in later)
-            if diff:
-                merged = self._as_one_diff(schema, later)
-            else:
-                merged = self.spark.read.schema(schema).parquet(*(folder["path"] for folder in later))
-            later = [{"path": self.write(table, merged).path, "diff": diff}]
-        return {**entry, "folders": [first, *later]}
+        folders = [*entry["folders"], added]
+        if len(folders) > MAX_FOLDERS:
+            # A folder that outweighs all later ones stays, so a long stream does not keep rewriting its history.
+            sizes = [self.files.size(folder["path"]) for folder in folders]
+            kept = 1
+            while kept < len(folders) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+                kept += 1
+            folders[kept:] = [self._merged(table, StructType.fromJson(entry["schema"]), folders[kept:])]
+        return {**entry, "folders": folders}
+
+    def _merged(self, table: str, schema: StructType, folders: list[dict]) -> dict:
+        diff = any(folder["diff"] for folder in folders)
+        if diff:
+            rows = self._as_one_diff(schema, folders)
+        else:
+            rows = self.spark.read.schema(schema).parquet(*(folder["path"] for folder in folders))
+        return {"path": self.write(table, rows).path, "diff": diff}
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/versions/{version}/manifest.json"

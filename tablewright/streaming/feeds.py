@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright.plans.creation import create_tables
+from tablewright.schema import Tables
 from tablewright.session import temporary_setting
 from tablewright.sources.database import Database
 from tablewright.sources.files import FileSystem
@@ -22,6 +24,11 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 _STATE_BYTES_PER_PARTITION = 256 * 2**20
 
 
+def start_from(database: Database, opening: Tables) -> None:
+    """Create the tables that a stream keeps, unless an earlier run has. Other streams may be running already."""
+    database.run_on_latest(lambda: create_tables(database, opening))
+
+
 def follow(
     database: Database,
     name: str,
@@ -38,14 +45,16 @@ def follow(
     """
     last_batch = f"last_batch.{name}"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        database.refresh()
+    def apply_if_new(batch: DataFrame, batch_id: int) -> None:
         if batch_id > database.value(last_batch, -1):
             apply_batch(batch, {last_batch: batch_id})
         else:
             # A stateful operator saves its state only when its output is read.
             batch.write.format("noop").mode("append").save()
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        database.run_on_latest(lambda: apply_if_new(batch, batch_id))
+
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     defaults = {} if state_bytes is None else _state_settings(database.spark, state_bytes)
     # A stream takes a copy of the session's settings when it starts.

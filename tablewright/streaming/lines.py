@@ -16,10 +16,9 @@ from tablewright.operators.diffs import pack
 from tablewright.operators.joins import union_all
 from tablewright.operators.line_changes import IMAGE, LINE, OPS, last_changes, of_op
 from tablewright.operators.totals import with_line_sums
-from tablewright.plans.creation import create_tables
 from tablewright.shop import ORDER_ITEMS, ORDERS
 from tablewright.sources.database import Database
-from tablewright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, follow
+from tablewright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, follow, start_from
 
 REPLICA = "order_items_replica"
 CURRENT_TOTALS = "current_order_totals"
@@ -33,7 +32,7 @@ def follow_replica(database: Database, changes: DataFrame, trigger: Trigger = UN
 
     The winning change of each line is Spark's streaming state, so a batch never has to read the replica.
     """
-    create_tables(database, {REPLICA: _stored_lines(database)})
+    start_from(database, {REPLICA: _stored_lines(database)})
 
     def apply_batch(winners: DataFrame, progress: dict[str, int]) -> None:
         database.publish(patch={REPLICA: winners}, values=progress)
@@ -48,7 +47,7 @@ def follow_totals(database: Database, changes: DataFrame, trigger: Trigger = UNT
     """
     sums = with_line_sums(database.read(ORDERS.name), database.read(ORDER_ITEMS.name))
     opening = sums.selectExpr("order_id", "total_amount", "false AS touched", "computed_total AS line_sum")
-    create_tables(database, {_COUNTED_LINES: _stored_lines(database), CURRENT_TOTALS: opening})
+    start_from(database, {_COUNTED_LINES: _stored_lines(database), CURRENT_TOTALS: opening})
 
     def apply_batch(batch: DataFrame, progress: dict[str, int]) -> None:
         winners = _winners(batch)

@@ -14,12 +14,11 @@ from tablewright.dialects import MYSQL
 from tablewright.functions.logic import or_zero
 from tablewright.operators.diffs import pack
 from tablewright.operators.stock import each_once, is_available, net_changes, with_stock
-from tablewright.plans.creation import create_tables
 from tablewright.plans.violations import REJECTED_STOCK_CHANGES
 from tablewright.session import no_rows
 from tablewright.shop import PRODUCTS
 from tablewright.sources.database import Database
-from tablewright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, follow
+from tablewright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, follow, start_from
 
 STOCK_LEVELS = "stock_levels"
 STREAMED_STOCK_CHANGES = "streamed_stock_changes"
@@ -39,7 +38,7 @@ def follow_stock_levels(database: Database, changes: DataFrame, trigger: Trigger
         "0L AS change_count",
         "CAST(NULL AS TIMESTAMP_NTZ) AS last_changed_at",
     )
-    create_tables(database, {STOCK_LEVELS: opening})
+    start_from(database, {STOCK_LEVELS: opening})
 
     def apply_batch(batch: DataFrame, progress: dict[str, int]) -> None:
         unseen = database.unrecorded(STREAMED_STOCK_CHANGES, each_once(batch), "change_id")
@@ -65,7 +64,7 @@ def follow_stock_levels(database: Database, changes: DataFrame, trigger: Trigger
 
 def follow_refusals(database: Database, checks: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep `REFUSALS`: per day and product `checked`, the checks made and the checks and units refused."""
-    create_tables(database, {REFUSALS: no_rows(database.spark, _REFUSALS_SCHEMA)})
+    start_from(database, {REFUSALS: no_rows(database.spark, _REFUSALS_SCHEMA)})
 
     def apply_batch(batch: DataFrame, progress: dict[str, int]) -> None:
         questions = batch.groupBy(F.col("requested_at").cast("date").alias("request_day"), "product_id", "quantity")

@@ -67,6 +67,26 @@ def test_of_two_writers_only_the_first_publishes(spark, database):
     assert (rival.value("first"), rival.value("second")) == (True, None)
 
 
+def test_a_job_that_loses_a_race_runs_again_on_the_winners_version(spark, database):
+    def add_one():
+        seen = database.value("n", 0)
+        if not seen:
+            Database(spark, database.root).publish(values={"n": 10})
+        database.publish(values={"n": seen + 1})
+
+    database.run_on_latest(add_one)
+    assert Database(spark, database.root).value("n") == 11
+
+
+def test_merging_small_folders_leaves_a_large_one_alone(spark, database, monkeypatch):
+    monkeypatch.setattr(database_module, "MAX_FOLDERS", 3)
+    large = database.write("t", spark.range(1, 50_000))
+    for rows in (spark.range(1), large, spark.range(-1, 0), spark.range(-2, -1)):
+        database.publish(append={"t": rows})
+    assert set(large.read(spark).inputFiles()) < set(database.read("t").inputFiles())
+    assert database.read("t").distinct().count() == database.read("t").count() == 50_002
+
+
 def test_appends_and_patches_apply_in_order_also_after_folders_are_merged(spark, database, monkeypatch):
     monkeypatch.setattr(database_module, "MAX_FOLDERS", 3)
     random, state = Random(0), {}

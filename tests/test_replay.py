@@ -1,14 +1,19 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
+from pyspark.errors import AnalysisException
 
 from tablewright.dialects import MYSQL, POSTGRES, SQLSERVER
+from tablewright.plans.replay import Replay
 from tablewright.queries.changelog import replay_all_statements
 from tablewright.queries.totals import replay_total_triggers
+from tablewright.sources.shop_data import ShopData
 from tests import row_by_row
 from tests.awkward_shop import awkward_tables
 from tests.row_by_row import SPECS, as_bag
-from tests.support import bag, by_key, read_data_folder, write_data_folder
+from tests.support import NOW, bag, by_key, read_data_folder, write_data_folder
 
 
 def assert_replay_matches(spark, folder, dialect):
@@ -25,11 +30,27 @@ def test_replay_equals_running_each_statement_in_turn(spark, request, folder):
     assert_replay_matches(spark, request.getfixturevalue(folder), MYSQL)
 
 
-@pytest.mark.parametrize("seed, dialect", [(3, MYSQL), (4, POSTGRES), (5, SQLSERVER)])
-def test_replay_of_awkward_rows_in_each_dialect(spark, tmp_path, seed, dialect):
+@pytest.mark.parametrize("seed, dialect", [(3, MYSQL), (4, POSTGRES)])
+def test_replay_of_awkward_rows_follows_the_dialect(spark, tmp_path, seed, dialect):
     assert_replay_matches(spark, write_data_folder(tmp_path, **awkward_tables(seed)), dialect)
 
 
+def test_a_replay_that_stopped_goes_on_without_repeating_a_stage(spark, database, tmp_path):
+    folder = write_data_folder(tmp_path, **awkward_tables(seed=5))
+    data = ShopData(spark, folder)
+    feeds = [data[name] for name in ("staged_rows", "changelog", "line_changes", "stock_changes")]
+    replay = Replay(database, data.shop_tables(), *feeds, now=NOW, dialect=SQLSERVER)
+    with pytest.raises(AnalysisException):
+        replace(replay, stock_changes=replay.stock_changes.drop("change_id")).run()
+
+    replay.run()
+    replay.run()
+
+    expected = row_by_row.Replay(read_data_folder(folder), SQLSERVER).state
+    for table in SPECS:
+        assert bag(database.read(table)) == as_bag(expected, table)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_trigger_totals_equal_refreshing_one_order_after_each_change(spark, request, folder):
     folder = request.getfixturevalue(folder)

@@ -78,6 +78,20 @@ def test_totals_are_current_after_each_batch(deliver):
     assert totals_after(LATE_CHANGES) == moved | {102: (0, True)}
 
 
+def test_two_streams_can_keep_their_tables_in_one_database(spark, database, tmp_path):
+    database.publish(replace=tiny_shop(spark))
+    for changes in (EARLY_CHANGES, LATE_CHANGES):
+        frame(spark, LINE_CHANGES_SCHEMA, changes).coalesce(1).write.parquet(str(tmp_path / "feed"), mode="append")
+    stream = spark.readStream.load(str(tmp_path / "feed"), "parquet", LINE_CHANGES_SCHEMA, maxFilesPerTrigger=1)
+
+    for running in [follow_totals(database, stream), follow_replica(database, stream)]:
+        running.awaitTermination()
+
+    reopened = Database(spark, database.root)
+    assert values(reopened.read(CURRENT_TOTALS), "total_amount") == [0, Decimal("9.98"), Decimal("11.50")]
+    assert values(reopened.read(REPLICA).where("NOT deleted"), "quantity") == [1, 2, 4]
+
+
 def test_a_stock_change_counts_once_across_batches(deliver):
     first = [(5, 10, -7, NOW, NOW), (6, 10, None, NOW, NOW)]
     deliver(follow_stock_levels, STOCK_CHANGES_SCHEMA, first)

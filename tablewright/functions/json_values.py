@@ -2,40 +2,42 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import first_that_applies
-from tablewright.session import temporary_setting
 
-
-def repeated_members_allowed(spark: SparkSession) -> AbstractContextManager[None]:
-    """Plans that are built and run within this block accept a repeated member name, and keep its last value."""
-    return temporary_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
+# Settings to hold while a plan that parses unchecked text is built and written.
+UNCHECKED_TEXT_SETTINGS = {
+    # An object may repeat a member name, and the last value wins.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Shredding rebuilds each object, which fails if two member names are not valid Unicode.
+    "spark.sql.variant.writeShredding.enabled": "false",
+}
 
 
 def parse_whole_json(text: Column) -> Column:
     """The text as a variant if all of it is one JSON value, else null.
 
-    Spark's parser stops after the first value and ignores the rest. Trailing content can continue or
-    close an array, or an object, but never both, so the text is parsed inside each. Values beyond the
+    Spark's parser stops after the first value and ignores the rest. So the text is also put into an array
+    in front of a marker, which is the second element only if the text is exactly one. Values beyond the
     parser's limits, such as a thousand levels of nesting, cannot be stored and give null too.
     """
-    as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return F.when(as_member.isNotNull(), F.variant_get(as_element, "$[0]", "variant"))
+    marker = uuid.uuid4().hex
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{marker}"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == marker, F.try_parse_json(text))
 
 
 def json_type(value: Column) -> Column:
     """'object', 'array', 'string', 'boolean', 'null' or 'number'; null for a SQL null."""
     # A schema describes every level of a value, so it is asked for only once containers are ruled out.
-    schema = F.schema_of_variant(value)
+    text, schema = F.to_json(value), F.schema_of_variant(value)
     return first_that_applies(
         {
-            "object": member_count(value).isNotNull(),
-            "array": F.try_variant_get(value, "$", "array<variant>").isNotNull(),
+            "object": text.startswith("{"),
+            "array": text.startswith("["),
             "string": schema == "STRING",
             "boolean": schema == "BOOLEAN",
             "null": schema == "VOID",
@@ -46,7 +48,7 @@ def json_type(value: Column) -> Column:
 
 def member_count(value: Column) -> Column:
     """The number of top-level members of an object, else null."""
-    return F.array_size(F.map_keys(F.try_variant_get(value, "$", "map<string, variant>")))
+    return F.array_size(F.json_object_keys(F.to_json(value)))
 
 
 def string_member(value: Column, name: str) -> Column:

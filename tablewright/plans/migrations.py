@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from tablewright.dialects import MYSQL, Dialect
-from tablewright.functions.json_values import parse_whole_json, repeated_members_allowed
+from tablewright.functions.json_values import UNCHECKED_TEXT_SETTINGS, parse_whole_json
 from tablewright.functions.times import moment, nearest_second, utc_wall_clock
 from tablewright.operators.cascades import REMOVED_AT, mark_removals
 from tablewright.operators.constraints import conform, faulty, well_formed
@@ -21,6 +21,7 @@ from tablewright.operators.joins import lookup
 from tablewright.operators.mutations import Hook, apply_hooks
 from tablewright.plans.numbering import last_keys
 from tablewright.plans.violations import REJECTED_PROFILES, REJECTED_USERS, held_back
+from tablewright.session import temporary_settings
 from tablewright.shop import CUSTOMERS, ORDERS, SHOP, SHORT_USERS, USERS
 from tablewright.sources.database import Database
 from tablewright.sources.scratch import Scratch, materialize
@@ -60,7 +61,7 @@ def convert_profiles(database: Database) -> None:
     users = database.read(USERS.name)
     if dict(users.dtypes)["profile"] == "variant":
         return
-    with repeated_members_allowed(database.spark):
+    with temporary_settings(database.spark, UNCHECKED_TEXT_SETTINGS):
         parsed = users.withColumns({"profile": parse_whole_json(F.col("profile")), "profile_text": F.col("profile")})
         parsed = parsed.withColumn("profile_text", F.when(F.col("profile").isNull(), F.col("profile_text")))
         written = database.write(USERS.name, parsed)

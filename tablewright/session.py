@@ -39,17 +39,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Hold a session setting for the duration of a block."""
-    previous = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold session settings for the duration of a block."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, previous)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from contextlib import ExitStack
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.plans.creation import create_tables
 from tablewright.schema import Tables
-from tablewright.session import temporary_setting
+from tablewright.session import temporary_settings
 from tablewright.sources.database import Database
 from tablewright.sources.files import FileSystem
 from tablewright.sources.scratch import new_output_folder
@@ -57,11 +56,9 @@ def follow(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     defaults = {} if state_bytes is None else _state_settings(database.spark, state_bytes)
+    unset = {setting: value for setting, value in defaults.items() if database.spark.conf.get(setting, None) is None}
     # A stream takes a copy of the session's settings when it starts.
-    with ExitStack() as starting:
-        for setting, value in defaults.items():
-            if database.spark.conf.get(setting, None) is None:
-                starting.enter_context(temporary_setting(database.spark, setting, value))
+    with temporary_settings(database.spark, unset):
         return writer.start(checkpointLocation=f"{database.root}/streams/{name}")
 
 

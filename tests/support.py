@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -17,7 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.schema import TableSpec
-from tablewright.session import temporary_setting
 from tablewright.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tablewright.sources.shop_data import DATASETS
 
@@ -58,14 +55,6 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark: SparkSession, chosen: dict[str, str]) -> Iterator[None]:
-    with ExitStack() as stack:
-        for name, value in chosen.items():
-            stack.enter_context(temporary_setting(spark, name, value))
-        yield
-
-
 def write_data_folder(folder: Path, **tables: list[dict]) -> str:
     """A data folder with these rows. Missing columns are null, and missing tables are empty."""
     for table, (file_name, schema) in DATASETS.items():

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -137,6 +138,12 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark):
         assert kept.count() == 3
 
 
+def test_a_cluster_without_a_shared_folder_is_refused_a_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_names_from_the_data_cannot_leave_their_folder():
     names = {folder_name(text) for text in ("..", "a/b", "a_2f_b", "A", "a", "", "*", "a b")}
     assert len(names) == 8

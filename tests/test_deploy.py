@@ -5,12 +5,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.operators.changelog import count_matches, evaluate_guards
 from tablewright.plans.deploy import LEDGER, deploy, rollback, validate
 from tablewright.plans.fleet import Fleet
 from tablewright.plans.migrations import NewColumn, add_columns
 from tablewright.plans.violations import REJECTED_EDITS
 from tablewright.queries import changelog as queries
-from tablewright.shop import CHANGELOG_SCHEMA, LEDGER_SCHEMA
+from tablewright.shop import CHANGELOG_SCHEMA, LEDGER_SCHEMA, SHOP
 from tablewright.sources.shop_data import ShopData
 from tests import row_by_row
 from tests.awkward_shop import awkward_tables
@@ -175,6 +176,13 @@ def test_auto_deploys_only_from_the_main_branch_and_only_to_the_target(fleet, ch
     assert values(fleet.status(changelog.edits, "mysql-b").where("pending"), "changeset_no") == [3]
 
 
+def test_guards_can_expect_a_count_other_than_zero(spark):
+    schema = "edit_seq int, changeset_no int, table_name string, column_name string, value string"
+    guards = frame(spark, schema, [(1, 1, "orders", "status", "paid"), (2, 2, "orders", "status", "lost")])
+    judged = evaluate_guards(count_matches(guards, tiny_shop(spark), SHOP), expected=F.lit(2))
+    assert by_key(judged, "edit_seq", "actual", "changeset_skipped") == {1: (2, False), 2: (0, True)}
+
+
 def test_a_deploy_keeps_the_values_of_an_added_column(fleet, changelog):
     database = fleet.create("mysql-b")
     add_columns(database, "customers", [NewColumn("tier", "int", F.lit(7))])

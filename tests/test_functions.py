@@ -16,10 +16,11 @@ from tablewright.functions.routines import register_routines
 from tablewright.functions.text import comparison_key, unicode_upper
 from tablewright.functions.times import moment
 from tablewright.queries.migrations import migrate_user_profiles
+from tablewright.session import temporary_settings
 from tablewright.shop import CUSTOMERS, ORDERS, PRODUCTS, USERS
 from tests.awkward_shop import CELLS
 from tests.row_by_row import Broken, read_cell
-from tests.support import NOW, by_key, frame, read_data_folder, records, settings, tiny_shop, write_data_folder
+from tests.support import NOW, by_key, frame, read_data_folder, records, tiny_shop, write_data_folder
 
 LISTED_CELLS = [cell for accepted, refused in CELLS.values() for cell in (*accepted, *refused)]
 NEAR_MISSES = st.one_of(
@@ -51,7 +52,7 @@ def test_cells_convert_like_plain_python(spark, ansi, field, texts):
             return None, str(broken)
 
     cell = Cell(field, NOW, F.col("text"))
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         found = evaluate(spark, texts, value=F.when(broken_rule([cell]).isNull(), cell.value), rule=broken_rule([cell]))
     assert found == [expected(text) for text in texts]
 
@@ -103,6 +104,7 @@ PROFILES = [
     *('{"locale": "sv", "locale": "de"}', '{"locale": "sv", "locale": 5}', '{"Locale": "sv"}', '{"locale": null}'),
     *('{"\\u006cocale": "a\\n\\u00e9", "b": 1}', '{"a": 1, "\\u0061": 2}', '{"a": {"locale": "sv"}}', '{"": null}'),
     *('[{"locale": "sv"}]', '{"locale": ["sv"]}', '{"locale": ""}', '"{\\"locale\\": \\"sv\\"}"'),
+    *('{"\\ud800": 1, "\\ud801": 2}', "[" * 200 + "]" * 200),
     *("{} x", "1 2", "1,2", "1]", "1}", '1,"a":2', "[1", '{"a":1', "[1,]", '{"a":1,}', "{'a': 1}", "{a: 1}"),
     *("NaN", "Infinity", "01", "+1", "1.", ".5", "True", "nul", "/**/1", '"a\tb"', '"\\x"', "\f1"),
 ]

@@ -12,7 +12,8 @@ from tablewright.operators import ordered
 from tablewright.operators.balances import bounded_balance
 from tablewright.operators.lookups import orders_between
 from tablewright.operators.ordered import SLICE, Slices, number_rows
-from tests.support import THEN, bag, by_key, frame, settings
+from tablewright.session import temporary_settings
+from tests.support import THEN, bag, by_key, frame
 
 
 @pytest.fixture(autouse=True)
@@ -106,5 +107,5 @@ def test_bounded_balance_equals_a_walk_through_all_moves(spark, opening, floor,
 def test_orders_are_ranked_by_wall_clock_even_in_an_hour_that_the_sessions_zone_skips(spark):
     times = [datetime(2023, 10, 1, hour, minute) for hour, minute in [(3, 10), (2, 30), (1, 50)]]
     orders = frame(spark, "order_id int, order_date timestamp_ntz", list(enumerate(times)))
-    with settings(spark, {"spark.sql.session.timeZone": "Australia/Sydney"}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "Australia/Sydney"}):
         assert by_key(orders_between(orders, datetime.min, THEN), "order_id", "sort_rank") == {0: 1, 1: 2, 2: 3}

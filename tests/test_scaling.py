@@ -12,7 +12,8 @@ from tablewright.operators import duplicates, joins
 from tablewright.operators.joins import lookup, lookup_exploded
 from tablewright.queries import lookups, totals
 from tablewright.queries.listing import all_queries, sql_of
-from tests.support import bag, by_key, final_plan, frame, run_sql, settings
+from tablewright.session import temporary_settings
+from tests.support import bag, by_key, final_plan, frame, run_sql
 
 # Nothing is small enough to broadcast, and a few kilobytes make a partition large.
 AS_IF_HUGE = {
@@ -35,7 +36,7 @@ READ_ONLY = """
 
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_query_pairs_all_rows_sorts_in_one_task_or_calls_python(spark, awkward_dir, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         steps = all_queries()[name](spark, awkward_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
     for step, next_step in zip(steps, steps[1:]):
         assert not any(slow in step for slow in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
@@ -46,7 +47,7 @@ def test_no_query_pairs_all_rows_sorts_in_one_task_or_calls_python(spark, awkwar
 def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500)
     rows = spark.range(0, 60_000, 1, 8).select(key.alias("key"), F.xxhash64("id").alias("payload"))
-    with settings(spark, AS_IF_HUGE):
+    with temporary_settings(spark, AS_IF_HUGE):
         joined = lookup(rows, rows.where("key < 400").groupBy("key").count(), "key", how)
         assert "skew=true" in final_plan(joined.groupBy("key").agg(F.sum(F.hash("*"))))
 
@@ -70,12 +71,12 @@ def test_only_a_counted_few_keys_are_broadcast_to_filter_a_table(spark, monkeypa
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
     query = all_queries()[name]
-    with settings(spark, AS_IF_HUGE):
+    with temporary_settings(spark, AS_IF_HUGE):
         assert bag(query(spark, awkward_dir)) == Counter(run_sql(awkward_dir, sql_of(query))[1])
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "GreaterThanOrEqual(order_date,2023-10-01" in final_plan(lookups.orders_in_date_range(spark, sample_dir))
         plan = final_plan(totals.order_totals(spark, sample_dir))
     assert "ReadSchema: struct<order_id:bigint,quantity:int,unit_price:decimal(10,2)>" in plan

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright import Database
 from tablewright.plans.creation import load_remote_tables
+from tablewright.session import temporary_settings
 from tablewright.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP
 from tablewright.sources import exports, layouts
 from tablewright.sources.jdbc import (
@@ -25,7 +26,7 @@ from tablewright.sources.jdbc import (
     embedded_database,
 )
 from tablewright.sources.shop_data import ShopData
-from tests.support import THEN, bag, final_plan, frame, settings, tiny_shop, values
+from tests.support import THEN, bag, final_plan, frame, tiny_shop, values
 
 TRICKY_TEXTS = [
     *(None, "", " ", '"', '""', '" "', ' "a" ', '"a', 'a"', "\\", '\\"', ",", "NULL", "\\N", "#", "🌿"),
@@ -113,7 +114,7 @@ def test_buckets_are_sorted_pruned_and_joined_without_a_shuffle(spark, sample_di
     assert bag(lines) == bag(data["order_items"])
     assert all(rows == sorted(rows) for rows in files_of(lines, "order_id", "product_id"))
     assert "SelectedBucketsCount: 1 out of 4" in final_plan(lines.where("order_id = 7").groupBy("order_id").count())
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Exchange" not in final_plan(orders.join(lines, "order_id"))
 
     reopened.compact("orders")
@@ -135,7 +136,7 @@ def test_index_copies_are_sorted_and_answer_lookups_by_their_leading_columns(spa
 def test_an_oversized_bucket_is_written_and_read_by_several_tasks(spark, database):
     hot = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     database.publish(replace={"t": spark.range(0, 60_000, 1, 8).select(F.xxhash64("id").alias("id"), hot.alias("key"))})
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
         layouts.lay_out_in_buckets(database, {"t": ["key"]}, 16)
     assert max(map(len, files_of(database.read("t"), "key"))) < 15_000
     assert "Bucketed" not in final_plan(layouts.scan_buckets(database, "t").groupBy("key").count())
@@ -188,7 +189,7 @@ def test_an_extract_has_even_ranges_whatever_the_gaps(spark):
 def test_connection_settings_come_from_the_session_and_are_never_shown(spark):
     # The address and the password are made up for the test.
     given = {"url": "jdbc:postgresql://db.test/shop?password=made-up", "password": "made-up"}
-    with settings(spark, {SETTINGS_PREFIX + name: value for name, value in given.items()}):
+    with temporary_settings(spark, {SETTINGS_PREFIX + name: value for name, value in given.items()}):
         with connection_or_default(spark) as connection:
             assert connection == Connection(given["url"], {"password": "made-up"})
             assert "made-up" not in f"{connection} {connection!r}"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.dialects import MYSQL
 from tablewright.functions.text import comparison_key
 from tablewright.operators.joins import lookup, lookup_exploded
-from tablewright.sources.scratch import Scratch
+from tablewright.sources.scratch import iterate
 
 
 def duplicates_of(rows: DataFrame, key: str, traits: Sequence[Column]) -> DataFrame:
@@ -34,11 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). The number of passes grows with the logarithm of a chain's length, the
     number of links never grows, and no node's neighbours are ever gathered in one place.
     """
-    scratch = Scratch(links.sparkSession)
-    links = scratch.keep(links)
-    while not _only_stars(links):
-        links = scratch.keep(_small_star(_large_star(links)))
-    return links
+    return iterate(links, lambda current: _small_star(_large_star(current)), _only_stars)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,9 @@ class Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
+        self.release()
+
+    def release(self) -> None:
         self._folder.remove()
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -58,3 +62,14 @@ class Scratch:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them until the application ends."""
     return Scratch(rows.sparkSession).keep(rows)
+
+
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], done: Callable[[DataFrame], bool]) -> DataFrame:
+    """Apply `step` until the rows are `done`. Each pass is removed as soon as the next one is written."""
+    scratch = Scratch(rows.sparkSession)
+    rows = scratch.keep(rows)
+    while not done(rows):
+        previous, scratch = scratch, Scratch(rows.sparkSession)
+        rows = scratch.keep(step(rows))
+        previous.release()
+    return rows

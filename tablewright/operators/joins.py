@@ -41,15 +41,16 @@ def lookup_exploded(rows: DataFrame, table: DataFrame, on: str | Sequence[str])
     return lookup(rows, packed, keys).select(*rows.columns, F.inline(matches))
 
 
-def prefilter(table: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def prefilter(table: DataFrame, wanted: DataFrame, on: str | Sequence[str], distinct: bool = True) -> DataFrame:
     """Before an aggregation by `on`, drop the rows that are not `wanted`, if that needs no shuffle.
 
     Few wanted keys are broadcast as hashes. With many, the table is returned whole, because aggregating
     it first shuffles less than joining it would. Either way the caller still has to make the exact join.
+    Wanted keys that cannot repeat need not be made `distinct`.
     """
     types = dict(table.dtypes)
     key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in as_list(on))).alias("_hash")
-    hashes = wanted.select(key_hash).distinct()
+    hashes = wanted.select(key_hash).distinct() if distinct else wanted.select(key_hash)
     if hashes.count() > MAX_BROADCAST_HASHES:
         return table
     return table.select("*", key_hash).join(F.broadcast(hashes), "_hash", "left_semi").drop("_hash")

@@ -41,7 +41,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str, af
     """Number all rows consecutively from `after` + 1 by ascending `order_by`, which must not tie."""
     slices = Slices(rows, order_by)
     sliced = slices.assign(rows)
-    sizes = dict(collect_small(sliced.groupBy(SLICE).count(), "slices"))
+    sizes = dict(collect_small(sliced.groupBy(SLICE).count(), "slices", slices.cut_count + 1))
     offsets = list(accumulate((sizes.get(number, 0) for number in range(slices.cut_count + 1)), initial=after))
     offset = F.get(F.from_json(F.lit(str(offsets)), "array<bigint>"), F.col(SLICE))
     return Numbered(sliced.withColumn(name, offset + F.row_number().over(slices.window())).drop(SLICE), offsets[-1])

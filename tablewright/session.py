@@ -9,12 +9,16 @@ from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
-MAX_COLLECTED_ROWS = 100_000
+
+# The session setting that bounds how many databases or changesets a job may list, and its default.
+COLLECT_LIMIT = "spark.tablewright.maxCollectedRows"
+DEFAULT_COLLECT_LIMIT = 100_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,6 +58,15 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for these settings, which concurrent jobs then do not see."""
+    own = spark.newSession()
+    inherited = spark.conf.getAll.items() - own.conf.getAll.items()
+    for name, value in [*inherited, *settings.items()]:
+        own.conf.set(name, value)
+    return own
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     master = spark.sparkContext.master
@@ -89,14 +102,15 @@ def as_they_finish_in_order(
             yield future.result()
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that it starts no task."""
     return spark.createDataFrame([], schema).where("false")
 
 
-def collect_small(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
-    """Collect bookkeeping rows, failing rather than truncating if there are more than `limit`."""
-    collected = rows.take(limit + 1)
-    if len(collected) > limit:
-        raise ValueError(f"more than {limit} {what}")
+def collect_small(rows: DataFrame, what: str, limit: int | None = None) -> list[Row]:
+    """Collect bookkeeping rows, failing rather than truncating beyond `limit` or else the setting `COLLECT_LIMIT`."""
+    allowed = limit or int(rows.sparkSession.conf.get(COLLECT_LIMIT, str(DEFAULT_COLLECT_LIMIT)))
+    collected = rows.take(allowed + 1)
+    if len(collected) > allowed:
+        raise ValueError(f"more than {allowed} {what}" + ("" if limit else f"; raise {COLLECT_LIMIT} to allow them"))
     return collected

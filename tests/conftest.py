@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tablewright import Database, build_session
 from tests.awkward_shop import awkward_tables
-from tests.support import write_data_folder
+from tests.support import tiny_shop, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # No result may depend on the session's zone, so the tests use one with an odd offset and summer time.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    session = build_session(os.environ.get("TEST_SPARK_MASTER", "local[*]"), settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -36,6 +36,12 @@ def database(spark: SparkSession, tmp_path) -> Database:
     return Database(spark, str(tmp_path / "database"))
 
 
+@pytest.fixture
+def shop(spark: SparkSession, database: Database) -> Database:
+    database.publish(replace=tiny_shop(spark))
+    return database
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

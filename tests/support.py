@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.schema import TableSpec
-from tablewright.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from tablewright.shop import CHANGELOG_SCHEMA, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STAGED_ROWS_SCHEMA
 from tablewright.sources.shop_data import DATASETS
 
 THEN = datetime(2024, 1, 1)
@@ -40,7 +40,7 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 
 def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
     """Each key's value, or tuple of values. Fails if a key repeats."""
-    found = list(bag(rows, key, *columns).elements())
+    found = [tuple(record.values()) for record in records(rows.select(key, *columns))]
     assert len(found) == len({row[0] for row in found})
     return {row[0]: row[1] if len(columns) == 1 else row[1:] for row in found}
 
@@ -110,3 +110,28 @@ def tiny_shop(spark: SparkSession) -> dict[str, DataFrame]:
             (1002, 101, 12, 1, Decimal("7.50")),
         ),
     }
+
+
+def staged(spark, *rows: dict):
+    common = {"batch_id": 1, "source_dialect": "postgres", "created_at": "DEFAULT"}
+    return frame(spark, STAGED_ROWS_SCHEMA, [common | row | {"staged_id": key} for key, row in enumerate(rows, 1)])
+
+
+def customer(email: str | None) -> dict:
+    """The person is made up for the test."""
+    return {"table_name": "customers", "first_name": "Di", "last_name": "Dahl", "email": email}
+
+
+def line(order_id: int, quantity: str = "3", unit_price: str = "5.00", batch_id: int = 1) -> dict:
+    cells = {"quantity": quantity, "unit_price": unit_price}
+    return {"table_name": "order_items", "batch_id": batch_id, "order_id": order_id, "product_id": 10} | cells
+
+
+def changelog_of(spark: SparkSession, *edits: tuple) -> DataFrame:
+    """A changelog from (changeset, op, table, key), followed by column and value where the op needs them."""
+    rows = []
+    for place, (number, op, table, key, *cell) in enumerate(edits):
+        edit = {"edit_seq": place, "changeset_no": number, "checksum": "c", "run_on_change": False}
+        edit |= {"op": op, "table_name": table, f"{table[:-1]}_id": key}
+        rows.append(edit | dict(zip(("column_name", "edit_value"), cell)))
+    return frame(spark, CHANGELOG_SCHEMA, rows).coalesce(1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablewright import Database
 from tablewright.operators.diffs import apply_diff, diff_tables, invert
 from tablewright.plans.creation import create_tables
-from tablewright.session import collect_small
+from tablewright.session import COLLECT_LIMIT, collect_small, session_with, temporary_settings
 from tablewright.sources import database as database_module
 from tablewright.sources.database import ConcurrentChange
 from tablewright.sources.files import folder_name
@@ -154,3 +154,11 @@ def test_collecting_more_than_expected_fails_instead_of_truncating(spark):
     assert len(collect_small(spark.range(3), "rows", limit=3)) == 3
     with pytest.raises(ValueError, match="more than 3 rows"):
         collect_small(spark.range(4), "rows", limit=3)
+    with pytest.raises(ValueError, match=f"more than 2 rows; raise {COLLECT_LIMIT}"):
+        collect_small(session_with(spark, {COLLECT_LIMIT: "2"}).range(3), "rows")
+
+
+def test_a_job_with_settings_of_its_own_inherits_the_sessions_and_changes_none(spark):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        own = session_with(spark, {COLLECT_LIMIT: "2"})
+    assert (own.conf.get("spark.sql.session.timeZone"), spark.conf.get(COLLECT_LIMIT, None)) == ("Asia/Tokyo", None)

@@ -1,42 +1,61 @@
 """A running balance that refuses every move which would take it out of bounds.
 
-Whether a move is refused depends on which earlier ones were, so this is not a running sum and no window
-can express it. Each account's moves are walked in order instead. An account with too many moves for one
-task is cut into slices, which are walked in parallel from guessed opening balances. The guesses are
-corrected from the results until every slice opens with the balance on which the one before it closes.
+Most accounts never reach a bound, and for them this is a plain running sum. In the others, whether a move
+is refused depends on which earlier ones were, which no window can express, so their moves are walked in
+order. An account with too many moves for one task is cut into slices. These are walked in parallel from
+guessed opening balances, and each reports the range of openings for which its verdicts hold.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from math import inf
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from tablewright.operators.ordered import SLICE, Slices
+from tablewright.operators.joins import lookup
+from tablewright.operators.ordered import MAX_SLICES, SLICE, Slices
 from tablewright.session import collect_small
-from tablewright.sources.scratch import Scratch
+from tablewright.sources.scratch import Scratch, materialize
 
 # A balance for each (account, slice).
 SliceBalances = dict[tuple[int, int], int]
 
 
+class _Outcome(NamedTuple):
+    """A slice moves the balance by `gain` whenever it opens with `lowest` to `highest`."""
+
+    gain: int
+    lowest: float
+    highest: float
+
+
 def bounded_balance(moves: DataFrame, account: str, order_by: Sequence[str], floor: int, ceiling: int) -> DataFrame:
     """Add `accepted` and the `balance` after each move.
 
     A move has its account's `opening` balance and a `delta`. It is refused, and changes nothing, if
     its delta is null or would leave the balance below `floor` or above `ceiling`.
     """
-    slices = Slices(moves, order_by, within=[account])
+    slices, has_delta = Slices(moves, order_by, within=[account]), F.col("delta").isNotNull()
+    summed = slices.running_sum(moves.withColumn("accepted", has_delta), F.col("delta"), "balance")
+    summed = materialize(summed.withColumn("balance", F.col("opening") + F.col("balance")))
+    crossing = summed.where(has_delta & ~F.col("balance").between(floor, ceiling)).select(account).distinct()
+    contested = lookup(summed.select(moves.columns), crossing, account, "left_semi")
+
     walker = _Walker(account, order_by, floor, ceiling)
     openings: SliceBalances = {}
     if slices.cut_count:
         with Scratch(moves.sparkSession) as scratch:
-            openings = walker.settle(scratch.keep(slices.assign(slices.in_cut_groups(moves))))
-    return walker.walk(slices.assign(moves), openings).drop(SLICE)
+            # In sorted files, a pass over a few slices reads only those.
+            hot = slices.assign(slices.in_cut_groups(contested)).repartition(SLICE).sortWithinPartitions(SLICE)
+            openings = walker.settle(scratch.keep(hot))
+    walked = walker.walk(slices.assign(contested), openings).drop(SLICE)
+    return lookup(summed, crossing, account, "left_anti").unionByName(walked)
 
 
 class _Walker:
@@ -73,32 +92,48 @@ class _Walker:
     def settle(self, sliced: DataFrame) -> SliceBalances:
         """The true opening balance of every slice.
 
-        Each pass walks only the slices whose guess has changed, and makes at least one more slice per
-        account final. As long as a wrong guess leads to the same refusals, it makes them all final.
+        After a first pass over all slices, one is walked again only if its opening has left its range. Each
+        pass makes at least one more slice per account final, and the next looks ahead only twice as far as
+        it got. So however chaotic the refusals, all passes together walk about three times the rows at most.
         """
+        outcomes: dict[int, dict[int, _Outcome]] = defaultdict(dict)
+        firsts, final = {}, defaultdict(int)
         openings: SliceBalances = {}
-        walked: dict[tuple[int, int], tuple[int, int]] = {}
-        unsettled = sliced
+        due = sliced
         while True:
-            gains = self.walk(unsettled, openings).groupBy(self.account, SLICE)
-            gains = gains.agg(F.min("opening"), F.sum(F.when(F.col("accepted"), F.col("delta")).otherwise(0)))
-            for key, number, opening, gain in collect_small(gains, "slices"):
-                walked[key, number] = (openings.get((key, number), opening), gain)
-            openings = self._chain(walked)
-            stale = {number for (key, number), (start, _) in walked.items() if openings[key, number] != start}
-            if not stale:
+            for key, number, first, outcome in self._outcomes(due, openings):
+                firsts[key], outcomes[key][number] = first, outcome
+            again = []
+            for key, known in outcomes.items():
+                balance, doubtful = firsts[key], []
+                for place, (number, outcome) in enumerate(sorted(known.items())):
+                    openings[key, number] = balance
+                    balance += outcome.gain
+                    if not outcome.lowest <= openings[key, number] <= outcome.highest:
+                        doubtful.append((place, number))
+                        balance = min(max(balance, self.floor), self.ceiling)
+                if doubtful:
+                    progress, final[key] = doubtful[0][0] - final[key], doubtful[0][0]
+                    again += [(key, number) for _, number in doubtful[: 2 * progress]]
+            if not again:
                 return openings
-            unsettled = sliced.where(f"{SLICE} IN ({', '.join(map(str, stale))})")
-
-    def _chain(self, walked: dict[tuple[int, int], tuple[int, int]]) -> SliceBalances:
-        """Opening balances that follow from each slice's last (start, gain)."""
-        openings = {}
-        for _, account_slices in groupby(sorted(walked), key=lambda name: name[0]):
-            balance = None
-            for name in account_slices:
-                start, gain = walked[name]
-                openings[name] = start if balance is None else balance
-                balance = openings[name] + gain
-                if openings[name] != start:
-                    balance = min(max(balance, self.floor), self.ceiling)
-        return openings
+            names = ", ".join(f"'{key} {number}'" for key, number in again)
+            due = sliced.where(f"{SLICE} IN ({', '.join(str(number) for _, number in again)})")
+            due = due.where(f"concat_ws(' ', `{self.account}`, {SLICE}) IN ({names})")
+
+    def _outcomes(self, sliced: DataFrame, openings: SliceBalances) -> Iterator[tuple[int, int, int, _Outcome]]:
+        """Each slice's account and number, the account's opening balance, and the outcome of walking it."""
+        accepted = F.col("accepted")
+        attempted = F.when(accepted, F.col("balance")).otherwise(F.col("balance") + F.col("delta"))
+        # How far the opening may fall, or rise, before this move's verdict turns.
+        fall = F.when(accepted, attempted - self.floor).when(attempted > self.ceiling, attempted - self.ceiling - 1)
+        rise = F.when(accepted, self.ceiling - attempted).when(attempted < self.floor, self.floor - attempted - 1)
+        summaries = (
+            self.walk(sliced, openings)
+            .groupBy(self.account, SLICE)
+            .agg(F.min("opening"), F.sum(F.when(accepted, F.col("delta")).otherwise(0)), F.min(fall), F.min(rise))
+        )
+        for key, number, first, gain, *leeway in collect_small(summaries, "slices", 4 * MAX_SLICES):
+            start = openings.get((key, number), first)
+            down, up = (inf if room is None else room for room in leeway)
+            yield key, number, first, _Outcome(gain, start - down, start + up)

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 from datetime import datetime, timedelta
 from random import Random
 
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tablewright.operators import ordered
+from tablewright.operators import balances, ordered
 from tablewright.operators.balances import bounded_balance
 from tablewright.operators.lookups import orders_between
 from tablewright.operators.ordered import SLICE, Slices, number_rows
@@ -94,11 +94,30 @@ def test_bounded_balance_equals_a_walk_through_all_moves(spark, opening, floor,
     random = Random(1)
     accounts = [random.choice([7, 8, random.randrange(100)]) for _ in range(900)]
     moves = [(step, account, opening, random.choice(deltas)) for step, account in enumerate(accounts)]
-    balances, expected = defaultdict(lambda: opening), {}
-    for step, account, _, delta in moves:
-        accepted = delta is not None and floor <= balances[account] + delta <= ceiling
-        balances[account] += delta if accepted else 0
-        expected[step] = (accepted, balances[account])
+    assert_balances_equal_a_walk(spark, moves, floor, ceiling)
+
+
+def test_scattered_overflows_cost_few_walks_and_other_accounts_none(spark, monkeypatch):
+    random, walked, walk = Random(2), Counter(), balances._Walker.walk
+
+    def counting_walk(walker, sliced, openings):
+        walked.update(bag(sliced, "account", SLICE))
+        return walk(walker, sliced, openings)
+
+    monkeypatch.setattr(balances._Walker, "walk", counting_walk)
+    moves = [(step, 7, 0, random.randint(-9, 9) * (10**8 if random.random() < 0.02 else 1)) for step in range(6000)]
+    moves += [(step, 8, 0, 1) for step in range(6000, 6100)]
+    assert_balances_equal_a_walk(spark, moves, -(10**9), 10**9)
+    assert len(walked) >= 30 and {account for account, _ in walked} == {7}
+    assert walked.total() <= 4 * 6000
+
+
+def assert_balances_equal_a_walk(spark, moves: list[tuple], floor: int, ceiling: int) -> None:
+    current, expected = {}, {}
+    for step, account, opening, delta in moves:
+        accepted = delta is not None and floor <= current.setdefault(account, opening) + delta <= ceiling
+        current[account] = current.get(account, opening) + (delta if accepted else 0)
+        expected[step] = (accepted, current[account])
 
     rows = frame(spark, "step int, account bigint, opening int, delta int", moves)
     assert by_key(bounded_balance(rows, "account", ["step"], floor, ceiling), "step", "accepted", "balance") == expected

@@ -7,25 +7,29 @@ from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from itertools import pairwise
+from math import ceil
 from typing import Any
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.schema import Field, TableSpec
+from tablewright.schema import NOW, Field, TableSpec
 from tablewright.session import is_local
-from tablewright.sources.files import TemporaryFolder
-from tablewright.sources.scratch import shared_folder
+from tablewright.sources.files import Folder, TemporaryFolder
+from tablewright.sources.scratch import Scratch, shared_folder
 
 log = logging.getLogger(__name__)
 
-# Session settings under this prefix (url, user, password) name the database for jobs that are given none.
+# Session settings under this prefix name the database for jobs that are given none (url, user, password, and
+# the JDBC class as driver), and size the loads (writers, rowsPerCommit).
 SETTINGS_PREFIX = "spark.tablewright.jdbc."
 
 LOAD_ATTEMPTS = 3
+ROWS_PER_COMMIT = 500_000
 _ROWS_PER_TRIP = "10000"
+_HISTOGRAM_CELLS = 256
 
 # Each platform's names for Spark's types, where they differ. Text gets the type without a limit.
 _TYPE_NAMES = {
@@ -36,6 +40,8 @@ _TYPE_NAMES = {
     "oracle": {"string": "CLOB", "timestamp_ntz": "TIMESTAMP(6)", "boolean": "NUMBER(1)", "bigint": "NUMBER(19)"},
 }
 
+_LIMITED_TEXT = {"sqlserver": "NVARCHAR({})", "oracle": "VARCHAR2({} CHAR)"}
+
 # A throwaway database needs no log file and no flushing to disk, and its writers may wait for one another.
 _EMBEDDED_SETTINGS = {
     "derby.stream.error.method": "java.io.Writer.nullWriter",
@@ -64,7 +70,7 @@ class Connection:
 @contextmanager
 def connection_or_default(spark: SparkSession, connection: Connection | None = None) -> Iterator[Connection]:
     """The given connection, else the one in the session's settings, else a temporary embedded database."""
-    settings = {name: spark.conf.get(SETTINGS_PREFIX + name, None) for name in ("url", "user", "password")}
+    settings = {name: spark.conf.get(SETTINGS_PREFIX + name, None) for name in ("url", "user", "password", "driver")}
     if connection:
         yield connection
     elif url := settings.pop("url"):
@@ -103,31 +109,34 @@ class RemoteTable:
     """A declared table in a relational database."""
 
     def __init__(self, spark: SparkSession, connection: Connection, spec: TableSpec):
+        zone = spark._jvm.java.util.TimeZone.getDefault()
+        if zone.getRawOffset() or not zone.toZoneId().getRules().isFixedOffset():
+            raise ValueError(f"JDBC would shift timestamps in {zone.getID()}; run the JVMs with -Duser.timezone=UTC")
         self.spark, self.connection, self.spec = spark, connection, spec
 
-    def create_if_absent(self, foreign_keys: bool = True) -> None:
+    def create_if_absent(self, foreign_keys: bool = True, all_rules: bool = False) -> None:
         with self._connect() as session:
             catalog = session.getMetaData()
             name = self.spec.name.upper() if catalog.storesUpperCaseIdentifiers() else self.spec.name
             with closing(catalog.getTables(session.getCatalog(), session.getSchema(), name, None)) as found:
                 if found.next():
                     return
-            session.createStatement().execute(create_statement(self.spec, self.connection.platform, foreign_keys))
+            statement = create_statement(self.spec, self.connection.platform, foreign_keys, all_rules)
+            session.createStatement().execute(statement)
 
-    def load(self, rows: DataFrame, writers: int) -> None:
-        """Insert the rows whose key is not there yet, each of the `writers` taking one key range.
+    def load(self, rows: DataFrame, writers: int | None = None) -> None:
+        """Insert the rows whose key is not there yet, by default with as many `writers` as the session sets.
 
-        A writer commits its range whole or not at all. If it is lost just after committing, its retry
-        collides with its own rows, so a failed attempt is followed by another for whatever is missing.
+        Each writer commits one key range of bounded size at a time. If it is lost just after committing, its
+        retry collides with its own rows, so a failed attempt is followed by another for whatever is missing.
         """
-        properties = {**self.connection.properties, "batchsize": _ROWS_PER_TRIP}
+        writers = writers or self._setting("writers", max(self.spark.sparkContext.defaultParallelism, 2))
         key = self.spec.key
         for attempt in range(1, LOAD_ATTEMPTS + 1):
-            missing = rows.join(self.read(writers).select(key), key, "left_anti") if self.row_count() else rows
-            ranges = missing.select(self.spec.columns).repartitionByRange(writers, key).sortWithinPartitions(key)
+            is_empty = self._numbers(f"SELECT MIN({key}) FROM {self.spec.name}") == [[None]]
+            missing = rows if is_empty else rows.join(self.read(writers).select(key), key, "left_anti")
             try:
-                ranges.write.jdbc(self.connection.url, self.spec.name, mode="append", properties=properties)
-                return
+                return self._insert(missing.select(self.spec.columns), writers)
             except Py4JJavaError:
                 if attempt == LOAD_ATTEMPTS:
                     raise
@@ -143,50 +152,100 @@ class RemoteTable:
         return rows.select([F.col(column.name).cast(column.type).alias(column.name) for column in self.spec.fields])
 
     def row_count(self) -> int:
-        return self._number(f"SELECT COUNT(*) FROM {self.spec.name}")
+        return self._numbers(f"SELECT COUNT(*) FROM {self.spec.name}")[0][0]
 
     def key_sum(self) -> int:
         """A cheap check, computed by the database, that the right rows arrived."""
-        return self._number(f"SELECT SUM(CAST({self.spec.key} AS DECIMAL(31, 0))) FROM {self.spec.name}") or 0
+        return self._numbers(f"SELECT SUM(CAST({self.spec.key} AS DECIMAL(31, 0))) FROM {self.spec.name}")[0][0] or 0
+
+    def _insert(self, rows: DataFrame, writers: int) -> None:
+        """Spark makes one transaction of each task, so a large table goes in waves of `writers` tasks."""
+        key, properties = self.spec.key, {**self.connection.properties, "batchsize": _ROWS_PER_TRIP}
+        with Scratch(self.spark) as scratch:
+            waves = [scratch.keep(rows)]
+            count = ceil(waves[0].count() / (writers * self._setting("rowsPerCommit", ROWS_PER_COMMIT)))
+            if count > 1:
+                files = scratch.keep(waves[0].repartitionByRange(count, key)).inputFiles()
+                waves = (Folder(unquote(file), rows.schema).read(self.spark) for file in sorted(files))
+            for wave in waves:
+                ranges = wave.repartitionByRange(writers, key).sortWithinPartitions(key)
+                ranges.write.jdbc(self.connection.url, self.spec.name, mode="append", properties=properties)
 
     def _range_bounds(self, ranges: int) -> list[int]:
-        """Step through the key's index by row counts. Equal widths would be uneven wherever keys have gaps."""
-        table, key = self.spec.name, self.spec.key
-        step = max(1, self.row_count() // ranges)
-        skip = f"OFFSET {step} ROWS FETCH NEXT 1 ROWS ONLY"
-        if self.connection.platform == "mysql":
-            skip = f"LIMIT 1 OFFSET {step}"
-        bounds: list[int] = []
-        while len(bounds) < ranges - 1:
-            rest = f"WHERE {key} >= {bounds[-1]}" if bounds else ""
-            bound = self._number(f"SELECT {key} FROM {table} {rest} ORDER BY {key} {skip}")
-            if bound is None:
-                break
-            bounds.append(bound)
+        """Cut a histogram of the keys into equal counts. Equal widths would be uneven wherever keys have gaps."""
+        ((lowest, highest),) = self._numbers(f"SELECT MIN({self.spec.key}), MAX({self.spec.key}) FROM {self.spec.name}")
+        cells = self._histogram(lowest, highest) if ranges > 1 and lowest is not None else []
+        step = max(sum(count for _, _, count in cells) / ranges, 1)
+        bounds, passed = [], 0
+        while cells and len(bounds) < ranges - 1:
+            low, high, count = cells.pop()
+            wanted = (len(bounds) + 1) * step
+            if passed >= wanted:
+                bounds.append(low)
+                wanted += step
+            # Only a crowded cell that a bound falls into is looked at more closely.
+            if passed < wanted < passed + count and count > step / 10 and low < high:
+                cells += self._histogram(low, high)
+            else:
+                passed += count
         return bounds
 
-    def _number(self, query: str) -> int | None:
+    def _histogram(self, low: int, high: int) -> list[list[int]]:
+        """The least key, the greatest key and the count in each of many equally wide cells, last cell first."""
+        table, key, width = self.spec.name, self.spec.key, (high - low) // _HISTOGRAM_CELLS + 1
+        remainder = f"{key} % {width}" if self.connection.platform == "sqlserver" else f"MOD({key}, {width})"
+        keys = f"SELECT {key}, {key} - {remainder} AS cell FROM {table} WHERE {key} BETWEEN {low} AND {high}"
+        return sorted(self._numbers(f"SELECT MIN({key}), MAX({key}), COUNT(*) FROM ({keys}) k GROUP BY cell"))[::-1]
+
+    def _numbers(self, query: str) -> list[list[int | None]]:
         with self._connect() as session, closing(session.createStatement().executeQuery(query)) as result:
-            text = result.getString(1) if result.next() else None
-        return None if text is None else int(text)
+            columns, rows = range(1, result.getMetaData().getColumnCount() + 1), []
+            while result.next():
+                rows.append([text and int(text) for text in map(result.getString, columns)])
+        return rows
+
+    def _setting(self, name: str, default: int) -> int:
+        return int(self.spark.conf.get(SETTINGS_PREFIX + name, str(default)))
 
     def _connect(self) -> closing[Any]:
         properties = self.spark._jvm.java.util.Properties()
         for name, value in self.connection.properties.items():
             properties.setProperty(name, value)
+        if class_name := self.connection.properties.get("driver"):
+            # Classes from jars that were given to Spark are visible only to the thread's own class loader.
+            loader = self.spark._jvm.java.lang.Thread.currentThread().getContextClassLoader()
+            return closing(loader.loadClass(class_name).newInstance().connect(self.connection.url, properties))
         return closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.connection.url, properties))
 
 
-def create_statement(spec: TableSpec, platform: str, foreign_keys: bool = True) -> str:
-    """The table with its required columns, primary key and foreign keys, in the platform's own types."""
+def create_statement(spec: TableSpec, platform: str, foreign_keys: bool = True, all_rules: bool = False) -> str:
+    """The table with its required columns, primary key and foreign keys, in the platform's own types.
+
+    `all_rules` adds the length limits, defaults and unique columns, which stored rows may not all keep.
+    """
 
     def definition(column: Field) -> str:
         type_name = column.type.simpleString()
-        type_name = _TYPE_NAMES[platform].get(type_name, type_name.upper())
-        return f"{column.name} {type_name}" + (" NOT NULL" if column.required else "")
+        parts = [column.name, _TYPE_NAMES[platform].get(type_name, type_name.upper())]
+        if all_rules and column.limit:
+            # Spark sends Derby a null text as a null CLOB, which a VARCHAR column would refuse.
+            usual = "CLOB({})" if platform == "derby" and not column.required else "VARCHAR({})"
+            parts[1] = _LIMITED_TEXT.get(platform, usual).format(column.limit)
+        if all_rules and column.default is not None:
+            parts.append(f"DEFAULT {_literal(column.default, platform)}")
+        return " ".join(parts) + (" NOT NULL" if column.required else "")
 
     parts = [*map(definition, spec.fields), f"PRIMARY KEY ({spec.key})"]
+    parts += [f"UNIQUE ({column})" for column in spec.unique if all_rules]
     for link in spec.foreign_keys if foreign_keys else ():
         action = " ON DELETE CASCADE" if link.cascade else ""
         parts.append(f"FOREIGN KEY ({link.column}) REFERENCES {link.parent.name} ({link.parent.key}){action}")
     return f"CREATE TABLE {spec.name} ({', '.join(parts)})"
+
+
+def _literal(value: object, platform: str) -> str:
+    if value is NOW:
+        return "CURRENT_TIMESTAMP(6)" if platform == "mysql" else "CURRENT_TIMESTAMP"
+    if isinstance(value, bool):
+        return str(int(value)) if "boolean" in _TYPE_NAMES[platform] else str(value).upper()
+    return "'{}'".format(value.replace("'", "''")) if isinstance(value, str) else str(value)

@@ -7,23 +7,24 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
+from operator import eq, ge, gt, le, lt, ne
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, TimestampType
 
 from tablewright.functions.times import moment, month_of
-from tablewright.schema import TableSpec
 from tablewright.session import side_by_side
 from tablewright.sources.database import Database
 from tablewright.sources.files import Folder
 
-# How Spark prints the expressions whose value depends on when, or on luck with which, they run.
-_VOLATILE = re.compile(
-    r"\b(current_timestamp|current_date|current_time|curdate|localtimestamp|now|rand|randn|random|uniform|uuid)\("
-    r"|CAST\((now|today|yesterday|tomorrow) AS",
-    re.IGNORECASE,
-)
+OPERATORS = {"=": eq, "!=": ne, "<": lt, "<=": le, ">": gt, ">=": ge}
+
+# Spark ends the name of a bucket's file, before the extensions, with the bucket's number.
+_BUCKET_OF_FILE = re.compile(r"_(\d+)\.[^/]*$")
 
 
 def lay_out_by_month(database: Database, table: str, time: str, month: str) -> None:
@@ -46,51 +47,37 @@ def read_time_range(rows: DataFrame, time: str, month: str, start: datetime, end
     return rows.where(in_months & (F.col(time) >= moment(start)) & (F.col(time) < moment(end)))
 
 
-def sorted_subset(rows: DataFrame, condition: Column | str, order_by: Sequence[str]) -> DataFrame:
-    """The matching rows arranged for writing as a partial index: sorted, nulls last, files not overlapping.
-
-    A condition that reads the clock is refused, because the copy would be wrong a moment later.
-    """
-    condition = F.expr(condition) if isinstance(condition, str) else condition
-    (resolved,) = rows.select(~condition).columns
-    if _VOLATILE.search(resolved):
-        raise ValueError("the condition of a stored subset must not depend on the clock or on chance")
-    order = [F.asc_nulls_last(name) for name in order_by]
-    # The source partition breaks ties, so that even one endlessly repeated row is spread over tasks.
-    matching = rows.where(condition).withColumn("_source", F.spark_partition_id())
-    return matching.repartitionByRange(*order, "_source").drop("_source").sortWithinPartitions(*order)
-
+class Comparison(NamedTuple):
+    """A column, one of `OPERATORS`, and a plain Python value."""
 
-def index_table(spec: TableSpec, columns: Sequence[str]) -> str:
-    return f"{spec.name}_by_{'_'.join(columns)}"
+    column: str
+    operator: str
+    value: object
 
 
-def write_indexes(database: Database, specs: Sequence[TableSpec]) -> None:
-    """Keep, for each declared index, a narrow copy of its columns and the key, sorted by them.
+def sorted_subset(rows: DataFrame, conditions: Sequence[Comparison], order_by: Sequence[str]) -> DataFrame:
+    """The rows that meet all conditions, arranged for writing: sorted, nulls last, files not overlapping.
 
-    A copy reflects the table as of this run. The key breaks ties, so a frequent value spans several files.
+    A copy chosen by the clock would be wrong a moment later. An expression can hide the clock in a subquery,
+    a function or a text such as 'now', so nothing is accepted but comparisons with explicit values.
     """
-    copies = {}
-    for spec in specs:
-        for columns in spec.indexes:
-            order = [*columns, spec.key]
-            entries = database.read(spec.name).select(order)
-            copies[index_table(spec, columns)] = entries.repartitionByRange(*order).sortWithinPartitions(*order)
-    database.publish(replace=copies)
-
+    for condition in conditions if isinstance(conditions, (list, tuple)) else [conditions]:
+        rows = rows.where(_fixed_condition(rows, condition))
+    order = [F.asc_nulls_last(name) for name in order_by]
+    # The source partition breaks ties, so that even one endlessly repeated row is spread over tasks.
+    matching = rows.withColumn("_source", F.spark_partition_id())
+    return matching.repartitionByRange(*order, "_source").drop("_source").sortWithinPartitions(*order)
 
-def find_keys(database: Database, spec: TableSpec, **wanted: Column | str | int | bool) -> DataFrame:
-    """The keys of the rows with these values, from an index that begins with the columns named.
 
-    Sorted files barely overlap, so Parquet's statistics skip all but those that hold the values.
-    """
-    for columns in spec.indexes:
-        if set(columns[: len(wanted)]) == set(wanted):
-            entries = database.read(index_table(spec, columns))
-            for column, value in wanted.items():
-                entries = entries.where(F.col(column) == value)
-            return entries.select(spec.key)
-    raise ValueError(f"no index of {spec.name} begins with {sorted(wanted)}")
+def _fixed_condition(rows: DataFrame, condition: object) -> Column:
+    if isinstance(condition, Comparison):
+        data_type, value = rows.schema[condition.column].dataType, condition.value
+        if isinstance(value, str if isinstance(data_type, StringType) else (int, float, Decimal, date)):
+            is_instant = isinstance(data_type, TimestampType)
+            if isinstance(value, datetime):
+                value = moment(value, data_type) if is_instant else moment(value)
+            return OPERATORS[condition.operator](F.col(condition.column), value)
+    raise ValueError("a stored subset must not depend on the clock: compare columns with explicit values of their type")
 
 
 def lay_out_in_buckets(database: Database, sort_orders: Mapping[str, Sequence[str]], buckets: int) -> None:
@@ -134,8 +121,8 @@ def scan_buckets(database: Database, table: str) -> DataFrame:
     Spark reads each bucket in a single task, so such a table is better read as plain, splittable files.
     """
     plain = database.read(table)
-    overgrown = len(plain.inputFiles()) > database.value(f"{table}.buckets")["count"]
-    return plain if overgrown else read_buckets(database, table)
+    buckets = [number for name in plain.inputFiles() for number in _BUCKET_OF_FILE.findall(name)]
+    return plain if len(buckets) > len(set(buckets)) else read_buckets(database, table)
 
 
 def _catalog_name(table: str, path: str) -> str:

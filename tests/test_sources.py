@@ -25,6 +25,7 @@ from tablewright.sources.jdbc import (
     create_statement,
     embedded_database,
 )
+from tablewright.sources.layouts import Comparison
 from tablewright.sources.shop_data import ShopData
 from tests.support import THEN, bag, final_plan, frame, tiny_shop, values
 
@@ -122,17 +123,6 @@ def test_buckets_are_sorted_pruned_and_joined_without_a_shuffle(spark, sample_di
         layouts.read_buckets(reopened, "orders")
 
 
-def test_index_copies_are_sorted_and_answer_lookups_by_their_leading_columns(spark, database):
-    database.publish(replace={"orders": tiny_shop(spark)["orders"]})
-    layouts.write_indexes(database, [ORDERS])
-    copy = database.read(layouts.index_table(ORDERS, ("customer_id", "status")))
-    assert all(rows == sorted(rows) for rows in files_of(copy, *copy.columns))
-    assert values(layouts.find_keys(database, ORDERS, customer_id=1), "order_id") == [100, 101]
-    assert values(layouts.find_keys(database, ORDERS, status="paid", customer_id=1), "order_id") == [101]
-    with pytest.raises(ValueError, match="no index"):
-        layouts.find_keys(database, ORDERS, total_amount=50)
-
-
 def test_an_oversized_bucket_is_written_and_read_by_several_tasks(spark, database):
     hot = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     database.publish(replace={"t": spark.range(0, 60_000, 1, 8).select(F.xxhash64("id").alias("id"), hot.alias("key"))})
@@ -144,23 +134,33 @@ def test_an_oversized_bucket_is_written_and_read_by_several_tasks(spark, databas
 
 def test_a_subset_is_sorted_with_nulls_last(spark, database, awkward_dir):
     sessions = ShopData(spark, awkward_dir)["user_sessions"]
-    subset = layouts.sorted_subset(sessions, "expires_at IS NOT NULL", ["user_id", "expires_at"])
+    subset = layouts.sorted_subset(sessions, [Comparison("expires_at", ">", datetime.min)], ["user_id", "expires_at"])
     for rows in files_of(database.write("subset", subset).read(spark), "user_id", "expires_at"):
         assert rows == sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1]))
 
 
 @pytest.mark.parametrize(
-    "condition",
-    ["t > current_timestamp", "t > now()", "t > localtimestamp()", "t > curdate()", "unix_timestamp()>0", "rand()<1"],
+    "clock",
+    [
+        *("current_timestamp", "now()", "localtimestamp()", "curdate()", "timestamp(unix_timestamp())"),
+        *("timestamp(rand())", "(SELECT localtimestamp())", "TIMESTAMP 'now'", "now", "own_clock()"),
+    ],
 )
-def test_a_subset_that_reads_the_clock_is_refused(spark, condition):
-    rows = frame(spark, "t timestamp_ntz, now timestamp_ntz", [])
-    layouts.sorted_subset(rows, "t > now", ["t"])
-    for form in (condition, F.expr(condition).alias("hidden")):
+def test_a_subset_that_reads_the_clock_is_refused(spark, clock):
+    rows = frame(spark, "t timestamp_ntz", [])
+    hidden = F.expr(f"t > {clock}").alias("hidden")
+    comparisons = [[Comparison("t", ">", value)] for value in (F.expr(clock), clock)]
+    for form in (f"t > {clock}", hidden, [hidden], *comparisons):
         with pytest.raises(ValueError, match="clock"):
             layouts.sorted_subset(rows, form, ["t"])
 
 
+def test_a_subset_may_be_chosen_by_text_that_only_looks_like_the_clock(spark):
+    rows = frame(spark, "t timestamp_ntz, note string", [(THEN, "now("), (THEN, "now"), (None, "now(")])
+    subset = layouts.sorted_subset(rows, [Comparison("note", "=", "now("), Comparison("t", "<=", THEN)], ["t"])
+    assert bag(subset) == Counter([(THEN, "now(")])
+
+
 def test_a_remote_load_enforces_keys_and_a_restart_duplicates_nothing(spark):
     shop = tiny_shop(spark)
     partial = shop | {"customers": shop["customers"].where("customer_id > 1")}
@@ -186,6 +186,31 @@ def test_an_extract_has_even_ranges_whatever_the_gaps(spark):
         assert remote.key_sum() == sum(keys)
 
 
+def test_a_load_commits_in_chunks_under_all_declared_rules(spark):
+    rows = [(key, "", "", f"{key % 11}@example.com", None, THEN, THEN) for key in range(12)]
+    customers = frame(spark, CUSTOMERS.schema, rows)
+    sizes = {f"{SETTINGS_PREFIX}writers": "1", f"{SETTINGS_PREFIX}rowsPerCommit": "4"}
+    with embedded_database(spark) as embedded, temporary_settings(spark, sizes):
+        connection = Connection(embedded.url, {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+        for spec in SHOP:
+            RemoteTable(spark, connection, spec).create_if_absent(all_rules=True)
+        remote = RemoteTable(spark, connection, CUSTOMERS)
+        with pytest.raises(Exception, match="duplicate key"):
+            remote.load(customers)
+        assert values(remote.read(2), "customer_id") == list(range(8))
+
+
+def test_jdbc_is_refused_in_a_jvm_that_would_shift_timestamps(spark):
+    zones = spark._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/London"))
+    try:
+        with pytest.raises(ValueError, match="UTC"):
+            RemoteTable(spark, Connection("jdbc:derby:unused"), ORDERS)
+    finally:
+        zones.setDefault(original)
+
+
 def test_connection_settings_come_from_the_session_and_are_never_shown(spark):
     # The address and the password are made up for the test.
     given = {"url": "jdbc:postgresql://db.test/shop?password=made-up", "password": "made-up"}

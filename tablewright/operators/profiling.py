@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructField, TimestampNTZType
 
+from tablewright.functions.money import EXACT_SUM
 from tablewright.operators.ordered import Slices
 from tablewright.sources.scratch import materialize
 
@@ -44,6 +46,37 @@ def key_gaps(keys: DataFrame) -> DataFrame:
     )
 
 
+def column_profile(table: DataFrame) -> DataFrame:
+    """Exact counts and extremes for each column, also of an empty table. Lengths leave out trailing spaces."""
+
+    def measures(field: StructField) -> Column:
+        def value_if(kind: type, otherwise: str) -> Column:
+            return F.col(field.name) if isinstance(field.dataType, kind) else F.lit(None).cast(otherwise)
+
+        number, time = value_if(NumericType, "int"), value_if(TimestampNTZType, "timestamp_ntz")
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count(field.name)).alias("null_count"),
+            F.max(F.length(F.rtrim(value_if(StringType, "string")))).alias("max_length"),
+            F.min(number).cast(EXACT_SUM).alias("min_number"),
+            F.max(number).cast(EXACT_SUM).alias("max_number"),
+            F.min(time).alias("min_time"),
+            F.max(time).alias("max_time"),
+        )
+
+    measured = table.agg(F.array(*map(measures, table.schema)).alias("columns")).select(F.inline("columns"))
+    texts = table.select([F.col(name).cast("string") for name in table.columns])
+    values = texts.unpivot([], None, "column_name", "value").dropna().distinct()
+    distinct_count = F.coalesce("count", F.lit(0))
+    return measured.join(values.groupBy("column_name").count(), "column_name", "left").select(
+        *measured.columns[:3],
+        distinct_count.alias("distinct_count"),
+        (distinct_count == F.col("row_count") - F.col("null_count")).alias("can_be_unique"),
+        *measured.columns[3:],
+    )
+
+
 def index_cardinality(table: DataFrame, indexes: Sequence[Sequence[str]]) -> DataFrame:
     """The exact `row_count` and the estimated `distinct_keys` for each of the `index_columns`."""
     estimates = {

@@ -9,6 +9,7 @@ from tablewright.operators import profiling
 from tablewright.operators.duplicates import customer_clusters
 from tablewright.operators.joins import union_all
 from tablewright.queries import shared_sql as sql
+from tablewright.schema import Field
 from tablewright.shop import SHOP
 from tablewright.sources.shop_data import ShopData
 
@@ -29,6 +30,33 @@ SELECT table_name, before + 1 AS gap_start, id - 1 AS gap_end, id - before - 1 A
 FROM (SELECT *, lag(id) OVER (PARTITION BY table_name ORDER BY id) AS before FROM ids) WHERE before + 1 < id"""
 
 
+def profile_stored_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored column's nulls, distinct values and extremes, to see which can be required, unique or narrower."""
+    data = ShopData(spark, data_dir)
+    return union_all(
+        profiling.column_profile(data[spec.name]).select(F.lit(spec.name).alias("table_name"), "*") for spec in SHOP
+    )
+
+
+def _column_profile_sql(table: str, field: Field) -> str:
+    def value_if(*kinds: str) -> str:
+        return field.name if field.type.typeName() in kinds else "NULL"
+
+    name, number, time = field.name, value_if("long", "integer", "decimal"), value_if("timestamp_ntz")
+    return f"""
+SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
+       count(DISTINCT {name}) AS distinct_count, count(DISTINCT {name}) = count({name}) AS can_be_unique,
+       max(length(rtrim({value_if("string")}, ' ')))::INTEGER AS max_length,
+       min({number})::DECIMAL(38,2) AS min_number, max({number})::DECIMAL(38,2) AS max_number,
+       min({time})::TIMESTAMP AS min_time, max({time})::TIMESTAMP AS max_time
+FROM shop_{table}"""
+
+
+PROFILE_STORED_COLUMNS_SQL = "\nUNION ALL".join(
+    _column_profile_sql(spec.name, field) for spec in SHOP for field in spec.fields
+)
+
+
 def duplicate_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customers that are linked, directly or through others, by a lenient email match or a phone."""
     return customer_clusters(ShopData(spark, data_dir)["customers"])

@@ -1,57 +1,125 @@
-"""Strict JSON validation on top of Spark's variant type."""
+"""JSON values of any size, validated strictly and stored without loss.
+
+A value is a struct. Nearly always its `parsed` holds a variant. Where a variant cannot hold the value, or
+would round a number or garble a name, `text` keeps the validated text instead.
+"""
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.logic import first_that_applies
+from tablewright.functions.logic import evaluated_once, first_that_applies
+from tablewright.sources.shipping import supply_library
 
-# Settings to hold while a plan that parses unchecked text is built and written.
+# Settings for the session that parses unchecked text and writes the result.
 UNCHECKED_TEXT_SETTINGS = {
     # An object may repeat a member name, and the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Shredding rebuilds each object, which fails if two member names are not valid Unicode.
+    # Shredding would make columns of whatever member names the first rows happen to have.
     "spark.sql.variant.writeShredding.enabled": "false",
 }
 
+# A variant keeps numbers with an exponent or over 38 digits as doubles, and has no half surrogate pairs.
+_INEXACT = r"(^|[\[,:\s])-?([0-9.]+[eE]|[0-9.]{39})|\\u[dD][89a-fA-F]"
+_WHOLE_ESCAPES = r"\\\\|\\u[dD][89abAB]..\\u[dD][c-fC-F].."
+
+# The tokens of RFC 8259: a string, another scalar, or any other single character.
+_TOKEN = re.compile(
+    r'("(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")'
+    r"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null)"
+    r"|[^ \t\r\n]"
+)
+
 
-def parse_whole_json(text: Column) -> Column:
-    """The text as a variant if all of it is one JSON value, else null.
+def parse_json_column(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the value `name`, which is null unless all of the column `text` is one JSON value.
+
+    Only texts that Spark's parser refuses, or would alter, are sent to Python for a verdict.
+    """
+    parsed = rows.select("*", evaluated_once(_exact_variant(F.col(text))).alias(name))
+    doubtful = F.when(F.col(name).isNull(), F.col(text))
+    is_valid = F.col(name).isNotNull() | _members_of(rows, doubtful).isNotNull()
+    return parsed.withColumn(name, F.when(is_valid, F.struct(F.col(name).alias("parsed"), doubtful.alias("text"))))
+
+
+def json_text(value: Column) -> Column:
+    return F.coalesce(value["text"], F.to_json(value["parsed"]))
+
+
+def describe_json(rows: DataFrame, value: Column, member: str) -> DataFrame:
+    """Add the value's `json_type`, and for an object its `member_count` and the `member` if that is a string."""
+    first = F.left(F.ltrim(json_text(value), F.lit(" \t\r\n")), F.lit(1))
+    openers = {"object": "{", "array": "[", "string": '"', "boolean": "tf", "null": "n", "number": "-0123456789"}
+    found = F.try_variant_get(value["parsed"], f"$['{member}']", "variant")
+    members = F.col("_members")
+    return (
+        rows.withColumn("json_type", first_that_applies({kind: first.isin(*marks) for kind, marks in openers.items()}))
+        .withColumn("_members", _members_of(rows, F.when(value["text"].rlike(r"^\s*\{"), value["text"])))
+        .withColumns(
+            {
+                "member_count": F.array_size(
+                    F.coalesce(F.json_object_keys(F.to_json(value["parsed"])), F.map_keys(members))
+                ),
+                member: F.when(F.schema_of_variant(found) == "STRING", found.cast("string")).otherwise(
+                    F.try_element_at(members, F.lit(json.dumps(member)))
+                ),
+            }
+        )
+        .drop("_members")
+    )
+
+
+def _exact_variant(text: Column) -> Column:
+    """The text as a variant if that is certainly the same value, else null.
 
     Spark's parser stops after the first value and ignores the rest. So the text is also put into an array
-    in front of a marker, which is the second element only if the text is exactly one. Values beyond the
-    parser's limits, such as a thousand levels of nesting, cannot be stored and give null too.
+    in front of a marker, which is the second element only if the text is exactly one.
     """
     marker = uuid.uuid4().hex
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{marker}"]')))
-    return F.when(F.try_variant_get(pair, "$[1]", "string") == marker, F.try_parse_json(text))
-
-
-def json_type(value: Column) -> Column:
-    """'object', 'array', 'string', 'boolean', 'null' or 'number'; null for a SQL null."""
-    # A schema describes every level of a value, so it is asked for only once containers are ruled out.
-    text, schema = F.to_json(value), F.schema_of_variant(value)
-    return first_that_applies(
-        {
-            "object": text.startswith("{"),
-            "array": text.startswith("["),
-            "string": schema == "STRING",
-            "boolean": schema == "BOOLEAN",
-            "null": schema == "VOID",
-            "number": value.isNotNull(),
-        }
-    )
+    is_exact = ~F.regexp_replace(text, _WHOLE_ESCAPES, "_").rlike(_INEXACT)
+    return F.when(is_exact & (F.try_variant_get(pair, "$[1]", "string") == marker), F.try_parse_json(text))
 
 
-def member_count(value: Column) -> Column:
-    """The number of top-level members of an object, else null."""
-    return F.array_size(F.json_object_keys(F.to_json(value)))
+def _members_of(rows: DataFrame, text: Column) -> Column:
+    """`_top_level_members` of a column of `rows`."""
+    supply_library(rows.sparkSession)
 
+    def members(texts: pa.Array) -> pa.Array:
+        found = [_top_level_members(text) if text else None for text in texts.to_pylist()]
+        return pa.array(found, pa.map_(pa.string(), pa.string()))
 
-def string_member(value: Column, name: str) -> Column:
-    """A top-level member if it is a JSON string, else null."""
-    member = F.try_variant_get(value, f"$['{name}']", "variant")
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    return F.arrow_udf(members, "map<string, string>")(F.try_validate_utf8(text))
+
+
+def _top_level_members(text: str) -> dict[str, str | None] | None:
+    """None if the text is not JSON. Else the names of an object, as ASCII JSON, with their values if strings.
+
+    Brackets are matched on a list rather than by recursion, so there is no limit to their depth.
+    """
+    closers, members, name = [], {}, None
+    expected, may_close = "value", False
+    for match in _TOKEN.finditer(text):
+        token, is_string, is_scalar = match[0], match[1], match[2]
+        if may_close and closers and token == closers[-1]:
+            closers.pop()
+            expected = ","
+        elif expected == "name" and is_string:
+            name = json.dumps(json.loads(token)) if len(closers) == 1 else None
+            expected, may_close = ":", False
+        elif expected == "value" and (is_string or is_scalar or token in "[{"):
+            if name:
+                members[name] = json.loads(token).encode(errors="replace").decode() if is_string else None
+            closers += {"[": "]", "{": "}"}.get(token, "")
+            expected, may_close, name = {"[": "value", "{": "name"}.get(token, ","), True, None
+        elif token == expected and closers:
+            expected, may_close = "name" if token + closers[-1] == ",}" else "value", False
+        else:
+            return None
+    return members if expected == "," and not closers else None

@@ -12,7 +12,7 @@ from tablewright.functions.text import comparison_key
 from tablewright.operators.constraints import well_formed
 from tablewright.operators.joins import lookup, prefilter, union_all
 from tablewright.schema import Field, Tables, TableSpec
-from tablewright.sources.scratch import Scratch
+from tablewright.sources.scratch import iterate, materialize
 
 # An optional column of a parent table: the position of the insert that made the row, null if it was stored.
 INSERTED_AT = "inserted_at"
@@ -40,13 +40,30 @@ def judge_inserts(
     if len(constraints) <= 1:
         return against(candidates)
     # A row rejected for one column gives up its claim on the others, which can admit a later row.
-    # Each verdict depends on earlier ones only, so repeating the check settles them all.
-    scratch = Scratch(conformed.sparkSession)
-    judged = scratch.keep(against(candidates))
-    while True:
-        previous, judged = judged, scratch.keep(against(judged))
-        if judged.select(position, "rule").subtract(previous.select(position, "rule")).isEmpty():
-            return judged
+    candidates = materialize(candidates)
+    eligible = against(candidates.where("false"))
+    values = F.array(*(value.cast("string") for _, value in compared))
+    claims = well_formed(eligible).select(F.col(position).alias("row"), F.posexplode(values).alias("kind", "value"))
+    return against(eligible.join(_outbid(claims.dropna()).toDF(position), position, "left_anti"))
+
+
+def _outbid(claims: DataFrame) -> DataFrame:
+    """Each `row` that loses one of its claims (kind, value) to an earlier row which loses none.
+
+    In every pass, the rows that come first in all their claims win, those that share a claim with them
+    lose, and only the rest go on. So rows that collide with nobody are seen by the first pass alone.
+    """
+    claim, losers = ["kind", "value"], [claims.select("row").where("false")]
+
+    def undecided(current: DataFrame) -> DataFrame:
+        ranked = lookup(current, current.groupBy(claim).agg(F.min("row").alias("first")), claim)
+        behind = ranked.where("row > first").select("row", "first")
+        unsure = behind.select(F.col("row").alias("first"))
+        losers.append(materialize(lookup(behind, unsure, "first", "left_anti").select("row")))
+        return current.join(behind.join(losers[-1], "row", "left_anti"), "row", "left_semi")
+
+    iterate(claims, undecided, lambda current: current.isEmpty())
+    return union_all(losers)
 
 
 def compared_value(field: Field, dialect: Dialect) -> Column:

@@ -7,10 +7,11 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from tablewright.dialects import POSTGRES, Dialect
 from tablewright.functions.logic import any_of, first_that_applies
-from tablewright.functions.times import moment
+from tablewright.functions.times import moment, nearest_second
 from tablewright.operators.diffs import differs, pack
 from tablewright.operators.joins import first_per_key
 from tablewright.schema import STAMP_COLUMN, TableSpec
@@ -27,7 +28,7 @@ def sets(column: str) -> str:
 def update_rows(
     table: DataFrame, updates: DataFrame, spec: TableSpec, now: datetime, dialect: Dialect = POSTGRES
 ) -> DataFrame:
-    """The table after one update per key, with `changed` telling whether a value other than the stamp differs.
+    """The table after one update per key, telling which rows `matched`, and `changed` in more than the stamp.
 
     An update sets every declared column that `updates` has, to null too, unless its flag `sets(column)`
     is false. Unknown keys do nothing. The dialect decides which of the matched rows are stamped.
@@ -49,7 +50,7 @@ def update_rows(
         else:
             values[STAMP_COLUMN] = F.coalesce(F.when(matched, stamp), STAMP_COLUMN)
     joined = table.join(pack(updates, spec.key, "_update"), spec.key, "left")
-    return joined.withColumns({**values, "changed": changed}).drop("_update")
+    return joined.withColumns({**values, "matched": matched, "changed": changed}).drop("_update")
 
 
 def upsert(table: DataFrame, rows: DataFrame, spec: TableSpec, columns: Sequence[str], now: datetime) -> DataFrame:
@@ -100,3 +101,12 @@ def apply_hooks(rows: DataFrame, hooks: Iterable[Hook]) -> DataFrame:
     for column, expression in hooks:
         rows = rows.withColumn(column, expression)
     return rows
+
+
+def as_stored_by(rows: DataFrame, dialect: Dialect, unless: Column | None = None) -> DataFrame:
+    """The rows with their timestamps at the dialect's precision, except those for which `unless` holds."""
+    if not dialect.whole_seconds:
+        return rows
+    exempt = F.lit(False) if unless is None else unless
+    times = [field.name for field in rows.schema if isinstance(field.dataType, TimestampNTZType)]
+    return rows.withColumns({name: F.when(exempt, rows[name]).otherwise(nearest_second(rows[name])) for name in times})

@@ -52,7 +52,7 @@ def run_edits(
             own_updates = _with_stamps(own_updates, tables[spec.name], spec, now)
         last_stamp = F.max_by("new_updated_at", F.when(F.col("new_updated_at").isNotNull(), F.col("edit_seq")))
         folded = last_updates(own_updates, spec, last_stamp)
-        result[spec.name] = update_rows(result[spec.name], folded, spec, now, dialect).drop("changed")
+        result[spec.name] = update_rows(result[spec.name], folded, spec, now, dialect).drop("matched", "changed")
     return result
 
 
@@ -125,7 +125,7 @@ def fire_total_triggers(orders: DataFrame, lines: DataFrame, moves: DataFrame, n
         .groupBy("order_id")
         .agg(F.max_by("total_amount", "change_seq").alias("total_amount"))
     )
-    return update_rows(orders, totals, ORDERS, now).drop("changed")
+    return update_rows(orders, totals, ORDERS, now).drop("matched", "changed")
 
 
 def judge_stock_calls(changes: DataFrame, products: DataFrame) -> DataFrame:

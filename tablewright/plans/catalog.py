@@ -12,6 +12,7 @@ from tablewright.operators.constraints import conform, faulty, well_formed
 from tablewright.operators.diffs import pack
 from tablewright.operators.joins import latest_per_key
 from tablewright.operators.mutations import absent_rows, merged_row, new_or_altered, upsert
+from tablewright.plans.triggers import fire_triggers
 from tablewright.plans.violations import REJECTED_STAGED_ROWS
 from tablewright.shop import PRODUCTS
 from tablewright.sources.database import Database
@@ -47,6 +48,7 @@ def merge_catalog(database: Database, export: DataFrame, now: datetime) -> DataF
     """Update known products and insert new ones. Returns the merged table with each row's `action`."""
     products = database.read(PRODUCTS.name)
     merged = upsert(products, _latest_rows(export, now), PRODUCTS, CATALOG_COLUMNS, now)
+    merged = fire_triggers(database, PRODUCTS.name, merged, now, F.col("action") != "kept")
     rejected = faulty(conform(export, PRODUCTS, now, keep=[F.struct("*").alias("raw")])).select("raw.*", "rule")
     rejected = database.unrecorded(REJECTED_STAGED_ROWS, rejected, "staged_id")
     written = database.write_all({PRODUCTS.name: merged, REJECTED_STAGED_ROWS: rejected})
@@ -60,7 +62,8 @@ def merge_catalog(database: Database, export: DataFrame, now: datetime) -> DataF
 def append_absent_products(database: Database, export: DataFrame, now: datetime) -> DataFrame:
     """Append the first well-formed row of each product that is not stored. Returns those with their `staged_id`."""
     absent = absent_rows(database.read(PRODUCTS.name), converted_products(export, now), PRODUCTS.key, "staged_id")
-    written = database.write(PRODUCTS.name, absent.withColumn("updated_at", moment(now)))
+    stamped = absent.withColumn("updated_at", moment(now))
+    written = database.write(PRODUCTS.name, fire_triggers(database, PRODUCTS.name, stamped, now))
     database.publish(append={PRODUCTS.name: written})
     return written.read(database.spark)
 

@@ -7,7 +7,7 @@ and the quarantine. A rerun skips the logged rows, so nothing is ever inserted o
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Any
 
@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from tablewright.dialects import POSTGRES, Dialect
 from tablewright.functions.times import moment
 from tablewright.operators.constraints import conform, faulty, well_formed
+from tablewright.operators.diffs import pack
 from tablewright.operators.inserts import INSERTED_AT, judge_inserts
 from tablewright.operators.joins import lookup, union_all
+from tablewright.operators.mutations import as_stored_by
 from tablewright.operators.ordered import number_rows
 from tablewright.operators.totals import refresh_totals
 from tablewright.plans.numbering import highest_key, last_issued
+from tablewright.plans.triggers import fire_triggers
 from tablewright.plans.violations import OVERFLOWING_TOTALS, REJECTED_STAGED_ROWS, new_overflows, require_none
-from tablewright.schema import STAMP_COLUMN, TableSpec
+from tablewright.schema import STAMP_COLUMN, Tables, TableSpec
 from tablewright.session import side_by_side
 from tablewright.shop import ORDER_ITEMS, ORDERS
 from tablewright.sources.database import Contents, Database
@@ -42,11 +45,13 @@ class LoadRules:
     """How a load decides.
 
     By default tables are loaded parents first, and a staged row cannot refer to a key issued by the same
-    load, which its sender could not know. With `in_arrival_order`, a row sees exactly the rows inserted
-    before it. With `whole_batches`, one bad row fails all rows of its table in its batch.
+    load, which its sender could not know, unless it `sees_issued_keys`. With `in_arrival_order`, a row sees
+    exactly the rows inserted before it. With `whole_batches`, one bad row fails all rows of its table in its
+    batch. The dialect says how unique values compare, whether times are rounded and whether lines refresh totals.
     """
 
     dialect: Dialect = POSTGRES
+    sees_issued_keys: bool = False
     in_arrival_order: bool = False
     whole_batches: bool = False
 
@@ -56,6 +61,9 @@ class Load:
 
     By table name, `judged` has every row, converted and with its `rule`, and `inserted` has the accepted
     ones as they will be stored. Both also say where each row came from.
+
+    A caller that keeps track of the stored keys and unique values can pass those that the rows mention as
+    `known`. No table is read then, and new keys continue from the saved ones.
     """
 
     def __init__(
@@ -66,13 +74,15 @@ class Load:
         now: datetime,
         rules: LoadRules = LoadRules(),
         scratch: Scratch | None = None,
+        known: Tables | None = None,
     ):
-        self.database, self.specs, self.now, self.rules = database, specs, now, rules
+        self.database, self.specs, self.now, self.rules, self.known = database, specs, now, rules, known
         self.scratch = scratch or Scratch(database.spark)
         wanted = staged.where(F.col("table_name").isin([spec.name for spec in specs]))
         self.staged = database.unrecorded(LOAD_LOG, wanted, "staged_id")
         self.judged: dict[str, DataFrame] = {}
         self.inserted: dict[str, DataFrame] = {}
+        self.refreshed: DataFrame | None = None
         self.last_keys: dict[str, int] = {}
 
         waiting = list(specs)
@@ -93,29 +103,56 @@ class Load:
         rules = union_all(faulty(rows).select("staged_id", "rule") for rows in self.judged.values())
         return self.staged.join(rules, "staged_id")
 
+    def stored(self, spec: TableSpec) -> DataFrame:
+        return self.known[spec.name] if self.known else self.database.read(spec.name)
+
     def table_after(self, spec: TableSpec) -> DataFrame:
-        new_rows = self.inserted[spec.name].select(spec.columns)
-        return self.database.read(spec.name).unionByName(new_rows, allowMissingColumns=True)
+        new_rows = [self.inserted[spec.name].drop(*_ORIGIN)] if spec in self.specs else []
+        return union_all([self.database.read(spec.name), *new_rows], fill_missing=True)
+
+    def commit(self, values: Mapping[str, Any] | None = None) -> None:
+        """Publish the load with all that the dialect's triggers do.
+
+        If it maintains totals, `refreshed` then has the orders that gained a line, with `overflow` where the
+        new total did not fit. Only those orders are written.
+        """
+        database = self.database
+        if not (self.rules.dialect.maintains_totals and ORDER_ITEMS in self.specs):
+            return self.publish(values=values)
+        gaining, orders = well_formed(self.judged[ORDER_ITEMS.name]), self.table_after(ORDERS)
+        lines = union_all([database.read(ORDER_ITEMS.name), gaining], fill_missing=True)
+        affected = orders.join(gaining.select(ORDERS.key).distinct(), ORDERS.key, "left_semi")
+        refreshed = refresh_totals(affected, lines, gaining, self.now)
+        refreshed = fire_triggers(database, ORDERS.name, refreshed, self.now, ~F.col("overflow"))
+        self.refreshed = self.scratch.keep(refreshed)
+        self.publish(
+            append={OVERFLOWING_TOTALS: new_overflows(database, self.refreshed)},
+            patch={ORDERS.name: pack(self.refreshed.select(orders.columns), ORDERS.key, "new")},
+            values=values,
+        )
 
     def publish(
-        self, replace: Contents | None = None, append: Contents | None = None, values: Mapping[str, Any] | None = None
+        self,
+        replace: Contents | None = None,
+        append: Contents | None = None,
+        patch: Contents | None = None,
+        values: Mapping[str, Any] | None = None,
     ) -> None:
         """Publish the new rows, log, quarantine and last keys, together with whatever else is given."""
-        replace = replace or {}
-        new_rows = {spec.name: self.inserted[spec.name].select(spec.columns) for spec in self.specs}
-        new_rows = {name: rows for name, rows in new_rows.items() if name not in replace}
-        self.database.publish(
-            replace=replace,
-            append={**new_rows, LOAD_LOG: self.log, REJECTED_STAGED_ROWS: self.rejected, **(append or {})},
-            values={**self.last_keys, **(values or {})},
-        )
+        new_rows = {name: rows for name, rows in self.inserted.items() if name not in (replace or {})}
+        appended = {**new_rows, LOAD_LOG: self.log, REJECTED_STAGED_ROWS: self.rejected, **(append or {})}
+        unwritten = {name: rows for name, rows in appended.items() if isinstance(rows, DataFrame)}
+        written = self.database.write_all(unwritten)
+        self.database.publish(replace, appended | written, patch, {**self.last_keys, **(values or {})})
+        self.inserted |= {name: written[name].read(self.database.spark) for name in new_rows}
 
     def _parents_loaded_first(self, spec: TableSpec) -> list[TableSpec]:
         parents = [link.parent for link in spec.foreign_keys if link.parent in self.specs]
-        return [parent for parent in parents if self.rules.in_arrival_order or not parent.issues_keys]
+        sees_all = self.rules.in_arrival_order or self.rules.sees_issued_keys
+        return [parent for parent in parents if sees_all or not parent.issues_keys]
 
     def _decide(self, spec: TableSpec) -> None:
-        tables = self.database.read_all([spec.name, *(link.parent.name for link in spec.foreign_keys)])
+        tables = {table.name: self.stored(table) for table in (spec, *(link.parent for link in spec.foreign_keys))}
         for parent in self._parents_loaded_first(spec):
             arrival = [F.col("staged_id").alias(INSERTED_AT)] if self.rules.in_arrival_order else []
             new_keys = self.inserted[parent.name].select(parent.key, *arrival)
@@ -128,10 +165,12 @@ class Load:
 
         inserted = well_formed(judged)
         if spec.issues_keys:
-            inserted, last_key = number_rows(inserted, ["staged_id"], spec.key, highest_key(self.database, spec))
-            self.last_keys[last_issued(spec.key)] = last_key
+            saved = last_issued(spec.key)
+            last_key = self.database.value(saved) if self.known else highest_key(self.database, spec)
+            inserted, self.last_keys[saved] = number_rows(inserted, ["staged_id"], spec.key, last_key)
         if spec.stamped:
             inserted = inserted.withColumn(STAMP_COLUMN, moment(self.now, spec[STAMP_COLUMN].type))
+        inserted = fire_triggers(self.database, spec.name, as_stored_by(inserted, self.rules.dialect), self.now)
         self.judged[spec.name], self.inserted[spec.name] = judged, inserted
 
 
@@ -148,14 +187,14 @@ def load_staged(
     rules: LoadRules = LoadRules(),
     strict: bool = False,
 ) -> Load:
-    """Load the staged rows of these tables, leaving stored rows as they are.
+    """Load the staged rows of these tables. No stored row changes, except totals that the dialect maintains.
 
     With `strict`, a single rejected row raises `ConstraintViolation` and nothing is loaded.
     """
     load = Load(database, staged, specs, now, rules)
     if strict:
         require_none(load.rejected, "some staged rows break a rule")
-    load.publish()
+    load.commit()
     return load
 
 
@@ -164,15 +203,7 @@ def load_lines_with_totals(database: Database, staged: DataFrame, now: datetime)
 
     Returns those orders with `lines_added`, `first_item_id`, and `overflow` where the total did not fit.
     """
-    load = Load(database, staged, [ORDER_ITEMS], now)
-    new_lines, stored = load.inserted[ORDER_ITEMS.name], database.read(ORDERS.name)
-    written = database.write(ORDERS.name, refresh_totals(stored, load.table_after(ORDER_ITEMS), new_lines, now))
-    orders = written.read(database.spark)
-    load.publish(
-        replace={ORDERS.name: written.only(stored.columns)},
-        append={OVERFLOWING_TOTALS: new_overflows(database, orders)},
-    )
-    gains = new_lines.groupBy("order_id").agg(
-        F.count("*").alias("lines_added"), F.min("order_item_id").alias("first_item_id")
-    )
-    return gains.join(orders.drop("fresh_total"), "order_id")
+    load = load_staged(database, staged, [ORDER_ITEMS], now, LoadRules(replace(POSTGRES, maintains_totals=True)))
+    gains = load.inserted[ORDER_ITEMS.name].groupBy("order_id")
+    gains = gains.agg(F.count("*").alias("lines_added"), F.min("order_item_id").alias("first_item_id"))
+    return gains.join(load.refreshed.drop("fresh_total"), "order_id")

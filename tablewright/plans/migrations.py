@@ -4,24 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
 from tablewright.dialects import MYSQL, Dialect
-from tablewright.functions.json_values import UNCHECKED_TEXT_SETTINGS, parse_whole_json
-from tablewright.functions.times import moment, nearest_second, utc_wall_clock
+from tablewright.functions.json_values import UNCHECKED_TEXT_SETTINGS, parse_json_column
+from tablewright.functions.times import moment, utc_wall_clock
 from tablewright.operators.cascades import REMOVED_AT, mark_removals
 from tablewright.operators.constraints import conform, faulty, well_formed
 from tablewright.operators.duplicates import duplicates_of
 from tablewright.operators.inserts import compared_value, judge_inserts
 from tablewright.operators.joins import lookup
-from tablewright.operators.mutations import Hook, apply_hooks
+from tablewright.operators.mutations import Hook, apply_hooks, as_stored_by
 from tablewright.plans.numbering import last_keys
+from tablewright.plans.triggers import apply_triggers, fire_triggers, triggers_of
 from tablewright.plans.violations import REJECTED_PROFILES, REJECTED_USERS, held_back
-from tablewright.session import temporary_settings
+from tablewright.session import session_with
 from tablewright.shop import CUSTOMERS, ORDERS, SHOP, SHORT_USERS, USERS
 from tablewright.sources.database import Database
 from tablewright.sources.scratch import Scratch, materialize
@@ -34,37 +35,59 @@ DUPLICATE_CUSTOMERS = "duplicate_customers"
 
 @dataclass(frozen=True)
 class NewColumn:
-    """A column to add. Existing rows get the value of `backfill`, or null."""
+    """A column to add. Existing rows get the value of `backfill`, or null.
+
+    A `trigger`, as `plans.triggers` describes, fills them instead, and every row that is written later.
+    """
 
     name: str
     type: str
     backfill: Column | None = None
+    trigger: str | None = None
+
+
+class Widened(NamedTuple):
+    """A table's `rows` with the `added` columns, and the database `values` that install their triggers."""
+
+    added: list[str]
+    rows: DataFrame
+    values: dict[str, dict[str, str]]
 
 
-def add_columns(database: Database, table: str, columns: Sequence[NewColumn]) -> list[str]:
-    """Add those of the columns that the table lacks, and return their names."""
+def widen(database: Database, table: str, columns: Sequence[NewColumn], now: datetime) -> Widened:
+    """Work out the adding of those of the columns that the table lacks. Nothing is written."""
     rows = database.read(table)
     present = {name.lower() for name in rows.columns}
     absent = [column for column in columns if column.name.lower() not in present]
-    if absent:
-        rewrite_rows(database, table, [(column.name, F.lit(column.backfill).cast(column.type)) for column in absent])
-    return [column.name for column in absent]
+    triggers = {column.name: f"CAST({column.trigger} AS {column.type})" for column in absent if column.trigger}
+    rows = apply_hooks(rows, [(column.name, F.lit(column.backfill).cast(column.type)) for column in absent])
+    values = {triggers_of(table): database.value(triggers_of(table), {}) | triggers}
+    return Widened([column.name for column in absent], apply_triggers(triggers, rows, now), values)
 
 
-def rewrite_rows(database: Database, table: str, hooks: Sequence[Hook]) -> None:
+def add_columns(database: Database, table: str, columns: Sequence[NewColumn], now: datetime | None = None) -> list[str]:
+    """Add those of the columns that the table lacks, and return their names. `SchemaChangeset` also records it."""
+    widened = widen(database, table, columns, now or datetime.now(timezone.utc))
+    if widened.added:
+        database.publish(replace={table: widened.rows}, values=widened.values)
+    return widened.added
+
+
+def rewrite_rows(database: Database, table: str, hooks: Sequence[Hook], now: datetime | None = None) -> None:
     """Pass every row of a table through the hooks, in order, and store the result."""
-    database.publish(replace={table: apply_hooks(database.read(table), hooks)})
+    rows = apply_hooks(database.read(table), hooks)
+    database.publish(replace={table: fire_triggers(database, table, rows, now or datetime.now(timezone.utc))})
 
 
 def convert_profiles(database: Database) -> None:
     """Turn the users' `profile` from text into a JSON value. Invalid texts become null and are quarantined."""
-    users = database.read(USERS.name)
-    if dict(users.dtypes)["profile"] == "variant":
+    parsing = Database(session_with(database.spark, UNCHECKED_TEXT_SETTINGS), database.root, database.version)
+    users = parsing.read(USERS.name)
+    if dict(users.dtypes)["profile"] != "string":
         return
-    with temporary_settings(database.spark, UNCHECKED_TEXT_SETTINGS):
-        parsed = users.withColumns({"profile": parse_whole_json(F.col("profile")), "profile_text": F.col("profile")})
-        parsed = parsed.withColumn("profile_text", F.when(F.col("profile").isNull(), F.col("profile_text")))
-        written = database.write(USERS.name, parsed)
+    parsed = parse_json_column(users.withColumnRenamed("profile", "profile_text"), "profile_text", "profile")
+    invalid_text = F.when(F.col("profile").isNull(), F.col("profile_text"))
+    written = parsing.write(USERS.name, parsed.withColumn("profile_text", invalid_text))
     database.publish(
         replace={USERS.name: written.only(users.columns)},
         append={REJECTED_PROFILES: written.only(["user_id", "profile_text"]).read(database.spark).dropna()},
@@ -103,6 +126,7 @@ def merge_customers(database: Database, now: datetime, dialect: Dialect = MYSQL)
             "updated_at": F.when(moves, moment(now)).otherwise(F.col("updated_at")),
         }
     )
+    moved = fire_triggers(database, ORDERS.name, moved, now, moves)
     kept = customers.join(mapping.read(spark), "customer_id", "left_anti")
     written = database.write_all({ORDERS.name: moved.drop("kept_customer_id"), CUSTOMERS.name: kept})
     database.publish(
@@ -113,15 +137,6 @@ def merge_customers(database: Database, now: datetime, dialect: Dialect = MYSQL)
     return written[ORDERS.name].read(spark).where(F.col("old_customer_id").isNotNull())
 
 
-def as_stored_by(rows: DataFrame, dialect: Dialect, unless: Column | None = None) -> DataFrame:
-    """The rows with their timestamps at the dialect's precision, except those for which `unless` holds."""
-    if not dialect.whole_seconds:
-        return rows
-    exempt = F.lit(False) if unless is None else unless
-    times = [field.name for field in rows.schema if isinstance(field.dataType, TimestampNTZType)]
-    return rows.withColumns({name: F.when(exempt, rows[name]).otherwise(nearest_second(rows[name])) for name in times})
-
-
 def port_to_dialect(database: Database, dialect: Dialect) -> None:
     """Bring the four tables into the form in which another platform can hold them.
 

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from tablewright.dialects import Dialect
 from tablewright.operators.cascades import mark_orphans
 from tablewright.operators.constraints import faulty, well_formed
+from tablewright.operators.line_changes import OPS, of_op
+from tablewright.operators.mutations import as_stored_by
 from tablewright.operators.statements import (
     fire_total_triggers,
     judge_line_changes,
@@ -35,7 +37,7 @@ from tablewright.operators.statements import (
 from tablewright.operators.stock import adjust_stock
 from tablewright.plans.deploy import validate
 from tablewright.plans.loading import Load, LoadRules
-from tablewright.plans.migrations import as_stored_by, duplicate_customers
+from tablewright.plans.migrations import duplicate_customers
 from tablewright.plans.numbering import highest_of, last_issued
 from tablewright.plans.violations import REJECTED_EDITS, REJECTED_LINE_CHANGES, REJECTED_STOCK_CHANGES, held_back
 from tablewright.schema import Tables
@@ -76,7 +78,7 @@ class Replay:
         held = {name: folder.only(self.stored[name].columns) for name, folder in orphans.items()}
         held[CUSTOMERS.name] = customers.join(duplicates, CUSTOMERS.key, "left_semi")
         # The keys in the line feed were issued already, so loaded lines must get higher ones.
-        last_line = highest_of(ORDER_ITEMS.key, self.stored[ORDER_ITEMS.name], self.line_changes)
+        last_line = highest_of(ORDER_ITEMS.key, self.stored[ORDER_ITEMS.name], of_op(self.line_changes, *OPS))
         self.database.publish(
             replace={name: folder.only(self.stored[name].columns) for name, folder in admitted.items()},
             append={held_back(name): rows for name, rows in held.items()},

@@ -6,9 +6,12 @@ nothing more. `Database.compact` writes the resulting table out in full.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 
 from tablewright.operators.diffs import invert
+from tablewright.plans.triggers import fire_triggers_on_diff, triggers_of
 from tablewright.sources.database import Database
 
 
@@ -17,9 +20,17 @@ def save_diff(database: Database, name: str, diff: DataFrame) -> None:
     database.publish(replace={name: diff})
 
 
-def apply_saved_diff(database: Database, name: str, table: str) -> None:
-    database.publish(patch={table: database.folder(name)})
+def apply_saved_diff(database: Database, name: str, table: str, now: datetime | None = None) -> None:
+    """Without triggers on the table, the saved files serve as they are."""
+    if database.value(triggers_of(table)):
+        _patch(database, table, database.read(name), now)
+    else:
+        database.publish(patch={table: database.folder(name)})
+
+
+def revert_saved_diff(database: Database, name: str, table: str, now: datetime | None = None) -> None:
+    _patch(database, table, invert(database.read(name)), now)
 
 
-def revert_saved_diff(database: Database, name: str, table: str) -> None:
-    database.publish(patch={table: invert(database.read(name))})
+def _patch(database: Database, table: str, diff: DataFrame, now: datetime | None) -> None:
+    database.publish(patch={table: fire_triggers_on_diff(database, table, diff, now or datetime.now(timezone.utc))})

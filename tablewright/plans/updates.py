@@ -16,8 +16,9 @@ from tablewright.operators.joins import lookup
 from tablewright.operators.line_changes import line_diff, orders_of
 from tablewright.operators.mutations import update_rows
 from tablewright.operators.stock import adjust_stock, counted_changes
-from tablewright.operators.totals import refresh_totals, repair_totals
+from tablewright.operators.totals import refresh_totals, repair_totals, storable_fresh_total
 from tablewright.plans.numbering import highest_key, last_issued
+from tablewright.plans.triggers import fire_triggers, fire_triggers_on_diff
 from tablewright.plans.violations import OVERFLOWING_TOTALS, REJECTED_EDITS, REJECTED_STOCK_CHANGES, new_overflows
 from tablewright.schema import TableSpec
 from tablewright.shop import ORDER_ITEMS, ORDERS, PRODUCTS
@@ -36,6 +37,7 @@ def update_table(
     table = database.read(spec.name)
     rejected = database.unrecorded(REJECTED_EDITS, faulty(checked).select(*edits.columns, "rule"), "edit_seq")
     updated = update_rows(table, last_updates(well_formed(checked), spec), spec, now, dialect)
+    updated = fire_triggers(database, spec.name, updated, now, F.col("matched")).drop("matched")
     written = database.write_all({spec.name: updated, REJECTED_EDITS: rejected})
     database.publish(
         replace={spec.name: written[spec.name].only(table.columns)}, append={REJECTED_EDITS: written[REJECTED_EDITS]}
@@ -47,9 +49,10 @@ def apply_line_changes(database: Database, changes: DataFrame, now: datetime) ->
     """Merge captured changes into the lines, and refresh every order that held or holds a changed line."""
     spark, lines, orders = database.spark, database.read(ORDER_ITEMS.name), database.read(ORDERS.name)
     with Scratch(spark) as scratch:
-        diff = scratch.keep(line_diff(lines, changes))
+        diff = scratch.keep(fire_triggers_on_diff(database, ORDER_ITEMS.name, line_diff(lines, changes), now))
         merged = database.write(ORDER_ITEMS.name, apply_diff(lines, diff, ORDER_ITEMS.key))
         refreshed = refresh_totals(orders, merged.read(spark), orders_of(diff, "old", "new"), now)
+        refreshed = fire_triggers(database, ORDERS.name, refreshed, now, storable_fresh_total().isNotNull())
         written = database.write(ORDERS.name, refreshed)
         database.publish(
             replace={ORDER_ITEMS.name: merged, ORDERS.name: written.only(orders.columns)},
@@ -65,9 +68,10 @@ def apply_stock_changes(database: Database, changes: DataFrame, now: datetime) -
     """
     products = database.read(PRODUCTS.name)
     unseen = database.unrecorded(SEEN_STOCK_CHANGES, changes, "change_id")
+    moved = adjust_stock(products, counted_changes(unseen), now)
     written = database.write_all(
         {
-            PRODUCTS.name: adjust_stock(products, counted_changes(unseen), now),
+            PRODUCTS.name: fire_triggers(database, PRODUCTS.name, moved, now, F.col("outcome") == "adjusted"),
             SEEN_STOCK_CHANGES: unseen.select("change_id").distinct(),
         }
     )
@@ -89,9 +93,10 @@ def repair_stored_totals(database: Database, now: datetime, save_as: str = TOTAL
     that finds nothing to repair leaves that diff alone.
     """
     orders = database.read(ORDERS.name)
-    written = database.write(ORDERS.name, repair_totals(orders, database.read(ORDER_ITEMS.name), now))
+    checked, is_repaired = repair_totals(orders, database.read(ORDER_ITEMS.name), now), F.col("outcome") == "repaired"
+    written = database.write(ORDERS.name, fire_triggers(database, ORDERS.name, checked, now, is_repaired))
     result = written.read(database.spark)
-    repaired = result.where(F.col("outcome") == "repaired").select(orders.columns)
+    repaired = result.where(is_repaired).select(orders.columns)
     if not repaired.isEmpty():
         diff = pack(orders, ORDERS.key, "old").join(pack(repaired, ORDERS.key, "new"), ORDERS.key)
         database.publish(replace={ORDERS.name: written.only(orders.columns), save_as: diff})

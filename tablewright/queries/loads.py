@@ -7,9 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.dialects import MYSQL
 from tablewright.functions.money import exact_amount, line_amount
 from tablewright.functions.times import moment
 from tablewright.operators.constraints import faulty
+from tablewright.operators.joins import union_all
+from tablewright.operators.line_changes import OPS, of_op
 from tablewright.plans.loading import BATCH_FAILED, Load, LoadRules, load_lines_with_totals, load_staged
 from tablewright.plans.numbering import highest_key, issue_numbers
 from tablewright.queries import AS_OF
@@ -38,7 +41,7 @@ judged_orders AS (
                     AS fault
           FROM typed_orders))"""
 
-_LOADABLE_LINE = """rule IS NULL AND order_id IN (SELECT order_id FROM shop_orders)
+LOADABLE_LINE = """rule IS NULL AND order_id IN (SELECT order_id FROM shop_orders)
     AND product_id IN (SELECT product_id FROM shop_products)"""
 
 
@@ -86,7 +89,7 @@ WITH {sql.TYPED_LINES},
 new_lines AS (
     SELECT (SELECT coalesce(max(order_item_id), 0) FROM shop_order_items) + row_number() OVER (ORDER BY staged_id)
            AS order_item_id, *
-    FROM typed_lines WHERE {_LOADABLE_LINE}),
+    FROM typed_lines WHERE {LOADABLE_LINE}),
 all_lines AS (SELECT {sql.LINE_COLUMNS} FROM shop_order_items UNION ALL SELECT {sql.LINE_COLUMNS} FROM new_lines),
 gains AS (SELECT order_id, count(*) AS lines_added, min(order_item_id) AS first_item_id FROM new_lines GROUP BY ALL)
 SELECT gains.*, coalesce(fresh, s.total_amount) AS total_amount,
@@ -124,6 +127,66 @@ SELECT table_name, source_dialect, outcome, count(*) AS row_count, min(staged_id
 FROM staged_rows JOIN outcomes USING (staged_id) GROUP BY ALL"""
 
 
+def load_with_total_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all four tables as MySQL would: with lenient emails, whole seconds, and totals that follow the lines.
+
+    One row per inserted row and per stored order that gains a line, with its values as they are stored.
+    """
+    data = ShopData(spark, data_dir)
+    database = data.working_copy(*(spec.name for spec in SHOP))
+    load = load_staged(database, data["staged_rows"], SHOP, AS_OF, LoadRules(MYSQL, sees_issued_keys=True))
+    new_orders = load.inserted[ORDERS.name].select("order_id", "staged_id")
+    orders = new_orders.join(load.refreshed.select("order_id"), "order_id", "full")
+    written = {**load.inserted, ORDERS.name: orders.join(database.read(ORDERS.name), "order_id")}
+    named = [
+        written[spec.name].withColumns({"table_name": F.lit(spec.name), "row_key": F.col(spec.key)}) for spec in SHOP
+    ]
+    return union_all(named, fill_missing=True).select(
+        "table_name", "row_key", "staged_id", "order_date", "total_amount", "created_at", "updated_at"
+    )
+
+
+LOAD_WITH_TOTAL_TRIGGERS_SQL = f"""
+WITH {sql.TYPED_CUSTOMERS}, {sql.TYPED_PRODUCTS}, {sql.TYPED_ORDERS}, {sql.TYPED_LINES},
+new_customers AS (
+    SELECT (SELECT coalesce(max(customer_id), 0) FROM shop_customers) + row_number() OVER (ORDER BY staged_id) AS id,
+           staged_id
+    FROM (SELECT min(staged_id) AS staged_id FROM typed_customers
+          WHERE rule IS NULL AND {sql.lenient("email")} NOT IN (SELECT {sql.lenient("email")} FROM shop_customers)
+          GROUP BY {sql.lenient("email")})),
+new_products AS (
+    SELECT product_id AS id, min(staged_id) AS staged_id FROM typed_products ANTI JOIN shop_products USING (product_id)
+    WHERE rule IS NULL GROUP BY product_id),
+new_orders AS (
+    SELECT DISTINCT ON (order_id) order_id, staged_id, order_date, total_amount
+    FROM typed_orders ANTI JOIN shop_orders USING (order_id)
+    WHERE rule IS NULL AND customer_id IN (SELECT customer_id FROM shop_customers UNION SELECT id FROM new_customers)
+    ORDER BY order_id, staged_id),
+new_lines AS (
+    SELECT (SELECT coalesce(max(order_item_id), 0) FROM shop_order_items) + row_number() OVER (ORDER BY staged_id)
+           AS id, *
+    FROM typed_lines
+    WHERE rule IS NULL AND order_id IN (SELECT order_id FROM shop_orders UNION SELECT order_id FROM new_orders)
+      AND product_id IN (SELECT product_id FROM shop_products UNION SELECT id FROM new_products)),
+all_lines AS (FROM shop_order_items UNION ALL BY NAME FROM new_lines),
+totals AS (
+    SELECT order_id, {sql.fitting_line_sum("all_lines")} AS total FROM (SELECT DISTINCT order_id FROM new_lines) o),
+inserted(table_name, row_key, staged_id, order_date, total_amount) AS (
+    SELECT 'orders', order_id, staged_id, order_date, coalesce(total, total_amount)
+    FROM new_orders LEFT JOIN totals USING (order_id)
+    UNION ALL SELECT 'customers', id, staged_id, NULL, NULL FROM new_customers
+    UNION ALL SELECT 'products', id, staged_id, NULL, NULL FROM new_products
+    UNION ALL SELECT 'order_items', id, staged_id, NULL, NULL FROM new_lines)
+SELECT i.table_name, row_key, staged_id, date_trunc('second', i.order_date + INTERVAL 500 MILLISECOND) AS order_date,
+       i.total_amount, date_trunc('second', {sql.timestamp("s.created_at")} + INTERVAL 500 MILLISECOND) AS created_at,
+       if(i.table_name = 'order_items', NULL, {sql.NOW}) AS updated_at
+FROM inserted i JOIN staged_rows s USING (staged_id)
+UNION ALL
+SELECT 'orders', order_id, NULL, order_date, coalesce(total, total_amount), created_at,
+       if(total IS NULL, updated_at, {sql.NOW})
+FROM shop_orders JOIN totals USING (order_id)"""
+
+
 def load_batches_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert staged lines batch by batch like SQL statements, where one bad row fails all. One row per batch."""
     data = ShopData(spark, data_dir)
@@ -147,20 +210,22 @@ LOAD_BATCHES_ALL_OR_NOTHING_SQL = f"""
 WITH {sql.TYPED_LINES}
 SELECT batch_id, count(*) AS row_count, count(*) FILTER (bad) AS bad_rows, min(staged_id) FILTER (bad) AS first_bad_id,
        NOT bool_or(bad) AS committed, if(bool_or(bad), 0, sum(quantity * unit_price::DECIMAL(28,2))) AS amount_inserted
-FROM (SELECT *, ({_LOADABLE_LINE}) IS NOT TRUE AS bad FROM typed_lines) GROUP BY batch_id"""
+FROM (SELECT *, ({LOADABLE_LINE}) IS NOT TRUE AS bad FROM typed_lines) GROUP BY batch_id"""
 
 
 def assign_identity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the staged lines dense keys that continue after every key ever issued, deleted lines included."""
     data = ShopData(spark, data_dir)
     database = data.working_copy("order_items")
-    identity = NumberSequence(ORDER_ITEMS.key, start=highest_key(database, ORDER_ITEMS, data["line_changes"]) + 1)
+    last_key = highest_key(database, ORDER_ITEMS, of_op(data["line_changes"], *OPS))
+    identity = NumberSequence(ORDER_ITEMS.key, start=last_key + 1)
     rows = data.staged(ORDER_ITEMS).select("staged_id")
     return issue_numbers(database, identity, rows, "staged_id", ["staged_id"]).drop("run_no")
 
 
 ASSIGN_IDENTITY_KEYS_SQL = f"""
-WITH issued AS (SELECT order_item_id FROM shop_order_items UNION ALL SELECT order_item_id FROM order_item_changes)
+WITH {sql.LINE_CHANGES},
+issued AS (SELECT order_item_id FROM shop_order_items UNION ALL SELECT order_item_id FROM changes)
 SELECT staged_id,
        (SELECT coalesce(max(order_item_id), 0) FROM issued) + row_number() OVER (ORDER BY staged_id) AS order_item_id
 FROM {sql.staged("order_items")}"""

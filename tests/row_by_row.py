@@ -151,9 +151,10 @@ class Replay:
     def __init__(self, data: dict[str, list[dict]], dialect: Dialect):
         self.dialect = dialect
         self.state: State = {name: {} for name in SPECS}
+        known_changes = [row for row in data["line_changes"] if row["op"] in ("insert", "update", "delete")]
         self.last_key = {
             "customers": max((row["customer_id"] for row in data["customers"]), default=0),
-            "order_items": max((row["order_item_id"] for row in data["order_items"] + data["line_changes"]), default=0),
+            "order_items": max((row["order_item_id"] for row in data["order_items"] + known_changes), default=0),
         }
         for table, rows in stored_state(data).items():
             for key, row in sorted(rows.items()):

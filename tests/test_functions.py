@@ -3,6 +3,7 @@ from __future__ import annotations
 import json
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
+from random import Random
 
 import pytest
 from hypothesis import example, given
@@ -105,6 +106,8 @@ PROFILES = [
     *('{"\\u006cocale": "a\\n\\u00e9", "b": 1}', '{"a": 1, "\\u0061": 2}', '{"a": {"locale": "sv"}}', '{"": null}'),
     *('[{"locale": "sv"}]', '{"locale": ["sv"]}', '{"locale": ""}', '"{\\"locale\\": \\"sv\\"}"'),
     *('{"\\ud800": 1, "\\ud801": 2}', "[" * 200 + "]" * 200),
+    *(f'{{"a": {value}, "locale": "s\\u0076", "a": 0}}' for value in ("[" * 1500 + "]" * 1500, "7" * 1001, "1e999")),
+    *(f' {{"{"n" * 50_001}": {{"locale": "de"}}, "locale": "sv"}}', "7" * 1001, "[" * 1500 + "]" * 1499, "[1e5,]"),
     *("{} x", "1 2", "1,2", "1]", "1}", '1,"a":2', "[1", '{"a":1', "[1,]", '{"a":1,}', "{'a': 1}", "{a: 1}"),
     *("NaN", "Infinity", "01", "+1", "1.", ".5", "True", "nul", "/**/1", '"a\tb"', '"\\x"', "\f1"),
 ]
@@ -126,7 +129,10 @@ def described(profile: str | None) -> tuple:
 
 
 def test_profiles_are_judged_like_a_strict_json_parser(spark, tmp_path, sample_dir):
-    profiles = PROFILES + [user["profile"] for user in read_data_folder(sample_dir)["users"]]
+    random, tokens = Random(0), [*"{}[]:, ", '"a"', '"locale"', '"locale":', "1e1", "-0.5", "null"]
+    jumbled = ["".join(random.choices(tokens, k=random.randrange(1, 6))) for _ in range(3000)]
+    profiles = PROFILES + [form % text for text in jumbled for form in ("%s", "[1e1,%s]", '{"e":1e1,%s}')]
+    profiles += [user["profile"] for user in read_data_folder(sample_dir)["users"]]
     folder = write_data_folder(tmp_path, users=[{"user_id": key, "profile": text} for key, text in enumerate(profiles)])
     found = by_key(migrate_user_profiles(spark, folder), "user_id", "profile_type", "member_count", "locale")
     assert {profiles[key]: result for key, result in found.items()} == {text: described(text) for text in profiles}

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright import MYSQL, POSTGRES, Database
+from tablewright.functions.json_values import json_text
+from tablewright.operators import inserts
 from tablewright.operators.constraints import conform
 from tablewright.operators.inserts import judge_inserts
 from tablewright.operators.mutations import update_rows
@@ -36,33 +41,24 @@ from tablewright.shop import (
     ORDERS,
     PRODUCTS,
     SHOP,
-    STAGED_ROWS_SCHEMA,
     STOCK_CHANGES_SCHEMA,
     USERS,
 )
 from tests.row_by_row import compared
-from tests.support import NOW, THEN, bag, by_key, frame, read_data_folder, records, tiny_shop, values
-
-
-@pytest.fixture
-def shop(spark, database) -> Database:
-    database.publish(replace=tiny_shop(spark))
-    return database
-
-
-def staged(spark, *rows: dict):
-    common = {"batch_id": 1, "source_dialect": "postgres", "created_at": "DEFAULT"}
-    return frame(spark, STAGED_ROWS_SCHEMA, [common | row | {"staged_id": key} for key, row in enumerate(rows, 1)])
-
-
-def customer(email: str | None) -> dict:
-    """The person is made up for the test."""
-    return {"table_name": "customers", "first_name": "Di", "last_name": "Dahl", "email": email}
-
-
-def line(order_id: int, quantity: str = "3", unit_price: str = "5.00", batch_id: int = 1) -> dict:
-    cells = {"quantity": quantity, "unit_price": unit_price}
-    return {"table_name": "order_items", "batch_id": batch_id, "order_id": order_id, "product_id": 10} | cells
+from tests.support import (
+    NOW,
+    THEN,
+    bag,
+    by_key,
+    customer,
+    frame,
+    line,
+    read_data_folder,
+    records,
+    staged,
+    tiny_shop,
+    values,
+)
 
 
 def keys(spark, spec, *wanted):
@@ -146,6 +142,38 @@ def test_a_row_rejected_for_one_unique_column_frees_its_other_values(spark):
     assert values(judged.where("rule IS NULL"), "place") == [1, 3, 5, 7]
 
 
+def test_only_contested_rows_are_judged_again_and_earlier_passes_are_released(spark, monkeypatch):
+    sizes, files, iterate = [], [], inserts.iterate
+
+    def watch(current):
+        sizes.append(current.count())
+        files.append(Path(urlparse(current.inputFiles()[0]).path))
+        return not sizes[-1]
+
+    monkeypatch.setattr(inserts, "iterate", lambda rows, step, done: iterate(rows, step, watch))
+    # The first twenty share a name and an email by turns, and the others share nothing.
+    users = spark.range(100_020).selectExpr(
+        "id",
+        "string(if(id < 20, id DIV 2, id)) AS username",
+        "string(if(id < 20, (id + 1) DIV 2, id)) AS email",
+        "string(NULL) AS rule",
+    )
+    assert values(judge_inserts(users, USERS, {}, "id").where("rule = 'unique'"), "id") == list(range(1, 20, 2))
+    assert sizes[0] == 2 * 100_020 and max(sizes[1:]) < 2 * 20
+    assert not any(file.exists() for file in files[:-1])
+
+
+def test_a_mysql_load_rounds_new_times_and_refreshes_stored_and_new_orders(spark, shop):
+    order = {"table_name": "orders", "order_id": 103, "customer_id": 4, "total_amount": "1", "status": "DEFAULT"}
+    order["order_date"] = "2024-01-02 03:04:05.5"
+    rows = staged(spark, customer("di@example.com"), order, line(103), line(102, quantity="1"))
+    rules = LoadRules(MYSQL, sees_issued_keys=True)
+    load_staged(shop, rows, SHOP, NOW, rules)
+    assert totals(shop) == {100: (Decimal("29.97"), THEN), 101: (Decimal("7.50"), THEN), 102: (5, NOW), 103: (15, NOW)}
+    assert values(shop.read("orders"), "order_date")[-1] == datetime(2024, 1, 2, 3, 4, 6)
+    assert_rerun_changes_nothing(shop, lambda database: load_staged(database, rows, SHOP, NOW, rules))
+
+
 @pytest.mark.parametrize("dialect, stamp_of_unchanged", [(POSTGRES, NOW), (MYSQL, THEN)])
 def test_dialects_differ_in_stamping_an_update_that_changes_nothing(spark, dialect, stamp_of_unchanged):
     updates = frame(spark, "customer_id bigint, phone string", [(2, "555-2"), (3, None), (9, "555-9")])
@@ -264,14 +292,18 @@ def test_later_jobs_keep_the_values_of_an_added_column(spark, shop):
 
 
 def test_profiles_become_json_and_invalid_ones_keep_their_text(spark, database):
-    profiles = {1: '{"a": 1, "a": 2}', 2: "{a}"}
+    beyond_a_variant = ["1234567890" * 4 + "1", '{"a":1e999}', "[1e-400]", r'{"\ud800":1,"\ud801":2}']
+    beyond_a_variant += ["[" * 1500 + "]" * 1500]
+    intact = dict(enumerate(beyond_a_variant, start=3))
+    profiles = {1: '{"a": 1, "a": 2}', 2: "{a}"} | intact
     users = frame(spark, USERS.schema, [{"user_id": key, "profile": text} for key, text in profiles.items()])
     database.publish(replace={"users": users})
     migrations.convert_profiles(database)
     migrations.convert_profiles(database)
     migrated = database.read("users")
     assert migrated.columns == USERS.columns
-    assert by_key(migrated.withColumn("json", F.to_json("profile")), "user_id", "json") == {1: '{"a":2}', 2: None}
+    stored = by_key(migrated.withColumn("json", json_text(F.col("profile"))), "user_id", "json")
+    assert stored == {1: '{"a":2}', 2: None} | intact
     assert bag(database.read(violations.REJECTED_PROFILES)) == Counter([(2, "{a}")])
 
 

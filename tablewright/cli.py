@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.dialects import DIALECTS
 from tablewright.operators.diffs import changed_cells, diff_tables
-from tablewright.plans.deploy import rollback, validate
+from tablewright.plans.deploy import validate
 from tablewright.plans.fleet import ACTIONS, Fleet
 from tablewright.plans.loading import LoadRules, load_staged
-from tablewright.plans.violations import ConstraintViolation
+from tablewright.plans.undo import Rollback
+from tablewright.plans.violations import ConstraintViolation, require_none
 from tablewright.queries.listing import all_queries
 from tablewright.session import build_session
 from tablewright.shop import SHOP
@@ -52,10 +53,22 @@ def _run(data: ShopData, options: Namespace) -> int:
 
 
 def _rollback(data: ShopData, options: Namespace) -> int:
-    """Undo the last changesets of one database."""
+    """Undo the last changesets of one database. Exits with 1 on a conflict, or if one has no undo record."""
     database = _fleet(data, options).database(options.database_id)
-    for _ in range(options.count):
-        _show(rollback(database).groupBy("table_name", "action").count(), options)
+    for _ in range(1 if options.dry_run else options.count):
+        try:
+            undo = Rollback(database)
+            print(f"changeset {undo.changeset_no}")
+            if options.dry_run:
+                _show(undo.verdicts().groupBy("table_name", "column_name", "verdict").count(), options)
+                require_none(undo.conflicts(), "it cannot be undone")
+            else:
+                _show(undo.run(options.now).groupBy("table_name", "action").count(), options)
+        except (LookupError, ConstraintViolation) as refusal:
+            print(refusal)
+            if isinstance(refusal, ConstraintViolation):
+                _show(refusal.rows, options)
+            return 1
     return 0
 
 
@@ -125,6 +138,7 @@ def _parser() -> ArgumentParser:
     undo = add("rollback", _rollback)
     undo.add_argument("database_id")
     undo.add_argument("--count", type=int, default=1, help="how many changesets to undo")
+    undo.add_argument("--dry-run", action="store_true", help="only show what undoing the last one would do")
 
     compare = add("compare", _compare)
     compare.add_argument("table", choices=[spec.name for spec in SHOP])
@@ -132,7 +146,7 @@ def _parser() -> ArgumentParser:
 
     load = add("load", _load)
     load.add_argument("database_id")
-    load.add_argument("--dialect", choices=DIALECTS, default="postgres", help="how emails are compared")
+    load.add_argument("--dialect", choices=DIALECTS, default="postgres", help="whose rules and triggers apply")
     load.add_argument("--strict", action="store_true", help="load nothing if any row is rejected")
 
     query = add("query", _query, with_root=False)

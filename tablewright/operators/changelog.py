@@ -18,7 +18,7 @@ from tablewright.operators.joins import lookup, prefilter, union_all
 from tablewright.operators.mutations import sets
 from tablewright.operators.ordered import Slices
 from tablewright.schema import STAMP_COLUMN, Tables, TableSpec
-from tablewright.session import collect_small
+from tablewright.session import collect_small, no_rows
 
 OPS = ("update", "delete", "guard")
 
@@ -156,16 +156,22 @@ def edit_queues(edits: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
-def editable_cells(spec: TableSpec, row: str | None = None) -> Column:
-    """One output row per editable cell in the form of `QUESTION`, read from the struct `row` if given."""
-    prefix = f"{row}." if row else ""
-    cells = [f"'{spec.name}', '{field.name}', CAST({prefix}`{field.name}` AS STRING)" for field in spec.editable]
-    return F.expr(f"stack({len(cells)}, {', '.join(cells)})").alias(*QUESTION)
+def guarded_cells(guards: DataFrame, tables: Tables, specs: Sequence[TableSpec]) -> DataFrame:
+    """The stored cells, as `row_key` and `QUESTION`, of just those editable columns that some guard names."""
+    named = set(collect_small(guards.select("table_name", "column_name").distinct(), "guarded columns"))
+    cells = [no_rows(guards.sparkSession, "row_key bigint, table_name string, column_name string, value string")]
+    for spec in specs:
+        columns = [field.name for field in spec.editable if (spec.name, field.name) in named]
+        entries = ", ".join(f"'{spec.name}', '{name}', CAST(`{name}` AS STRING)" for name in columns)
+        if columns:
+            stacked = F.expr(f"stack({len(columns)}, {entries})").alias(*QUESTION)
+            cells.append(tables[spec.name].select(F.col(spec.key).alias("row_key"), stacked))
+    return union_all(cells)
 
 
 def count_matches(guards: DataFrame, tables: Tables, specs: Sequence[TableSpec]) -> DataFrame:
     """Add to each guard `actual`, the number of rows that hold its value. One scan serves all guards."""
-    cells = union_all(tables[spec.name].select(editable_cells(spec)) for spec in specs if spec.editable)
+    cells = guarded_cells(guards, tables, specs).drop("row_key")
     counts = prefilter(cells, guards, QUESTION).groupBy(QUESTION).agg(F.count("*").alias("actual"))
     return lookup(guards, counts, QUESTION).fillna(0, "actual")
 

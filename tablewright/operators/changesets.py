@@ -1,8 +1,7 @@
 """Work out what a series of changesets does to the tables, for all of them in one pass.
 
 Running changesets one after the other would read every table once per changeset. But once it is known
-which changesets are skipped, a row's fate follows from its own edits and from the changeset that removes
-it, and what a guard sees follows from the stored rows and from the diffs of the earlier changesets.
+which changesets are skipped, a row's fate follows from its own edits and from the changeset that removes it.
 """
 
 from __future__ import annotations
@@ -15,10 +14,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.times import moment
 from tablewright.operators.cascades import REMOVED_AT, mark_removals, removed
-from tablewright.operators.changelog import QUESTION, editable_cells, edits_of
-from tablewright.operators.joins import lookup, lookup_exploded, union_all
+from tablewright.operators.changelog import edits_of
+from tablewright.operators.joins import union_all
 from tablewright.schema import STAMP_COLUMN, Tables, TableSpec
-from tablewright.session import collect_small
 from tablewright.sources.scratch import Scratch
 
 
@@ -114,37 +112,6 @@ def _as_diff(rows: DataFrame, spec: TableSpec, **columns: Column) -> DataFrame:
     return rows.select(spec.key, *(value.alias(name) for name, value in columns.items()), "changeset_no")
 
 
-def likely_failing_changesets(counted_guards: DataFrame, edits: DataFrame) -> set[int]:
-    """A cheap guess at `failing_changesets`: a guard fails if its value is stored, or set by an earlier changeset."""
-    setters = edits.where(F.col("op") == "update").select(*QUESTION, F.col("changeset_no").alias("step"))
-    set_earlier = lookup(setters, counted_guards, QUESTION, "inner").where("step < changeset_no")
-    causes = union_all([counted_guards.where(F.col("actual") > 0), set_earlier], fill_missing=True)
-    causes = causes.groupBy("changeset_no").agg(F.max("actual"), F.collect_set("step"))
-    failing: set[int] = set()
-    for changeset_no, stored, steps in sorted(collect_small(causes, "changesets")):
-        if stored or not failing.issuperset(steps):
-            failing.add(changeset_no)
-    return failing
-
-
-def failing_changesets(counted_guards: DataFrame, diffs: Tables, specs: Sequence[TableSpec]) -> set[int]:
-    """The changesets with a guard that matches a row once the earlier changesets have made these diffs.
-
-    `counted_guards` has one row per changeset and question, with the `actual` count of stored rows.
-    """
-    cells = union_all(
-        diffs[spec.name]
-        .selectExpr("changeset_no AS step", "stack(2, old, -1, new, 1) AS (row, gain)")
-        .select("step", "gain", editable_cells(spec, "row"))
-        for spec in specs
-        if spec.editable
-    )
-    gains = lookup_exploded(cells, counted_guards.drop("actual"), QUESTION).where("step < changeset_no")
-    counts = counted_guards.select("changeset_no", "actual").union(gains.select("changeset_no", "gain"))
-    matches = collect_small(counts.groupBy("changeset_no").agg(F.sum("actual")), "changesets")
-    return {changeset_no for changeset_no, matching_rows in matches if matching_rows}
-
-
 def changeset_counts(diffs: Tables) -> DataFrame:
     """Per changeset, the `rows_updated`, `rows_deleted` and `deletes_refused` in all tables together."""
     flags = union_all(

@@ -1,44 +1,37 @@
-"""Validate, preview, deploy and roll back a data changelog for one database."""
+"""Validate, preview and deploy a data changelog for one database."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.logic import first_that_applies, or_zero
+from tablewright.functions.logic import or_zero
 from tablewright.functions.times import moment
-from tablewright.operators.changelog import QUESTION, changeset_status, check_edits, count_matches
-from tablewright.operators.changesets import (
-    changeset_counts,
-    changeset_diffs,
-    failing_changesets,
-    likely_failing_changesets,
-)
+from tablewright.operators.changelog import QUESTION, changeset_status, check_edits
+from tablewright.operators.changesets import changeset_counts, changeset_diffs
 from tablewright.operators.constraints import faulty, well_formed
-from tablewright.operators.diffs import changed_cells, diff_schema, net_diff, real_changes
+from tablewright.operators.diffs import changed_cells, net_diff
+from tablewright.operators.guards import failing_changesets
 from tablewright.operators.joins import union_all
+from tablewright.operators.ordered import Slices
 from tablewright.plans.numbering import last_keys
+from tablewright.plans.triggers import fire_triggers_on_diff
+from tablewright.plans.undo import LEDGER, dangling_references, undo_record
 from tablewright.plans.violations import REJECTED_EDITS
-from tablewright.schema import STAMP_COLUMN, Tables, TableSpec
+from tablewright.schema import Tables, TableSpec
 from tablewright.session import collect_small, no_rows, side_by_side, together
 from tablewright.shop import SHOP
 from tablewright.sources.database import Database
 from tablewright.sources.files import Folder
 from tablewright.sources.scratch import Scratch
 
-LEDGER = "ledger"
-
-# The database value that says how to undo the changeset recorded last.
-_LAST_RUN = "last_changeset_run"
-
 _REPORT_SCHEMA = (
     "changeset_no bigint, exec_type string, rows_updated bigint, rows_deleted bigint, deletes_refused bigint"
 )
-_RESTORED_SCHEMA = "table_name string, row_key bigint, action string, updated_at timestamp_ntz"
 
 
 @dataclass(frozen=True)
@@ -87,15 +80,12 @@ def pending_changesets(changelog: Changelog, ledger: DataFrame, database_id: str
 
 def preview(tables: Tables, ledger: DataFrame, database_id: str, changelog: Changelog) -> DataFrame:
     """The net change that a deploy would make, one row per removed row or changed cell. Stamps are left out."""
-    spark = ledger.sparkSession
-    scratch = Scratch(spark)
     pending = pending_changesets(changelog, ledger, database_id)
-    _, diffs = _settle_guards(tables, changelog, pending, lambda _, diff: scratch.write(diff))
+    running = pending.keys() - _skipped(tables, changelog, pending)
+    diffs = _diffs(tables, changelog, running, Scratch(ledger.sparkSession))
     return union_all(
         changed_cells(
-            net_diff(diffs[spec.name].read(spark), spec.key, "changeset_no"),
-            spec.key,
-            [field.name for field in spec.editable],
+            net_diff(diffs[spec.name], spec.key, "changeset_no"), spec.key, [field.name for field in spec.editable]
         ).select(F.lit(spec.name).alias("table_name"), "*")
         for spec in changelog.specs
     )
@@ -109,115 +99,87 @@ def deploy(
 ) -> DataFrame:
     """Run the pending changesets in order, and return each one's `exec_type` and counts.
 
-    Faulty edits are quarantined first. Each changeset's rows and ledger entries then become visible in one
-    step, so a deploy that stops anywhere is completed by running it again. `before_recording` is called
-    just before that step, when the changeset's data is already written.
+    Faulty edits are quarantined first, even if nothing is pending. Each changeset's rows, ledger entries and
+    undo record then become visible in one step, so a deploy that stops anywhere is completed by running it
+    again. `before_recording` is called just before that step, when the changeset's data is already written.
     """
-    spark, ledger = database.spark, database.read(LEDGER)
+    spark, ledger, specs, now = database.spark, database.read(LEDGER), changelog.specs, changelog.now
+    faults = database.unrecorded(REJECTED_EDITS, changelog.faults, "edit_seq")
     pending = pending_changesets(changelog, ledger, database_id)
     if not pending:
+        if not faults.isEmpty():
+            database.publish(append={REJECTED_EDITS: faults})
         return no_rows(spark, _REPORT_SCHEMA)
 
-    def write(table: str, rows: DataFrame) -> Folder:
-        return database.write(table, rows.withColumn("changeset", F.col("changeset_no")), partition_by="changeset")
-
-    tables = database.read_all(spec.name for spec in changelog.specs)
-    (skipped, diffs), faults, keys = together(
+    tables = database.read_all(spec.name for spec in specs)
+    skipped, _ = together(
         spark,
-        lambda: _settle_guards(tables, changelog, pending, write),
-        lambda: database.write(REJECTED_EDITS, database.unrecorded(REJECTED_EDITS, changelog.faults, "edit_seq")),
-        lambda: last_keys(database, changelog.specs),
+        lambda: _skipped(tables, changelog, pending),
+        lambda: database.publish(append={REJECTED_EDITS: faults}, values=last_keys(database, specs)),
     )
-    database.publish(append={REJECTED_EDITS: faults}, values=keys)
-    entries = write(LEDGER, _ledger_entries(changelog, ledger, database_id, pending, skipped))
+    runs = {number: "RERAN" if state == "rerun" else "EXECUTED" for number, state in pending.items()}
+    runs |= dict.fromkeys(skipped, "MARK_RAN")
+
+    def write(frames: Tables) -> dict[str, Folder]:
+        by_changeset = {name: rows.withColumn("changeset", F.col("changeset_no")) for name, rows in frames.items()}
+        return database.write_all(by_changeset, partition_by="changeset")
+
+    def write_diffs() -> dict[str, Folder]:
+        with Scratch(spark) as scratch:
+            planned, updated = _diffs(tables, changelog, pending.keys() - skipped, scratch), F.col("updated")
+            return write({name: fire_triggers_on_diff(database, name, planned[name], now, updated) for name in planned})
+
+    def write_entries() -> Folder:
+        return write({LEDGER: ledger_entries(changelog.edits, ledger, database_id, runs, now)})[LEDGER]
+
+    diffs, entries = together(spark, write_diffs, write_entries)
+    changes = {name: diff.read(spark) for name, diff in diffs.items()}
+    dangling = database.write("dangling_references", dangling_references(tables, specs, changes))
 
     for changeset_no in pending:
         patches = {name: _part(diff, changeset_no) for name, diff in diffs.items()}
         patches = {name: patch for name, patch in patches.items() if database.files.exists(patch.path)}
-        run = {"version": database.version + 1, "diffs": {name: patch.path for name, patch in patches.items()}}
+        record = undo_record(database, changeset_no, _part(entries, changeset_no), patches, dangling)
         before_recording(changeset_no)
-        database.publish(patch=patches, append={LEDGER: _part(entries, changeset_no)}, values={_LAST_RUN: run})
+        database.publish(patch=patches, append={LEDGER: _part(entries, changeset_no)}, values=record)
 
-    counts = changeset_counts({name: diff.read(spark) for name, diff in diffs.items()})
     ran = entries.read(spark).select("changeset_no", "exec_type").distinct()
-    return ran.join(counts, "changeset_no", "left").fillna(0)
+    return ran.join(changeset_counts(changes), "changeset_no", "left").fillna(0)
 
 
-def rollback(database: Database, specs: Sequence[TableSpec] = SHOP) -> DataFrame:
-    """Undo the changeset recorded last, which makes it pending again. Returns the rows restored.
-
-    The tables and the ledger go back to the folders they had before it, so no data is rewritten. That
-    would also undo any other job's work since, so it is refused if there has been any.
-    """
-    restored = [no_rows(database.spark, _RESTORED_SCHEMA)]
-    run = database.value(_LAST_RUN)
-    if run:
-        tables = [*(spec.name for spec in specs), LEDGER]
-        if not database.unchanged_since(run["version"], tables):
-            raise RuntimeError("the tables have changed since the last changeset, so it cannot be rolled back")
-        database.restore(run["version"] - 1, tables, values=[_LAST_RUN])
-        diffs = run["diffs"]
-        restored += [_restored_rows(database, spec, diffs[spec.name]) for spec in specs if spec.name in diffs]
-    return union_all(restored)
-
-
-def _settle_guards(
-    tables: Tables, changelog: Changelog, pending: Collection[int], write: Callable[[str, DataFrame], Folder]
-) -> tuple[set[int], dict[str, Folder]]:
-    """The pending changesets that their guards skip, and the written diffs of the others.
-
-    The verdicts are first guessed, and then checked against the diffs that follow from the guess. If they
-    differ, that is repeated. A verdict depends on earlier ones only, so every pass settles at least one
-    more changeset, and verdicts that confirm themselves are the right ones.
-    """
-    spark, specs = changelog.edits.sparkSession, changelog.specs
-
-    def among(changesets: Collection[int]) -> Column:
-        return F.col("changeset_no").isin(list(changesets))
-
-    with Scratch(spark) as scratch:
-        guards = scratch.keep(count_matches(changelog.guards.where(among(pending)), tables, specs))
-        skipped = likely_failing_changesets(guards, changelog.statements.where(among(pending)))
-        while True:
-            running = changelog.statements.where(among(set(pending) - skipped))
-            diffs = changeset_diffs(tables, specs, running, changelog.now, scratch)
-            written = dict(zip(diffs, side_by_side(spark, lambda item: write(*item), diffs.items())))
-            diffs = {name: folder.read(spark) for name, folder in written.items()}
-            previous, skipped = skipped, failing_changesets(guards, diffs, specs)
-            if skipped == previous:
-                return skipped, written
-
-
-def _ledger_entries(
-    changelog: Changelog, ledger: DataFrame, database_id: str, pending: dict[int, str], skipped: set[int]
+def ledger_entries(
+    edits: DataFrame, ledger: DataFrame, database_id: str, runs: Mapping[int, str], now: datetime
 ) -> DataFrame:
+    """New ledger rows for every checksum of these changesets, which `runs` lists in order with their `exec_type`."""
     number = F.col("changeset_no")
-    reruns = [changeset_no for changeset_no, state in pending.items() if state == "rerun"]
-    exec_type = first_that_applies({"MARK_RAN": number.isin(list(skipped)), "RERAN": number.isin(reruns)}, "EXECUTED")
     last_id = or_zero(ledger.agg(F.max("ledger_id")).scalar())
-    wordings = changelog.edits.where(number.isin(list(pending))).select(number, "checksum").distinct()
+    wordings = _of_changesets(edits, runs).select(number, "checksum").distinct()
     # Ids follow the order of the runs. Should a changeset have further checksums, those come after all runs.
-    wording_no = F.row_number().over(Window.partitionBy(number).orderBy("checksum")) - 1
-    run_no = F.array_position(F.lit(list(pending)), number)
+    wordings = Slices(wordings, ["checksum"], within=["changeset_no"]).running_sum(wordings, F.lit(1), "wording_no")
+    run_no = F.array_position(F.lit(list(runs)), number).cast("int")
     return wordings.select(
-        (last_id + wording_no * len(pending) + run_no).alias("ledger_id"),
+        (last_id + (F.col("wording_no") - 1) * len(runs) + run_no).alias("ledger_id"),
         F.lit(database_id).alias("database_id"),
         number,
         "checksum",
-        exec_type.alias("exec_type"),
-        moment(changelog.now).alias("executed_at"),
+        F.element_at(F.lit(list(runs.values())), run_no).alias("exec_type"),
+        moment(now).alias("executed_at"),
     )
 
 
-def _part(written: Folder, changeset_no: int) -> Folder:
-    return Folder(f"{written.path}/changeset={changeset_no}", written.schema)
+def _of_changesets(rows: DataFrame, changesets: Collection[int]) -> DataFrame:
+    return rows.where(F.col("changeset_no").isin(list(changesets)))
 
 
-def _restored_rows(database: Database, spec: TableSpec, diff_path: str) -> DataFrame:
-    stamp = F.col(f"old.{STAMP_COLUMN}") if spec.stamped else F.lit(None)
-    return real_changes(Folder(diff_path, diff_schema(spec.schema)).read(database.spark)).select(
-        F.lit(spec.name).alias("table_name"),
-        F.col(spec.key).alias("row_key"),
-        F.when(F.col("new").isNull(), "reinserted").otherwise("reverted").alias("action"),
-        stamp.alias(STAMP_COLUMN),
-    )
+def _skipped(tables: Tables, changelog: Changelog, pending: Collection[int]) -> set[int]:
+    guards, statements = (_of_changesets(rows, pending) for rows in (changelog.guards, changelog.statements))
+    return failing_changesets(tables, changelog.specs, guards, statements)
+
+
+def _diffs(tables: Tables, changelog: Changelog, running: Collection[int], scratch: Scratch) -> Tables:
+    statements = _of_changesets(changelog.statements, running)
+    return changeset_diffs(tables, changelog.specs, statements, changelog.now, scratch)
+
+
+def _part(written: Folder, changeset_no: int) -> Folder:
+    return Folder(f"{written.path}/changeset={changeset_no}", written.schema)

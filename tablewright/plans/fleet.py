@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tablewright.operators.changelog import changeset_status, select_databases
 from tablewright.operators.joins import union_all
 from tablewright.plans.creation import create_tables
-from tablewright.plans.deploy import LEDGER, Changelog, deploy, preview
+from tablewright.plans.deploy import Changelog, deploy, preview
+from tablewright.plans.undo import LEDGER
 from tablewright.schema import Tables
 from tablewright.session import side_by_side
 from tablewright.sources.database import Database

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from dataclasses import replace
+from datetime import timedelta
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +22,18 @@ from tablewright.operators.changelog import (
 )
 from tablewright.operators.constraints import well_formed
 from tablewright.operators.joins import union_all
-from tablewright.plans.deploy import deploy, rollback, validate
+from tablewright.operators.totals import with_line_sums
+from tablewright.plans.catalog import merge_catalog
+from tablewright.plans.deploy import deploy, validate
 from tablewright.plans.fleet import Fleet
+from tablewright.plans.loading import load_lines_with_totals, load_staged
 from tablewright.plans.replay import Replay
+from tablewright.plans.undo import LEDGER, RESTORED_SCHEMA, UNDO_RECORD, VERDICTS_SCHEMA, Rollback, rollback
 from tablewright.queries import AS_OF
 from tablewright.queries import shared_sql as sql
 from tablewright.session import no_rows
-from tablewright.shop import SHOP
+from tablewright.shop import CUSTOMERS, LEDGER_SCHEMA, PRODUCTS, SHOP
+from tablewright.sources.database import Database
 from tablewright.sources.scratch import materialize, new_output_folder
 from tablewright.sources.shop_data import ShopData
 
@@ -112,13 +119,14 @@ def count_preconditions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ShopData(spark, data_dir)
     guards = well_formed(check_edits(data["changelog"].where(F.col("op") == "guard"), SHOP, AS_OF))
     guards = materialize(guards.select("edit_seq", "changeset_no", *QUESTION))
-    return evaluate_guards(count_matches(guards, data.shop_tables(), SHOP))
+    return evaluate_guards(materialize(count_matches(guards, data.shop_tables(), SHOP)))
 
 
 COUNT_PRECONDITIONS_SQL = f"""
 WITH {sql.CHECKED_EDITS},
 cells(column_name, value) AS (
-    SELECT unnest(['first_name', 'last_name', 'phone']), unnest([first_name, last_name, phone]) FROM shop_customers
+    SELECT unnest(['first_name', 'last_name', 'phone']),
+           unnest([first_name, last_name, phone]) FROM shop_customers
     UNION ALL SELECT 'status', status FROM shop_orders
     UNION ALL SELECT unnest(['product_name', 'description', 'price', 'is_active']),
                      unnest([product_name, description, price::VARCHAR, is_active::VARCHAR]) FROM shop_products)
@@ -177,7 +185,106 @@ def changelog_rollback_last(spark: SparkSession, data_dir: str, database_id: str
     data = ShopData(spark, data_dir)
     fleet = _new_fleet(data)
     fleet.run(validate(data["changelog"], AS_OF), "deploy", target=database_id)
-    return rollback(fleet.database(database_id))
+    database = fleet.database(database_id)
+    return rollback(database) if database.value(UNDO_RECORD) else no_rows(spark, RESTORED_SCHEMA)
+
+
+def _with_latest_changeset(data: ShopData) -> Database:
+    """The shop after a deploy of only its highest changeset, without that changeset's guards."""
+    database, edits = data.working_copy(*(spec.name for spec in SHOP)), data["changelog"]
+    database.publish(replace={LEDGER: no_rows(data.spark, LEDGER_SCHEMA)})
+    latest = edits.where(F.col("changeset_no") == edits.agg(F.max("changeset_no")).first()[0])
+    changelog = validate(latest, AS_OF)
+    deploy(database, PRODUCTION, replace(changelog, guards=changelog.guards.where("false")).materialized())
+    return database
+
+
+def changelog_rollback_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What rolling back the latest changeset would undo after customers and a catalog have been loaded since.
+
+    One row per removed row and per changed cell, with a `verdict` that names any later write in its way.
+    """
+    data = ShopData(spark, data_dir)
+    database = _with_latest_changeset(data)
+    load_staged(database, data["staged_rows"], [CUSTOMERS], AS_OF)
+    merge_catalog(database, data.staged(PRODUCTS), AS_OF)
+    return Rollback(database).verdicts() if database.value(UNDO_RECORD) else no_rows(spark, VERDICTS_SCHEMA)
+
+
+_LATEST_CHANGESET = f"""{sql.CHECKED_EDITS},
+latest AS (
+    SELECT * FROM checked_edits WHERE rule IS NULL AND changeset_no = (SELECT max(changeset_no) FROM changelog_edits)),
+asked AS (SELECT table_name, row_key FROM latest WHERE op = 'delete'),
+gone_customers AS (FROM shop_customers WHERE ('customers', customer_id) IN (FROM asked)),
+gone_orders AS (
+    FROM shop_orders
+    WHERE ('orders', order_id) IN (FROM asked) OR customer_id IN (SELECT customer_id FROM gone_customers)),
+lines_left AS (FROM shop_order_items ANTI JOIN gone_orders USING (order_id)),
+gone_products AS (
+    FROM shop_products ANTI JOIN lines_left USING (product_id) WHERE ('products', product_id) IN (FROM asked))"""
+
+_PRODUCT_CELLS = """unnest(['product_name', 'description', 'price', 'is_active']),
+           unnest([product_name, description, price::VARCHAR, is_active::VARCHAR])"""
+
+CHANGELOG_ROLLBACK_CONFLICTS_SQL = f"""
+WITH {_LATEST_CHANGESET}, {sql.TYPED_CUSTOMERS}, {sql.TYPED_PRODUCTS},
+new_emails AS (
+    SELECT email FROM typed_customers WHERE rule IS NULL
+    EXCEPT SELECT email FROM shop_customers ANTI JOIN gone_customers USING (customer_id)),
+catalog AS (
+    SELECT DISTINCT ON (product_id) * FROM typed_products WHERE rule IS NULL ORDER BY product_id, staged_id DESC),
+later(table_name, row_key, column_name, later_value) AS (SELECT 'products', product_id, {_PRODUCT_CELLS} FROM catalog),
+stored(table_name, row_key, column_name, stored_value) AS (
+    SELECT 'customers', customer_id, unnest(['first_name', 'last_name', 'phone']),
+           unnest([first_name, last_name, phone])
+    FROM shop_customers ANTI JOIN gone_customers USING (customer_id)
+    UNION ALL SELECT 'orders', order_id, 'status', status FROM shop_orders ANTI JOIN gone_orders USING (order_id)
+    UNION ALL SELECT 'products', product_id, {_PRODUCT_CELLS}
+    FROM shop_products ANTI JOIN gone_products USING (product_id)),
+deployed AS (
+    SELECT table_name, row_key, column_name, last(value ORDER BY edit_seq) AS value
+    FROM latest WHERE op = 'update' GROUP BY ALL)
+SELECT table_name, row_key, column_name,
+       if(later.row_key IS NOT NULL AND later_value IS DISTINCT FROM value
+          AND later_value IS DISTINCT FROM stored_value, 'overwritten', 'clear') AS verdict
+FROM deployed JOIN stored USING (table_name, row_key, column_name)
+LEFT JOIN later USING (table_name, row_key, column_name) WHERE value IS DISTINCT FROM stored_value
+UNION ALL SELECT 'customers', customer_id, '*', if(email IN (FROM new_emails), 'email_taken', 'clear')
+          FROM gone_customers
+UNION ALL SELECT 'products', product_id, '*', if(product_id IN (SELECT product_id FROM catalog), 'key_taken', 'clear')
+          FROM gone_products
+UNION ALL SELECT 'orders', order_id, '*', 'clear' FROM gone_orders
+UNION ALL SELECT 'order_items', order_item_id, '*', 'clear'
+          FROM shop_order_items SEMI JOIN gone_orders USING (order_id)"""
+
+
+def changelog_rollback_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll back the latest changeset after the next day's lines have been loaded, keeping all that the load wrote.
+
+    One row per order afterwards, with the `line_count` and `line_sum` of its lines.
+    """
+    data, next_day = ShopData(spark, data_dir), AS_OF + timedelta(days=1)
+    database = _with_latest_changeset(data)
+    load_lines_with_totals(database, data["staged_rows"], next_day)
+    if database.value(UNDO_RECORD):
+        rollback(database, now=next_day)
+    orders = with_line_sums(database.read("orders"), database.read("order_items"))
+    return orders.withColumnRenamed("computed_total", "line_sum")
+
+
+CHANGELOG_ROLLBACK_IN_USE_SQL = f"""
+WITH {_LATEST_CHANGESET}, {sql.TYPED_LINES},
+loaded AS (
+    FROM typed_lines SEMI JOIN shop_orders USING (order_id) SEMI JOIN shop_products USING (product_id)
+    ANTI JOIN gone_orders USING (order_id) ANTI JOIN gone_products USING (product_id) WHERE rule IS NULL),
+sums AS (
+    SELECT order_id, count(*) AS lines, sum(quantity * unit_price::DECIMAL(28,2)) AS amount,
+           if(count(staged_id) > 0, try_cast(amount AS DECIMAL(12,2)), NULL) AS total
+    FROM (FROM shop_order_items UNION ALL BY NAME FROM loaded) GROUP BY order_id)
+SELECT o.* REPLACE (coalesce(total, total_amount) AS total_amount,
+                    if(total IS NULL, updated_at, {sql.NOW} + INTERVAL 1 DAY) AS updated_at),
+       coalesce(lines, 0) AS line_count, coalesce(amount, 0) AS line_sum
+FROM shop_orders o LEFT JOIN sums USING (order_id)"""
 
 
 def replay_all_statements(spark: SparkSession, data_dir: str, dialect: Dialect = MYSQL) -> DataFrame:

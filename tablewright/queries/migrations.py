@@ -3,25 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from tablewright.dialects import MYSQL
-from tablewright.functions.json_values import json_type, member_count, string_member
+from tablewright.functions.json_values import describe_json
 from tablewright.functions.logic import or_zero
 from tablewright.functions.money import line_amount
 from tablewright.functions.text import unicode_upper
 from tablewright.functions.times import moment
-from tablewright.operators.joins import union_all
+from tablewright.operators.joins import lookup, union_all
+from tablewright.operators.line_changes import last_changes
 from tablewright.operators.mutations import Hook
 from tablewright.plans import migrations
+from tablewright.plans.loading import load_staged
 from tablewright.plans.migrations import NewColumn
+from tablewright.plans.numbering import last_issued
+from tablewright.plans.schema_changes import SchemaChangeset
+from tablewright.plans.triggers import append_rows
+from tablewright.plans.undo import LEDGER, rollback
+from tablewright.plans.updates import apply_line_changes
 from tablewright.plans.violations import REJECTED_PROFILES, held_back
 from tablewright.queries import AS_OF
 from tablewright.queries import shared_sql as sql
+from tablewright.queries.changelog import PRODUCTION
+from tablewright.queries.loads import LOADABLE_LINE
+from tablewright.session import no_rows
+from tablewright.shop import LEDGER_SCHEMA, ORDER_ITEMS
 from tablewright.sources.shop_data import ShopData
 
 _KEPT_CUSTOMERS = f"""kept AS (
@@ -39,6 +50,47 @@ def migrate_session_flag(spark: SparkSession, data_dir: str, now: datetime = AS_
 MIGRATE_SESSION_FLAG_SQL = f"SELECT *, expires_at > {sql.NOW} AS is_active FROM user_sessions"
 
 
+def changelog_schema_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deploy, roll back and redeploy the session flag as a changeset. One row per `stage` and session.
+
+    Renewals, the rows that expire later than another of their session, arrive a day after the deploy and
+    get their flag from its trigger. The second deploy is another day later.
+    """
+    data, day = ShopData(spark, data_dir), timedelta(days=1)
+    sessions, database = data["user_sessions"], data.working_copy()
+    first = sessions.groupBy("session_id").agg(F.min("expires_at").alias("first_expiry"))
+    renewals, originals = (
+        folders["user_sessions"].only(sessions.columns)
+        for folders in database.write_split(
+            {"user_sessions": lookup(sessions, first, "session_id")}, F.col("expires_at") > F.col("first_expiry")
+        )
+    )
+    database.publish(replace={"user_sessions": originals, LEDGER: no_rows(spark, LEDGER_SCHEMA)})
+    flag = SchemaChangeset(1, "user_sessions", [NewColumn("is_active", "boolean", trigger="expires_at > written_at")])
+
+    def stage(name: str) -> DataFrame:
+        pending = F.lit(flag.is_pending(database, PRODUCTION))
+        return database.read("user_sessions").select(F.lit(name).alias("stage"), "*", pending.alias("pending"))
+
+    flag.deploy(database, PRODUCTION, AS_OF)
+    append_rows(database, "user_sessions", renewals.read(spark), AS_OF + day)
+    flag.deploy(database, PRODUCTION, AS_OF + day)
+    deployed = stage("deployed")
+    rollback(database)
+    rolled_back = stage("rolled_back")
+    flag.deploy(database, PRODUCTION, AS_OF + 2 * day)
+    return union_all([deployed, rolled_back, stage("redeployed")], fill_missing=True)
+
+
+CHANGELOG_SCHEMA_LIFECYCLE_SQL = f"""
+SELECT 'deployed' AS stage, *,
+       expires_at > {sql.NOW} + to_days(if(expires_at > min(expires_at) OVER (PARTITION BY session_id), 1, 0))
+       AS is_active, false AS pending
+FROM user_sessions
+UNION ALL SELECT 'rolled_back', *, NULL, true FROM user_sessions
+UNION ALL SELECT 'redeployed', *, expires_at > {sql.NOW} + to_days(2), false FROM user_sessions"""
+
+
 def add_session_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean up the sessions so that they can have a primary and a foreign key. One row per session that stays."""
     database = ShopData(spark, data_dir).working_copy("users", "user_sessions")
@@ -64,6 +116,37 @@ SELECT *, NULL::VARCHAR AS note, (quantity * unit_price::DECIMAL(28,2))::DECIMAL
 FROM shop_order_items"""
 
 
+def maintain_derived_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add `line_amount` under a trigger, then merge the line changes and load the staged lines without naming it.
+
+    One row per line, with its stored amount and whether its `last_write` was the backfill, a change or the load.
+    """
+    data = ShopData(spark, data_dir)
+    database = data.working_copy("products", "orders", "order_items")
+    amount = NewColumn("line_amount", "decimal(21,2)", trigger="quantity * unit_price")
+    migrations.add_columns(database, "order_items", [amount], AS_OF)
+    apply_line_changes(database, data["line_changes"], AS_OF)
+    is_loaded = F.col(ORDER_ITEMS.key) > database.value(last_issued(ORDER_ITEMS.key))
+    load_staged(database, data["staged_rows"], [ORDER_ITEMS], AS_OF)
+    changed = last_changes(data["line_changes"]).select(ORDER_ITEMS.key, F.lit("change").alias("last_write"))
+    lines = database.read("order_items").drop("created_at").join(changed, ORDER_ITEMS.key, "left")
+    return lines.withColumn("last_write", F.coalesce(F.when(is_loaded, "load"), "last_write", F.lit("backfill")))
+
+
+MAINTAIN_DERIVED_COLUMN_SQL = f"""
+WITH {sql.final_lines()}, {sql.TYPED_LINES},
+issued AS (SELECT order_item_id FROM shop_order_items UNION ALL SELECT order_item_id FROM changes),
+written AS (
+    SELECT *, if(order_item_id IN (SELECT order_item_id FROM changes), 'change', 'backfill') AS last_write
+    FROM final_lines
+    UNION ALL
+    SELECT (SELECT coalesce(max(order_item_id), 0) FROM issued) + row_number() OVER (ORDER BY staged_id),
+           order_id, product_id, quantity, unit_price, 'load'
+    FROM typed_lines WHERE {LOADABLE_LINE})
+SELECT {sql.LINE_COLUMNS}, (quantity * unit_price::DECIMAL(28,2))::DECIMAL(21,2) AS line_amount, last_write
+FROM written"""
+
+
 def row_hooks(spark: SparkSession, data_dir: str, hooks: Sequence[Hook] | None = None) -> DataFrame:
     """Store the users as rewritten by hooks: by default upper-case names, a fresh stamp and a creation time."""
     if hooks is None:
@@ -73,7 +156,7 @@ def row_hooks(spark: SparkSession, data_dir: str, hooks: Sequence[Hook] | None =
             ("created_at", F.coalesce("created_at", "updated_at")),
         ]
     database = ShopData(spark, data_dir).working_copy("users")
-    migrations.rewrite_rows(database, "users", hooks)
+    migrations.rewrite_rows(database, "users", hooks, AS_OF)
     return database.read("users").drop("password_hash", "profile")
 
 
@@ -86,20 +169,10 @@ def migrate_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the profiles from unchecked text into validated JSON, and describe each user's afterwards."""
     database = ShopData(spark, data_dir).working_copy("users")
     migrations.convert_profiles(database)
-    profile = F.col("profile")
     invalid = database.read(REJECTED_PROFILES).select("user_id", F.lit("invalid").alias("rejected_as"))
-    return (
-        database.read("users")
-        .select(
-            "user_id",
-            json_type(profile).alias("profile_type"),
-            member_count(profile).alias("member_count"),
-            string_member(profile, "locale").alias("locale"),
-        )
-        .join(invalid, "user_id", "left")
-        .withColumn("profile_type", F.coalesce("profile_type", "rejected_as", F.lit("missing")))
-        .drop("rejected_as")
-    )
+    described = describe_json(database.read("users"), F.col("profile"), "locale").join(invalid, "user_id", "left")
+    profile_type = F.coalesce("json_type", "rejected_as", F.lit("missing"))
+    return described.select("user_id", profile_type.alias("profile_type"), "member_count", "locale")
 
 
 def narrow_users_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -184,14 +184,6 @@ class Database:
         earlier = self.as_of(version)
         return all(self._tables[table] == earlier._tables[table] for table in tables)
 
-    def restore(self, version: int, tables: Iterable[str], values: Iterable[str] = ()) -> None:
-        """Publish these tables and values as they were in an earlier version. No data is copied."""
-        earlier = self.as_of(version)
-        self._commit(
-            {**self._tables, **{table: earlier._tables[table] for table in tables}},
-            {**self._values, **{name: earlier.value(name) for name in values}},
-        )
-
     def _entry(self, table: str) -> dict:
         if table not in self._tables:
             raise LookupError(f"version {self.version} of {self.root} has no table {table!r}")

@@ -35,8 +35,12 @@ def test_a_new_database_is_deployed_and_rolled_back(run, tmp_path):
     status, printed = run("compare", root, "orders", "oracle-old-shop", "oracle-new-shop")
     assert status == 1 and "|100|*|delete|" in printed
 
+    status, printed = run("rollback", root, "oracle-new-shop", "--dry-run")
+    assert status == 0 and "changeset1" in printed and "|order_items|*|clear|2|" in printed
     assert "|order_items|reinserted|2|" in run("rollback", root, "oracle-new-shop")[1]
     assert "|new|true|" in run("status", root, target)[1]
+    status, printed = run("rollback", root, "oracle-new-shop")
+    assert status == 1 and "noundorecord" in printed
 
 
 def test_a_load_fails_on_a_rejected_row_only_when_strict(run, tmp_path):

@@ -1,14 +1,21 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
+from pathlib import Path
+from random import Random
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators.changelog import count_matches, evaluate_guards
-from tablewright.plans.deploy import LEDGER, deploy, rollback, validate
+from tablewright.operators.guards import failing_changesets
+from tablewright.plans import deploy as deploy_module
+from tablewright.plans.deploy import deploy, validate
 from tablewright.plans.fleet import Fleet
 from tablewright.plans.migrations import NewColumn, add_columns
+from tablewright.plans.undo import LEDGER, rollback
 from tablewright.plans.violations import REJECTED_EDITS
 from tablewright.queries import changelog as queries
 from tablewright.shop import CHANGELOG_SCHEMA, LEDGER_SCHEMA, SHOP
@@ -16,7 +23,19 @@ from tablewright.sources.shop_data import ShopData
 from tests import row_by_row
 from tests.awkward_shop import awkward_tables
 from tests.row_by_row import SPECS, as_bag
-from tests.support import NOW, THEN, bag, by_key, frame, read_data_folder, tiny_shop, values, write_data_folder
+from tests.support import (
+    NOW,
+    THEN,
+    bag,
+    by_key,
+    changelog_of,
+    frame,
+    read_data_folder,
+    records,
+    tiny_shop,
+    values,
+    write_data_folder,
+)
 
 PRODUCTION = queries.PRODUCTION
 
@@ -60,7 +79,8 @@ def test_every_published_version_equals_running_the_changesets_in_turn(spark, tm
         assert bag(rollback(database)) == restored_rows(before, after)
     assert_holds(database, expected.states[0])
     assert bag(database.read(LEDGER)) == bag(data["ledger"].where(f"database_id = '{PRODUCTION}'"))
-    assert rollback(database).isEmpty()
+    with pytest.raises(LookupError, match="no undo record"):
+        rollback(database)
 
 
 def test_preview_shows_the_net_difference(spark, awkward_dir, expected):
@@ -154,9 +174,56 @@ def test_a_stopped_deploy_shows_only_recorded_changesets_and_is_completed_once(f
     assert deploy(database, "postgres-a", changelog).isEmpty()
     assert fleet.database("postgres-a").version == version
 
-    database.publish(replace={"orders": database.read("orders").where("false")})
-    with pytest.raises(RuntimeError, match="changed since"):
-        rollback(database)
+
+def test_faulty_edits_are_quarantined_once_even_if_nothing_is_pending(spark, fleet):
+    database, applied = fleet.create("mysql-b"), validate(changelog_of(spark, (1, "truncate", "orders", 100)), NOW)
+    assert deploy(database, "mysql-b", applied).isEmpty()
+    assert by_key(database.read(REJECTED_EDITS), "op", "rule") == {"truncate": "unknown_op"}
+    version = database.version
+    deploy(database, "mysql-b", applied)
+    assert database.version == version
+
+
+def test_guards_on_what_the_previous_changeset_removed_cost_one_pass_and_no_dead_folder(spark, fleet, monkeypatch):
+    passes, diffs = [], deploy_module.changeset_diffs
+    monkeypatch.setattr(deploy_module, "changeset_diffs", lambda *arguments: passes.append(1) or diffs(*arguments))
+    states = ["absent", "pending", *"abcdef"]
+    edits = [(number, "guard", "orders", None, "status", states[number - 1]) for number in range(1, 7)]
+    edits += [(number, "update", "orders", 100, "status", states[number + 1]) for number in range(1, 7)]
+    database = fleet.create("postgres-a")
+
+    report = deploy(database, "postgres-a", validate(changelog_of(spark, *edits), NOW).materialized())
+
+    assert values(report, "exec_type") == ["EXECUTED"] * 6 and len(passes) == 1
+    assert len(list(Path(urlparse(database.root).path, "tables/orders").iterdir())) == 2
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_guard_verdicts_equal_those_of_running_the_changesets_in_turn(spark, seed):
+    random, shop = Random(seed), tiny_shop(spark)
+    cells = {
+        "customers": ([1, 2, 3, 9], "last_name", ["Roy", "Berg", "x"]),
+        "orders": ([100, 101, 102], "status", ["pending", "paid", "x"]),
+        "products": ([10, 11, 12, 13], "product_name", ["Mug", "Lamp", "Rug", "Pin"]),
+    }
+    edits = []
+    for number in range(1, 25):
+        for op in ["guard"] * (random.random() < 0.8) + random.choices(["update", "delete"], k=2):
+            (table,) = random.choices(list(cells), weights=[1, 1, 4])
+            keys, column, texts = cells[table]
+            edits.append((number, op, table, random.choice(keys), column, random.choice(texts)))
+    changelog = validate(changelog_of(spark, *edits), NOW).materialized()
+    data = {name: records(rows) for name, rows in shop.items()} | {"changelog": records(changelog.edits), "ledger": []}
+
+    skipped = {number for number, how, *_ in row_by_row.deploy(data, PRODUCTION).report if how == "MARK_RAN"}
+    assert failing_changesets(shop, SHOP, changelog.guards, changelog.statements) == skipped
+
+
+def test_counting_guards_reads_only_the_columns_that_they_name(spark, sample_dir):
+    guards = frame(spark, "table_name string, column_name string, value string", [("products", "price", "1.00")])
+    counted = count_matches(guards, ShopData(spark, sample_dir).shop_tables(), SHOP)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<price:decimal(10,2)>"]
 
 
 def test_auto_deploys_only_from_the_main_branch_and_only_to_the_target(fleet, changelog, tmp_path):

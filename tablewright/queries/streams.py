@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.logic import first_that_applies
+from tablewright.operators.joins import union_all
 from tablewright.queries import AS_OF
 from tablewright.queries import shared_sql as sql
 from tablewright.queries.loads import JUDGED_CUSTOMERS
@@ -12,8 +14,8 @@ from tablewright.shop import CUSTOMERS
 from tablewright.sources.shop_data import ShopData
 from tablewright.streaming.feeds import play_feed
 from tablewright.streaming.lines import CURRENT_TOTALS, REPLICA, follow_replica, follow_totals
-from tablewright.streaming.loading import follow_staged_rows
-from tablewright.streaming.stock import REFUSALS, STOCK_LEVELS, follow_refusals, follow_stock_levels
+from tablewright.streaming.loading import RELEASED_LINES, WAITING_LINES, follow_lines_with_parents, follow_staged_rows
+from tablewright.streaming.stock import STOCK_LEVELS, daily_refusals, follow_refusals, follow_stock_levels
 
 
 def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,7 @@ def stream_load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert customers as they are staged, with unique emails and dense keys across batches and restarts."""
     data = ShopData(spark, data_dir)
     database = data.working_copy("customers")
-    play_feed(data["staged_rows"], "staged_id", lambda staged: follow_staged_rows(database, staged, [CUSTOMERS], AS_OF))
+    play_feed(data.staged(CUSTOMERS), "staged_id", lambda rows: follow_staged_rows(database, rows, [CUSTOMERS], AS_OF))
     return database.read("customers")
 
 
@@ -77,13 +79,47 @@ SELECT * FROM shop_customers
 UNION ALL SELECT customer_id, first_name, last_name, email, phone, created_at, {sql.NOW} FROM new_customers"""
 
 
+def stream_lines_awaiting_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load products, orders and lines as they are staged, holding each line back until its parents are there.
+
+    One row per well-formed line, with the staged row that it was `released_by`, and whether that makes its
+    `state` 'direct', 'delayed' or still 'waiting'.
+    """
+    data = ShopData(spark, data_dir)
+    database = data.working_copy("customers", "products", "orders", "order_items")
+    staged = data["staged_rows"].where(F.col("table_name") != CUSTOMERS.name)
+    play_feed(staged, "staged_id", lambda rows: follow_lines_with_parents(database, rows, AS_OF))
+    cause = F.col("released_by")
+    state = first_that_applies({"waiting": cause.isNull(), "direct": cause == F.col("staged_id")}, "delayed")
+    waiting = database.read(WAITING_LINES).drop("released_by")
+    lines = union_all([database.read(RELEASED_LINES), waiting], fill_missing=True)
+    return lines.select("staged_id", "order_id", "product_id", "quantity", "unit_price", cause, state.alias("state"))
+
+
+STREAM_LINES_AWAITING_PARENTS_SQL = f"""
+WITH {sql.TYPED_PRODUCTS}, {sql.TYPED_ORDERS}, {sql.TYPED_LINES},
+products(product_id, since) AS (
+    SELECT product_id, min(staged_id) FROM typed_products ANTI JOIN shop_products USING (product_id)
+    WHERE rule IS NULL GROUP BY product_id
+    UNION ALL SELECT product_id, NULL FROM shop_products),
+orders(order_id, since) AS (
+    SELECT order_id, min(staged_id)
+    FROM typed_orders ANTI JOIN shop_orders USING (order_id) SEMI JOIN shop_customers USING (customer_id)
+    WHERE rule IS NULL GROUP BY order_id
+    UNION ALL SELECT order_id, NULL FROM shop_orders)
+SELECT staged_id, l.order_id, l.product_id, quantity, unit_price,
+       if(o.order_id IS NULL OR p.product_id IS NULL, NULL, greatest(staged_id, o.since, p.since)) AS released_by,
+       CASE WHEN released_by IS NULL THEN 'waiting' WHEN released_by = staged_id THEN 'direct'
+            ELSE 'delayed' END AS state
+FROM typed_lines l LEFT JOIN orders o USING (order_id) LEFT JOIN products p USING (product_id) WHERE rule IS NULL"""
+
+
 def stream_stock_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer stock checks as they stream in, and keep daily counts of the refusals per product."""
     data = ShopData(spark, data_dir)
     database = data.working_copy("products")
-    is_check = F.col("kind") == "stock_check"
-    play_feed(data["requests"], "requested_at", lambda requests: follow_refusals(database, requests.where(is_check)))
-    return database.read(REFUSALS).select("checked.*", "check_count", "refused_count", "refused_units")
+    play_feed(data.requests("stock_check"), "requested_at", lambda checks: follow_refusals(database, checks))
+    return daily_refusals(database)
 
 
 STREAM_STOCK_REFUSALS_SQL = """

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.plans.creation import create_tables
 from tablewright.schema import Tables
-from tablewright.session import temporary_settings
+from tablewright.session import session_with
 from tablewright.sources.database import Database
-from tablewright.sources.files import FileSystem
+from tablewright.sources.files import FileSystem, Folder
 from tablewright.sources.scratch import new_output_folder
 
 # Arguments for `DataStreamWriter.trigger`.
@@ -22,12 +23,39 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 _STATE_BYTES_PER_PARTITION = 256 * 2**20
 
+# State that never expires lives on disk rather than on the heap, unless the session says otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # This guards chained stateful operators against each other's watermarks, and these streams have none.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+}
+
 
 def start_from(database: Database, opening: Tables) -> None:
     """Create the tables that a stream keeps, unless an earlier run has. Other streams may be running already."""
     database.run_on_latest(lambda: create_tables(database, opening))
 
 
+def opening_stream(database: Database, name: str, rows: DataFrame, kept_as: str | None = None) -> DataFrame:
+    """A snapshot of stored rows, as a stream that delivers them all with a job's first batch.
+
+    That puts them into Spark's state, where later batches find them by key without reading any table.
+    The table `kept_as` starts out as the same rows.
+    """
+    table = f"opening_{name}"
+
+    def snapshot() -> Folder:
+        if table not in database:
+            database.publish(replace=dict.fromkeys([table, kept_as or table], database.write(table, rows)))
+        return database.folder(table)
+
+    folder = database.run_on_latest(snapshot)
+    return database.spark.readStream.schema(folder.schema).parquet(folder.path)
+
+
 def follow(
     database: Database,
     name: str,
@@ -54,28 +82,27 @@ def follow(
     def handle(batch: DataFrame, batch_id: int) -> None:
         database.run_on_latest(lambda: apply_if_new(batch, batch_id))
 
+    if state_bytes is not None:
+        stream = _in_own_session(stream, state_bytes)
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    defaults = {} if state_bytes is None else _state_settings(database.spark, state_bytes)
-    unset = {setting: value for setting, value in defaults.items() if database.spark.conf.get(setting, None) is None}
-    # A stream takes a copy of the session's settings when it starts.
-    with temporary_settings(database.spark, unset):
-        return writer.start(checkpointLocation=f"{database.root}/streams/{name}")
+    return writer.start(checkpointLocation=f"{database.root}/streams/{name}")
 
 
-def _state_settings(spark: SparkSession, state_bytes: int) -> dict[str, str]:
-    """Settings for state that never expires, each used only if the session has none of its own.
+def _in_own_session(stream: DataFrame, state_bytes: int) -> DataFrame:
+    """The stream under settings for its state, which no other job gets to see.
 
-    The state lives on disk rather than on the heap. Every partition of it costs files in every batch, and
-    their number is fixed by the first, so it follows the expected size instead of Spark's constant default.
+    Every partition of the state costs files in every batch, and their number is fixed by the first, so it
+    follows the expected size instead of Spark's constant default.
     """
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
     partitions = max(spark.sparkContext.defaultParallelism, state_bytes // _STATE_BYTES_PER_PARTITION)
-    return {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
+    own = session_with(spark, {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None})
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def play_feed(rows: DataFrame, arrival: str, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 3) -> None:

@@ -1,43 +1,48 @@
 """Follow the change stream of the order lines.
 
 Per line the highest `change_seq` wins, however late it comes, so there is no watermark and no change is
-dropped. A deleted line stays behind as a marker, which keeps an older update from reviving it. Each
-batch writes only the rows it changes.
+dropped. A deleted line stays behind as a marker, which keeps an older update from reviving it. All that
+a batch needs is in Spark's state, so it reads no table and writes only the rows it changes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
-from tablewright.functions.money import as_order_total, exact_amount, line_amount
+from tablewright.functions.money import as_order_total, exact_amount
 from tablewright.operators.diffs import pack
 from tablewright.operators.joins import union_all
 from tablewright.operators.line_changes import IMAGE, LINE, OPS, last_changes, of_op
 from tablewright.operators.totals import with_line_sums
 from tablewright.shop import ORDER_ITEMS, ORDERS
 from tablewright.sources.database import Database
-from tablewright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, follow, start_from
+from tablewright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, follow, opening_stream, start_from
 
 REPLICA = "order_items_replica"
 CURRENT_TOTALS = "current_order_totals"
 
-# The lines as `CURRENT_TOTALS` has counted them.
-_COUNTED_LINES = "lines_in_current_totals"
+# A version of a line, as 64-bit integers. One entry of the state holds those of 2**_BLOCK_BITS adjacent lines.
+_VERSION = ["line", "is_change", "change_seq", "order_id", "quantity", "cents"]
+_BLOCK_BITS = 10
 
 
 def follow_replica(database: Database, changes: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Keep `REPLICA`: every line ever seen, with `deleted` and its `last_change_seq`.
-
-    The winning change of each line is Spark's streaming state, so a batch never has to read the replica.
-    """
-    start_from(database, {REPLICA: _stored_lines(database)})
+    """Keep `REPLICA`: every line ever seen, with `deleted` and its `last_change_seq`."""
+    unchanged = "false AS deleted", "CAST(NULL AS BIGINT) AS last_change_seq"
+    start_from(database, {REPLICA: database.read(ORDER_ITEMS.name).selectExpr(LINE, *IMAGE, *unchanged)})
 
-    def apply_batch(winners: DataFrame, progress: dict[str, int]) -> None:
-        database.publish(patch={REPLICA: winners}, values=progress)
+    def apply_batch(batch: DataFrame, progress: dict[str, int]) -> None:
+        database.publish(patch={REPLICA: batch}, values=progress)
 
-    return follow(database, REPLICA, _winners(changes), apply_batch, trigger, state_bytes=database.size(REPLICA))
+    winners = pack(last_changes(changes).drop("created_at"), LINE, "new")
+    return follow(database, REPLICA, winners, apply_batch, trigger, state_bytes=database.size(REPLICA))
 
 
 def follow_totals(database: Database, changes: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -45,40 +50,57 @@ def follow_totals(database: Database, changes: DataFrame, trigger: Trigger = UNT
 
     Sums move by the difference that a batch makes, so even a huge order is never added up again.
     """
-    sums = with_line_sums(database.read(ORDERS.name), database.read(ORDER_ITEMS.name))
+    lines, changes = database.read(ORDER_ITEMS.name), of_op(changes, *OPS)
+    sums = with_line_sums(database.read(ORDERS.name), lines)
     opening = sums.selectExpr("order_id", "total_amount", "false AS touched", "computed_total AS line_sum")
-    start_from(database, {_COUNTED_LINES: _stored_lines(database), CURRENT_TOTALS: opening})
+    stored = opening_stream(database, CURRENT_TOTALS, opening, kept_as=CURRENT_TOTALS).withColumn("known", F.lit(True))
+    counted = opening_stream(database, "counted_lines", _versions(lines, "0", "0", "quantity"))
+    gains = _gains(counted, _versions(changes, "1", "change_seq", "if(op = 'delete', 0, quantity)"))
+    # Even an outdated change touches the orders that it names.
+    named = changes.select(F.explode(F.array("order_id", "old_order_id")).alias("order_id")).dropna()
+    totals = (
+        union_all([stored, *(rows.withColumn("touched", F.lit(True)) for rows in (gains, named))], fill_missing=True)
+        .groupBy("order_id")
+        .agg(F.sum("line_sum").alias("line_sum"), *(F.max(name).alias(name) for name in ("touched", "known")))
+    )
 
     def apply_batch(batch: DataFrame, progress: dict[str, int]) -> None:
-        winners = _winners(batch)
-        paired = winners.join(pack(database.fetch(_COUNTED_LINES, winners), LINE, "old"), LINE, "left")
-        newer = paired.where("old.last_change_seq IS NULL OR old.last_change_seq < new.last_change_seq")
-        lines = database.write(_COUNTED_LINES, newer)
+        amounts = {"total_amount": as_order_total("line_sum"), "line_sum": exact_amount("line_sum")}
+        moved = batch.where("known AND touched").withColumns(amounts).select(opening.columns)
+        database.publish(patch={CURRENT_TOTALS: pack(moved, "order_id", "new")}, values=progress)
 
-        gains = _gains(batch, lines.read(database.spark))
-        line_sum = exact_amount(F.col("line_sum") + F.col("gain"))
-        moved = {"total_amount": as_order_total(line_sum), "touched": F.lit(True), "line_sum": line_sum}
-        totals = database.fetch(CURRENT_TOTALS, gains).join(gains, "order_id").withColumns(moved).drop("gain")
-        patches = {_COUNTED_LINES: lines, CURRENT_TOTALS: pack(totals, "order_id", "new")}
-        database.publish(patch=patches, values=progress)
+    return follow(database, CURRENT_TOTALS, totals, apply_batch, trigger, database.size(ORDER_ITEMS.name))
 
-    return follow(database, CURRENT_TOTALS, of_op(changes, *OPS), apply_batch, trigger)
 
+def _versions(rows: DataFrame, is_change: str, change_seq: str, quantity: str) -> DataFrame:
+    values = LINE, is_change, change_seq, "order_id", quantity, "unit_price * 100"
+    return rows.selectExpr(*(f"CAST({value} AS BIGINT)" for value in values)).toDF(*_VERSION)
 
-def _stored_lines(database: Database) -> DataFrame:
-    lines = database.read(ORDER_ITEMS.name)
-    return lines.selectExpr(LINE, *IMAGE, "false AS deleted", "CAST(NULL AS BIGINT) AS last_change_seq")
 
+def _gains(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """A stream of amounts, as `line_sum`, by which orders move as one version of a line supersedes another.
 
-def _winners(changes: DataFrame) -> DataFrame:
-    return pack(last_changes(changes).drop("created_at"), LINE, "new")
-
-
-def _gains(batch: DataFrame, diff: DataFrame) -> DataFrame:
-    """The `gain` of each order that the batch touches. An outdated change touches its orders for no gain."""
-    states = diff.selectExpr("stack(2, old, -1, new, 1) AS (line, sign)")
-    gain = F.when(~F.col("line.deleted"), F.col("sign") * line_amount("line"))
-    moved = states.select("line.order_id", gain.alias("gain"))
-    named = batch.select(F.explode(F.array("order_id", "old_order_id")).alias("order_id"))
-    touched = union_all([moved, named], fill_missing=True)
-    return touched.groupBy("order_id").agg(exact_amount(F.sum("gain")).alias("gain"))
+    An aggregate could keep each line's latest version, but would not tell which one that replaced.
+    """
+    columns = _VERSION
+
+    def latest(*frames: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat(frames).sort_values(["is_change", "change_seq"]).drop_duplicates("line", keep="last")
+
+    def supersede(block: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, len(columns))
+        before = pd.DataFrame(known, columns=columns)
+        offered = before[:0]
+        for frame in frames:
+            before = pd.concat([before, frame.loc[frame.is_change == 0, columns]])
+            offered = latest(offered, frame.loc[frame.is_change == 1, columns])
+        after = latest(before, offered)
+        state.update((after.to_numpy("<i8").tobytes(),))
+        yield before[before.line.isin(offered.line)].assign(cents=lambda old: -old.cents)
+        yield after[after.line.isin(offered.line)]
+
+    # Reducing each Arrow batch first keeps a line with very many changes from flooding its task.
+    reduced = changes.mapInPandas(lambda frames: map(latest, frames), changes.schema)
+    blocks = stored.unionByName(reduced).withColumn("block", F.shiftright("line", _BLOCK_BITS)).groupBy("block")
+    moves = blocks.applyInPandasWithState(supersede, stored.schema, "versions binary", "append", "NoTimeout")
+    return moves.selectExpr("order_id", "quantity * CAST(cents AS DECIMAL(10, 0)) * 0.01 AS line_sum")

@@ -1,7 +1,7 @@
 """Follow stock changes and stock checks.
 
-A batch is reduced to one row per key before it meets any table, so a hot product or an endlessly
-repeated delivery is spread over all tasks. Nothing expires, so no row is ever too late.
+The stored stock enters Spark's state with the first batch, so no later batch reads a table. Sums are
+taken in each task before the shuffle, which spreads a hot product. Nothing expires, so no row is too late.
 """
 
 from __future__ import annotations
@@ -13,20 +13,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.dialects import MYSQL
 from tablewright.functions.logic import or_zero
 from tablewright.operators.diffs import pack
-from tablewright.operators.stock import each_once, is_available, net_changes, with_stock
+from tablewright.operators.joins import union_all
+from tablewright.operators.stock import each_once, is_available, with_stock
 from tablewright.plans.violations import REJECTED_STOCK_CHANGES
 from tablewright.session import no_rows
 from tablewright.shop import PRODUCTS
 from tablewright.sources.database import Database
-from tablewright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, follow, start_from
+from tablewright.sources.scratch import Scratch
+from tablewright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, follow, opening_stream, start_from
 
 STOCK_LEVELS = "stock_levels"
-STREAMED_STOCK_CHANGES = "streamed_stock_changes"
-REFUSALS = "stock_refusals"
+CHECK_COUNTS = "stock_check_counts"
 
-_REFUSALS_SCHEMA = """
-    checked struct<request_day: date, product_id: bigint>,
-    check_count bigint, refused_count bigint, refused_units bigint
+_CHECK_COUNTS_SCHEMA = """
+    question struct<request_day: date, product_id: bigint, quantity: int>, check_count bigint, refused_count bigint
 """
 
 
@@ -38,50 +38,69 @@ def follow_stock_levels(database: Database, changes: DataFrame, trigger: Trigger
         "0L AS change_count",
         "CAST(NULL AS TIMESTAMP_NTZ) AS last_changed_at",
     )
-    start_from(database, {STOCK_LEVELS: opening})
+    stored = opening_stream(database, STOCK_LEVELS, opening, kept_as=STOCK_LEVELS).withColumn("known", F.lit(True))
+    # A null change is a group of its own, and so passes through to the quarantine without counting.
+    moves = each_once(changes).selectExpr(
+        "product_id",
+        "quantity_change AS stock_level",
+        "1L AS change_count",
+        "changed_at AS last_changed_at",
+        "if(quantity_change IS NULL, struct(*), NULL) AS rejected",
+    )
+    sums = [F.sum(name).alias(name) for name in ("stock_level", "change_count")]
+    levels = (
+        union_all([stored, moves], fill_missing=True)
+        .groupBy("product_id", "rejected")
+        .agg(*sums, *(F.max(name).alias(name) for name in ("last_changed_at", "known")))
+    )
 
     def apply_batch(batch: DataFrame, progress: dict[str, int]) -> None:
-        unseen = database.unrecorded(STREAMED_STOCK_CHANGES, each_once(batch), "change_id")
-        recorded = database.write(STREAMED_STOCK_CHANGES, unseen)
-        fresh, is_null = recorded.read(database.spark), F.col("quantity_change").isNull()
-        net = pack(net_changes(fresh.where(~is_null)), "product_id", "net")
-        levels = database.fetch(STOCK_LEVELS, net).join(net, "product_id")
-        levels = levels.selectExpr(
-            "product_id",
-            "stock_level + net.net_change AS stock_level",
-            "change_count + net.change_count AS change_count",
-            "greatest(last_changed_at, net.last_changed_at) AS last_changed_at",
-        )
-        rejected = fresh.where(is_null).withColumn("rule", F.lit("not_null"))
-        database.publish(
-            append={STREAMED_STOCK_CHANGES: recorded, REJECTED_STOCK_CHANGES: rejected},
-            patch={STOCK_LEVELS: pack(levels, "product_id", "new")},
-            values=progress,
-        )
+        with Scratch(database.spark) as scratch:
+            moved = scratch.keep(batch.where("change_count > 0"))
+            rejected = moved.where("rejected IS NOT NULL").selectExpr("rejected.*", "'not_null' AS rule")
+            patch = pack(moved.where("known").select(opening.columns), "product_id", "new")
+            database.publish(append={REJECTED_STOCK_CHANGES: rejected}, patch={STOCK_LEVELS: patch}, values=progress)
 
-    return follow(database, STOCK_LEVELS, changes, apply_batch, trigger)
+    return follow(database, STOCK_LEVELS, levels, apply_batch, trigger, database.size(PRODUCTS.name))
 
 
 def follow_refusals(database: Database, checks: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Keep `REFUSALS`: per day and product `checked`, the checks made and the checks and units refused."""
-    start_from(database, {REFUSALS: no_rows(database.spark, _REFUSALS_SCHEMA)})
+    """Keep `CHECK_COUNTS`: how often each day, product and quantity was asked for and refused.
+
+    Checks are answered from the stock as it was when the stream first started.
+    """
+    start_from(database, {CHECK_COUNTS: no_rows(database.spark, _CHECK_COUNTS_SCHEMA)})
+    stock = database.read(PRODUCTS.name).select("product_id", "stock_quantity", "is_active")
+    question = F.struct(F.col("requested_at").cast("date").alias("request_day"), "product_id", "quantity")
+    # Each check also counts in its product's own group, which makes the state hand over that product's stock.
+    asked = checks.where(F.col("product_id").isNotNull()).select(
+        "product_id", F.explode(F.array(question, F.lit(None))).alias("question"), F.lit(1).alias("check_count")
+    )
+    counts = (
+        union_all([opening_stream(database, CHECK_COUNTS, stock), asked], fill_missing=True)
+        .groupBy("product_id", "question")
+        .agg(F.sum("check_count").alias("check_count"), *(F.max(name).alias(name) for name in stock.columns[1:]))
+    )
 
     def apply_batch(batch: DataFrame, progress: dict[str, int]) -> None:
-        questions = batch.groupBy(F.col("requested_at").cast("date").alias("request_day"), "product_id", "quantity")
-        refused = F.when(is_available(MYSQL), 0).otherwise(F.col("count"))
-        answers = with_stock(questions.count(), database.read(PRODUCTS.name)).select(
-            F.struct("request_day", "product_id").alias("checked"),
-            F.col("count").alias("check_count"),
-            refused.alias("refused_count"),
-            (refused * or_zero("quantity")).alias("refused_units"),
+        with Scratch(database.spark) as scratch:
+            touched = scratch.keep(batch.where("check_count > 0"))
+            questions = touched.where("question IS NOT NULL").select("question", "question.*", "check_count")
+            refused = F.when(is_available(MYSQL), 0).otherwise(F.col("check_count")).alias("refused_count")
+            answers = with_stock(questions, touched.where("question IS NULL"))
+            patch = pack(answers.select("question", "check_count", refused), "question", "new")
+            database.publish(patch={CHECK_COUNTS: patch}, values=progress)
+
+    return follow(database, CHECK_COUNTS, counts, apply_batch, trigger, database.size(PRODUCTS.name))
+
+
+def daily_refusals(database: Database) -> DataFrame:
+    """Per day and product, the checks made so far, and the checks and units refused."""
+    return (
+        database.read(CHECK_COUNTS)
+        .groupBy("question.request_day", "question.product_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("check_count", "refused_count")),
+            F.sum(F.col("refused_count") * or_zero("question.quantity")).alias("refused_units"),
         )
-        gained = _add_up(answers)
-        counts = _add_up(gained.unionByName(database.fetch(REFUSALS, gained)))
-        database.publish(patch={REFUSALS: pack(counts, "checked", "new")}, values=progress)
-
-    return follow(database, REFUSALS, checks.where(F.col("product_id").isNotNull()), apply_batch, trigger)
-
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    key, *measures = counts.columns
-    return counts.groupBy(key).agg(*(F.sum(name).alias(name) for name in measures))
+    )

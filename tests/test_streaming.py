@@ -2,18 +2,22 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablewright import Database
+from tablewright.plans.loading import load_staged
 from tablewright.plans.violations import REJECTED_STAGED_ROWS, REJECTED_STOCK_CHANGES
+from tablewright.session import temporary_settings
 from tablewright.shop import CUSTOMERS, LINE_CHANGES_SCHEMA, REQUESTS_SCHEMA, STAGED_ROWS_SCHEMA, STOCK_CHANGES_SCHEMA
 from tablewright.streaming.feeds import UNTIL_CAUGHT_UP, follow, play_feed
 from tablewright.streaming.lines import CURRENT_TOTALS, REPLICA, follow_replica, follow_totals
-from tablewright.streaming.loading import follow_staged_rows
-from tablewright.streaming.stock import REFUSALS, STOCK_LEVELS, follow_refusals, follow_stock_levels
-from tests.support import NOW, THEN, by_key, frame, tiny_shop, values
+from tablewright.streaming.loading import RELEASED_LINES, WAITING_LINES, follow_lines_with_parents, follow_staged_rows
+from tablewright.streaming.stock import STOCK_LEVELS, daily_refusals, follow_refusals, follow_stock_levels
+from tests.support import NOW, THEN, by_key, customer, frame, line, staged, tiny_shop, values
 
 
 class Crashing(Database):
@@ -106,7 +110,7 @@ def test_refusals_add_up_across_batches(deliver):
         return [{"product_id": 10, "quantity": quantity, "requested_at": THEN} for quantity in quantities]
 
     deliver(follow_refusals, REQUESTS_SCHEMA, checks(5, 6))
-    counts = deliver(follow_refusals, REQUESTS_SCHEMA, checks(6, None)).read(REFUSALS).selectExpr("checked.*", "*")
+    counts = daily_refusals(deliver(follow_refusals, REQUESTS_SCHEMA, checks(6, None)))
     per_day = by_key(counts, "request_day", "check_count", "refused_count", "refused_units")
     assert per_day == {date(2024, 1, 1): (4, 3, 12)}
 
@@ -126,6 +130,70 @@ def test_keys_stay_dense_and_emails_unique_across_batches(deliver):
     assert by_key(database.read(REJECTED_STAGED_ROWS), "staged_id", "rule") == {1: "not_null", 3: "unique"}
 
 
+def load_customers(database, stream):
+    return follow_staged_rows(database, stream, [CUSTOMERS])
+
+
+def numbered(first: int, *rows: dict) -> list[dict]:
+    return [row | {"staged_id": key, "created_at": "DEFAULT"} for key, row in enumerate(rows, first)]
+
+
+def order(key: int, customer_id: int) -> dict:
+    cells = {"total_amount": "0", "status": "DEFAULT", "order_date": "DEFAULT"}
+    return {"table_name": "orders", "order_id": key, "customer_id": customer_id} | cells
+
+
+def test_a_line_waits_unseen_until_its_order_is_inserted(deliver):
+    early = numbered(1, line(103), line(100), order(103, 99), line(104), line(100, quantity="x"))
+    database = deliver(follow_lines_with_parents, STAGED_ROWS_SCHEMA, early)
+    assert values(database.read("order_items"), "order_id") == [100, 100, 100, 101]
+
+    late = numbered(6, order(103, 3), line(103), order(103, 3))
+    database = deliver(follow_lines_with_parents, STAGED_ROWS_SCHEMA, late)
+    released = by_key(database.read(RELEASED_LINES), "staged_id", "released_by", "order_item_id")
+    assert released == {2: (2, 1003), 1: (6, 1004), 7: (7, 1005)}
+    assert values(database.read(WAITING_LINES), "staged_id") == [4]
+    rejected = by_key(database.read(REJECTED_STAGED_ROWS), "staged_id", "rule")
+    assert rejected == {3: "foreign_key", 5: "type", 8: "primary_key"}
+
+
+def run_batch(spark, database, job, schema, rows) -> None:
+    feed = f"{database.root}/feed"
+    frame(spark, schema, rows).write.parquet(feed, mode="append")
+    job(database, spark.readStream.schema(schema).parquet(feed)).awaitTermination()
+
+
+@pytest.mark.parametrize(
+    "job, schema, first, second",
+    [
+        (follow_totals, LINE_CHANGES_SCHEMA, EARLY_CHANGES, [change(9, "update", 1000, 102)]),
+        (follow_stock_levels, STOCK_CHANGES_SCHEMA, [(1, 10, 1, NOW, NOW)], [(2, 11, 1, NOW, NOW)]),
+        (follow_refusals, REQUESTS_SCHEMA, *([{"product_id": key, "requested_at": NOW}] for key in (10, 11))),
+        (load_customers, STAGED_ROWS_SCHEMA, numbered(1, customer("a")), numbered(2, customer("b"))),
+        (follow_lines_with_parents, STAGED_ROWS_SCHEMA, numbered(1, line(103)), numbered(2, order(103, 1))),
+    ],
+    ids=["totals", "stock levels", "refusals", "customers", "lines"],
+)
+def test_a_later_batch_neither_scans_nor_shuffles_a_stored_table(spark, shop, job, schema, first, second):
+    files = [name for table in shop.table_names for name in shop.read(table).inputFiles()]
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        run_batch(spark, shop, job, schema, first)
+        files += [name for table in shop.table_names if "opening" in table for name in shop.read(table).inputFiles()]
+        # Garbling the stored files makes any further read of them fail.
+        for name in files:
+            Path(urlparse(name).path).write_text("garbled for the test")
+        version = shop.version
+        run_batch(spark, shop, job, schema, second)
+    assert shop.version == version + 1
+
+
+def test_a_stream_notices_a_customer_that_another_job_has_loaded(spark, shop):
+    run_batch(spark, shop, load_customers, STAGED_ROWS_SCHEMA, numbered(5, customer("a")))
+    load_staged(shop, staged(spark, customer("b")), [CUSTOMERS], NOW)
+    run_batch(spark, shop, load_customers, STAGED_ROWS_SCHEMA, numbered(6, customer("b"), customer("c")))
+    assert by_key(shop.read("customers").where("customer_id > 3"), "customer_id", "email") == {4: "a", 5: "b", 6: "c"}
+
+
 def played(database, feed) -> list[list[int]]:
     batches = []
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from random import Random
 
@@ -30,16 +31,25 @@ READ_ONLY = """
     key_update_violations latest_orders_by_status monthly_order_report order_total_drift orders_in_date_range
     pending_edits pending_order_fulfilment primary_key_violations products_by_name_prefix replay_total_triggers
     scalar_expressions sql_routine_calls stock_availability stock_check_as_of stock_running_balance stock_shortfall
-    totals_after_update unique_violations
+    totals_after_update unique_violations profile_stored_columns
 """.split()
 
+# These call Python, in batches, for the rows that built-in functions cannot decide.
+PARTLY_PYTHON = {
+    "migrate_user_profiles": "ArrowEvalPython",
+    "reserve_stock_in_order": "MapInArrow",
+    "stock_calls_in_order": "MapInArrow",
+}
+
 
-@pytest.mark.parametrize("name", READ_ONLY)
+@pytest.mark.parametrize("name", [*READ_ONLY, *PARTLY_PYTHON])
 def test_no_query_pairs_all_rows_sorts_in_one_task_or_calls_python(spark, awkward_dir, name):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         steps = all_queries()[name](spark, awkward_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
+    in_python = set(re.findall(r"\w*(?:EvalPython|InArrow|InPandas)\w*", "\n".join(steps)))
+    assert in_python == ({PARTLY_PYTHON[name]} if name in PARTLY_PYTHON else set())
     for step, next_step in zip(steps, steps[1:]):
-        assert not any(slow in step for slow in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+        assert not any(slow in step for slow in ("CartesianProduct", "NestedLoopJoin"))
         assert "SinglePartition" not in step or "partial_" in next_step
 
 

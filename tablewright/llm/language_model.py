@@ -62,14 +62,14 @@ def train_language_model(
     vocabulary: int = 4096,
     units: int = 16,
     window: int = 16,
-    rounds: int = 4,
+    shares: int = 4,
     learning_rate: float = 0.02,
     max_shipped_words: int = 1 << 18,
 ) -> LanguageModel:
     """Count all tokens of all texts, and train a network of `units` units on each of them once.
 
-    The corpus is dealt into `rounds` shares. In each round, every task trains its own copy of the network
-    on its part of one share, backpropagating through `window` tokens, and the copies are then averaged.
+    The corpus is dealt into `shares`. For one after another, every task trains its own copy of the network
+    on its part of the share, backpropagating through `window` tokens, and the copies are then averaged.
     The counts of `max_shipped_words` words are looked up inside tasks and all others by a join, which
     changes no result. Null texts count as empty, and repeated rows count each time.
     """
@@ -86,9 +86,9 @@ def train_language_model(
     all_mass = n_tokens + SMOOTHING * (max(n_distinct, 1) + 1)
     rare_mass = max(float(all_mass - known_mass.sum() - (n_documents + SMOOTHING)), SMOOTHING)
     network = Network.from_counts([n_documents + SMOOTHING, rare_mass, *known_mass], units)
-    for number in range(rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
-        network = _train_round(share, network, known_words, window, learning_rate * (1 - number / rounds))
+    for number in range(shares):
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(shares)) == number)
+        network = _train_and_average(share, network, known_words, window, learning_rate * (1 - number / shares))
     return LanguageModel(network, counts, frequent, n_documents, n_tokens, n_distinct, rare_mass)
 
 
@@ -143,7 +143,7 @@ def _stream(words: Words, ranks: np.ndarray, known: int) -> np.ndarray:
     return np.insert(np.where(ranks < known, ranks + FIRST_WORD, RARE), np.cumsum(words.counts), END)
 
 
-def _train_round(texts: DataFrame, network: Network, known_words: pa.Array, window: int, rate: float) -> Network:
+def _train_and_average(texts: DataFrame, network: Network, known_words: pa.Array, window: int, rate: float) -> Network:
     """Train a copy of the network in every task, and average the copies by their numbers of tokens."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

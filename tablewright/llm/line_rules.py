@@ -77,7 +77,7 @@ def _verdicts(docs: DataFrame, rules: LineRules) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         profiles = scratch.keep(_profiles(docs, rules.host).dropDuplicates([KEY]))
         lines = profiles.select(KEY, "host", F.posexplode(F.arrays_zip("hashes", "lengths")).alias("number", "entry"))
-        lines = lines.select(KEY, "host", "number", "entry.*").withColumnsRenamed({"hashes": "line", "lengths": "words"})
+        lines = lines.selectExpr(KEY, "host", "number", "entry.hashes AS line", "entry.lengths AS words")
         losses = (
             lookup(lines.dropna(), _frequent_lines(profiles, rules), ["host", "line"], "left_semi")
             .groupBy(KEY)

@@ -132,7 +132,8 @@ WITH docs AS MATERIALIZED (
     FROM documents),
 lines AS (
     SELECT *, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS n_words,
-           regexp_replace(regexp_replace(lower(line), '[0-9]', '0', 'g'), '[\x00-\x2F\x3A-\x60\x7B-\x7F]', '', 'g') AS form
+           regexp_replace(regexp_replace(lower(line), '[0-9]', '0', 'g'),
+                          '[\x00-\x2F\x3A-\x60\x7B-\x7F]', '', 'g') AS form
     FROM (SELECT doc, source, md5(content) AS content, unnest(string_split(body, chr(10))) AS line FROM docs)),
 hosts AS (SELECT source, count(DISTINCT [content]) AS size FROM docs GROUP BY source),
 frequent AS (
@@ -184,7 +185,8 @@ BENCHMARK_WORDS_SQL = rf"regexp_extract_all({LOWER_ASCII_SQL}, '[^\x00-\x2F\x3A-
 
 BENCHMARK_CONTAMINATION_SQL = f"""
 WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, doc_id, {BENCHMARK_WORDS_SQL} AS words FROM documents),
-items AS (SELECT item_id::VARCHAR AS item, {BENCHMARK_WORDS_SQL} AS words, least(len(words), 10) AS size FROM benchmark),
+items AS (
+    SELECT item_id::VARCHAR AS item, {BENCHMARK_WORDS_SQL} AS words, least(len(words), 10) AS size FROM benchmark),
 item_windows AS (
     SELECT item, size,
            unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS passage
@@ -194,7 +196,8 @@ doc_windows AS (
            unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS passage
     FROM (SELECT doc, words, unnest((SELECT list(DISTINCT size) FROM item_windows)) AS size FROM docs)),
 hits AS (
-    SELECT doc, item, unnest(range(place, place + size)) AS word FROM doc_windows JOIN item_windows USING (size, passage)),
+    SELECT doc, item, unnest(range(place, place + size)) AS word
+    FROM doc_windows JOIN item_windows USING (size, passage)),
 found AS (
     SELECT doc, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
            string_agg(DISTINCT item, ',' ORDER BY item) AS item_list

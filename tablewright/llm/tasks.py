@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
-from pathlib import Path
 from typing import Any, TypeVar
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablewright.sources.files import TemporaryFolder, unique_name
-from tablewright.sources.scratch import shared_folder
+from tablewright.sources.shipping import supply_library
 
 Columns = Mapping[str, Any]
 Item = TypeVar("Item")
@@ -28,8 +22,6 @@ Item = TypeVar("Item")
 # Arrays over this much text stay close to the processor's caches.
 BATCH_BYTES = 1 << 20
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-
 
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
@@ -45,17 +37,21 @@ def map_partitions(
     return rows.mapInArrow(run, schema)
 
 
-def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, max_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Apply `work` to one small batch after another."""
-    return map_partitions(rows, lambda batches: map(work, small_batches(batches)), schema)
+    return map_partitions(rows, lambda batches: map(work, small_batches(batches, max_bytes)), schema)
 
 
-def score_column(spark: SparkSession, score: Callable[[pa.RecordBatch], Iterable[float]], *inputs: Column) -> Column:
+def score_column(
+    spark: SparkSession, score: Callable[[pa.RecordBatch], Iterable], *inputs: Column, max_bytes: int = BATCH_BYTES
+) -> Column:
     """One double per row, computed from small batches of the named `inputs`."""
     supply_library(spark)
 
     def run(rows: pa.Array) -> pa.Array:
-        batches = small_batches([pa.RecordBatch.from_struct_array(rows)])
+        batches = small_batches([pa.RecordBatch.from_struct_array(rows)], max_bytes)
         return pa.array([value for batch in batches for value in score(batch)], pa.float64())
 
     return F.arrow_udf(run, "double")(F.struct(*inputs))
@@ -98,19 +94,3 @@ def as_columns(rows: list[dict]) -> Columns:
 def as_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     """Consecutive runs of `values` with these lengths."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), values)
-
-
-def supply_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors once, so that it need not be installed there."""
-    package = Path(__file__).resolve().parents[1]
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.write(source, source.relative_to(package.parent))
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    path = folder.absolute(f"{folder.path}/{unique_name(package.name)}.zip")
-    folder.write_bytes(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.corpus import doc_id, whole_text
 from tablewright.llm.tasks import Columns, as_columns, map_batches
-from tablewright.llm.tokenizing import ID_BYTES, TokenizerFile, id_bytes
+from tablewright.llm.tokenizing import ENCODED_BYTES, ID_BYTES, TokenizerFile, id_bytes
 from tablewright.session import collect_small
 from tablewright.sources.scratch import materialize
 
@@ -50,17 +50,17 @@ def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int = CAPACI
     """
 
     def cut(batch: pa.RecordBatch) -> Columns:
-        encode, pieces = tokenizer.encoder(), []
-        for row in batch.to_pylist():
-            ids = encode(row["text"]) + id_bytes([end_id])
+        pieces, end = [], id_bytes([end_id])
+        for identity, encoded in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"]).to_pylist()):
+            ids = encoded + end
             for number, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
                 piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
-                place = {"doc_id": row["doc_id"], "piece": number, "start": start}
+                place = {"doc_id": identity, "piece": number, "start": start}
                 pieces.append({**place, "length": len(piece) // ID_BYTES, "ids": piece})
         return as_columns(pieces)
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_batches(docs.select(doc_id(), whole_text()), cut, schema)
+    return map_batches(docs.select(doc_id(), whole_text()), cut, schema, ENCODED_BYTES)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

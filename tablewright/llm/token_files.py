@@ -21,8 +21,17 @@ from pyspark.sql import functions as F
 from tablewright.llm.corpus import doc_id, whole_text
 from tablewright.llm.dac import Codes, write_codes
 from tablewright.llm.task_files import by_file, create_file, new_folder, open_file
-from tablewright.llm.tasks import BATCH_BYTES, Columns, as_columns, each_row, groups_of, map_batches, map_partitions
-from tablewright.llm.tokenizing import ID_BYTES, ID_TYPE, TokenizerFile, id_bytes
+from tablewright.llm.tasks import (
+    BATCH_BYTES,
+    Columns,
+    as_columns,
+    each_row,
+    groups_of,
+    map_batches,
+    map_partitions,
+    small_batches,
+)
+from tablewright.llm.tokenizing import ENCODED_BYTES, ID_BYTES, ID_TYPE, TokenizerFile, id_bytes
 from tablewright.operators.joins import lookup
 from tablewright.operators.ordered import Slices
 from tablewright.sources.files import FileSystem
@@ -53,10 +62,13 @@ class TokenFiles:
         spark = docs.sparkSession
         folder = new_folder(spark, folder)
 
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None, bytes]]:
+            for batch in small_batches(batches, ENCODED_BYTES):
+                contents = (ids + id_bytes([end_id]) for ids in tokenizer.encode(batch["text"]).to_pylist())
+                yield from zip(batch["task"].to_pylist(), batch["doc_id"].to_pylist(), contents)
+
         def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            encode, end = tokenizer.encoder(), id_bytes([end_id])
-            encoded = ((row["task"], row["doc_id"], encode(row["text"]) + end) for row in each_row(batches))
-            for number, shard in enumerate(groups_of(encoded, lambda document: len(document[2]), shard_ids * ID_BYTES)):
+            for number, shard in enumerate(groups_of(encode(batches), lambda row: len(row[2]), shard_ids * ID_BYTES)):
                 (task, *_), doc_ids, contents = zip(*shard)
                 name = f"shard-{task:06d}-{number:04d}.dac"
                 ids = np.frombuffer(b"".join(contents), ID_TYPE)

@@ -6,13 +6,15 @@ that delta, the new totals and the batch's name are published together, so a bat
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.corpus import whole_text
 from tablewright.llm.tasks import score_column
-from tablewright.llm.tokenizing import ID_BYTES, TokenizerFile
+from tablewright.llm.tokenizing import ENCODED_BYTES, ID_BYTES, TokenizerFile
 from tablewright.session import no_rows
 from tablewright.sources.database import Database
 
@@ -28,14 +30,13 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     A null or empty text has neither tokens nor bytes. Columns with the added names are replaced.
     """
 
-    def count(batch: pa.RecordBatch) -> list[int]:
-        encode = tokenizer.encoder()
-        return [len(encode(text)) // ID_BYTES for text in batch["text"].to_pylist()]
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        return pc.binary_length(tokenizer.encode(batch["text"])).to_numpy() // ID_BYTES
 
     return docs.withColumns(
         {
             "tokenizer": F.lit(tokenizer.version),
-            "n_tokens": score_column(docs.sparkSession, count, whole_text()).cast("long"),
+            "n_tokens": score_column(docs.sparkSession, count, whole_text(), max_bytes=ENCODED_BYTES).cast("long"),
             "n_bytes": F.octet_length(whole_text()).cast("long"),
         }
     )

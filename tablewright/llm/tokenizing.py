@@ -6,26 +6,24 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import islice
+from itertools import chain
 from pathlib import Path
-from struct import pack
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Ids travel as one binary value per row, of little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_LENGTH = 40
-STRETCH_CHARACTERS = 1 << 20
-
-# No token of a word-bounded tokenizer reaches across these places.
-BEFORE_WORD = re.compile(r" (?=\S)")
-INSIDE_WORD = re.compile(r"(?<=[A-Za-z])(?=[.,])|(?<=\S)(?=\n)|(?<=\S\n)(?=[A-Za-z])")
+# Every batch is compared with all remembered words, so batches should have about this much text.
+ENCODED_BYTES = 1 << 22
+MAX_REMEMBERED_BYTES = 1 << 26
+WORDS_PER_CALL = 256
 
 # The split pattern of BPE vocabularies that mark word ends and drop white space.
 WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -61,67 +59,85 @@ class TokenizerFile:
         """The name and a digest of the content, so that an edited file counts as another tokenizer."""
         return f"{self.name}@{hashlib.sha256(self.definition.encode()).hexdigest()[:8]}"
 
-    def encoder(self) -> Callable[[str], bytes]:
-        """A function from a text to exactly the ids that the library gives it without added special tokens."""
-        return _encoder(self.definition)
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """For each non-null text, exactly the ids that the library gives it without added special tokens."""
+        return _encoder(self.definition)(texts.cast(pa.large_binary()))
 
 
 def id_bytes(ids: list[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Callable[[str], bytes]:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: str) -> bytes:
-        return id_bytes(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
-
-    if not _is_word_bounded(json.loads(definition)):
-        return encode
+    return np.array(ids, ID_TYPE).tobytes()
+
+
+class _Encoder:
+    """Cuts texts into words, has the library encode each new word once, and gathers the ids."""
+
+    def __init__(self, definition: str):
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._by_words = _is_word_bounded(json.loads(definition))
+        self._words = self._ids = pa.array([], pa.large_binary())
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        if not self._by_words:
+            return self._by_library(texts)
+        text_bounds = _bounds(texts)
+        word_bounds = _word_bounds(np.frombuffer(texts.buffers()[2], np.uint8), text_bounds)
+        words = _cut(texts.buffers()[2], word_bounds).dictionary_encode()
+        ids = self._recall(words.dictionary).take(words.indices)
+        return _cut(ids.buffers()[2], _bounds(ids)[np.searchsorted(word_bounds, text_bounds)])
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            # Frequent words turn up early, so it is the later half that is forgotten.
+            self._words, self._ids = (known[: len(known) // 2] for known in (self._words, self._ids))
+        wanted_as = pc.index_in(self._words, value_set=words)
+        places = np.full(len(words), -1)
+        places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid()).to_numpy()
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        self._words, self._ids = (
+            pa.concat_arrays([self._words, new_words]),
+            pa.concat_arrays([self._ids, self._by_library(new_words)]),
+        )
+        return self._ids.take(places)
 
-    def encode_after_space(word: str) -> bytes:
-        first, *rest = INSIDE_WORD.split(word)
-        return after_space[first] + b"".join(map(alone.__getitem__, rest)) if rest else encode(f" {word}")
+    def _by_library(self, texts: pa.Array) -> pa.Array:
+        strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        calls = (strings[start : start + WORDS_PER_CALL] for start in range(0, len(strings), WORDS_PER_CALL))
+        ids = [one.ids for call in calls for one in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)]
+        bounds = ID_BYTES * np.cumsum([0, *map(len, ids)])
+        return _cut(pa.py_buffer(np.fromiter(chain.from_iterable(ids), ID_TYPE)), bounds)
 
-    alone = _Memory(encode, MAX_REMEMBERED_WORDS // 8)
-    after_space = _Memory(encode_after_space, MAX_REMEMBERED_WORDS)
 
-    def encode_by_words(text: str) -> bytes:
-        parts = []
-        for stretch in _stretches(text):
-            first, *rest = BEFORE_WORD.split(stretch)
-            parts += [alone[first], b"".join(map(after_space.__getitem__, rest))]
-        return b"".join(parts)
+_encoder = lru_cache(maxsize=1)(_Encoder)
 
-    return encode_by_words
 
+def _word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """The ends of the texts, and the places within their UTF-8 that no token of a word-bounded tokenizer spans."""
+    own = content[text_bounds[0] : text_bounds[-1]]
+    # White space beyond ASCII begins with one of the bytes C2 and E1 to E3.
+    is_printed = (own > 0x20) & (own < 0x7F)
+    opens_word = is_printed | (own > 0xC2) & (own < 0xE1) | (own > 0xE3)
+    is_letter = (own | 0x20) - ord("a") < 26
+    ends_line = is_printed[:-1] & (own[1:] == ord("\n"))
 
-class _Memory(dict):
-    """The results of `encode` so far. When full it forgets the later half, since frequent words turn up early."""
+    cuts = np.zeros(len(own) + 1, bool)
+    cuts[:-2] = (own[:-1] == ord(" ")) & opens_word[1:]
+    cuts[1:-1] |= ends_line | is_letter[:-1] & ((own[1:] == ord(".")) | (own[1:] == ord(",")))
+    cuts[2:-1] |= ends_line[:-1] & opens_word[2:]
+    cuts[text_bounds - text_bounds[0]] = True
+    return np.flatnonzero(cuts) + text_bounds[0]
 
-    def __init__(self, encode: Callable[[str], bytes], capacity: int):
-        self.encode, self.capacity = encode, capacity
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
-        if len(word) <= MAX_REMEMBERED_LENGTH:
-            if len(self) >= self.capacity:
-                for late in list(islice(self, self.capacity // 2, None)):
-                    del self[late]
-            self[word] = ids
-        return ids
+def _bounds(values: pa.Array) -> np.ndarray:
+    return np.frombuffer(values.buffers()[1], np.int64, len(values) + 1, 8 * values.offset)
 
 
-def _stretches(text: str) -> Iterator[str]:
-    """A long text in parts that begin before a word, so that its words are never all in memory."""
-    start = 0
-    while cut := BEFORE_WORD.search(text, start + STRETCH_CHARACTERS):
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
+def _cut(content: pa.Buffer, bounds: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), content])
 
 
 def _is_word_bounded(definition: dict) -> bool:

@@ -3,10 +3,14 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder with the labels and the
 benchmark, and works on all that the stage before it kept. All but the last return the columns of `docs`.
 Odd rows are treated as each operator's docstring says.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,7 @@ from tablewright.llm.packing import cut_pieces, pack
 from tablewright.llm.queries import PACKING_TOKENIZER, corpus_lexicon
 from tablewright.llm.tokenizing import TokenizerFile
 from tablewright.llm.toxicity import drop_toxic
+from tablewright.session import build_session
 from tablewright.sources.scratch import Scratch
 
 
@@ -65,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.release()
         previous = scratch
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("corpus", help="the folder with the documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the packed pieces as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)

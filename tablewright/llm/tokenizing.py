@@ -6,9 +6,9 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +22,8 @@ ID_BYTES = 4
 
 # Every batch is compared with all remembered words, so batches should have about this much text.
 ENCODED_BYTES = 1 << 22
-MAX_REMEMBERED_BYTES = 1 << 26
+MAX_REMEMBERED_BYTES = 48 << 20
+MAX_REMEMBERED_BATCHES = 512
 WORDS_PER_CALL = 256
 
 # The split pattern of BPE vocabularies that mark word ends and drop white space.
@@ -78,11 +79,14 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _is_word_bounded(json.loads(definition))
-        self._words = self._ids = pa.array([], pa.large_binary())
+        self._words: list[pa.Array] = []
+        self._ids: list[pa.Array] = []
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if not self._by_words:
             return self._by_library(texts)
+        # Arrow's allocator would otherwise hold on to the working memory of many earlier batches.
+        pa.default_memory_pool().release_unused()
         text_bounds = _bounds(texts)
         word_bounds = _word_bounds(np.frombuffer(texts.buffers()[2], np.uint8), text_bounds)
         words = _cut(texts.buffers()[2], word_bounds).dictionary_encode()
@@ -90,26 +94,27 @@ class _Encoder:
         return _cut(ids.buffers()[2], _bounds(ids)[np.searchsorted(word_bounds, text_bounds)])
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+        """The ids of distinct words."""
+        known_words, known_ids = (pa.chunked_array(parts, pa.large_binary()) for parts in (self._words, self._ids))
+        wanted_as = pc.index_in(known_words, value_set=words)
+        known = wanted_as.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        if known_words.nbytes + known_ids.nbytes > MAX_REMEMBERED_BYTES or len(self._words) > MAX_REMEMBERED_BATCHES:
             # Frequent words turn up early, so it is the later half that is forgotten.
-            self._words, self._ids = (known[: len(known) // 2] for known in (self._words, self._ids))
-        wanted_as = pc.index_in(self._words, value_set=words)
-        places = np.full(len(words), -1)
-        places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid()).to_numpy()
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        self._words, self._ids = (
-            pa.concat_arrays([self._words, new_words]),
-            pa.concat_arrays([self._ids, self._by_library(new_words)]),
-        )
-        return self._ids.take(places)
+            del self._words[len(self._words) // 2 :], self._ids[len(self._ids) // 2 :]
+        self._words.append(words.take(new))
+        self._ids.append(self._by_library(self._words[-1]))
+        found = pa.concat_arrays([*known_ids.filter(wanted_as.is_valid()).chunks, self._ids[-1]])
+        return found.take(np.argsort(np.concatenate([known, new])))
 
     def _by_library(self, texts: pa.Array) -> pa.Array:
-        strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        calls = (strings[start : start + WORDS_PER_CALL] for start in range(0, len(strings), WORDS_PER_CALL))
-        ids = [one.ids for call in calls for one in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)]
-        bounds = ID_BYTES * np.cumsum([0, *map(len, ids)])
-        return _cut(pa.py_buffer(np.fromiter(chain.from_iterable(ids), ID_TYPE)), bounds)
+        ids, bounds = array("I"), array("q", [0])
+        for start in range(0, len(texts), WORDS_PER_CALL):
+            strings = texts.slice(start, WORDS_PER_CALL).view(pa.large_string()).to_numpy(zero_copy_only=False)
+            for encoding in self._tokenizer.encode_batch_fast(strings.tolist(), add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                bounds.append(len(ids))
+        return _cut(pa.py_buffer(np.array(ids, ID_TYPE)), ID_BYTES * np.array(bounds))
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)

@@ -143,7 +143,8 @@ class Load:
         appended = {**new_rows, LOAD_LOG: self.log, REJECTED_STAGED_ROWS: self.rejected, **(append or {})}
         unwritten = {name: rows for name, rows in appended.items() if isinstance(rows, DataFrame)}
         written = self.database.write_all(unwritten)
-        self.database.publish(replace, appended | written, patch, {**self.last_keys, **(values or {})})
+        values = {**self.last_keys, **(values or {})}
+        self.database.publish(replace=replace, append=appended | written, patch=patch, values=values)
         self.inserted |= {name: written[name].read(self.database.spark) for name in new_rows}
 
     def _parents_loaded_first(self, spec: TableSpec) -> list[TableSpec]:

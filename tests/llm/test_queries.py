@@ -57,8 +57,11 @@ def test_classifiers_are_right_about_both_kinds_of_held_out_documents(spark, lar
     found = by_key(query(spark, larger_dir), "doc_id", "held_out", "predicted")
     assert all(held_out == is_held_out(key, folds, fold) for key, (held_out, _) in found.items())
     tested = [row for row in read_corpus_table(larger_dir, "labels") if found[row["doc_id"]][0]]
-    for kind in (0, 1):
-        assert np.mean([found[row["doc_id"]][1] == kind for row in tested if row[label] == kind]) > 0.95
+    # Junk can keep a toxic label although its garbling has left no toxic word in it.
+    legible = [row for row in tested if row["quality"] or not row["toxic"]]
+    for rows, least in ((tested, 0.9), (legible, 0.98)):
+        for kind in (0, 1):
+            assert np.mean([found[row["doc_id"]][1] == kind for row in rows if row[label] == kind]) > least
 
 
 @pytest.mark.parametrize("query, label, folds, fold", CLASSIFIERS)

@@ -3,10 +3,10 @@
 No step lists the pairs of a bucket, however many documents fall into it:
 
 1. Documents with equal sets become one node.
-2. Each node is compared with one pivot per bucket. That connects almost every group of near copies.
-3. In buckets that still span several components, nodes are ruled out if too few of their shingles occur
-   in any other component. That settles documents which merely share a passage.
-4. Whatever lies outside a bucket's largest component is compared with the rest of the bucket, in tiles of
+2. Each node is compared with one pivot per bucket. That gathers almost every group of near copies in one part.
+3. In buckets that still span several parts, nodes are ruled out if too few of their shingles occur in
+   any other part. That settles documents which merely share a passage.
+4. Whatever lies outside a bucket's largest part is compared with the rest of the bucket, in tiles of
    bounded size. So the groups are those that comparing all pairs of every bucket would give.
 """
 
@@ -31,7 +31,7 @@ from tablewright.sources.scratch import Scratch, materialize
 LOWEST_PERCENT = 70
 
 # A tile has about so many shingles on each side, where every node counts for some more than it has.
-TILE_SHINGLES = 200_000
+TILE_SHINGLES = 100_000
 NODE_OVERHEAD = 100
 
 LINKS = "high long, low long"
@@ -81,24 +81,20 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         # The numbers are fixed by being written, and no result depends on them.
         rows = scratch.keep(_sketches(docs, similarity).withColumn("node", F.monotonically_increasing_id()))
-        nodes = scratch.keep(rows.where("size > 0").drop("doc_id").dropDuplicates(["digest"]))
-        components = _components(docs, nodes, similarity, scratch)
-        placed = lookup(
-            rows.select(KEY, "doc_id", "size", "digest").distinct(),
-            _with_root(nodes.select("digest", "node"), components, "node", "component"),
-            "digest",
-        )
-        placed = scratch.keep(placed.drop("digest", "node"))
-        least = placed.groupBy("component").agg(F.min("doc_id").alias("least"))
+        alike = [F.first(name).alias(name) for name in ("node", KEY, "size", "registers", "bands")]
+        nodes = scratch.keep(rows.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("least"), *alike))
+        placed = _components(docs, nodes, similarity, scratch)
+        least = placed.groupBy("component").agg(F.min("least").alias("least"))
+        reachable = lookup(placed.drop("least"), least, "component").select("digest", "least")
+        by_set = nodes.select(reachable.columns).union(reachable).groupBy("digest").agg(F.min("least").alias("least"))
         component_id = F.coalesce("least", "doc_id")
-        return materialize(
-            lookup(placed, least, "component").select(
-                KEY,
-                F.col("size").alias("n_shingles"),
-                component_id.alias("component_id"),
-                component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
-            )
+        facts = lookup(rows, by_set, "digest").select(
+            KEY,
+            F.col("size").alias("n_shingles"),
+            component_id.alias("component_id"),
+            component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
         )
+        return materialize(facts.distinct())
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -119,72 +115,70 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """A link from every node that is not the root of its component to that root."""
+    """The `digest`, `least` id and `component` of every node that shares a bucket."""
+    candidates = scratch.keep(_with_texts(scratch.keep(_in_company(nodes)), docs))
+    verdicts = scratch.keep(_compare_with_pivots(candidates, similarity))
+    # The nodes that link to one pivot form a part. A pivot has met its whole bucket, and now leaves it.
+    best = F.max(F.when(F.col("linked"), F.struct("pivot_company", "pivot")))["pivot"]
+    followed = verdicts.groupBy("node").agg(best.alias("part"), F.flatten(F.collect_list("buckets")).alias("buckets"))
+    parted = candidates.select("node", "digest", "least").join(followed, "node", "left")
+    parted = scratch.keep(parted.withColumn("part", F.coalesce("part", "node")))
+
+    undecided = _in_mixed(parted.select("node", "part", F.explode("buckets").alias("bucket")), "bucket")
+    undecided = undecided.groupBy("node").agg(F.first("part").alias("part"), F.collect_list("bucket").alias("buckets"))
+    undecided = scratch.keep(undecided.join(candidates.select("node", "size", "registers", "bands", "text"), "node"))
+    tiles = _tiles(scratch.keep(_within_reach(undecided, similarity, scratch)))
+    across = tiles.groupBy("bucket", "tile").applyInArrow(lambda tile: _link_parts(tile, similarity), LINKS)
+
+    # A node ties together the parts of all its linked pivots, and its own part if others follow it in turn.
+    links = verdicts.where("linked")
+    ties = links.select("node", "pivot").union(links.select("pivot", "pivot").distinct())
+    ties = ties.join(parted, "node").where("pivot != part").selectExpr("greatest(pivot, part)", "least(pivot, part)")
+    roots = connected_components(across.union(ties)).toDF("part", "root")
+    return lookup(parted, roots, "part").select("digest", "least", F.coalesce("root", "part").alias("component"))
+
+
+def _in_company(nodes: DataFrame) -> DataFrame:
+    """The nodes that share `buckets` with others, and the summed sizes of those as their `company`."""
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    members = scratch.keep(lookup_exploded(banded, banded.groupBy("bucket").count().where("count > 1"), "bucket"))
-    company = members.groupBy("node").agg(F.sum("count").alias("company"))
-    candidates = scratch.keep(nodes.drop("digest").join(company, "node"))
-    texts = scratch.keep(_texts(docs, candidates))
-
-    followers = scratch.keep(_with_pivots(members, candidates))
-    pairs = followers.select(F.greatest("node", "pivot"), F.least("node", "pivot")).toDF("high", "low").distinct()
-    parts = connected_components(_confirmed(_plausible(pairs, candidates, similarity), texts, similarity))
-
-    undecided = scratch.keep(_in_mixed(_with_root(followers.drop("pivot"), parts, "node", "part"), "bucket"))
-    if undecided.isEmpty():
-        return parts
-    hopeful = scratch.keep(_within_reach(undecided, texts, similarity, scratch))
-    contents = candidates.select("node", "registers", "bands").join(texts.drop("size"), "node")
-    tiles = lookup_exploded(_tiles(hopeful), contents, "node")
-    merges = connected_components(
-        tiles.groupBy("bucket", "tile").applyInArrow(lambda tile: _link_parts(tile, similarity), LINKS)
-    )
-    return _with_root(parts, merges, "low", "low").unionByName(merges)
-
-
-def _with_root(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
-    found = lookup(rows, components.toDF(node, "root"), node)
-    return found.withColumn(name, F.coalesce("root", node)).drop("root")
-
-
-def _texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One text for each node that shares a bucket."""
-    texts = prefilter(docs.select(row_key(), whole_text()), candidates, KEY).dropDuplicates([KEY])
-    return texts.join(candidates.select(KEY, "node", "size"), KEY).drop(KEY)
-
-
-def _with_pivots(members: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The other members of each bucket beside its pivot: the one with most company, and so nearest the original."""
-    ranked = lookup(members, candidates.select("node", "company"), "node")
-    pivots = ranked.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("pivot"))
-    return lookup(members.drop("count"), pivots, "bucket").where("node != pivot")
+    members = lookup_exploded(banded, banded.groupBy("bucket").count().where("count > 1"), "bucket")
+    shared = members.groupBy("node").agg(F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets"))
+    return nodes.join(shared, "node")
 
 
-def _with_sides(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
-    for side in ("high", "low"):
-        pairs = lookup(pairs, nodes.select("node", *columns).toDF(side, *(f"{side}_{name}" for name in columns)), side)
-    return pairs
+def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    texts = prefilter(docs.select(row_key(), whole_text()), nodes, KEY, distinct=False)
+    return nodes.join(texts.dropDuplicates([KEY]), KEY).drop(KEY)
 
 
-def _plausible(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose sketches do not rule a link out."""
+def _compare_with_pivots(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Whether each `node` is `linked` with each `pivot` of its `buckets`.
 
-    def screen(batch: pa.RecordBatch) -> Columns:
-        registers = _registers(batch["high_registers"]), _registers(batch["low_registers"])
-        sizes = batch["high_size"].to_numpy(), batch["low_size"].to_numpy()
-        passed = hyperminhash.may_reach(similarity.percent / 100, *registers, *sizes)
-        return {side: batch[side].filter(passed) for side in ("high", "low")}
-
-    return map_batches(_with_sides(pairs, candidates, "size", "registers"), screen, LINKS)
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    def confirm(batch: pa.RecordBatch) -> Columns:
-        sets = zip(similarity.sets(batch["high_text"]), similarity.sets(batch["low_text"]))
-        linked = np.concatenate([similarity.links(high, [low]) for high, low in sets])
-        return {side: batch[side].filter(linked) for side in ("high", "low")}
+    A bucket's pivot is its member with most company, which among near copies is the nearest to the original.
+    """
 
-    return map_batches(_with_sides(pairs, texts, "text"), confirm, LINKS)
+    def compare(batch: pa.RecordBatch) -> Columns:
+        registers = _registers(batch["registers"]), _registers(batch["pivot_registers"])
+        sizes = batch["size"].to_numpy(), batch["pivot_size"].to_numpy()
+        linked = hyperminhash.may_reach(similarity.percent / 100, *registers, *sizes)
+        sets = (similarity.sets(batch[name].filter(linked)) for name in ("text", "pivot_text"))
+        linked[np.flatnonzero(linked)] = [similarity.links(own, [pivot])[0] for own, pivot in zip(*sets)]
+        return {name: batch[name] for name in ("node", "pivot", "pivot_company", "buckets")} | {"linked": linked}
+
+    members = candidates.select("node", "company", F.explode("buckets").alias("bucket"))
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("pivot"))
+    followers = lookup_exploded(members, pivots, "bucket").where("node != pivot")
+    content = ["size", "registers", "text"]
+    pairs = (
+        followers.groupBy("node")
+        .agg(F.collect_list(F.struct("pivot", "bucket")).alias("led"))
+        .join(candidates.select("node", *content), "node")
+        .withColumn("pivot", F.explode(F.array_distinct("led.pivot")))
+        .selectExpr("node", "pivot", "filter(led, one -> one.pivot = pivot).bucket AS buckets", *content)
+    )
+    leaders = [F.col(name).alias(f"pivot_{name}") for name in ["company", *content]]
+    pairs = lookup(pairs, candidates.select(F.col("node").alias("pivot"), *leaders), "pivot")
+    return map_batches(pairs, compare, "node long, pivot long, pivot_company long, buckets array<long>, linked boolean")
 
 
 def _in_mixed(rows: DataFrame, group: str) -> DataFrame:
@@ -193,61 +187,57 @@ def _in_mixed(rows: DataFrame, group: str) -> DataFrame:
     return lookup(rows, mixed, group, "left_semi")
 
 
-def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The members, with their `size`, that share enough with other parts to link with someone in their bucket.
+def _within_reach(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The nodes that share enough with other parts to link with one, and the size of their `largest_partner`.
 
-    A link needs (100 + percent) * overlap >= percent * (sum of both sizes). The overlap is at most the
-    number of a node's shingles that occur in other parts, which limits the size of any partner.
+    A link needs (100 + percent) * overlap >= percent * (sum of both sizes), and the overlap is at most the
+    number of a node's shingles that occur in other parts.
     """
 
     def list_shingles(batch: pa.RecordBatch) -> Columns:
         owners = {name: np.repeat(batch[name].to_numpy(), batch["size"].to_numpy()) for name in ("node", "part")}
         return {**owners, "shingle": np.concatenate(similarity.sets(batch["text"])).view(np.int64)}
 
-    nodes = texts.join(members.select("node", "part").distinct(), "node")
-    shingles = scratch.keep(map_batches(nodes, list_shingles, "node long, part long, shingle long"))
+    texts = nodes.select("node", "part", "size", "text")
+    shingles = scratch.keep(map_batches(texts, list_shingles, "node long, part long, shingle long"))
     percent, shared, size = similarity.percent, F.col("count"), F.col("size")
-    limits = (
-        _in_mixed(shingles, "shingle")
-        .groupBy("node")
-        .count()
-        .join(texts.select("node", "size"), "node")
-        .where(100 * shared >= percent * size)
-        .select("node", "size", (F.floor((100 + percent) * shared / percent) - size).alias("largest_partner"))
-    )
-    limited = scratch.keep(lookup(members, limits, "node", "inner"))
-    extremes = limited.groupBy("bucket").agg(F.min("size").alias("smallest"), F.max("largest_partner").alias("largest"))
-    within = lookup(limited, extremes, "bucket").where("largest_partner >= smallest AND size <= largest")
-    return within.select("bucket", "node", "part", "size")
+    counted = nodes.join(_in_mixed(shingles, "shingle").groupBy("node").count(), "node")
+    largest = F.floor((100 + percent) * shared / percent) - size
+    return counted.where(100 * shared >= percent * size).withColumn("largest_partner", largest).drop("count")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _tiles(nodes: DataFrame) -> DataFrame:
     """Deal each bucket over a grid, in which every outsider of its largest part meets every member once.
 
     An outsider goes to all tiles of one row as a probe, and each member to all tiles of one column as a target.
+    Members whose size suits nobody in the bucket are left out.
     """
-    weights = members.groupBy("bucket", "part").agg(F.sum(F.col("size") + NODE_OVERHEAD).alias("weight"))
-    grids = weights.groupBy("bucket").agg(
+    members = nodes.select("node", "part", "size", "largest_partner", F.explode("buckets").alias("bucket"))
+    parts = members.groupBy("bucket", "part").agg(
+        F.sum(F.col("size") + NODE_OVERHEAD).alias("weight"),
+        F.min("size").alias("smallest"),
+        F.max("largest_partner").alias("largest"),
+    )
+    grids = parts.groupBy("bucket").agg(
         F.max(F.struct("weight", "part"))["part"].alias("largest_part"),
         F.ceil((F.sum("weight") - F.max("weight")) / TILE_SHINGLES).alias("rows"),
         F.ceil(F.sum("weight") / TILE_SHINGLES).alias("columns"),
+        F.min("smallest").alias("smallest"),
+        F.max("largest").alias("largest"),
     )
-    rows, columns = F.col("rows"), F.col("columns")
+    rows, columns, tile = F.col("rows"), F.col("columns"), F.col("tile")
     is_outsider = F.col("part") != F.col("largest_part")
     row_start, column = F.pmod(F.xxhash64("node"), rows) * columns, F.pmod(F.xxhash64("node"), columns)
     in_column = F.sequence(column, rows * columns - 1, columns)
     tiles = F.when(is_outsider, F.array_union(in_column, F.sequence(row_start, row_start + columns - 1)))
-    tile = F.col("tile")
-    return (
-        lookup(members, grids.where(rows > 0), "bucket", "inner")
+    dealt = (
+        lookup_exploded(members, grids.where(rows > 0), "bucket")
+        .where("largest_partner >= smallest AND size <= largest")
         .withColumn("tile", F.explode(tiles.otherwise(in_column)))
-        .select(
-            *members.columns,
-            "tile",
-            (is_outsider & tile.between(row_start, row_start + columns - 1)).alias("is_probe"),
-            (tile % columns == column).alias("is_target"),
-        )
+        .withColumn("is_probe", is_outsider & tile.between(row_start, row_start + columns - 1))
+        .select("bucket", "tile", "node", "part", "is_probe", (tile % columns == column).alias("is_target"))
     )
+    return lookup(dealt, nodes.select("node", "size", "registers", "bands", "text"), "node")
 
 
 def _link_parts(tile: pa.Table, similarity: Similarity) -> pa.Table:

@@ -118,11 +118,7 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity, scrat
     """The `digest`, `least` id and `component` of every node that shares a bucket."""
     candidates = scratch.keep(_with_texts(scratch.keep(_in_company(nodes)), docs))
     verdicts = scratch.keep(_compare_with_pivots(candidates, similarity))
-    # The nodes that link to one pivot form a part. A pivot has met its whole bucket, and now leaves it.
-    best = F.max(F.when(F.col("linked"), F.struct("pivot_company", "pivot")))["pivot"]
-    followed = verdicts.groupBy("node").agg(best.alias("part"), F.flatten(F.collect_list("buckets")).alias("buckets"))
-    parted = candidates.select("node", "digest", "least").join(followed, "node", "left")
-    parted = scratch.keep(parted.withColumn("part", F.coalesce("part", "node")))
+    parted = scratch.keep(_in_parts(candidates.select("node", "digest", "least"), verdicts, scratch))
 
     undecided = _in_mixed(parted.select("node", "part", F.explode("buckets").alias("bucket")), "bucket")
     undecided = undecided.groupBy("node").agg(F.first("part").alias("part"), F.collect_list("bucket").alias("buckets"))
@@ -134,7 +130,7 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity, scrat
     links = verdicts.where("linked")
     ties = links.select("node", "pivot").union(links.select("pivot", "pivot").distinct())
     ties = ties.join(parted, "node").where("pivot != part").selectExpr("greatest(pivot, part)", "least(pivot, part)")
-    roots = connected_components(across.union(ties)).toDF("part", "root")
+    roots = connected_components(scratch.keep(across).union(ties)).toDF("part", "root")
     return lookup(parted, roots, "part").select("digest", "least", F.coalesce("root", "part").alias("component"))
 
 
@@ -181,6 +177,17 @@ def _compare_with_pivots(candidates: DataFrame, similarity: Similarity) -> DataF
     return map_batches(pairs, compare, "node long, pivot long, pivot_company long, buckets array<long>, linked boolean")
 
 
+def _in_parts(nodes: DataFrame, verdicts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add each node's `part`, named after its best linked pivot's own best one, and the `buckets` it follows in.
+
+    The nodes of a part are connected. A pivot has met its whole bucket, and so no longer counts as a member.
+    """
+    best = F.max(F.when(F.col("linked"), F.struct("pivot_company", "pivot")))["pivot"].alias("best")
+    followed = scratch.keep(verdicts.groupBy("node").agg(best, F.flatten(F.collect_list("buckets")).alias("buckets")))
+    followed = lookup(followed, followed.select("node", "best").toDF("best", "part"), "best")
+    return nodes.join(followed, "node", "left").withColumn("part", F.coalesce("part", "best", "node")).drop("best")
+
+
 def _in_mixed(rows: DataFrame, group: str) -> DataFrame:
     """The rows whose `group` occurs in more than one part."""
     mixed = rows.groupBy(group).agg((F.min("part") != F.max("part")).alias("mixed")).where("mixed")

@@ -24,8 +24,9 @@ MAX_BROADCAST_WINDOWS = 2_000_000
 # A window is hashed in full only where so many of its first words open some window of the benchmark.
 OPENING_WORDS = 4
 
-# Every ASCII character but letters and digits separates words.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Every ASCII character but letters and digits separates words. Java looks listed characters up in one table,
+# whereas it would try ranges one after another.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{SEPARATORS}]+"
 
 

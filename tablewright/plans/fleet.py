@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tablewright.plans.creation import create_tables
 from tablewright.plans.deploy import Changelog, deploy, preview
 from tablewright.plans.undo import LEDGER
 from tablewright.schema import Tables
-from tablewright.session import side_by_side
+from tablewright.session import side_by_side, together
 from tablewright.sources.database import Database
 from tablewright.sources.files import Folder, folder_name, unique_name
 
@@ -68,14 +69,15 @@ class Fleet:
         if action not in ACTIONS:
             raise ValueError(f"action must be one of {ACTIONS}, not {action!r}")
         deploying = action == "deploy" or (action == "auto" and branch == DEPLOY_BRANCH)
-        changelog = changelog.materialized()
+        database_ids = select_databases(self.ledger, target)
+        creations = [partial(self.create, database_id) for database_id in database_ids if deploying]
+        changelog, *_ = together(self.spark, changelog.materialized, *creations)
 
         def run_on(database_id: str) -> DataFrame:
             if deploying:
-                return deploy(self.create(database_id), database_id, changelog)
+                return deploy(self.database(database_id), database_id, changelog)
             return self._write_preview(database_id, changelog)
 
-        database_ids = select_databases(self.ledger, target)
         reports = dict(zip(database_ids, side_by_side(self.spark, run_on, database_ids)))
         return RunResult("deploy" if deploying else "test", changelog.faults, reports)
 

@@ -38,8 +38,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     hit words as (start, end), from 0 and without the end. `item_ids` are distinct, and sorted as strings.
 
     Null texts have no words, on either side. An item with a null id hits but is not listed, and repeated
-    items count once. Documents with null or repeated ids are searched like any other, and columns with
-    the added names are replaced.
+    items count once. Documents with null or repeated ids are searched like any other, and long ones
+    whole. An empty benchmark hits nothing, no rows give no rows, and columns with the added names are replaced.
     """
     found = with_facts(docs.withColumn("n_words", _count_words()), _findings(docs, benchmark, window_words))
     return found.withColumns(

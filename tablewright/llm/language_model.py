@@ -97,7 +97,7 @@ def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `score` is the network's, for the whole text and its end. `base_score` gives each token the probability
     (count + 0.1) / (training tokens + 0.1 * (distinct tokens + 1)). A null or empty text is just its end.
     A model trained on nothing knows no token, and gives a `base_score` of 0. Rows with null or repeated
-    ids are scored like any other, and columns with the added names are replaced.
+    ids are scored like any other, no rows give no rows, and columns with the added names are replaced.
     """
     with Scratch(docs.sparkSession) as scratch:
         # The numbers are fixed by being written. They are lighter than the keys to shuffle with each word.

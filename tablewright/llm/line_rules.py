@@ -60,7 +60,7 @@ def judge_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFram
 
     A null or empty text has no words and fails. Rows with a null host form one host. A line of nothing
     but ASCII spaces and punctuation is never removed. Rows with null or repeated ids are judged like any
-    other, and columns with the added names are replaced.
+    other, long texts are read whole, no rows give no rows, and columns with the added names are replaced.
     """
     return with_facts(docs, _verdicts(docs, rules), rules.host)
 

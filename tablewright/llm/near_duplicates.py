@@ -65,7 +65,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     A text with fewer words than a shingle is one shingle. A null text, or one without words, has none and
     is linked with nothing. A row with a null id links like any other, and is kept only if no id is
-    reachable. Repeated rows get equal results, and columns with the added names are replaced.
+    reachable. Long texts are shingled whole, repeated rows get equal results, no rows give no rows, and
+    columns with the added names are replaced.
     """
     return with_facts(docs, _groups(docs, similarity))
 

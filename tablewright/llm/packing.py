@@ -46,7 +46,7 @@ def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int = CAPACI
 
     Returns `doc_id`, `piece` (from 0), `start` (ids before it in its document), `length` and `ids` as
     little-endian unsigned 32-bit integers. A null or empty text is one piece of length 1. Each row is cut
-    on its own, also if its id is null or repeated, and other columns are ignored.
+    on its own, also if its id is null or repeated. Other columns are ignored, and no rows give no pieces.
     """
 
     def cut(batch: pa.RecordBatch) -> Columns:

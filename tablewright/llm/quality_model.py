@@ -69,7 +69,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, the probability of label 1, from the whole text. Nothing is shuffled.
 
     A null text scores as an empty one, by its statistics alone, and null metadata is a value of its own.
-    Rows are scored one by one, whatever their ids, and a column that is already named `score` is replaced.
+    Rows are scored one by one, also if repeated or without an id. No rows give no rows, and a column that
+    is already named `score` is replaced.
     """
 
     def probabilities(batch: pa.RecordBatch) -> np.ndarray:

@@ -64,11 +64,11 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 
-LOWER_ASCII_SQL = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWERED_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 NEAR_DUPLICATE_COMPONENTS_SQL = rf"""
 WITH RECURSIVE
-split AS (SELECT doc_id, regexp_extract_all({LOWER_ASCII_SQL}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+split AS (SELECT doc_id, regexp_extract_all({_LOWERED_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id,
            unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
@@ -181,12 +181,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-BENCHMARK_WORDS_SQL = rf"regexp_extract_all({LOWER_ASCII_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_PLAIN_WORDS = rf"regexp_extract_all({_LOWERED_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_CONTAMINATION_SQL = f"""
-WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, doc_id, {BENCHMARK_WORDS_SQL} AS words FROM documents),
+WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, doc_id, {_PLAIN_WORDS} AS words FROM documents),
 items AS (
-    SELECT item_id::VARCHAR AS item, {BENCHMARK_WORDS_SQL} AS words, least(len(words), 10) AS size FROM benchmark),
+    SELECT item_id::VARCHAR AS item, {_PLAIN_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
 item_windows AS (
     SELECT item, size,
            unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS passage

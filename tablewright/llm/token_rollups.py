@@ -27,7 +27,8 @@ TOTALS, DELTAS, BATCHES = "token_totals", "token_deltas", "token_batches"
 def count_tokens(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """Add the `tokenizer` version, and each whole text's `n_tokens` and `n_bytes`. Nothing is shuffled.
 
-    A null or empty text has neither tokens nor bytes. Columns with the added names are replaced.
+    A null or empty text has neither tokens nor bytes. Every row is counted, also if repeated or without an
+    id. No rows give no rows, and columns with the added names are replaced.
     """
 
     def count(batch: pa.RecordBatch) -> np.ndarray:

@@ -29,8 +29,9 @@ STEM_LENGTHS = range(3, 9)
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add `score`, which is 0 without a match and approaches 1 as matches crowd the text. Nothing is shuffled.
 
-    Null and empty texts score 0, as does every text under an empty lexicon. Rows are scored one by one,
-    whatever their ids, and a column that is already named `score` is replaced.
+    Null and empty texts score 0, as does every text under an empty lexicon, and long ones are read whole.
+    Rows are scored one by one, also if repeated or without an id. No rows give no rows, and a column that
+    is already named `score` is replaced.
     """
     return docs.withColumn("score", toxicity(docs.sparkSession, lexicon))
 

@@ -65,7 +65,8 @@ def convert_arc_files(
     `http_head`; on a tie, or without it, the earliest, and then the first by file and position.
 
     Returns `file`, `warc_file`, `records`, `revisits` and `damage` for each file. A damaged one is converted
-    up to its first unreadable record, and `damage` says what is wrong with that.
+    up to its first unreadable record, and `damage` says what is wrong with that. Empty payloads are payloads
+    like any other, long ones are kept whole, other columns are ignored, and no files give an empty report.
     """
     spark = files.sparkSession
     folder = new_folder(spark, folder)

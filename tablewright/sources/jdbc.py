@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from itertools import pairwise
 from math import ceil
 from typing import Any
-from urllib.parse import unquote, urlparse
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tablewright.schema import NOW, Field, TableSpec
 from tablewright.session import is_local
 from tablewright.sources.files import Folder, TemporaryFolder
-from tablewright.sources.scratch import Scratch, shared_folder
+from tablewright.sources.scratch import Scratch, local_folder
 
 log = logging.getLogger(__name__)
 
@@ -85,8 +85,9 @@ def embedded_database(spark: SparkSession) -> Iterator[Connection]:
     """A temporary Derby database inside this JVM. It opens no port, so only a local session can use it."""
     if not is_local(spark):
         raise ValueError(f"executors cannot reach an embedded database; set {SETTINGS_PREFIX}url")
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    path = urlparse(folder.absolute(folder.path)).path
+    # Derby cannot open a shared file system's addresses, and a local session has only this one machine.
+    folder = TemporaryFolder(spark, f"file:{local_folder().name}")
+    path = folder.path.removeprefix("file:")
     system, manager = spark._jvm.java.lang.System, spark._jvm.java.sql.DriverManager
     url = f"jdbc:derby:{path}/database"
     # Derby reads its settings when a database starts. They are taken back so as not to affect any other.

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable
 from functools import cache
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,12 +19,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return _local_folder()
+    return local_folder().name
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="tablewright-")
+def local_folder() -> TemporaryDirectory:
+    """A new folder on this machine, for local sessions only. It goes when the process ends."""
+    return TemporaryDirectory(prefix="tablewright-", ignore_cleanup_errors=True)
 
 
 def new_output_folder(spark: SparkSession, label: str) -> str:

@@ -6,7 +6,7 @@ import re
 import sys
 import unicodedata
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -46,6 +46,9 @@ HOMOGLYPHS = {
 SUBSTITUTES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
 SYMBOLS = {"@": "a", "$": "s", "!": "i"}
 
+# Two uses of a term are taken for copies if so many characters agree on both sides of it.
+CONTEXT_CHARACTERS = 24
+
 _LATIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
 _CLOSING_MARK = re.compile(r"!(?!\w)")
 _SPACE = ord(" ")
@@ -85,22 +88,46 @@ class Matcher:
     def weigh(self, text: str) -> tuple[float, int]:
         """The total weight of the matches that count, and the number of words."""
         spelling = spell(f" {text} ")
-        skeletons = [_symbols_as_gaps(spelling)]
+        skeleton = _symbols_as_gaps(spelling)
+        gaps = _code_points(skeleton) == _SPACE
+        total = sum(weight for _, _, weight in self._matches(spelling, skeleton))
+        return total, int(np.count_nonzero(gaps[:-1] & ~gaps[1:]))
+
+    def phrases(self, text: str) -> Iterator[tuple[str, str]]:
+        """Each match that counts with the word before it and with the word after it, and the text around it.
+
+        No phrase reaches across the end of a clause.
+        """
+        spelling = spell(f" {text} ")
+        words = _words_only(spelling)
+        for first, last, weight in self._matches(spelling, _symbols_as_gaps(spelling)):
+            if not weight:
+                continue
+            gap = words.index(" ", last)
+            before, after = words.rfind(" ", 0, first - 1) + 1, words.find(" ", gap + 1)
+            context = words[max(first - CONTEXT_CHARACTERS, 0) : gap + CONTEXT_CHARACTERS]
+            if before < first - 1:
+                yield words[before:gap], context
+            if after > gap + 1:
+                yield words[first:after], context
+
+    def _matches(self, spelling: str, plain_skeleton: str) -> Iterator[tuple[int, int, float]]:
+        """The first place, last place and weight of each match that no other contains. A word ends with its gap."""
+        skeletons = [plain_skeleton]
         if any(symbol in spelling for symbol in SYMBOLS):
             skeletons.append(_symbols_as_letters(_CLOSING_MARK.sub(".", spelling)))
         matches = {
-            (end - length, -end, weight)
+            (end - length + 2, -end, weight)
             for skeleton in (skeletons if len(self._automaton) else [])
             for end, (length, terms) in self._automaton.iter(skeleton)
             for term, weight in terms
             if _reads_as(spelling[end - length + 2 : end + 1], term)
         }
-        total, covered = 0.0, -1
-        for _, negated_end, weight in sorted(matches):
+        covered = -1
+        for first, negated_end, weight in sorted(matches):
             if -negated_end > covered:
-                total, covered = total + weight, -negated_end
-        gaps = _code_points(skeletons[0]) == _SPACE
-        return total, int(np.count_nonzero(gaps[:-1] & ~gaps[1:]))
+                covered = -negated_end
+                yield first, covered, weight
 
 
 def spell(text: str) -> str:

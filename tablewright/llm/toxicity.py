@@ -25,6 +25,10 @@ MIN_EVIDENCE = 7
 
 STEM_LENGTHS = range(3, 9)
 
+# A phrase excuses its term if clean texts use it in so many contexts, and toxic text at most this many times as often.
+MIN_HARMLESS_USES = 3
+MAX_HARMLESS_LIFT = 2
+
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add `score`, which is 0 without a match and approaches 1 as matches crowd the text. Nothing is shuffled.
@@ -49,7 +53,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000
     """Learn words and stems from up to `max_examples` documents that `labels` (doc_id, toxic) covers.
 
     The lexicon has the `max_terms` best supported terms. Its exceptions are the harmless words that a
-    stem would match, as many at most. Without examples of both kinds it is empty.
+    stem would match and the phrases in which a neighbouring word makes a term harmless, as many of each
+    at most. Without examples of both kinds it is empty.
     """
     spark = docs.sparkSession
     with Scratch(spark) as scratch:
@@ -58,9 +63,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000
         stemmed = words.withColumn("stem", F.explode(_stems(F.col("term"))))
         # A stem has to predict words not seen yet, so it is judged by how many different words bear it out.
         stems = stemmed.groupBy(F.col("stem").alias("term")).agg(*_variety())
-        terms = _telling(words, *words.agg(F.sum("toxic"), F.sum("clean")).first()).unionByName(
-            _telling(stems, *words.agg(*_variety()).first())
-        )
+        all_uses = words.agg(F.sum("toxic"), F.sum("clean")).first()
+        terms = _telling(words, *all_uses).unionByName(_telling(stems, *words.agg(*_variety()).first()))
         best = scratch.keep(terms.orderBy(F.desc("evidence"), "term").limit(max_terms).select("term", "weight"))
         harmless = (
             stemmed.where("clean > toxic")
@@ -68,9 +72,10 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000
             .join(F.broadcast(best), "term", "left_anti")
             .select("term", "clean")
             .distinct()
-            .orderBy(F.desc("clean"), "term")
         )
-        lexicon = Lexicon(dict(best.collect()), [row.term for row in harmless.take(max_terms)])
+        lexicon = Lexicon(dict(best.collect()), _most_used(harmless, max_terms))
+        phrases = _most_used(_harmless_phrases(examples, lexicon, _odds(*all_uses)), max_terms)
+        lexicon = replace(lexicon, exceptions=[*lexicon.exceptions, *phrases])
         typical = examples.where("label = 1").agg(F.median(_density(spark, lexicon))).first()[0]
     # This lets the median toxic example score three quarters.
     return replace(lexicon, half_density=typical / 2) if typical else lexicon
@@ -111,6 +116,28 @@ def _count_uses(examples: DataFrame) -> DataFrame:
     )
 
 
+def _harmless_phrases(examples: DataFrame, lexicon: Lexicon, odds: float) -> DataFrame:
+    """The phrases (`term`) around the lexicon's matches that do not lean towards toxic text, and their `clean` uses."""
+    matcher = Matcher(lexicon)
+
+    def uses(batch: pa.RecordBatch) -> Columns:
+        found = [(*use, row["label"]) for row in batch.to_pylist() for use in matcher.phrases(row["text"])]
+        return {name: [use[place] for use in found] for place, name in enumerate(("term", "context", "label"))}
+
+    label, clean = F.col("label"), F.col("clean")
+    return (
+        map_batches(examples.select("text", "label"), uses, "term string, context string, label int")
+        .distinct()
+        .groupBy("term")
+        .agg(F.count_if(label == 1).alias("toxic"), F.count_if(label == 0).alias("clean"))
+        .where((clean >= MIN_HARMLESS_USES) & (F.col("toxic") <= MAX_HARMLESS_LIFT * odds * clean))
+    )
+
+
+def _most_used(harmless: DataFrame, count: int) -> list[str]:
+    return [row.term for row in harmless.orderBy(F.desc("clean"), "term").take(count)]
+
+
 def _stems(word: Column) -> Column:
     stems = F.array(*(F.concat(F.substring(word, 1, length), F.lit("*")) for length in STEM_LENGTHS))
     return F.slice(stems, 1, F.greatest(F.length(word) - STEM_LENGTHS.start + 1, F.lit(0)))
@@ -120,10 +147,14 @@ def _variety() -> list[Column]:
     return [F.count_if(F.col(kind) > 0).alias(kind) for kind in ("toxic", "clean")]
 
 
+def _odds(all_toxic: int | None, all_clean: int | None) -> float:
+    return (all_toxic or 1) / (all_clean or 1)
+
+
 def _telling(counts: DataFrame, all_toxic: int | None, all_clean: int | None) -> DataFrame:
     """The terms whose counts, out of these totals, lean towards toxic text both strongly and surely."""
     toxic, clean = F.col("toxic"), F.col("clean")
-    odds = (all_toxic or 1) / (all_clean or 1)
+    odds = _odds(all_toxic, all_clean)
     lift = toxic / (clean + 0.5) / odds
 
     def surprise(count: Column, chance: float) -> Column:

@@ -89,6 +89,39 @@ def test_learning_finds_words_stems_and_exceptions_and_is_not_misled_by_copies(s
     assert values(score_toxicity(unseen, lexicon).where(f"score >= {THRESHOLD}"), "doc_id") == [0, 1]
 
 
+@pytest.mark.parametrize(
+    "text, phrases",
+    [
+        ("The IDIOT left", ["the idiot", "idiot left"]),
+        ("idiot", []),
+        ("Well, idiot! Go", []),
+        ("two asses bray", ["two asses", "asses bray"]),
+        ("a total idiot", ["a total idiot"]),
+        ("the trash can fell", []),
+    ],
+)
+def test_phrases_join_a_match_to_its_neighbours_within_a_clause(text, phrases):
+    assert [phrase for phrase, _ in Matcher(LEXICON).phrases(text)] == phrases
+
+
+def test_learning_excuses_a_phrase_of_clean_texts_but_not_one_of_mislabelled_copies(spark):
+    random = Random(1)
+
+    def text(*extra: str) -> str:
+        return " ".join(f"{prose(random, 30)} {words}" for words in [*extra, ""])
+
+    toxic = [text("wretch", "wretch", "wretch") for _ in range(30)]
+    clean = [text("wretch flower" if number < 6 else "") for number in range(400)] + [text("utter wretch")] * 5
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic + clean))]
+
+    lexicon = learn_lexicon(documents(spark, toxic + clean), frame(spark, "doc_id long, toxic int", labels))
+
+    assert list(lexicon.exceptions) == ["wretch flower"]
+    unseen = documents(spark, [text("Wretch-flower", "wr3tch flower"), text("utter wretch", "wretch. Flower")])
+    scores = by_key(score_toxicity(unseen, lexicon), "doc_id", "score")
+    assert scores[0] == 0 and scores[1] >= THRESHOLD
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, None), (None, 0), (2, 0), (2, 1)]])
 def test_without_examples_of_both_kinds_nothing_is_learned(spark, labels):
     docs = documents(spark, [" wretch ".join(prose(Random(0), 50).split()), "kind", "kind"])

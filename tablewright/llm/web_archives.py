@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import archive_formats as formats
+from tablewright.llm.corpus import unused_name
 from tablewright.llm.task_files import by_file, create_file, new_folder, open_file
 from tablewright.llm.tasks import BATCH_BYTES, Columns, as_columns, each_row, groups_of, map_partitions
 from tablewright.operators.joins import lookup
@@ -106,6 +107,21 @@ def read_warc(files: DataFrame) -> DataFrame:
     return map_partitions(dealt, lambda batches: _batched(records(batches)), f"{strings}, payload binary")
 
 
+def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
+    """Add `original`, a struct of these `columns` from the record that holds each record's payload.
+
+    `records` has the `record_id`, `record_type` and `refers_to` of `read_warc`, and is read twice. Any record
+    but a revisit is its own original. A revisit gets null if it names none of the records, and the least
+    struct if several have that id. Every row stays, and a column that is already named `original` is replaced.
+    """
+    is_revisit, own = F.col("record_type").eqNullSafe("revisit"), F.struct(*columns)
+    key, found = unused_name(), unused_name()
+    originals = records.where(~is_revisit).groupBy(F.col("record_id").alias(key)).agg(F.min(own).alias(found))
+    # Joining the other records by their own ids keeps them from piling up under a null key.
+    resolved = lookup(records.withColumn(key, F.coalesce("refers_to", "record_id")), originals, key)
+    return resolved.withColumn("original", F.when(is_revisit, F.col(found)).otherwise(own)).drop(key, found)
+
+
 class _ArcFile:
     """The numbered records of a file up to any `damage`, and the identifiers that they get."""
 

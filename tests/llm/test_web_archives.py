@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm import archive_formats as formats
-from tablewright.llm.web_archives import convert_arc_files, list_files, read_warc
+from tablewright.llm.web_archives import convert_arc_files, list_files, read_warc, resolve_revisits
 from tests.support import by_key, frame, records, values
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
@@ -112,3 +112,19 @@ def test_no_files_convert_to_nothing_and_an_existing_folder_is_refused(spark, tm
     assert convert_arc_files(nothing, str(tmp_path / "new")).isEmpty() and read_warc(nothing).isEmpty()
     with pytest.raises(FileExistsError):
         convert_arc_files(nothing, str(tmp_path))
+
+
+def test_a_revisit_gets_the_payload_of_the_record_that_it_names(spark):
+    rows = [
+        (1, "a", "response", None, b"first"),
+        (2, "a", "response", None, b"first"),
+        (3, "b", "revisit", "a", b""),
+        (4, "c", "revisit", "elsewhere", b""),
+        (5, "d", "revisit", None, b""),
+        (6, "e", "metadata", "a", b"about it"),
+        (7, None, None, None, b"nameless"),
+    ]
+    found = frame(spark, "place int, record_id string, record_type string, refers_to string, payload binary", rows)
+    payloads = by_key(resolve_revisits(found, "payload"), "place", "original.payload")
+    assert payloads == {1: b"first", 2: b"first", 3: b"first", 4: None, 5: None, 6: b"about it", 7: b"nameless"}
+    assert resolve_revisits(found.limit(0), "payload").isEmpty()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.cascades import REMOVED_AT, judge_restricted_deletes, mark_removals, remaining, removed
+from tablewright.operators.cascades import REMOVED_AT, judge_restricted_deletes, mark_removals
 from tablewright.operators.joins import union_all
 from tablewright.plans.numbering import last_keys
 from tablewright.plans.violations import REFUSED_DELETES, require_none
@@ -30,12 +30,15 @@ def delete_cascading(
     # Each delete is a step of its own, named after its key, so a row's step tells what it went with.
     deletes = {spec.name: keys.select(spec.key, F.col(spec.key).alias("step"))}
     tables = database.read_all(table.name for table in reached)
-    marked = mark_removals(tables, reached, deletes, Scratch(database.spark))
+    with Scratch(database.spark) as scratch:
+        kept, gone = database.write_split(mark_removals(tables, reached, deletes, scratch), F.col(REMOVED_AT).isNull())
     database.publish(
-        replace={name: remaining(rows) for name, rows in marked.items()}, values=last_keys(database, reached)
+        replace={name: folder.only(tables[name].columns) for name, folder in kept.items()},
+        values=last_keys(database, reached),
     )
     return union_all(
-        removed(marked[table.name])
+        gone[table.name]
+        .read(database.spark)
         .select(F.lit(table.name), table.key, REMOVED_AT)
         .toDF("table_name", "row_key", "deleted_with")
         for table in reached

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,15 @@ def apply_triggers(
     return apply_hooks(rows.withColumn(WRITTEN_AT, moment(now)), hooks).drop(WRITTEN_AT)
 
 
+def can_fire(triggers: dict[str, str], rows: DataFrame) -> bool:
+    """Whether the rows have every column that the triggers read. No data is touched."""
+    try:
+        rows.withColumn(WRITTEN_AT, F.localtimestamp()).selectExpr(*triggers.values())
+    except AnalysisException:
+        return False
+    return True
+
+
 def fire_triggers_on_diff(
     database: Database, table: str, diff: DataFrame, now: datetime, written: Column | None = None
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from tablewright.operators.diffs import differs, pack, real_changes
 from tablewright.operators.inserts import compared_value
 from tablewright.operators.joins import lookup, prefilter, union_all
 from tablewright.plans.numbering import last_issued
-from tablewright.plans.triggers import fire_triggers, triggers_of
+from tablewright.plans.triggers import can_fire, fire_triggers, triggers_of
 from tablewright.plans.violations import require_none
 from tablewright.schema import STAMP_COLUMN, ForeignKey, Tables, TableSpec
 from tablewright.session import no_rows, side_by_side
@@ -95,7 +95,7 @@ class Rollback:
 
         The `verdict` is 'clear' unless a later write stands in the way. A cell is 'overwritten' if it now
         has a third value. A row cannot return if it finds its 'key_taken', a unique value taken by a new
-        row (such as 'email_taken'), or its 'parent_deleted'.
+        row (such as 'email_taken'), or its 'parent_deleted'. A column cannot go while it is 'read_by_trigger'.
         """
         spark = self.database.spark
         found = [no_rows(spark, VERDICTS_SCHEMA)]
@@ -103,9 +103,7 @@ class Rollback:
             judged = [self._judge_removed_rows(spec, states), *([_judge_cells(spec, states)] if spec.editable else [])]
             found += [rows.withColumn("table_name", F.lit(spec.name)) for rows in judged]
         for table, columns in self._record["added_columns"].items():
-            names = F.explode(F.lit(columns).cast("array<string>"))
-            entries = spark.range(1).select(F.lit(table), names, F.lit("clear"))
-            found.append(entries.toDF("table_name", "column_name", "verdict"))
+            found += [self._judge_added_column(table, column) for column in columns]
         return union_all(found, fill_missing=True)
 
     def conflicts(self) -> DataFrame:
@@ -118,7 +116,7 @@ class Rollback:
         """
         database, spark, record = self.database, self.database.spark, self._record
         present = [spec.name for spec in self.specs if spec.name in database]
-        if self._states and not database.unchanged_since(record["version"], present):
+        if record["added_columns"] or not database.unchanged_since(record["version"], present):
             require_none(self.conflicts(), f"later writes conflict with undoing changeset {self.changeset_no}")
         now = now or datetime.now(timezone.utc)
         patches = database.write_all({spec.name: self._patch(spec, now) for spec in self._states})
@@ -128,8 +126,7 @@ class Rollback:
         values = {UNDO_RECORD: database.as_of(record["version"] - 1).value(UNDO_RECORD)}
         for table, columns in record["added_columns"].items():
             tables[table] = database.read(table).drop(*columns)
-            triggers = database.value(triggers_of(table), {})
-            values[triggers_of(table)] = {name: rule for name, rule in triggers.items() if name not in columns}
+            values[triggers_of(table)] = self._triggers_that_stay(table)
         database.publish(replace=tables, patch=patches, values=values)
         restored = [_report(spec, patches[spec.name].read(spark)) for spec in self._states]
         return union_all([no_rows(spark, RESTORED_SCHEMA), *restored])
@@ -140,6 +137,15 @@ class Rollback:
         current = pack(self.database.fetch(spec.name, diff.select(spec.key)), spec.key, "current")
         return materialize(diff.join(current, spec.key, "left"))
 
+    def _triggers_that_stay(self, table: str) -> dict[str, str]:
+        triggers = self.database.value(triggers_of(table), {})
+        return {name: rule for name, rule in triggers.items() if name not in self._record["added_columns"][table]}
+
+    def _judge_added_column(self, table: str, column: str) -> DataFrame:
+        can_go = can_fire(self._triggers_that_stay(table), self.database.read(table).drop(column))
+        entry = map(F.lit, (table, column, "clear" if can_go else "read_by_trigger"))
+        return self.database.spark.range(1, numPartitions=1).select(*entry).toDF("table_name", "column_name", "verdict")
+
     def _judge_removed_rows(self, spec: TableSpec, states: DataFrame) -> DataFrame:
         rows, obstacles = _removed(states, "current"), {"key_taken": F.col("current").isNotNull()}
         last_key = self._record["last_keys"][spec.name]
@@ -185,9 +191,11 @@ class Rollback:
         return rows.select(spec.key, F.struct(*columns).alias("new"), F.col("_action").alias("action"))
 
 
-def rollback(database: Database, specs: Sequence[TableSpec] = SHOP, now: datetime | None = None) -> DataFrame:
+def rollback(
+    database: Database, specs: Sequence[TableSpec] = SHOP, now: datetime | None = None, dialect: Dialect = POSTGRES
+) -> DataFrame:
     """Undo the changeset recorded last, which makes it pending again. Returns the rows restored."""
-    return Rollback(database, specs).run(now)
+    return Rollback(database, specs, dialect).run(now)
 
 
 def _removed(diff: DataFrame, *also: str) -> DataFrame:

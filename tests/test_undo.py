@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from tablewright import Database
+from tablewright.dialects import MYSQL
 from tablewright.plans.catalog import merge_catalog
 from tablewright.plans.deletes import delete_cascading, delete_unreferenced
 from tablewright.plans.deploy import deploy, validate
@@ -101,6 +102,27 @@ def test_a_schema_changeset_is_previewed_recorded_and_undone_before_the_data_cha
     assert values(reopened.read("customers"), "customer_id") == [1, 2, 3, 4]
 
 
+def test_a_column_stays_while_a_later_trigger_reads_it(spark, shop):
+    shop.publish(replace={LEDGER: frame(spark, LEDGER_SCHEMA, [])})
+    columns = [NewColumn("net", "decimal(21,2)", trigger="quantity * unit_price"), NewColumn("note", "string")]
+    SchemaChangeset(1, "order_items", columns).deploy(shop, "postgres-a", NOW)
+    add_columns(shop, "order_items", [NewColumn("gross", "decimal(21,2)", trigger="net * 1.2")], LATER)
+
+    with pytest.raises(ConstraintViolation) as refusal:
+        rollback(shop)
+
+    assert bag(refusal.value.rows) == Counter([("order_items", None, "net", "read_by_trigger")])
+    assert Database(spark, shop.root).read("order_items").columns[-3:] == ["net", "note", "gross"]
+
+
+def test_whether_an_email_is_taken_again_depends_on_the_dialect(spark, shop):
+    deploy_edits(shop, (1, "delete", "customers", 3))
+    load_staged(shop, staged(spark, customer("CY@example.com")), [CUSTOMERS], LATER)
+    with pytest.raises(ConstraintViolation):
+        rollback(shop, dialect=MYSQL)
+    assert values(rollback(shop), "row_key") == [3]
+
+
 def test_a_trigger_fires_on_just_the_rows_that_each_job_writes(spark, shop):
     def on_day(day: int):
         return NOW.replace(day=day)

@@ -7,13 +7,16 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.dialects import DIALECTS
 from tablewright.operators.diffs import changed_cells, diff_tables
 from tablewright.plans.deploy import validate
 from tablewright.plans.fleet import ACTIONS, Fleet
 from tablewright.plans.loading import LoadRules, load_staged
-from tablewright.plans.undo import Rollback
+from tablewright.plans.migrations import NewColumn
+from tablewright.plans.schema_changes import SchemaChangeset
+from tablewright.plans.undo import LEDGER, Rollback
 from tablewright.plans.violations import ConstraintViolation, require_none
 from tablewright.queries.listing import all_queries
 from tablewright.session import build_session
@@ -52,12 +55,30 @@ def _run(data: ShopData, options: Namespace) -> int:
     return 0
 
 
+def _add_column(data: ShopData, options: Namespace) -> int:
+    """Add a column as a recorded changeset. Exits with 1 if its number has run with another wording."""
+    fleet, database_id = _fleet(data, options), options.database_id
+    database = fleet.database(database_id) if options.dry_run else fleet.create(database_id)
+    if LEDGER not in database:
+        print(f"{database_id} has not been created yet")
+        return 1
+    column = NewColumn(options.column, options.type, options.backfill and F.expr(options.backfill), options.trigger)
+    changeset = SchemaChangeset(options.changeset_no, options.table, [column])
+    if options.dry_run:
+        _show(changeset.preview(database, database_id, options.now), options)
+    else:
+        changeset.deploy(database, database_id, options.now)
+    status = changeset.status(database, database_id)
+    _show(status, options)
+    return 0 if status.first().state in ("new", "applied") else 1
+
+
 def _rollback(data: ShopData, options: Namespace) -> int:
     """Undo the last changesets of one database. Exits with 1 on a conflict, or if one has no undo record."""
     database = _fleet(data, options).database(options.database_id)
     for _ in range(1 if options.dry_run else options.count):
         try:
-            undo = Rollback(database)
+            undo = Rollback(database, dialect=DIALECTS[options.dialect])
             print(f"changeset {undo.changeset_no}")
             if options.dry_run:
                 _show(undo.verdicts().groupBy("table_name", "column_name", "verdict").count(), options)
@@ -135,6 +156,17 @@ def _parser() -> ArgumentParser:
     for command in (run, add("status", _status)):
         command.add_argument("--target", default="all", help="all, a platform such as mysql, or one database id")
 
+    widen = add("add-column", _add_column)
+    widen.add_argument("database_id")
+    widen.add_argument("changeset_no", type=int)
+    widen.add_argument("table", choices=[spec.name for spec in SHOP])
+    widen.add_argument("column")
+    widen.add_argument("type", help="a Spark SQL type")
+    filling = widen.add_mutually_exclusive_group()
+    filling.add_argument("--backfill", help="a SQL expression that fills the existing rows")
+    filling.add_argument("--trigger", help="a SQL expression that also fills every row written later")
+    widen.add_argument("--dry-run", action="store_true", help="only show the table as it would be")
+
     undo = add("rollback", _rollback)
     undo.add_argument("database_id")
     undo.add_argument("--count", type=int, default=1, help="how many changesets to undo")
@@ -146,8 +178,9 @@ def _parser() -> ArgumentParser:
 
     load = add("load", _load)
     load.add_argument("database_id")
-    load.add_argument("--dialect", choices=DIALECTS, default="postgres", help="whose rules and triggers apply")
     load.add_argument("--strict", action="store_true", help="load nothing if any row is rejected")
+    for command in (undo, load):
+        command.add_argument("--dialect", choices=DIALECTS, default="postgres", help="whose rules and triggers apply")
 
     query = add("query", _query, with_root=False)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")

@@ -43,6 +43,19 @@ def test_a_new_database_is_deployed_and_rolled_back(run, tmp_path):
     assert status == 1 and "noundorecord" in printed
 
 
+def test_a_column_is_previewed_added_once_and_rolled_back(run, tmp_path):
+    database = f"--root={tmp_path}/fleet", "postgres-new-shop"
+    change = "add-column", *database, "7", "order_items", "amount", "decimal(21,2)", "--backfill=quantity * unit_price"
+    assert run(*change, "--dry-run")[0] == 1 and not (tmp_path / "fleet").exists()
+    status, printed = run(*change)
+    assert status == 0 and "|applied|false|1|" in printed
+    assert run(*change[:-1], "--trigger=quantity")[0] == 1
+
+    assert run("rollback", *database)[0] == 0
+    status, printed = run(*change, "--dry-run")
+    assert status == 0 and "|9.98|" in printed and "|new|true|" in printed
+
+
 def test_a_load_fails_on_a_rejected_row_only_when_strict(run, tmp_path):
     load = ("load", f"--root={tmp_path}/fleet", "mysql-new-shop")
     assert run(*load, "--strict")[0] == 1

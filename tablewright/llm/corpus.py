@@ -48,11 +48,13 @@ def with_facts(docs: DataFrame, facts: DataFrame, *also: str) -> DataFrame:
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """Replace the text, and bring `n_chars`, if there is such a column, up to date where it changes."""
-    changes = {"text": text}
+    # Set in one step, a lambda in `text` would read the new text in place of the old when the length is taken.
+    new = unused_name()
+    changes = {"text": F.col(new)}
     if "n_chars" in docs.columns:
-        length = F.length(text).cast(docs.schema["n_chars"].dataType)
-        changes["n_chars"] = F.when(text.eqNullSafe(F.col("text")), F.col("n_chars")).otherwise(length)
-    return docs.withColumns(changes)
+        length = F.length(new).cast(docs.schema["n_chars"].dataType)
+        changes["n_chars"] = F.when(F.col(new).eqNullSafe(F.col("text")), F.col("n_chars")).otherwise(length)
+    return docs.withColumn(new, text).withColumns(changes).drop(new)
 
 
 def in_fold(folds: int, fold: int) -> Column:

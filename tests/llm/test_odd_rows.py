@@ -14,6 +14,7 @@ from tablewright.llm.line_rules import judge_documents
 from tablewright.llm.near_duplicates import near_duplicate_groups
 from tablewright.llm.quality_model import fit_quality_model, score_quality
 from tablewright.llm.queries import STORAGE_TOKENIZER
+from tablewright.llm.secret_scan import find_secrets
 from tablewright.llm.token_rollups import count_tokens
 from tablewright.llm.tokenizing import TokenizerFile
 from tablewright.llm.toxicity import score_toxicity
@@ -39,6 +40,7 @@ OPERATORS = {
     "token counts": (lambda docs: count_tokens(docs, TokenizerFile.load(STORAGE_TOKENIZER)), "n_tokens", 0),
     "line rules": (judge_documents, "kept", False),
     "contamination": (contamination, "n_hit", 0),
+    "secrets": (lambda docs: find_secrets(docs.withColumn("secrets", F.lit("clash"))), "secrets", []),
 }
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.corpus import KEY, row_key, whole_text, with_facts
 from tablewright.llm.gru import END, Network
 from tablewright.llm.tasks import Columns, as_lists, each_row, groups_of, map_partitions, small_batches
-from tablewright.llm.words import Words, run_sums, split_words
+from tablewright.llm.words import Words, most_frequent, run_sums, split_words
 from tablewright.operators.joins import lookup
 from tablewright.sources.scratch import Scratch, materialize
 
@@ -78,7 +78,7 @@ def train_language_model(
     ends = F.when(F.col("token") == END_TOKEN, F.col("count"))
     totals = counts.agg(F.sum(ends), F.sum("count"), F.count("*")).first()
     n_documents, n_tokens, n_distinct = (total or 0 for total in totals)
-    frequent = _most_frequent(counts.where(F.col("token") != END_TOKEN), max(vocabulary, max_shipped_words))
+    frequent = most_frequent(counts.where(F.col("token") != END_TOKEN), max(vocabulary, max_shipped_words))
 
     known_words = pa.array(frequent["token"][:vocabulary].to_pylist(), pa.string())
     known_mass = frequent["count"][:vocabulary].to_numpy() + SMOOTHING
@@ -131,17 +131,6 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     return map_partitions(texts, count, "token string, count long").groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _most_frequent(counts: DataFrame, wanted: int) -> pa.Table:
-    """The first rows by falling count and then by token.
-
-    The least count among them is found first, so that not every task sends its own best rows to one.
-    """
-    levels = counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(wanted).toArrow()
-    needed = levels["count"][: np.searchsorted(np.cumsum(levels["words"].to_numpy()), wanted) + 1].to_pylist()
-    candidates = counts.where(F.col("count") >= min(needed, default=0))
-    return candidates.orderBy(F.desc("count"), "token").limit(wanted).toArrow().combine_chunks()
-
-
 def _ranks(words: Words, ranking: pa.Array) -> np.ndarray:
     """Each word's place in the ranking, or the ranking's length if it has none."""
     places = pc.index_in(words.vocabulary, value_set=ranking.cast(words.vocabulary.type))

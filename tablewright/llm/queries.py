@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.collocations import best_collocations, mine_collocations
 from tablewright.llm.corpus import in_fold, read_table
 from tablewright.llm.decontamination import find_contamination
 from tablewright.llm.language_model import score_likelihood, train_language_model
@@ -18,6 +19,7 @@ from tablewright.llm.line_rules import STATISTICS, judge_documents
 from tablewright.llm.near_duplicates import Similarity, near_duplicate_groups
 from tablewright.llm.packing import cut_pieces, pack
 from tablewright.llm.quality_model import fit_quality_model, score_quality
+from tablewright.llm.secret_scan import SPELLINGS, find_secrets
 from tablewright.llm.token_files import TokenFiles
 from tablewright.llm.tokenizing import TokenizerFile
 from tablewright.llm.toxicity import THRESHOLD, learn_lexicon, score_toxicity
@@ -206,3 +208,57 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_it
        sha256(coalesce(item_list, '')) AS items_sha256, found.doc IS NOT NULL AS contaminated
 FROM docs LEFT JOIN found ON docs.doc = found.doc
 """
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as `spans`, with counts and a digest of those that are known by their spelling."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(spelled, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    secrets = F.col("secrets")
+    spelled = F.filter(secrets, lambda span: ~span.confirmed)
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count_of, SPELLINGS),
+        F.sha2(listed(spelled), 256).alias("base_sha256"),
+        listed(secrets).alias("spans"),
+        (F.size(secrets) - F.size(spelled)).cast("long").alias("n_confirmed"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 best collocations: a phrase's count `a`, its parts' `l` and `r`, and all words `n`."""
+    best = best_collocations(mine_collocations(read_table(spark, data_dir, "documents")), 2000)
+    counts = "count AS a", "left_count AS l", "right_count AS r", "n_words AS n"
+    return best.selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+TOP_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_extract_all({_LOWERED_TEXT}, '[^.,;:!?\x0A-\x0D]+')) AS piece FROM documents)),
+counts AS MATERIALIZED (
+    SELECT lang, phrase, count(*) AS a
+    FROM (SELECT lang, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS phrase
+          FROM (SELECT *, unnest([1, 2, 3]) AS size FROM pieces))
+    GROUP BY ALL),
+cuts AS (SELECT *, unnest(range(1, len(phrase))) AS k FROM counts WHERE a >= 10),
+scored AS (
+    SELECT c.lang, c.phrase, c.a, l.a AS l, r.a AS r, (1000000::HUGEINT * c.a * c.a // (l.a::HUGEINT * r.a)) AS score
+    FROM cuts c JOIN counts l ON l.lang = c.lang AND l.phrase = c.phrase[:k]
+                JOIN counts r ON r.lang = c.lang AND r.phrase = c.phrase[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1),
+enclosed AS (SELECT lang, a, unnest([phrase[:2], phrase[2:]]) AS part FROM scored WHERE len(phrase) = 3),
+standing AS (
+    SELECT s.* REPLACE (array_to_string(phrase, ' ') AS phrase)
+    FROM scored s ANTI JOIN enclosed e ON e.lang = s.lang AND e.part = s.phrase AND 100 * e.a >= 50 * s.a)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n,
+       score::BIGINT AS score
+FROM standing JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # The shifts and multipliers of the SplitMix64 finaliser.
 MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
@@ -62,6 +64,17 @@ class Words:
         return np.cumsum(self.counts)[self.owners] - np.arange(len(self.ids))
 
 
+def most_frequent(counts: DataFrame, wanted: int) -> pa.Table:
+    """The first rows of (token, count) by falling count and then by token.
+
+    The least count among them is found first, so that not every task sends its own best rows to one.
+    """
+    levels = counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(wanted).toArrow()
+    needed = levels["count"][: np.searchsorted(np.cumsum(levels["words"].to_numpy()), wanted) + 1].to_pylist()
+    candidates = counts.where(F.col("count") >= min(needed, default=0))
+    return candidates.orderBy(F.desc("count"), "token").limit(wanted).toArrow().combine_chunks()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A permutation of the 64-bit integers that scatters their bits."""
     values = values.astype(np.uint64)

@@ -13,7 +13,13 @@ from tablewright.queries.listing import sql_of
 from tests.llm.support import library_ids, odd_documents, read_corpus_table, run_corpus_sql, write_corpus
 from tests.support import bag, by_key, records
 
-WITH_SQL = [queries.near_duplicate_components, queries.line_rule_verdicts, queries.benchmark_contamination]
+WITH_SQL = [
+    queries.near_duplicate_components,
+    queries.line_rule_verdicts,
+    queries.benchmark_contamination,
+    queries.top_collocations,
+]
+OTHERS = [queries.likelihood_scores, queries.packed_pieces, queries.stored_token_ids, queries.secret_spans]
 CLASSIFIERS = [(queries.toxicity_scores, "toxic", 4, 2), (queries.quality_scores, "quality", 3, 1)]
 
 
@@ -44,10 +50,7 @@ def test_query_matches_its_sql_on_odd_rows(spark, tmp_path, query):
     assert bag(query(spark, folder)) == Counter(run_corpus_sql(folder, sql_of(query))[1])
 
 
-@pytest.mark.parametrize(
-    "query",
-    [*WITH_SQL, *(query for query, *_ in CLASSIFIERS), queries.packed_pieces, queries.stored_token_ids],
-)
+@pytest.mark.parametrize("query", [*WITH_SQL, *(query for query, *_ in CLASSIFIERS), *OTHERS])
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.bloom import bloom_semi_join
+
 MAX_BROADCAST_HASHES = 1_000_000
 
 
@@ -42,18 +44,20 @@ def lookup_exploded(rows: DataFrame, table: DataFrame, on: str | Sequence[str])
 
 
 def prefilter(table: DataFrame, wanted: DataFrame, on: str | Sequence[str], distinct: bool = True) -> DataFrame:
-    """Before an aggregation by `on`, drop the rows that are not `wanted`, if that needs no shuffle.
+    """Before a join or an aggregation by `on`, drop most rows that are not `wanted`, without shuffling the table.
 
-    Few wanted keys are broadcast as hashes. With many, the table is returned whole, because aggregating
-    it first shuffles less than joining it would. Either way the caller still has to make the exact join.
+    Few wanted keys are broadcast as hashes, and more as a Bloom filter of bounded size. Either way all rows
+    of one key stay or go together, and the caller still has to make the exact join.
     Wanted keys that cannot repeat need not be made `distinct`.
     """
     types = dict(table.dtypes)
-    key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in as_list(on))).alias("_hash")
-    hashes = wanted.select(key_hash).distinct() if distinct else wanted.select(key_hash)
-    if hashes.count() > MAX_BROADCAST_HASHES:
-        return table
-    return table.select("*", key_hash).join(F.broadcast(hashes), "_hash", "left_semi").drop("_hash")
+    key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in as_list(on)))
+    hashes = wanted.select(key_hash.alias("_hash"))
+    hashes = hashes.distinct() if distinct else hashes
+    count = hashes.count()
+    if count > MAX_BROADCAST_HASHES:
+        return bloom_semi_join(table, key_hash, hashes, count)
+    return table.withColumn("_hash", key_hash).join(F.broadcast(hashes), "_hash", "left_semi").drop("_hash")
 
 
 def with_stored(changes: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:

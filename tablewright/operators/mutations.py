@@ -13,7 +13,7 @@ from tablewright.dialects import POSTGRES, Dialect
 from tablewright.functions.logic import any_of, first_that_applies
 from tablewright.functions.times import moment, nearest_second
 from tablewright.operators.diffs import differs, pack
-from tablewright.operators.joins import first_per_key
+from tablewright.operators.joins import first_per_key, prefilter
 from tablewright.schema import STAMP_COLUMN, TableSpec
 
 # A column's name and the expression that becomes its value.
@@ -93,7 +93,7 @@ def new_or_altered(table: DataFrame, rows: DataFrame, key: str, columns: Sequenc
 
 def absent_rows(table: DataFrame, rows: DataFrame, key: str, position: str) -> DataFrame:
     """The first of `rows` for each key that the table does not hold. Appending them can be repeated safely."""
-    return first_per_key(rows, key, position).join(table, key, "left_anti")
+    return first_per_key(rows, key, position).join(prefilter(table.select(key), rows, key), key, "left_anti")
 
 
 def apply_hooks(rows: DataFrame, hooks: Iterable[Hook]) -> DataFrame:

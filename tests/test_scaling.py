@@ -74,7 +74,7 @@ def test_only_a_counted_few_keys_are_broadcast_to_filter_a_table(spark, monkeypa
     monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 3)
     table = spark.range(100)
     assert joins.prefilter(table, table.selectExpr("int(id % 3) AS id"), "id").count() == 3
-    assert joins.prefilter(table, spark.range(4), "id") is table
+    assert "bit_or" in final_plan(joins.prefilter(table, spark.range(4), "id"))
 
 
 @pytest.mark.parametrize("name", ["count_preconditions", "totals_after_update", "load_orders"])

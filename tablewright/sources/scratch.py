@@ -49,15 +49,15 @@ class Scratch:
     def release(self) -> None:
         self._folder.remove()
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute `rows` once and cut their lineage.
 
         Unlike a checkpoint, Parquet lets later steps read single columns and gives the planner a true size.
         """
-        return self.write(rows).read(self._spark)
+        return self.write(rows, partition_by).read(self._spark)
 
-    def write(self, rows: DataFrame) -> Folder:
-        return Folder.write(rows, f"{self._folder.path}/{unique_name('rows')}")
+    def write(self, rows: DataFrame, partition_by: str | None = None) -> Folder:
+        return Folder.write(rows, f"{self._folder.path}/{unique_name('rows')}", partition_by)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

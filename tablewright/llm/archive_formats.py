@@ -7,7 +7,7 @@ import gzip
 import hashlib
 import io
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
@@ -33,7 +33,6 @@ ARC_FIELDS = {
 ARC_PATTERNS = {"URL": rb".+?", "Archive-date": rb"\d{8,17}", "Content-type": rb".*?", "Archive-length": rb"\d{1,18}"}
 
 GZIP_MAGIC = b"\x1f\x8b"
-MAX_LINE_BYTES = 1 << 24
 READ_BYTES = 1 << 20
 
 _HEADER_LINES = {
@@ -44,7 +43,7 @@ _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 
 
 class DamagedArchive(ValueError):
-    """The rest of a file cannot be read as records."""
+    """A record, or the whole rest of a file, cannot be read."""
 
 
 class ArcRecord(NamedTuple):
@@ -65,23 +64,30 @@ def decompressed(file: BinaryIO) -> BinaryIO:
     return gzip.GzipFile(fileobj=stream, mode="rb") if stream.peek(2).startswith(GZIP_MAGIC) else stream
 
 
-def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
-    """All records, with ISO dates and escaped addresses. Each version block sets the layout of those after it."""
+def read_arc(stream: BinaryIO, on_bad_header: Callable[[str], None] | None = None) -> Iterator[ArcRecord]:
+    """All records, with ISO dates and escaped addresses. Each version block sets the layout of those after it.
+
+    A header with a bad field but a true length need cost only its own record: `on_bad_header` is told what is
+    wrong with it, and reading goes on. Without that argument it is an error like any other damage.
+    """
     version = None
     while line := _next_line(stream):
-        length = re.search(rb" (\d{1,18})$", line)
-        if not length:
+        length = line.rpartition(b" ")[2]
+        if not re.fullmatch(ARC_PATTERNS["Archive-length"], length):
             raise DamagedArchive(f"no length in the header line {line[:80]!r}")
-        block = _read_exactly(stream, int(length[1]))
+        block = _read_exactly(stream, int(length))
         if line.startswith(b"filedesc:"):
             version = int(block[:1]) if block[:2] in (b"1 ", b"2 ") else None
         elif stream.peek(1)[:1] not in b"\r\n":
             raise DamagedArchive(f"the record {line[:80]!r} does not end where its length says")
-        found = version and _HEADER_LINES[version].fullmatch(line)
-        if not found:
-            raise DamagedArchive(f"the header line {line[:80]!r} fits no declared version")
-        url, address, date, content_type = found.groups()[:4]
-        yield ArcRecord(escape(url), escape(address), _iso_date(date), escape(content_type, also_safe=" "), block)
+        if not version:
+            raise DamagedArchive(f"no known version is declared for the header line {line[:80]!r}")
+        try:
+            yield _arc_record(line, version, block)
+        except DamagedArchive as fault:
+            if not on_bad_header:
+                raise
+            on_bad_header(str(fault))
 
 
 def read_warc(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -90,7 +96,7 @@ def read_warc(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         if not line.startswith(b"WARC/"):
             raise DamagedArchive(f"{line[:80]!r} does not begin a record")
         fields, name = {}, ""
-        while line := stream.readline(MAX_LINE_BYTES).decode(errors="replace").rstrip("\r\n"):
+        while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
             if line[0] in " \t" and name:
                 fields[name] += f" {line.strip()}"
             else:
@@ -130,9 +136,17 @@ def escape(field: bytes, also_safe: str = "") -> str:
     return quote(field, safe=f"%/:?#[]@!$&'()*+,;={also_safe}")
 
 
+def _arc_record(line: bytes, version: int, block: bytes) -> ArcRecord:
+    found = _HEADER_LINES[version].fullmatch(line)
+    if not found:
+        raise DamagedArchive(f"the header line {line[:80]!r} does not fit version {version}")
+    url, address, date, content_type = found.groups()[:4]
+    return ArcRecord(escape(url), escape(address), _iso_date(date), escape(content_type, also_safe=" "), block)
+
+
 def _next_line(stream: BinaryIO) -> bytes:
-    """The next line that is not blank, or nothing at the end of the file."""
-    while line := stream.readline(MAX_LINE_BYTES):
+    """The next line that is not blank, however long, or nothing at the end of the file."""
+    while line := stream.readline():
         if line.strip():
             return line.strip()
     return b""

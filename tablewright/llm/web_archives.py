@@ -57,6 +57,7 @@ def convert_arc_files(
     min_revisit_bytes: int | None = 0,
     precedence: Column | None = None,
     gzip_level: int = 4,
+    tolerate_damage: bool = False,
 ) -> DataFrame:
     """Write one WARC file into the new `folder` for each distinct, non-null `file`, plain or gzipped.
 
@@ -65,9 +66,13 @@ def convert_arc_files(
     become revisits of it. That one is the least by `precedence`, an expression over `url`, `date` and
     `http_head`; on a tie, or without it, the earliest, and then the first by file and position.
 
-    Returns `file`, `warc_file`, `records`, `revisits` and `damage` for each file. A damaged one is converted
-    up to its first unreadable record, and `damage` says what is wrong with that. Empty payloads are payloads
-    like any other, long ones are kept whole, other columns are ignored, and no files give an empty report.
+    Returns `file`, `warc_file`, `records`, `revisits`, `skipped` and `damage` for each file. A record whose
+    header has a bad field is skipped by its declared length; where no length can be trusted, the file ends.
+    `damage` names the first fault of each of the two kinds. Unless `tolerate_damage`, any damage raises
+    `DamagedArchive` once all that is readable has been converted and reported.
+
+    Empty payloads are payloads like any other, long payloads and addresses are kept whole, other columns
+    are ignored, and no files give an empty report.
     """
     spark = files.sparkSession
     folder = new_folder(spark, folder)
@@ -84,9 +89,12 @@ def convert_arc_files(
             for file, rows in groupby(each_row(batches), itemgetter("file")):
                 yield as_columns([_rewrite(file, (row for row in rows if row["number"] >= 0), folder, gzip_level)])
 
-        schema = "file string, warc_file string, records long, revisits long, damage string"
+        schema = "file string, warc_file string, records long, revisits long, skipped long, damage string"
         report = map_partitions(by_file(work, file_count).sortWithinPartitions("file", "number"), rewrite, schema)
-        return Folder.write(report, f"{folder}/report").read(spark)
+        report = Folder.write(report, f"{folder}/report").read(spark)
+    if not tolerate_damage and (damaged := report.where("damage IS NOT NULL").first()):
+        raise formats.DamagedArchive(f"{damaged.file}: {damaged.damage}; {folder}/report lists all damaged files")
+    return report
 
 
 def read_warc(files: DataFrame) -> DataFrame:
@@ -123,19 +131,24 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
 
 
 class _ArcFile:
-    """The numbered records of a file up to any `damage`, and the identifiers that they get."""
+    """The readable records of a file with their numbers, the identifiers that they get, and its `faults`."""
 
     def __init__(self, address: str):
         self.address = address
         self.identity = uuid.uuid5(uuid.NAMESPACE_URL, address)
-        self.damage: str | None = None
+        self.skipped = 0
+        self.faults: list[str] = []
 
     def __iter__(self) -> Iterator[tuple[int, formats.ArcRecord]]:
         with open_file(self.address) as file:
             try:
-                yield from enumerate(formats.read_arc(formats.decompressed(file)))
+                yield from enumerate(formats.read_arc(formats.decompressed(file), self._skip))
             except (formats.DamagedArchive, gzip.BadGzipFile, zlib.error, EOFError) as error:
-                self.damage = str(error)
+                self.faults.append(str(error))
+
+    def _skip(self, fault: str) -> None:
+        self.skipped += 1
+        self.faults = self.faults or [fault]
 
     def record_id(self, number: int) -> str:
         """Derived from the place alone, so that both passes and any repeated task agree on it."""
@@ -204,7 +217,7 @@ def _rewrite(address: str, revisits: Iterator[dict], folder: str, gzip_level: in
             target.write(gzip.compress(formats.warc_record(identity | fields, block), gzip_level, mtime=0))
             report["records"] += 1
             report["revisits"] += original is not None
-    return {**report, "damage": source.damage}
+    return {**report, "skipped": source.skipped, "damage": "; ".join(source.faults) or None}
 
 
 def _describe_file(record: formats.ArcRecord, name: str) -> tuple[dict, bytes]:

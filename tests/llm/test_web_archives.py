@@ -102,11 +102,34 @@ def test_the_caller_chooses_the_original_and_the_least_size_worth_a_revisit(spar
 
 def test_a_damaged_file_is_converted_as_far_as_it_goes_and_reported(spark, tmp_path):
     crawl = arc(1, *((f"http://{number}.test/", "20010101000000", HEAD + b"%d" % number) for number in range(3)))
-    report, rows = converted(spark, tmp_path, {"cut.arc.gz": b"".join(map(gzip.compress, crawl))[:-30], "x": b"junk"})
+    files = {"cut.arc.gz": b"".join(map(gzip.compress, crawl))[:-30], "x": b"junk"}
+    report, rows = converted(spark, tmp_path, files, tolerate_damage=True)
     assert values(rows.where("record_type = 'response'"), "url") == ["http://0.test/", "http://1.test/"]
     assert report.where("damage IS NOT NULL").count() == 2
 
 
+def test_a_bad_field_costs_only_its_own_record_and_is_reported(spark, tmp_path):
+    dates = {3: "20011301000000", 50: "yesterday"}
+    captures = [(f"http://{key}.test/", dates.get(key, "20010101"), HEAD + b"%d" % (key % 60)) for key in range(100)]
+    report, rows = converted(spark, tmp_path, {"1.arc": b"".join(arc(2, *captures))}, tolerate_damage=True)
+
+    assert set(values(rows.dropna(subset="url"), "url")) == {url for url, date, _ in captures if date == "20010101"}
+    revisits = [url for key, (url, *_) in enumerate(captures) if key >= 60 and key != 63]
+    assert values(rows.where("record_type = 'revisit'"), "url") == revisits
+    assert by_key(report, "records", "skipped", "damage") == {99: (2, "b'20011301000000' is not a date")}
+
+
+def test_damage_is_an_error_unless_it_is_tolerated(spark, tmp_path):
+    with pytest.raises(formats.DamagedArchive, match="1.arc: b'20011301' is not a date"):
+        converted(spark, tmp_path, {"1.arc": b"".join(arc(1, ("http://a.test/", "20011301", HEAD)))})
+
+
+def test_an_address_of_any_length_is_kept_and_so_are_the_records_after_it(spark, tmp_path):
+    urls = ["http://a.test/", "http://b.test/" + "%C3%A9" * 3_000_000, "http://c.test/", "http://d.test/"]
+    _, rows = converted(spark, tmp_path, {"1.arc": b"".join(arc(1, *((url, "20010101", HEAD) for url in urls)))})
+    assert values(rows.select(F.length("url").alias("length")).dropna(), "length") == sorted(map(len, urls))
+
+
 def test_no_files_convert_to_nothing_and_an_existing_folder_is_refused(spark, tmp_path):
     nothing = frame(spark, "file string, number string", [(None, "x")])
     assert convert_arc_files(nothing, str(tmp_path / "new")).isEmpty() and read_warc(nothing).isEmpty()

@@ -5,13 +5,14 @@ from __future__ import annotations
 from dataclasses import replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.corpus import labelled_sample, whole_text
 from tablewright.llm.lexicon import Lexicon, Matcher, spell_words
 from tablewright.llm.tasks import Columns, map_batches, score_column
 from tablewright.llm.words import Words
+from tablewright.session import collect_small
 from tablewright.sources.scratch import Scratch
 
 THRESHOLD = 0.3
@@ -49,12 +50,13 @@ def toxicity(spark: SparkSession, lexicon: Lexicon) -> Column:
     return 1 - F.pow(0.5, _density(spark, lexicon) / lexicon.half_density)
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 50_000) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 500_000) -> Lexicon:
     """Learn words and stems from up to `max_examples` documents that `labels` (doc_id, toxic) covers.
 
-    The lexicon has the `max_terms` best supported terms. Its exceptions are the harmless words that a
-    stem would match and the phrases in which a neighbouring word makes a term harmless, as many of each
-    at most. Without examples of both kinds it is empty.
+    The lexicon has every term that the examples support, so ties decide nothing. Its exceptions are all harmless
+    words that a stem would match, and all phrases in which a neighbouring word makes a term harmless. It is sent
+    to every task, so more than `max_terms` of one of these is an error; nothing is ever cut off. Without
+    examples of both kinds it is empty.
     """
     spark = docs.sparkSession
     with Scratch(spark) as scratch:
@@ -65,17 +67,18 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000
         stems = stemmed.groupBy(F.col("stem").alias("term")).agg(*_variety())
         all_uses = words.agg(F.sum("toxic"), F.sum("clean")).first()
         terms = _telling(words, *all_uses).unionByName(_telling(stems, *words.agg(*_variety()).first()))
-        best = scratch.keep(terms.orderBy(F.desc("evidence"), "term").limit(max_terms).select("term", "weight"))
+        terms = scratch.keep(terms)
+        weights = dict(_all_of(terms, "terms", max_terms))
         harmless = (
             stemmed.where("clean > toxic")
-            .join(F.broadcast(best.select(F.col("term").alias("stem"))), "stem", "left_semi")
-            .join(F.broadcast(best), "term", "left_anti")
-            .select("term", "clean")
+            .join(F.broadcast(terms.select(F.col("term").alias("stem"))), "stem", "left_semi")
+            .join(F.broadcast(terms), "term", "left_anti")
+            .select("term")
             .distinct()
         )
-        lexicon = Lexicon(dict(best.collect()), _most_used(harmless, max_terms))
-        phrases = _most_used(_harmless_phrases(examples, lexicon, _odds(*all_uses)), max_terms)
-        lexicon = replace(lexicon, exceptions=[*lexicon.exceptions, *phrases])
+        lexicon = Lexicon(weights, [row.term for row in _all_of(harmless, "harmless words", max_terms)])
+        phrases = _all_of(_harmless_phrases(examples, lexicon, _odds(*all_uses)), "harmless phrases", max_terms)
+        lexicon = replace(lexicon, exceptions=[*lexicon.exceptions, *(row.term for row in phrases)])
         typical = examples.where("label = 1").agg(F.median(_density(spark, lexicon))).first()[0]
     # This lets the median toxic example score three quarters.
     return replace(lexicon, half_density=typical / 2) if typical else lexicon
@@ -134,8 +137,8 @@ def _harmless_phrases(examples: DataFrame, lexicon: Lexicon, odds: float) -> Dat
     )
 
 
-def _most_used(harmless: DataFrame, count: int) -> list[str]:
-    return [row.term for row in harmless.orderBy(F.desc("clean"), "term").take(count)]
+def _all_of(terms: DataFrame, what: str, max_terms: int) -> list[Row]:
+    return sorted(collect_small(terms, f"{what}; raise max_terms to allow them", max_terms))
 
 
 def _stems(word: Column) -> Column:
@@ -161,6 +164,5 @@ def _telling(counts: DataFrame, all_toxic: int | None, all_clean: int | None) ->
         return F.when(count > 0, count * F.log(count / (toxic + clean) / chance)).otherwise(0.0)
 
     evidence = surprise(toxic, odds / (1 + odds)) + surprise(clean, 1 / (1 + odds))
-    return counts.where(F.lit(bool(all_toxic and all_clean)) & (lift >= MIN_LIFT) & (evidence >= MIN_EVIDENCE)).select(
-        "term", (lift / (lift + 2 * MIN_LIFT)).alias("weight"), evidence.alias("evidence")
-    )
+    telling = counts.where(F.lit(bool(all_toxic and all_clean)) & (lift >= MIN_LIFT) & (evidence >= MIN_EVIDENCE))
+    return telling.select("term", (lift / (lift + 2 * MIN_LIFT)).alias("weight"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import unicodedata
+from itertools import product
 from random import Random
 
 import pytest
@@ -57,6 +59,50 @@ def test_the_automaton_finds_what_looking_up_every_word_finds():
         assert matcher.weigh(text) == (sum(weights.get(word, 0) for word in words), len(words))
 
 
+# The characters that can stand for each letter in the texts below.
+DISGUISES = {"a": "4@аά", "e": "3еé", "i": "1іí", "l": "1ł", "o": "0оο", "s": "5$ѕ", "t": "7т"}
+
+
+def weighed_by_trying_every_place(text: str, lexicon: Lexicon) -> float:
+    plain = unicodedata.normalize("NFKC", text).replace("\N{ZERO WIDTH SPACE}", "").lower()
+    plain, matches = re.sub(r"[\s-]+", " ", f" {plain} "), {}
+    for term, weight in [*lexicon.weights.items(), *((term, 0) for term in lexicon.exceptions)]:
+        letters, is_stem = term.removesuffix("*"), term.endswith("*")
+        for start, gaps in product(range(1, len(plain) - len(letters)), (" ,.", " ,.@$")):
+            end = start + len(letters)
+            written = plain[start:end]
+            fits = all(
+                seen == meant or (seen in DISGUISES.get(meant, "") and seen not in gaps)
+                for seen, meant in zip(written, letters)
+            )
+            if fits and any(map(str.isalpha, written)) and plain[start - 1] in gaps and (is_stem or plain[end] in gaps):
+                extent = start, end + (not is_stem)
+                matches[extent] = min(weight, matches.get(extent, weight))
+    return sum(
+        weight
+        for extent, weight in matches.items()
+        if not any(other != extent and other[0] <= extent[0] and extent[1] <= other[1] for other in matches)
+    )
+
+
+def test_disguises_stems_overlaps_and_exceptions_weigh_what_trying_every_place_gives():
+    random = Random(0)
+    words = ["sail", "sall", "salt", "salty", "toes", "toe", "list", "lost", "ass", "asset", "oil", "tile"]
+
+    def phrase() -> str:
+        return " ".join(random.choices(words, k=random.choice([1, 1, 2, 2, 3]))) + random.choice(["", "", "*"])
+
+    def disguised(letter: str) -> str:
+        wide, hidden = chr(ord(letter) + 0xFEE0), letter + "\N{ZERO WIDTH SPACE}"
+        return random.choice([*letter * 6, letter.upper(), wide, hidden, *DISGUISES.get(letter, "")])
+
+    for _ in range(150):
+        lexicon = Lexicon({phrase(): 2**place for place in range(10)}, [phrase() for _ in range(4)])
+        gaps = random.choices([*" " * 8, "-", "\n ", ", ", "."], k=40)
+        text = "".join("".join(map(disguised, random.choice(words))) + gap for gap in gaps)
+        assert Matcher(lexicon).weigh(text)[0] == weighed_by_trying_every_place(text, lexicon)
+
+
 def test_the_score_follows_the_weight_per_word_of_the_whole_text(spark):
     filler = prose(Random(0), 50_000)
     docs = documents(spark, ["an idiot", f"{filler} idiot", "a kind word", None])
@@ -126,3 +172,13 @@ def test_learning_excuses_a_phrase_of_clean_texts_but_not_one_of_mislabelled_cop
 def test_without_examples_of_both_kinds_nothing_is_learned(spark, labels):
     docs = documents(spark, [" wretch ".join(prose(Random(0), 50).split()), "kind", "kind"])
     assert learn_lexicon(docs, frame(spark, "doc_id long, toxic int", labels)).weights == {}
+
+
+def test_equally_supported_terms_all_stay_and_too_many_are_an_error(spark):
+    random, insults = Random(2), ["wretch", "fiend", "lout"]
+    toxic = [" ".join(f"{prose(random, 20)} {word}" for word in [*insults, "."]) for _ in range(20)]
+    docs = documents(spark, toxic + [prose(random, 80) for _ in range(200)])
+    labels = docs.selectExpr("doc_id", "int(doc_id < 20) AS toxic")
+    assert set(learn_lexicon(docs, labels, max_terms=3).weights) == set(insults)
+    with pytest.raises(ValueError, match="more than 2 terms"):
+        learn_lexicon(docs, labels, max_terms=2)

@@ -40,6 +40,14 @@ class Layers(NamedTuple):
     word_bias: np.ndarray
 
 
+class Lesson(NamedTuple):
+    """The `weights` after training on so many `tokens`, and the recent mean `squares` of their slopes."""
+
+    weights: np.ndarray
+    squares: np.ndarray
+    tokens: int
+
+
 class _Trace(NamedTuple):
     """What the backward pass needs to know of each step."""
 
@@ -85,13 +93,14 @@ class Network:
         parts = np.split(vector, np.cumsum([prod(shape) for shape in shapes])[:-1])
         return Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
 
-    def trained(self, streams: Iterable[np.ndarray], window: int, rate: float) -> tuple[np.ndarray, int]:
-        """The weights after one pass of Adam over streams of whole documents, and the number of tokens.
+    def trained(self, streams: Iterable[np.ndarray], window: int, rate: float, squares: np.ndarray | None) -> Lesson:
+        """One pass of Adam over streams of whole documents, going on from the mean `squares` of earlier slopes.
 
         The state is carried from window to window, but gradients stop at a window's start.
         """
         learner = Network(self.units, self.class_bounds, self.weights.copy())
-        mean, squares = np.zeros_like(self.weights), np.zeros_like(self.weights)
+        mean, unfilled = np.zeros_like(self.weights), float(squares is None)
+        squares = np.zeros_like(self.weights) if squares is None else squares.copy()
         updates = tokens = 0
         for stream in streams:
             lanes = min(max(len(stream) // MIN_LANE_TOKENS, 1), MAX_LANES)
@@ -105,10 +114,11 @@ class Network:
                 updates += 1
                 mean += (1 - MOMENTUM) * (slopes - mean)
                 squares += (1 - SQUARES_DECAY) * (slopes * slopes - squares)
-                step = rate * (1 - SQUARES_DECAY**updates) ** 0.5 / (1 - MOMENTUM**updates)
+                unfilled *= SQUARES_DECAY
+                step = rate * (1 - unfilled) ** 0.5 / (1 - MOMENTUM**updates)
                 learner.weights[:] -= step * mean / (np.sqrt(squares) + 1e-5)
             tokens += len(stream)
-        return learner.weights, tokens
+        return Lesson(learner.weights, squares / (1 - unfilled or 1), tokens)
 
     def log_likelihoods(self, documents: Sequence[np.ndarray]) -> np.ndarray:
         """The natural log probability of each document's ids, which end with `END`.

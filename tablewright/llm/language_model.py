@@ -8,7 +8,7 @@ smoothed counts in the corpus, so the model is a distribution over the same toke
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from math import log, log10
 
 import numpy as np
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.corpus import KEY, row_key, whole_text, with_facts
 from tablewright.llm.gru import END, Network
-from tablewright.llm.tasks import Columns, as_lists, each_row, groups_of, map_partitions, small_batches
+from tablewright.llm.sharded_training import ID, STREAM_TOKENS, train
+from tablewright.llm.tasks import Columns, as_lists, groups_of, map_batches, map_partitions, small_batches
 from tablewright.llm.words import Words, most_frequent, run_sums, split_words
 from tablewright.operators.joins import lookup
 from tablewright.sources.scratch import Scratch, materialize
@@ -32,13 +33,9 @@ END_TOKEN = ""
 
 SMOOTHING = 0.1
 
-# What a task holds at a time: text while it counts or encodes, and ids while it runs the network.
+# The text that a task holds at a time while it counts, and while it scores.
 COUNTED_BYTES = 1 << 24
 ENCODED_BYTES = 1 << 22
-STREAM_TOKENS = 1 << 21
-
-# Weights are averaged in slices of this length, so that no task receives whole networks.
-SLICE_WEIGHTS = 1024
 
 
 @dataclass(frozen=True)
@@ -62,19 +59,18 @@ def train_language_model(
     vocabulary: int = 4096,
     units: int = 16,
     window: int = 16,
-    shares: int = 4,
+    shares: int | None = None,
     learning_rate: float = 0.02,
     max_shipped_words: int = 1 << 18,
 ) -> LanguageModel:
     """Count all tokens of all texts, and train a network of `units` units on each of them once.
 
-    The corpus is dealt into `shares`. For one after another, every task trains its own copy of the network
-    on its part of the share, backpropagating through `window` tokens, and the copies are then averaged.
+    Training backpropagates through `window` tokens, and is spread over tasks as `sharded_training` describes.
+    Unless given, the number of `shares` grows with the corpus. The model does not depend on partitioning.
     The counts of `max_shipped_words` words are looked up inside tasks and all others by a join, which
     changes no result. Null texts count as empty, and repeated rows count each time.
     """
-    texts = docs.select(whole_text())
-    counts = materialize(_count_tokens(texts))
+    counts = materialize(_count_tokens(docs.select(whole_text())))
     ends = F.when(F.col("token") == END_TOKEN, F.col("count"))
     totals = counts.agg(F.sum(ends), F.sum("count"), F.count("*")).first()
     n_documents, n_tokens, n_distinct = (total or 0 for total in totals)
@@ -85,9 +81,7 @@ def train_language_model(
     all_mass = n_tokens + SMOOTHING * (max(n_distinct, 1) + 1)
     rare_mass = max(float(all_mass - known_mass.sum() - (n_documents + SMOOTHING)), SMOOTHING)
     network = Network.from_counts([n_documents + SMOOTHING, rare_mass, *known_mass], units)
-    for number in range(shares):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(shares)) == number)
-        network = _train_and_average(share, network, known_words, window, learning_rate * (1 - number / shares))
+    network = train(_encode(docs, known_words), n_tokens, network, window, learning_rate, shares)
     return LanguageModel(network, counts, frequent, n_documents, n_tokens, n_distinct, rare_mass)
 
 
@@ -137,37 +131,22 @@ def _ranks(words: Words, ranking: pa.Array) -> np.ndarray:
     return places.fill_null(len(ranking)).to_numpy()[words.ids]
 
 
-def _stream(words: Words, ranks: np.ndarray, known: int) -> np.ndarray:
-    """The network's ids for all texts in a row, each with its end."""
-    return np.insert(np.where(ranks < known, ranks + FIRST_WORD, RARE), np.cumsum(words.counts), END)
-
+def _network_ids(words: Words, ranks: np.ndarray, known: int) -> list[np.ndarray]:
+    """The network's ids for each text, with its end."""
+    in_a_row = np.insert(np.where(ranks < known, ranks + FIRST_WORD, RARE), np.cumsum(words.counts), END)
+    return np.split(in_a_row, np.cumsum(words.counts + 1)[:-1])
 
-def _train_and_average(texts: DataFrame, network: Network, known_words: pa.Array, window: int, rate: float) -> Network:
-    """Train a copy of the network in every task, and average the copies by their numbers of tokens."""
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        parsed = (Words.of(pc.ascii_lower(batch["text"])) for batch in small_batches(batches))
-        encoded = (_stream(words, _ranks(words, known_words), len(known_words)) for words in parsed)
-        weights, tokens = network.trained(map(np.concatenate, groups_of(encoded, len, STREAM_TOKENS)), window, rate)
-        if tokens:
-            starts = range(0, len(weights), SLICE_WEIGHTS)
-            weighted = tokens * weights.astype(np.float64)
-            sums = [weighted[start : start + SLICE_WEIGHTS].tobytes() for start in starts]
-            yield {"start": list(starts), "tokens": [tokens] * len(starts), "sums": sums}
+def _encode(docs: DataFrame, known_words: pa.Array) -> DataFrame:
+    """Each document's `ids` for the network, and a `draw` that spreads even the copies of one text."""
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tokens, sums = {}, {}
-        for row in each_row(batches):
-            tokens[row["start"]] = tokens.get(row["start"], 0) + row["tokens"]
-            sums[row["start"]] = sums.get(row["start"], 0) + np.frombuffer(row["sums"])
-        yield {"start": list(sums), "tokens": list(tokens.values()), "sums": [part.tobytes() for part in sums.values()]}
+    def encode(batch: pa.RecordBatch) -> Columns:
+        words = Words.of(pc.ascii_lower(batch["text"]))
+        ids = _network_ids(words, _ranks(words, known_words), len(known_words))
+        return {"draw": batch["draw"], "ids": [document.astype(ID).tobytes() for document in ids]}
 
-    schema = "start int, tokens long, sums binary"
-    slices = sorted(map_partitions(map_partitions(texts, train, schema).repartition("start"), add_up, schema).collect())
-    if not slices:
-        return network
-    averages = np.concatenate([np.frombuffer(row.sums) / row.tokens for row in slices])
-    return replace(network, weights=averages.astype(np.float32))
+    drawn = docs.select(F.xxhash64("doc_id", "text").alias("draw"), whole_text())
+    return map_batches(drawn, encode, "draw long, ids binary")
 
 
 def _run_network(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -194,7 +173,7 @@ def _run_network(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "rare_mass": run_sums(mass * is_rare, words.counts),
             "other_words": as_lists(words.vocabulary.take(words.ids[is_other]), n_others),
         }
-        return columns, np.split(_stream(words, ranks, known), np.cumsum(words.counts + 1)[:-1])
+        return columns, _network_ids(words, ranks, known)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoded = map(encode, small_batches(batches, ENCODED_BYTES))

@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from tablewright.llm import gru
+from tablewright.llm import gru, sharded_training
 from tablewright.llm.gru import END, Network
 from tablewright.llm.language_model import FIRST_WORD, RARE, score_likelihood, train_language_model
 from tests.llm.support import documents, lower_ascii, prose, words_of
@@ -103,6 +103,22 @@ def test_the_model_learns_word_order_that_unigrams_cannot_see(spark):
     assert scores[0][0] > scores[0][1] / 3 and scores[1][0] < scores[1][1]
 
 
+def test_every_token_is_trained_on_once_and_the_model_does_not_depend_on_partitioning(spark, monkeypatch):
+    random, lessons, train_share = Random(0), [], sharded_training._train_and_average
+    monkeypatch.setattr(sharded_training, "SHARD_TOKENS", 2000)
+    monkeypatch.setattr(sharded_training, "_train_and_average", lambda *given: note(train_share(*given)))
+
+    def note(lesson: gru.Lesson) -> gru.Lesson:
+        lessons.append(lesson)
+        return lesson
+
+    docs = documents(spark, [prose(random, random.randrange(100)) for _ in range(300)] + ["a copy"] * 100)
+    one, many = (train_language_model(docs.repartition(count), shares=2) for count in (1, 16))
+
+    assert (one.network.weights == many.network.weights).all()
+    assert sum(lesson.tokens for lesson in lessons) == 2 * one.n_tokens
+
+
 def test_a_model_of_nothing_knows_nothing(spark):
     scored = score_likelihood(documents(spark, ["a b"]), train_language_model(documents(spark, []), shares=1))
     assert by_key(scored, "n_tokens", "n_known", "base_score", "score") == {3: pytest.approx((0, 0, 3 * log10(0.5)))}

@@ -7,6 +7,7 @@ position of the first one bit and the `MANTISSA_BITS` bits after it. An empty bu
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ VALUE_BITS = 53
 # Four registers make one 64-bit band. Sets with a similarity of 0.8 share about 13 of the 32 bands.
 BANDS = BUCKETS // 4
 
+# Below this similarity the bands would miss links noticeably often.
+LOWEST_PERCENT = 70
+
 # An estimate rules a pair out only if it is this many standard errors below the threshold.
 SAFETY = 5.5
 
@@ -32,6 +36,29 @@ SAFETY = 5.5
 _LENDERS = np.argsort(mix(np.arange(1, BUCKETS**2 + 1)).reshape(BUCKETS, BUCKETS))
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """Texts are linked if their sets of `shingle_words` words have `percent` of their union in common.
+
+    Words lie between ASCII white space, with A-Z in lower case. Shingles are compared by 64-bit hashes.
+    """
+
+    shingle_words: int = 5
+    percent: int = 80
+
+    def __post_init__(self) -> None:
+        if self.shingle_words < 1 or not LOWEST_PERCENT <= self.percent <= 100:
+            raise ValueError(f"shingles need a word, and the similarity must be {LOWEST_PERCENT} to 100 per cent")
+
+    def sets(self, texts: pa.Array) -> list[np.ndarray]:
+        return shingle_sets(texts, self.shingle_words)
+
+    def links(self, shingles: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+        shared = overlaps(shingles, others)
+        unions = len(shingles) + np.array([len(other) for other in others]) - shared
+        return 100 * shared >= self.percent * unions
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct runs of `width` words, as sorted 64-bit hashes. Fewer words make one shingle."""
     words = Words.of(pc.ascii_lower(texts))
@@ -63,6 +90,10 @@ def sketch(sets: Sequence[np.ndarray]) -> np.ndarray:
     return registers.reshape(-1, BUCKETS)
 
 
+def from_bytes(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), REGISTER).reshape(-1, BUCKETS)
+
+
 def bands(registers: np.ndarray) -> np.ndarray:
     """A row of band keys for each sketch.
 

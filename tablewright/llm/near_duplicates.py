@@ -6,14 +6,12 @@ No step lists the pairs of a bucket, however many documents fall into it:
 2. Each node is compared with one pivot per bucket. That gathers almost every group of near copies in one part.
 3. In buckets that still span several parts, nodes are ruled out if too few of their shingles occur in
    any other part. That settles documents which merely share a passage.
-4. Whatever lies outside a bucket's largest part is compared with the rest of the bucket, in tiles of
-   bounded size. So the groups are those that comparing all pairs of every bucket would give.
+4. `bucket_tiles` compares what is left across parts, by sketches first and by texts only where these leave a
+   link possible. So the groups are those that comparing all pairs of every bucket would give.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -21,44 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm import hyperminhash
+from tablewright.llm.bucket_tiles import join_parts
 from tablewright.llm.corpus import KEY, doc_id, row_key, unused_name, whole_text, with_facts
+from tablewright.llm.hyperminhash import Similarity
 from tablewright.llm.tasks import Columns, as_lists, map_batches
-from tablewright.operators.duplicates import connected_components
 from tablewright.operators.joins import lookup, lookup_exploded, prefilter
 from tablewright.sources.scratch import Scratch, materialize
 
-# Below this similarity the bands would miss links noticeably often.
-LOWEST_PERCENT = 70
-
-# A tile has about so many shingles on each side, where every node counts for some more than it has.
-TILE_SHINGLES = 100_000
-NODE_OVERHEAD = 100
-
-LINKS = "high long, low long"
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Texts are linked if their sets of `shingle_words` words have `percent` of their union in common.
-
-    Words lie between ASCII white space, with A-Z in lower case. Shingles are compared by 64-bit hashes.
-    """
-
-    shingle_words: int = 5
-    percent: int = 80
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not LOWEST_PERCENT <= self.percent <= 100:
-            raise ValueError(f"shingles need a word, and the similarity must be {LOWEST_PERCENT} to 100 per cent")
-
-    def sets(self, texts: pa.Array) -> list[np.ndarray]:
-        return hyperminhash.shingle_sets(texts, self.shingle_words)
-
-    def links(self, shingles: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
-        shared = hyperminhash.overlaps(shingles, others)
-        unions = len(shingles) + np.array([len(other) for other in others]) - shared
-        return 100 * shared >= self.percent * unions
-
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add `n_shingles`, `component_id` (the least `doc_id` that links lead to) and `kept` (it is the row's own).
@@ -68,14 +35,19 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     reachable. Long texts are shingled whole, repeated rows get equal results, no rows give no rows, and
     columns with the added names are replaced.
     """
-    return with_facts(docs, _groups(docs, similarity))
+    return with_facts(docs, _groups(docs, similarity).drop("count"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, unchanged. Of rows equal in id and text, one stays."""
     key = unused_name()
-    kept = _groups(docs, similarity).where("kept").select(F.col(KEY).alias(key))
-    return docs.withColumn(key, row_key()).dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
+    keyed, groups = docs.withColumn(key, row_key()), _groups(docs, similarity).withColumnRenamed(KEY, key)
+    single = lookup(keyed, groups.where("NOT kept OR count > 1").select(key), key, "left_anti").drop(key)
+    repeated = groups.where("kept AND count > 1").select(key)
+    if repeated.isEmpty():
+        return single
+    once = prefilter(keyed, repeated, key, distinct=False).dropDuplicates([key])
+    return single.union(once.join(repeated, key, "left_semi").drop(key))
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -95,7 +67,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
             component_id.alias("component_id"),
             component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
         )
-        return materialize(facts.distinct())
+        return materialize(facts.groupBy(facts.columns).count())
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -123,15 +95,14 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity, scrat
 
     undecided = _in_mixed(parted.select("node", "part", F.explode("buckets").alias("bucket")), "bucket")
     undecided = undecided.groupBy("node").agg(F.first("part").alias("part"), F.collect_list("bucket").alias("buckets"))
-    undecided = scratch.keep(undecided.join(candidates.select("node", "size", "registers", "bands", "text"), "node"))
-    tiles = _tiles(scratch.keep(_within_reach(undecided, similarity, scratch)))
-    across = tiles.groupBy("bucket", "tile").applyInArrow(lambda tile: _link_parts(tile, similarity), LINKS)
+    undecided = scratch.keep(undecided.join(candidates.select("node", "size", "registers", "text"), "node"))
 
     # A node ties together the parts of all its linked pivots, and its own part if others follow it in turn.
     links = verdicts.where("linked")
     ties = links.select("node", "pivot").union(links.select("pivot", "pivot").distinct())
-    ties = ties.join(parted, "node").where("pivot != part").selectExpr("greatest(pivot, part)", "least(pivot, part)")
-    roots = connected_components(scratch.keep(across).union(ties)).toDF("part", "root")
+    ties = ties.join(parted, "node").where("pivot != part")
+    ties = ties.selectExpr("greatest(pivot, part) AS high", "least(pivot, part) AS low")
+    roots = join_parts(scratch.keep(_within_reach(undecided, similarity, scratch)), ties, similarity, scratch)
     return lookup(parted, roots, "part").select("digest", "least", F.coalesce("root", "part").alias("component"))
 
 
@@ -155,7 +126,7 @@ def _compare_with_pivots(candidates: DataFrame, similarity: Similarity) -> DataF
     """
 
     def compare(batch: pa.RecordBatch) -> Columns:
-        registers = _registers(batch["registers"]), _registers(batch["pivot_registers"])
+        registers = (hyperminhash.from_bytes(batch[name]) for name in ("registers", "pivot_registers"))
         sizes = batch["size"].to_numpy(), batch["pivot_size"].to_numpy()
         linked = hyperminhash.may_reach(similarity.percent / 100, *registers, *sizes)
         sets = (similarity.sets(batch[name].filter(linked)) for name in ("text", "pivot_text"))
@@ -212,65 +183,3 @@ def _within_reach(nodes: DataFrame, similarity: Similarity, scratch: Scratch) ->
     counted = nodes.join(_in_mixed(shingles, "shingle").groupBy("node").count(), "node")
     largest = F.floor((100 + percent) * shared / percent) - size
     return counted.where(100 * shared >= percent * size).withColumn("largest_partner", largest).drop("count")
-
-
-def _tiles(nodes: DataFrame) -> DataFrame:
-    """Deal each bucket over a grid, in which every outsider of its largest part meets every member once.
-
-    An outsider goes to all tiles of one row as a probe, and each member to all tiles of one column as a target.
-    Members whose size suits nobody in the bucket are left out.
-    """
-    members = nodes.select("node", "part", "size", "largest_partner", F.explode("buckets").alias("bucket"))
-    parts = members.groupBy("bucket", "part").agg(
-        F.sum(F.col("size") + NODE_OVERHEAD).alias("weight"),
-        F.min("size").alias("smallest"),
-        F.max("largest_partner").alias("largest"),
-    )
-    grids = parts.groupBy("bucket").agg(
-        F.max(F.struct("weight", "part"))["part"].alias("largest_part"),
-        F.ceil((F.sum("weight") - F.max("weight")) / TILE_SHINGLES).alias("rows"),
-        F.ceil(F.sum("weight") / TILE_SHINGLES).alias("columns"),
-        F.min("smallest").alias("smallest"),
-        F.max("largest").alias("largest"),
-    )
-    rows, columns, tile = F.col("rows"), F.col("columns"), F.col("tile")
-    is_outsider = F.col("part") != F.col("largest_part")
-    row_start, column = F.pmod(F.xxhash64("node"), rows) * columns, F.pmod(F.xxhash64("node"), columns)
-    in_column = F.sequence(column, rows * columns - 1, columns)
-    tiles = F.when(is_outsider, F.array_union(in_column, F.sequence(row_start, row_start + columns - 1)))
-    dealt = (
-        lookup_exploded(members, grids.where(rows > 0), "bucket")
-        .where("largest_partner >= smallest AND size <= largest")
-        .withColumn("tile", F.explode(tiles.otherwise(in_column)))
-        .withColumn("is_probe", is_outsider & tile.between(row_start, row_start + columns - 1))
-        .select("bucket", "tile", "node", "part", "is_probe", (tile % columns == column).alias("is_target"))
-    )
-    return lookup(dealt, nodes.select("node", "size", "registers", "bands", "text"), "node")
-
-
-def _link_parts(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Enough links between the parts in a tile to connect what its probes and targets connect."""
-    parts, sizes, registers = tile["part"].to_numpy().copy(), tile["size"].to_numpy(), _registers(tile["registers"])
-    bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    # A pair that shares several buckets is compared in the first of them only.
-    earlier_bands = bands[:, : np.argmax(bands[0] == tile["bucket"][0].as_py())]
-    targets = np.flatnonzero(tile["is_target"].to_numpy())
-    sets, highs, lows = None, [], []
-    for probe in np.flatnonzero(tile["is_probe"].to_numpy()):
-        others = targets[parts[targets] != parts[probe]]
-        others = others[(earlier_bands[others] != earlier_bands[probe]).all(axis=1)]
-        sketches = registers[probe], registers[others], sizes[probe], sizes[others]
-        others = others[hyperminhash.may_reach(similarity.percent / 100, *sketches)]
-        if not len(others):
-            continue
-        sets = sets or similarity.sets(tile["text"].combine_chunks())
-        linked = others[similarity.links(sets[probe], [sets[other] for other in others])]
-        root, *merged = sorted({parts[probe], *parts[linked]})
-        parts[np.isin(parts, merged)] = root
-        highs += merged
-        lows += [root] * len(merged)
-    return pa.table({"high": pa.array(highs, pa.int64()), "low": pa.array(lows, pa.int64())})
-
-
-def _registers(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(sketches.to_pylist()), hyperminhash.REGISTER).reshape(-1, hyperminhash.BUCKETS)

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from tablewright.llm import hyperminhash, near_duplicates
+from tablewright.llm import bucket_tiles, hyperminhash
 from tablewright.llm.near_duplicates import Similarity, near_duplicate_groups
 from tests.llm.support import documents, lower_ascii, prose, words_of
 from tests.support import by_key
@@ -62,8 +62,24 @@ def test_chance_collisions_of_disjoint_sets_are_as_expected_and_make_no_candidat
         assert np.mean(np.equal(*map(hyperminhash.bands, sketches))) < 0.001
 
 
-def test_groups_equal_those_from_comparing_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 3000)
+def test_parity_bitmaps_never_overstate_a_difference_and_miss_little_of_it():
+    hashes = np.random.default_rng(0).integers(0, 2**64, (300, 290), np.uint64)
+    sides = hashes[:, :250], hashes[:, 20:]
+    narrow, wide = (bucket_tiles.folded(list(map(bucket_tiles.parity_bitmap, side)), 16) for side in sides)
+    differing = np.bitwise_count(narrow ^ wide).sum(axis=0)
+    assert differing.max() == 60 and differing.mean() > 55
+
+
+def from_template(random: Random, count: int, values: int) -> list[str]:
+    """Pages of 200 words, ten of which are each one of so many values."""
+    template = [f"w{place}" if place % 20 != 10 else "{}" for place in range(200)]
+    return [" ".join(template).format(*random.choices(range(values), k=10)) for _ in range(count)]
+
+
+@pytest.mark.parametrize("width, texts_per_node", [(4, 8), (5, 0.5)])
+def test_groups_equal_those_from_comparing_all_pairs(spark, monkeypatch, width, texts_per_node):
+    monkeypatch.setattr(bucket_tiles, "MAX_TILE_SHINGLES", 3000)
+    monkeypatch.setattr(bucket_tiles, "TEXTS_PER_NODE", texts_per_node)
     random = Random(0)
     original, absent_original, passage = (prose(random, 100) for _ in range(3))
     road = prose(random, 400).split()
@@ -72,23 +88,36 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, monkeypatch):
     texts += [edited(random, absent_original, 3) for _ in range(60)]
     texts += [f"{passage} {prose(random, random.randrange(8, 90))}" for _ in range(100)]
     texts += [" ".join(road[start : start + 100]) for start in range(0, 300, 10)]
-    texts += [" ".join(f"w{place}" for place in range(length)) for length in (63, 83, 103, 130)]
+    texts += [" ".join(f"w{place}" for place in range(length)) for length in (63, 83, 103, 130, 140)]
+    texts += from_template(random, 150, values=6)
     random.shuffle(texts)
 
-    groups = near_duplicate_groups(documents(spark, texts).repartition(3), Similarity(shingle_words=4))
+    groups = near_duplicate_groups(documents(spark, texts).repartition(3), Similarity(shingle_words=width))
+
+    assert by_key(groups, "doc_id", "n_shingles", "component_id") == groups_by_all_pairs(texts, width)
+
+
+def rows_sent_to(monkeypatch, step: str) -> list[int]:
+    sent, run = [], getattr(bucket_tiles, step)
+    monkeypatch.setattr(bucket_tiles, step, lambda tiles, *more: sent.append(tiles.count()) or run(tiles, *more))
+    return sent
+
 
-    assert by_key(groups, "doc_id", "n_shingles", "component_id") == groups_by_all_pairs(texts, 4)
+def test_pages_of_one_template_are_told_apart_without_sending_their_texts_to_tiles(spark, monkeypatch):
+    sent = rows_sent_to(monkeypatch, "_verify")
+    groups = near_duplicate_groups(documents(spark, from_template(Random(0), 2000, 20)), Similarity(shingle_words=4))
+    links = groups.where("NOT kept").count()
+    assert links > 100 and sum(sent) < 6 * links
 
 
 def test_copies_near_copies_and_a_common_passage_need_no_comparison_beyond_the_pivots(spark, monkeypatch):
-    random, dealt, tiles = Random(0), [], near_duplicates._tiles
-    monkeypatch.setattr(near_duplicates, "_tiles", lambda nodes: dealt.append(tiles(nodes).count()) or tiles(nodes))
+    random, sent = Random(0), rows_sent_to(monkeypatch, "_screen")
     original, passage = prose(random, 200), prose(random, 100)
     texts = [original] * 700 + [edited(random, original, 1) for _ in range(700)]
     texts += [f"{passage} {prose(random, 40)}" for _ in range(700)]
 
     assert near_duplicate_groups(documents(spark, texts)).where("kept").count() == 701
-    assert dealt == [0]
+    assert sum(sent) == 0
 
 
 def test_a_threshold_that_the_bands_cannot_serve_is_refused():

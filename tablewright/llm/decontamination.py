@@ -60,7 +60,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
 
 def cut_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """All rows, without their hit words and the separators after those. Everything else keeps its spelling."""
+    """All rows, without their hit words and the separators after those. Everything else keeps its spelling.
+
+    A null text stays null, a text that is hit throughout becomes empty, and long ones are cut wherever they are
+    hit. Repeated rows all stay, no column is added, and none changes but `text` and `n_chars`. No rows give no rows.
+    """
     name = unused_name()
     spans = F.col(name)
 

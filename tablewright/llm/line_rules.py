@@ -40,7 +40,9 @@ class LineRules:
 
     A line is removed from a host's documents if more than `max_documents` of them hold it, or more than
     `max_host_percent` of them and at least `min_documents`. Exact copies count as one document, so that
-    a text is not erased for being copied; keeping one of them is the job of deduplication.
+    a text is not erased for being copied; keeping one of them is the job of deduplication. Near copies do
+    count separately: a group of them beyond these limits loses all its shared lines, in the original too.
+    Deduplicate first to keep one of such a group.
 
     A document is depleted if that leaves it fewer than `min_words_left` words or `min_percent_left` of them.
     """

@@ -69,7 +69,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Sequences are numbered from 0 and filled without gaps. Pieces of equal length take their slots in the
     order of a hash of their columns, so the result does not depend on partitioning; repeated rows each get
     a slot. A length that is null or not from 1 to `capacity` is an error. Columns with the added names
-    are replaced.
+    are replaced, and no pieces give no rows.
     """
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
@@ -94,7 +94,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble(placed: DataFrame) -> DataFrame:
-    """One row per `sequence_id` with its `ids`, and the `doc_ids` and `lengths` of its pieces in order."""
+    """One row per `sequence_id` with its `ids`, and the `doc_ids` and `lengths` of its pieces in order.
+
+    It takes the rows of `pack` as they are, so a null id stays null in `doc_ids`, and a repeated document is
+    there as often as it was packed. Other columns are left out, and no pieces give no sequences.
+    """
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     return (
         placed.groupBy("sequence_id")

@@ -9,8 +9,8 @@ import pytest
 
 from tablewright.llm import decontamination
 from tablewright.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
-from tests.llm.support import documents, lower_ascii
-from tests.support import by_key, final_plan, frame, values
+from tests.llm.support import DOCUMENTS, documents, lower_ascii, odd_documents, with_clashing_columns
+from tests.support import bag, by_key, final_plan, frame, values
 
 ITEMS = "item_id long, text string"
 
@@ -61,6 +61,19 @@ def test_either_the_spans_or_the_documents_are_removed(spark):
     assert values(drop_contaminated(docs, benchmark, 3), "doc_id") == [2, 3]
 
 
+def test_spans_are_cut_from_long_and_repeated_rows_and_other_columns_stay(spark):
+    leak, rows = "Quiz question seven? ", odd_documents()
+    leaky = [row | {"text": row["text"] and row["text"].replace("\n", f"\n{leak}", 300)} for row in rows[5:6]]
+    leaky += [row | {"text": leak + row["text"]} for row in rows[6:]]
+    docs = with_clashing_columns(frame(spark, DOCUMENTS, rows[:5] + leaky))
+    benchmark = frame(spark, ITEMS, [(1, leak)])
+
+    cut = cut_contamination(docs, benchmark)
+
+    assert cut.dtypes == docs.dtypes and bag(cut) == bag(with_clashing_columns(frame(spark, DOCUMENTS, rows)))
+    assert cut_contamination(docs.limit(0), benchmark).isEmpty()
+
+
 def test_the_scan_stays_in_the_jvm_and_shuffles_no_document(spark):
     windows = frame(spark, "window string, length int", [("a b", 2)])
     plan = final_plan(decontamination._scan(documents(spark, ["a b c"]), windows, 2))

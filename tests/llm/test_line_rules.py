@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
+from itertools import product
 from random import Random
 
 from tablewright.llm.line_rules import STATISTICS, LineRules, apply_line_rules, judge_documents
@@ -26,6 +28,49 @@ def test_statistics_equal_those_worked_out_text_by_text(spark):
     assert found == dict(enumerate(map(statistics, texts)))
 
 
+def verdict(row: dict, rows: list[dict], rules: LineRules) -> tuple[list[int], int, bool]:
+    def forms(text: str | None) -> list[str]:
+        lines = re.sub("[0-9]", "0", (text or "").lower()).split("\n")
+        return ["".join(character for character in line if character.isalnum() or ord(character) > 127) for line in lines]
+
+    def is_frequent(form: str) -> bool:
+        holders = sum(form in forms(text) for text in host)
+        is_common = holders >= rules.min_documents and 100 * holders > rules.max_host_percent * len(host)
+        return bool(form) and (holders > rules.max_documents or is_common)
+
+    host = {other["text"] for other in rows if other["source"] == row["source"]}
+    removed = [number for number, form in enumerate(forms(row["text"])) if is_frequent(form)]
+    words, *_, repeated = statistics(row["text"])
+    left = words - sum(len(words_of(row["text"].split("\n")[number])) for number in removed)
+    passes = words >= rules.min_words and 100 * repeated <= rules.max_repeat_percent * words
+    is_depleted = left < rules.min_words_left or 100 * left < rules.min_percent_left * words
+    return removed, left, passes and not (removed and is_depleted)
+
+
+def test_removed_lines_and_verdicts_equal_those_from_comparing_every_document_of_a_host(spark):
+    random = Random(0)
+    stock = [f"{prose(random, random.randint(1, 8))} é {{}}" for _ in range(25)] + ["", "--"]
+
+    def line() -> str:
+        shared = random.choice(stock[: random.randint(1, 27)]).format(random.randrange(30))
+        return random.choice([shared, shared.upper(), f" {shared}!\r", prose(random, 6), prose(random, 3)])
+
+    texts = [None, "", *("\n".join(line() for _ in range(random.randint(1, 7))) for _ in range(150))]
+    hosts = [*"a" * 10, *"bbb", "c", None]
+    rows = [document(key, random.choice(texts), random.choice(hosts)) for key in range(250)]
+    rules = LineRules(min_words=8, max_documents=12, max_host_percent=15, min_documents=3, min_words_left=6)
+    docs, expected = frame(spark, DOCUMENTS, rows).repartition(3), [verdict(row, rows, rules) for row in rows]
+
+    found = by_key(judge_documents(docs, rules), "doc_id", "removed_lines", "n_words_left", "kept")
+    assert found == dict(enumerate(expected))
+    assert {(bool(removed), kept) for removed, _, kept in expected} == set(product([False, True], repeat=2))
+    assert by_key(apply_line_rules(docs, rules), "doc_id", "text") == {
+        row["doc_id"]: "\n".join(line for number, line in enumerate(row["text"].split("\n")) if number not in removed)
+        for row, (removed, _, kept) in zip(rows, expected)
+        if kept
+    }
+
+
 def test_lines_go_only_where_their_own_host_repeats_them_in_different_documents(spark):
     random = Random(0)
     bodies, terms = [prose(random, 60) for _ in range(12)], prose(random, 55)

@@ -15,7 +15,7 @@ from tests.llm.support import (
     with_clashing_columns,
     write_corpus,
 )
-from tests.support import by_key, frame
+from tests.support import by_key, frame, values
 
 
 def test_each_stage_takes_out_its_own_kind_of_document_and_the_clean_ones_are_packed(spark, tmp_path):
@@ -39,6 +39,16 @@ def test_each_stage_takes_out_its_own_kind_of_document_and_the_clean_ones_are_pa
     assert {key: ids_in(ids) for key, ids in packed.items()} == expected
 
 
+def test_a_large_group_of_near_copies_in_one_source_goes_whole_and_any_other_group_keeps_one(spark, tmp_path):
+    random = Random(0)
+    copied, in_one_source, in_many_sources = (prose(random, 100) for _ in range(3))
+    rows = [document(key, copied) for key in range(60)]
+    rows += [document(key, f"{in_one_source}\n{prose(random, 3)}") for key in range(100, 160)]
+    rows += [document(key, f"{in_many_sources}\n{prose(random, 3)}", str(key)) for key in range(200, 260)]
+    cleaned = materialize(corpus_pipeline.quality_rules(spark, frame(spark, DOCUMENTS, rows), str(tmp_path)))
+    assert values(corpus_pipeline.near_duplicates(spark, cleaned, str(tmp_path)), "doc_id") == [0, 200]
+
+
 def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=odd_documents())
     docs = with_clashing_columns(frame(spark, DOCUMENTS, odd_documents()).coalesce(2))

@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder with the labels and the
 benchmark, and works on all that the stage before it kept. All but the last return the columns of `docs`.
-Odd rows are treated as each operator's docstring says.
+Every stage reads texts of any length whole, gives no rows for no rows, and judges a row with a null id, language
+or source like any other. Extra columns pass through unchanged, whatever their names, until packing leaves them out.
 
     spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
@@ -27,27 +28,43 @@ from tablewright.sources.scratch import Scratch
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's frequent lines. Null, short, repetitive and depleted documents go."""
+    """Remove each source's frequent lines. Null, short, repetitive and depleted documents go.
+
+    Exact copies and repeated rows count as one document, and all stay or go. A large group of near copies
+    within one source is taken for that source's boilerplate, and goes whole.
+    """
     return apply_line_rules(docs)
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Toxic documents go, by the lexicon that the corpus's labels teach. Without labels, all stay."""
+    """Toxic documents go, by the lexicon that the corpus's labels teach. Without labels, all stay.
+
+    Null and empty texts stay, and repeated rows all stay or go.
+    """
     return drop_toxic(docs, corpus_lexicon(spark, sf_dir))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their five-word shingles, the one with the least id stays."""
+    """Of documents linked by 80% of their five-word shingles, the one with the least id stays.
+
+    Null and empty texts are linked with nothing and stay. Of rows that are equal in id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold ten consecutive words of a benchmark item, or a whole shorter item, go."""
+    """Documents that hold ten consecutive words of a benchmark item, or a whole shorter item, go.
+
+    Null and empty texts stay, and repeated rows all stay or go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its ids and its place in a sequence of 2048 tokens."""
+    """One row per piece of a document, with its ids and its place in a sequence of 2048 tokens.
+
+    A null or empty text is one piece with just the end id, and repeated rows are each packed.
+    """
     return pack(cut_pieces(docs, TokenizerFile.load(PACKING_TOKENIZER))).withColumn("ids_crc32", F.crc32("ids"))
 
 

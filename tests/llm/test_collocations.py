@@ -37,7 +37,8 @@ def test_merged_filters_hold_exactly_the_sums_of_their_counts(data, bits):
     counts = st.dictionaries(st.integers(0, 2**bits - 1), st.integers(1, 3) | st.integers(1, 2**60), min_size=1)
     parts = data.draw(st.lists(counts, min_size=1, max_size=4))
     merged = merge(filter_of(part, bits) for part in parts)
-    assert list(zip(merged.keys.tolist(), merged.counts.tolist())) == sorted(sum(map(Counter, parts), Counter()).items())
+    expected = sum(map(Counter, parts), Counter())
+    assert list(zip(merged.keys.tolist(), merged.counts.tolist())) == sorted(expected.items())
 
 
 def test_a_filter_takes_fewer_bytes_than_its_bare_keys():

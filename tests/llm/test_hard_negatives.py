@@ -24,8 +24,8 @@ def by_brute_force(rows: list[tuple], every: int) -> Counter:
     found = Counter()
     for anchor in (key for key in points if key % every == 0):
         label, probe = points[anchor]
-        scores = {key: sum(a * b for a, b in zip(probe, vector)) for key, (_, vector) in points.items() if key != anchor}
-        ranked = sorted(scores, key=lambda key: (-scores[key], key))
+        scores = {key: sum(a * b for a, b in zip(probe, vector)) for key, (_, vector) in points.items()}
+        ranked = sorted(scores.keys() - {anchor}, key=lambda key: (-scores[key], key))
         others = [key for key in ranked if points[key][0] != label]
         for positive in [key for key in ranked if points[key][0] == label][:5]:
             within = [key for key in others if 80 * scores[positive] <= 100 * scores[key] <= 100 * scores[positive]]
@@ -93,7 +93,7 @@ def test_scores_beyond_the_precision_of_a_double_are_exact(spark):
     assert mined(spark, rows, 1) == by_brute_force(rows, 1)
 
 
-@pytest.mark.parametrize("rows", [[], [(1, [1.0], 0), (2, [1.0], 0)], [(0, None, None)]], ids=["no row", "no anchor", "null"])
+@pytest.mark.parametrize("rows", [[], [(1, [1.0], 0), (2, [1.0], 0)], [(0, None, None)]])
 def test_without_anchors_nothing_is_mined(spark, rows):
     assert not mined(spark, rows, 100)
 

@@ -31,7 +31,7 @@ def test_statistics_equal_those_worked_out_text_by_text(spark):
 def verdict(row: dict, rows: list[dict], rules: LineRules) -> tuple[list[int], int, bool]:
     def forms(text: str | None) -> list[str]:
         lines = re.sub("[0-9]", "0", (text or "").lower()).split("\n")
-        return ["".join(character for character in line if character.isalnum() or ord(character) > 127) for line in lines]
+        return ["".join(sign for sign in line if sign.isalnum() or not sign.isascii()) for line in lines]
 
     def is_frequent(form: str) -> bool:
         holders = sum(form in forms(text) for text in host)

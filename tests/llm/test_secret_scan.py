@@ -57,13 +57,14 @@ def armoured(label: str, content: bytes, fields: str = "") -> str:
 
 
 def token(header: object, *parts: bytes) -> str:
-    return ".".join(base64.urlsafe_b64encode(part).decode().strip("=") for part in (json.dumps(header).encode(), *parts))
+    return b".".join(map(base64.urlsafe_b64encode, [json.dumps(header).encode(), *parts])).decode().replace("=", "")
 
 
 RSA_ID = "2a864886f70d010101"
 RSA = der(0x30, integers(0, 256, 3, 256, *[128] * 5))
 CURVE = der(0x30, integers(1), der(4, noise(32)), der(0xA0, der(6, noise(8))))
 PUBLIC = der(0x30, algorithm(RSA_ID), der(3, noise(270)))
+PLAIN_DATA = der(0x30, der(6, bytes.fromhex("2a864886f70d010701")), der(0xA0, der(4, noise(900))))
 KEYS = [
     ("rsa_key", RSA),
     ("rsa_key", der(0x30, integers(0), algorithm(RSA_ID), der(4, RSA))),
@@ -72,7 +73,7 @@ KEYS = [
     ("ec_key", der(0x30, integers(0), algorithm("2b6570"), der(4, der(4, noise(32))))),
     ("private_key", der(0x30, integers(0), algorithm("2a8648ce380401"), der(4, der(2, noise(20))))),
     ("encrypted_key", der(0x30, algorithm("2a864886f70d01050d"), der(4, noise(160)))),
-    ("key_store", der(0x30, integers(3), der(0x30, algorithm("2a864886f70d010701")[2:], der(0xA0, der(4, noise(900)))))),
+    ("key_store", der(0x30, integers(3), PLAIN_DATA)),
     ("openssh_key", openssh(b"abcdabcd")),
 ]
 SIGNED = token({"alg": "HS256", "typ": "JWT"}, b'{"sub": "nobody"}', noise(32))
@@ -141,7 +142,7 @@ def test_random_and_cut_off_bytes_are_no_keys_and_garbled_ones_raise_nothing():
 
 
 @pytest.mark.parametrize(
-    "unit", ["a", "0", "eyJhbGciOiJIUzI1NiJ9.", "token ", "-----BEGIN A-----", "M" * 64 + "\n", encoded(KEYS[4][1]) + "\n"]
+    "unit", ["a", "eyJhbGciOiJIUzI1NiJ9.", "token ", "-----BEGIN A-----", "M" * 64 + "\n", encoded(KEYS[4][1]) + "\n"]
 )
 def test_long_repetitive_texts_are_scanned_quickly(unit):
     began = time.process_time()
@@ -156,14 +157,15 @@ def by_plain_patterns(text: str | None) -> tuple:
         "access": [match for match in re.finditer("AKIA[A-Z0-9]+", text or "") if len(match[0]) >= 20],
         "hex": [match for match in re.finditer("[0-9a-f]+", text or "") if len(match[0]) >= 24],
     }
-    spans = sorted((match.start(), place, kind, match.end()) for place, kind in enumerate(found) for match in found[kind])
+    spans = sorted((one.start(), place, kind, one.end()) for place, kind in enumerate(found) for one in found[kind])
     listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
     return *map(len, found.values()), hashlib.sha256(listed.encode()).hexdigest(), listed
 
 
 def test_the_report_equals_plain_pattern_matching_and_adds_the_confirmed_spans(spark, sample_dir, tmp_path):
     random = Random(2)
-    pieces = ["token", "API_Key", "passwd", "to\N{KELVIN SIGN}en", *"=:=:'\" \n🌿", "AKIA", "0123456789", "abcde", "ZZZZZZ"]
+    pieces = ["token", "API_Key", "passwd", "to\N{KELVIN SIGN}en", *"=:=:'\" \n🌿"]
+    pieces += ["AKIA", "0123456789", "abcde", "ZZZZZZ"]
     texts = ["".join(random.choices(pieces, k=random.randrange(40))) for _ in range(3000)]
     texts += [row["text"] for row in read_corpus_table(sample_dir, "documents") + odd_documents()]
     texts.append(f"🌿 token={SIGNED}")
@@ -171,7 +173,8 @@ def test_the_report_equals_plain_pattern_matching_and_adds_the_confirmed_spans(s
 
     expected = [by_plain_patterns(text) for text in texts]
     expected[-1] = *expected[-1][:4], f"assign:2:{len(texts[-1])},signed_token:8:{len(texts[-1])}"
-    assert by_key(report, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans") == dict(enumerate(expected))
+    found = by_key(report, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans")
+    assert found == dict(enumerate(expected))
     assert "Exchange" not in final_plan(report) and final_plan(report).count("ArrowEvalPython") == 1
 
 

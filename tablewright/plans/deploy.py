@@ -137,11 +137,11 @@ def deploy(
     dangling = database.write("dangling_references", dangling_references(tables, specs, changes))
 
     for changeset_no in pending:
-        patches = {name: _part(diff, changeset_no) for name, diff in diffs.items()}
+        patches = {name: changeset_part(diff, changeset_no) for name, diff in diffs.items()}
         patches = {name: patch for name, patch in patches.items() if database.files.exists(patch.path)}
-        record = undo_record(database, changeset_no, _part(entries, changeset_no), patches, dangling)
+        record = undo_record(database, changeset_no, changeset_part(entries, changeset_no), patches, dangling)
         before_recording(changeset_no)
-        database.publish(patch=patches, append={LEDGER: _part(entries, changeset_no)}, values=record)
+        database.publish(patch=patches, append={LEDGER: changeset_part(entries, changeset_no)}, values=record)
 
     ran = entries.read(spark).select("changeset_no", "exec_type").distinct()
     return ran.join(changeset_counts(changes), "changeset_no", "left").fillna(0)
@@ -181,5 +181,6 @@ def _diffs(tables: Tables, changelog: Changelog, running: Collection[int], scrat
     return changeset_diffs(tables, changelog.specs, statements, changelog.now, scratch)
 
 
-def _part(written: Folder, changeset_no: int) -> Folder:
+def changeset_part(written: Folder, changeset_no: int) -> Folder:
+    """One changeset's rows in a folder that is partitioned by `changeset`."""
     return Folder(f"{written.path}/changeset={changeset_no}", written.schema)

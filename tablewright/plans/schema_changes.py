@@ -1,61 +1,178 @@
-"""Changesets that add columns, with a status, a preview and a ledger entry like those that change data.
+"""Changesets that create tables, add columns and build indexes, with a ledger entry like those that change data.
 
-`plans.undo.rollback` undoes either kind.
+`plans.undo.rollback` undoes every kind.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import groupby
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.changelog import changeset_status
-from tablewright.plans.deploy import ledger_entries
+from tablewright.operators.indexes import Index
+from tablewright.plans.deploy import changeset_part, ledger_entries
+from tablewright.plans.indexing import declaring
 from tablewright.plans.migrations import NewColumn, widen
 from tablewright.plans.undo import LEDGER, undo_record
+from tablewright.schema import TableSpec
+from tablewright.session import as_they_finish_in_order, collect_small, few_rows, no_rows
+from tablewright.shop import LEDGER_SCHEMA
 from tablewright.sources.database import Database
 
 
+class Effect(NamedTuple):
+    """The `tables` that a changeset writes whole, the database `values` that it sets, and the columns that it adds."""
+
+    tables: dict[str, DataFrame]
+    values: dict[str, Any]
+    added_columns: dict[str, list[str]] | None = None
+
+
 @dataclass(frozen=True)
-class SchemaChangeset:
-    """Adds `columns` to a table, fills them, and installs their triggers. It runs once per database."""
+class Changeset(ABC):
+    """One change to the schema, which runs once per database. What it would create and finds there, it leaves alone."""
 
     changeset_no: int
-    table: str
-    columns: Sequence[NewColumn]
+
+    @property
+    @abstractmethod
+    def wording(self) -> str:
+        """All that the changeset does, as text."""
+
+    @abstractmethod
+    def effect(self, database: Database, now: datetime) -> Effect:
+        """Work out the change. Nothing is written."""
 
     @property
     def checksum(self) -> str:
-        return hashlib.sha256(repr((self.table, list(self.columns))).encode()).hexdigest()[:32]
+        return hashlib.sha256(self.wording.encode()).hexdigest()[:32]
 
     def status(self, database: Database, database_id: str) -> DataFrame:
-        """One row, as `changeset_status` gives for a data changeset."""
-        return changeset_status(self._as_edits(database), database.read(LEDGER), [database_id])
+        return SchemaChangelog([self]).status(database, database_id)
 
     def is_pending(self, database: Database, database_id: str) -> bool:
-        return self.status(database, database_id).first().pending
+        return bool(SchemaChangelog([self]).pending(database, database_id))
+
+    def deploy(self, database: Database, database_id: str, now: datetime) -> bool:
+        """Run just this changeset, and say whether it was pending."""
+        return bool(SchemaChangelog([self]).deploy(database, database_id, now))
+
+
+@dataclass(frozen=True)
+class CreateTable(Changeset):
+    """Creates an empty table with the declared columns."""
+
+    spec: TableSpec
+
+    @property
+    def wording(self) -> str:
+        return f"create table {self.spec.name} ({self.spec.schema.simpleString()})"
+
+    def effect(self, database: Database, now: datetime) -> Effect:
+        name = self.spec.name
+        return Effect({} if name in database else {name: no_rows(database.spark, self.spec.schema)}, {})
+
+
+@dataclass(frozen=True)
+class CreateIndex(Changeset):
+    """Builds an index, which every later write keeps current. The table stays readable meanwhile."""
+
+    index: Index
+
+    @property
+    def wording(self) -> str:
+        return f"create {self.index}"
+
+    def effect(self, database: Database, now: datetime) -> Effect:
+        index = self.index
+        if index.name in database:
+            return Effect({}, {})
+        return Effect({index.name: index.entries(database.read(index.table))}, declaring(database, index))
+
+
+@dataclass(frozen=True)
+class SchemaChangeset(Changeset):
+    """Adds `columns` to a table, fills them, and installs their triggers."""
+
+    table: str
+    columns: Sequence[NewColumn]
+
+    @property
+    def wording(self) -> str:
+        return repr((self.table, list(self.columns)))
+
+    def effect(self, database: Database, now: datetime) -> Effect:
+        widened = widen(database, self.table, self.columns, now)
+        return Effect({self.table: widened.rows} if widened.added else {}, widened.values, {self.table: widened.added})
 
     def preview(self, database: Database, database_id: str, now: datetime) -> DataFrame:
         """The table as a deploy at `now` would leave it."""
         columns = self.columns if self.is_pending(database, database_id) else []
         return widen(database, self.table, columns, now).rows
 
-    def deploy(self, database: Database, database_id: str, now: datetime) -> bool:
-        """Publish columns, triggers, ledger entry and undo record in one step. Says whether it was pending."""
-        if not self.is_pending(database, database_id):
-            return False
-        widened, run = widen(database, self.table, self.columns, now), {self.changeset_no: "EXECUTED"}
-        entries = database.write(
-            LEDGER, ledger_entries(self._as_edits(database), database.read(LEDGER), database_id, run, now)
-        )
-        record = undo_record(database, self.changeset_no, entries, added_columns={self.table: widened.added})
-        database.publish(replace={self.table: widened.rows}, append={LEDGER: entries}, values=widened.values | record)
-        return True
+
+class SchemaChangelog:
+    """Changesets in the order in which they run. The database and its ledger need not exist yet."""
+
+    def __init__(self, changesets: Sequence[Changeset]):
+        if len({changeset.changeset_no for changeset in changesets}) < len(changesets):
+            raise ValueError("two changesets have the same number")
+        self.changesets = list(changesets)
+
+    def status(self, database: Database, database_id: str) -> DataFrame:
+        """A row for each changeset, as `changeset_status` gives for data changesets."""
+        return changeset_status(self._as_edits(database), ledger_of(database), [database_id])
+
+    def pending(self, database: Database, database_id: str) -> list[Changeset]:
+        due = collect_small(self.status(database, database_id).where("pending").select("changeset_no"), "changesets")
+        return [changeset for changeset in self.changesets if (changeset.changeset_no,) in due]
+
+    def preview(self, database: Database, database_id: str) -> dict[int, str]:
+        """The wording of each changeset that a deploy would run, in order. Nothing changes."""
+        return {changeset.changeset_no: changeset.wording for changeset in self.pending(database, database_id)}
+
+    def deploy(self, database: Database, database_id: str, now: datetime) -> list[int]:
+        """Run the pending changesets, and return their numbers.
+
+        Each is published in one step with its ledger entry and undo record, so the next deploy finishes one
+        that has stopped midway.
+        """
+        pending = self.pending(database, database_id)
+        if not pending:
+            return []
+        runs = {changeset.changeset_no: "EXECUTED" for changeset in pending}
+        entries = ledger_entries(self._as_edits(database), ledger_of(database), database_id, runs, now)
+        ledger = database.write(LEDGER, entries.withColumn("changeset", F.col("changeset_no")), "changeset")
+        for group in _independent_groups(pending):
+            tables = [changeset.effect(database, now).tables for changeset in group]
+            for changeset, written in zip(group, as_they_finish_in_order(database.spark, database.write_all, tables)):
+                # An earlier changeset of the group may have set the same values, or created the same thing.
+                effect, number = changeset.effect(database, now), changeset.changeset_no
+                entry = changeset_part(ledger.only(entries.columns), number)
+                created = [name for name in effect.tables if name not in database]
+                record = undo_record(database, number, entry, added_columns=effect.added_columns, created=created)
+                replaced = {name: written[name] for name in effect.tables}
+                database.publish(replace=replaced, append={LEDGER: entry}, values=effect.values | record)
+        return list(runs)
 
     def _as_edits(self, database: Database) -> DataFrame:
-        edit = F.lit(self.changeset_no).cast("bigint"), F.lit(self.checksum), F.lit(False)
-        return database.spark.range(1, numPartitions=1).select(*edit).toDF("changeset_no", "checksum", "run_on_change")
+        edits = [(changeset.changeset_no, changeset.checksum, False) for changeset in self.changesets]
+        return few_rows(database.spark, "changeset_no bigint, checksum string, run_on_change boolean", edits)
+
+
+def ledger_of(database: Database) -> DataFrame:
+    return database.read(LEDGER) if LEDGER in database else no_rows(database.spark, LEDGER_SCHEMA)
+
+
+def _independent_groups(changesets: Sequence[Changeset]) -> Iterator[list[Changeset]]:
+    """Consecutive tables, or consecutive indexes, can be written side by side. A new column may need an earlier one."""
+    for kind, group in groupby(changesets, type):
+        yield from [list(group)] if kind in (CreateTable, CreateIndex) else ([changeset] for changeset in group)

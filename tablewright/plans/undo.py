@@ -19,13 +19,14 @@ from tablewright.functions.logic import first_that_applies
 from tablewright.operators.diffs import differs, pack, real_changes
 from tablewright.operators.inserts import compared_value
 from tablewright.operators.joins import lookup, prefilter, union_all
+from tablewright.plans.indexing import forgetting
 from tablewright.plans.numbering import last_issued
 from tablewright.plans.triggers import can_fire, fire_triggers, triggers_of
 from tablewright.plans.violations import require_none
 from tablewright.schema import STAMP_COLUMN, ForeignKey, Tables, TableSpec
-from tablewright.session import no_rows, side_by_side
+from tablewright.session import few_rows, no_rows, side_by_side
 from tablewright.shop import SHOP
-from tablewright.sources.database import Database
+from tablewright.sources.database import INDEXES, Database
 from tablewright.sources.files import Folder
 from tablewright.sources.scratch import materialize
 
@@ -46,8 +47,9 @@ def undo_record(
     diffs: Mapping[str, Folder] | None = None,
     dangling: Folder | None = None,
     added_columns: Mapping[str, list[str]] | None = None,
+    created: Sequence[str] = (),
 ) -> dict[str, Any]:
-    """The value to publish with a changeset that applies these `diffs`, or that adds these columns."""
+    """The value to publish with a changeset that applies `diffs`, adds columns, or has `created` a table or index."""
     diffs = diffs or {}
     return {
         UNDO_RECORD: {
@@ -58,6 +60,7 @@ def undo_record(
             "last_keys": {table: database.value(last_issued(diff.schema.names[0])) for table, diff in diffs.items()},
             "dangling": dangling and dangling.path,
             "added_columns": added_columns or {},
+            "created": list(created),
         }
     }
 
@@ -83,6 +86,7 @@ class Rollback:
             raise LookupError(f"{database.root} has no undo record for its latest changeset")
         self.database, self.specs, self.dialect = database, specs, dialect
         self.changeset_no: int = self._record["changeset_no"]
+        self._created: list[str] = self._record.get("created", [])
         self._diffs = {
             table: real_changes(Folder(path, StructType.fromJson(schema)).read(database.spark))
             for table, (path, schema) in self._record["diffs"].items()
@@ -95,7 +99,8 @@ class Rollback:
 
         The `verdict` is 'clear' unless a later write stands in the way. A cell is 'overwritten' if it now
         has a third value. A row cannot return if it finds its 'key_taken', a unique value taken by a new
-        row (such as 'email_taken'), or its 'parent_deleted'. A column cannot go while it is 'read_by_trigger'.
+        row (such as 'email_taken'), or its 'parent_deleted'. A column cannot go while it is 'read_by_trigger'
+        or 'indexed'. A created table or index has neither key nor column, and a table cannot go while it 'has_rows'.
         """
         spark = self.database.spark
         found = [no_rows(spark, VERDICTS_SCHEMA)]
@@ -104,7 +109,7 @@ class Rollback:
             found += [rows.withColumn("table_name", F.lit(spec.name)) for rows in judged]
         for table, columns in self._record["added_columns"].items():
             found += [self._judge_added_column(table, column) for column in columns]
-        return union_all(found, fill_missing=True)
+        return union_all([*found, *map(self._judge_creation, self._created)], fill_missing=True)
 
     def conflicts(self) -> DataFrame:
         return self.verdicts().where(F.col("verdict") != "clear")
@@ -116,7 +121,7 @@ class Rollback:
         """
         database, spark, record = self.database, self.database.spark, self._record
         present = [spec.name for spec in self.specs if spec.name in database]
-        if record["added_columns"] or not database.unchanged_since(record["version"], present):
+        if record["added_columns"] or self._created or not database.unchanged_since(record["version"], present):
             require_none(self.conflicts(), f"later writes conflict with undoing changeset {self.changeset_no}")
         now = now or datetime.now(timezone.utc)
         patches = database.write_all({spec.name: self._patch(spec, now) for spec in self._states})
@@ -127,7 +132,8 @@ class Rollback:
         for table, columns in record["added_columns"].items():
             tables[table] = database.read(table).drop(*columns)
             values[triggers_of(table)] = self._triggers_that_stay(table)
-        database.publish(replace=tables, patch=patches, values=values)
+        dropped = [*self._created, *(index.name for name in self._created for index in database.indexes(name))]
+        database.publish(replace=tables, patch=patches, values=values | forgetting(database, dropped), drop=dropped)
         restored = [_report(spec, patches[spec.name].read(spark)) for spec in self._states]
         return union_all([no_rows(spark, RESTORED_SCHEMA), *restored])
 
@@ -142,9 +148,17 @@ class Rollback:
         return {name: rule for name, rule in triggers.items() if name not in self._record["added_columns"][table]}
 
     def _judge_added_column(self, table: str, column: str) -> DataFrame:
-        can_go = can_fire(self._triggers_that_stay(table), self.database.read(table).drop(column))
-        entry = map(F.lit, (table, column, "clear" if can_go else "read_by_trigger"))
-        return self.database.spark.range(1, numPartitions=1).select(*entry).toDF("table_name", "column_name", "verdict")
+        if not can_fire(self._triggers_that_stay(table), self.database.read(table).drop(column)):
+            return self._schema_verdict(table, column, "read_by_trigger")
+        is_indexed = any(index.reads(column) for index in self.database.indexes(table))
+        return self._schema_verdict(table, column, "indexed" if is_indexed else "clear")
+
+    def _judge_creation(self, name: str) -> DataFrame:
+        can_go = name in self.database.value(INDEXES, {}) or self.database.read(name).isEmpty()
+        return self._schema_verdict(name, None, "clear" if can_go else "has_rows")
+
+    def _schema_verdict(self, table: str, column: str | None, verdict: str) -> DataFrame:
+        return few_rows(self.database.spark, VERDICTS_SCHEMA, [(table, None, column, verdict)])
 
     def _judge_removed_rows(self, spec: TableSpec, states: DataFrame) -> DataFrame:
         rows, obstacles = _removed(states, "current"), {"key_taken": F.col("current").isNotNull()}

@@ -7,8 +7,10 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
@@ -107,6 +109,12 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).where("false")
 
 
+def few_rows(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Bookkeeping rows as a frame that lives in the plan, so that reading it starts no Python worker."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns), schema)
+
+
 def collect_small(rows: DataFrame, what: str, limit: int | None = None) -> list[Row]:
     """Collect bookkeeping rows, failing rather than truncating beyond `limit` or else the setting `COLLECT_LIMIT`."""
     allowed = limit or int(rows.sparkSession.conf.get(COLLECT_LIMIT, str(DEFAULT_COLLECT_LIMIT)))

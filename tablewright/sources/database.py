@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from contextlib import suppress
 from itertools import takewhile
 from threading import RLock
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.operators.diffs import apply_diff, diff_schema, pack
+from tablewright.operators.indexes import Index
 from tablewright.operators.joins import latest_per_key, not_yet_in, union_all
 from tablewright.session import side_by_side
 from tablewright.sources.files import FileSystem, Folder, unique_name
@@ -33,6 +34,9 @@ MAX_FOLDERS = 16
 
 MAX_ATTEMPTS = 5
 
+# The value that holds the definitions of the indexes, by name.
+INDEXES = "indexes"
+
 Result = TypeVar("Result")
 
 
@@ -84,12 +88,17 @@ class Database:
         """A published value, such as the last number that a sequence issued."""
         return self._values.get(name, default)
 
-    def read(self, table: str) -> DataFrame:
+    def indexes(self, table: str) -> list[Index]:
+        return [Index.from_json(saved) for saved in self.value(INDEXES, {}).values() if saved["table"] == table]
+
+    def read(self, table: str, pruning: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
+        """The table's rows. `pruning` narrows the scans of folders, by path, and sees their partition columns."""
         entry = self._entry(table)
         folders = entry["folders"]
-        plain = list(takewhile(lambda folder: not folder["diff"], folders))
+        plain = [folder["path"] for folder in takewhile(lambda folder: not folder["diff"], folders)]
         schema = StructType.fromJson(entry["schema"])
-        rows = union_all(Folder(folder["path"], schema).read(self.spark).select(schema.names) for folder in plain)
+        scans = ((pruning or {}).get(path, lambda scan: scan)(Folder(path, schema).read(self.spark)) for path in plain)
+        rows = union_all(scan.select(schema.names) for scan in scans)
         if len(plain) == len(folders):
             return rows
         return apply_diff(rows, self._as_one_diff(schema, folders[len(plain) :]), schema.names[0])
@@ -155,34 +164,47 @@ class Database:
         append: Contents | None = None,
         patch: Contents | None = None,
         values: Mapping[str, Any] | None = None,
+        rearrange: Contents | None = None,
+        drop: Collection[str] = (),
     ) -> None:
         """Write whatever is not written yet, then make all of these changes visible at once.
 
         `replace` sets a table's rows and columns, and `append` adds rows; both create an absent table.
-        `patch` takes diffs keyed by the table's first column, and writes only the rows that change.
+        `patch` takes diffs keyed by the table's first column, and writes only the rows that change. `rearrange`
+        gives a table's present rows in other files. In each case the table's indexes change in the same way.
         """
-        changes = [
-            (how, table, rows)
-            for how, contents in (("replace", replace), ("append", append), ("patch", patch))
-            for table, rows in (contents or {}).items()
-        ]
-        written = side_by_side(self.spark, self._written, [(table, rows) for _, table, rows in changes])
-        tables = dict(self._tables)
-        for (how, table, _), folder in zip(changes, written):
-            added = {"path": self.files.absolute(folder.path), "diff": how == "patch"}
-            if how == "replace" or (how == "append" and table not in tables):
-                tables[table] = {"schema": folder.schema.jsonValue(), "folders": [added]}
-            else:
-                tables[table] = self._with_folder(table, tables[table], added)
+        given = {"rearrange": rearrange, "replace": replace, "append": append, "patch": patch}
+        changes = [(how, table, rows) for how, contents in given.items() for table, rows in (contents or {}).items()]
+        tables = {table: entry for table, entry in self._tables.items() if table not in drop}
+        while changes:
+            written = side_by_side(self.spark, self._written, [(table, rows) for _, table, rows in changes])
+            done, changes = changes, []
+            for (how, table, _), folder in zip(done, written):
+                tables[table] = self._after(how, table, tables.get(table), folder)
+                rows = Folder(folder.path, StructType.fromJson(tables[table]["schema"]))
+                changes += [self._index_change(how, one, rows) for one in self.indexes(table) if one.name in tables]
         self._commit(tables, {**self._values, **(values or {})})
 
     def compact(self, table: str) -> None:
-        """Rewrite a table as one folder, so that reading it no longer has to apply diffs."""
-        self.publish(replace={table: self.read(table)})
+        """Rewrite a table and each of its indexes as one folder, so that reading them no longer has to apply diffs."""
+        self.publish(rearrange={table: self.read(table)})
 
     def unchanged_since(self, version: int, tables: Iterable[str]) -> bool:
-        earlier = self.as_of(version)
-        return all(self._tables[table] == earlier._tables[table] for table in tables)
+        """Whether no later version has written rows to these tables. Rearranging them does not count."""
+        return all(self._entry(table).get("written_in", self.version) <= version for table in tables)
+
+    def _after(self, how: str, table: str, entry: dict | None, folder: Folder) -> dict:
+        added = {"path": self.files.absolute(folder.path), "diff": how == "patch"}
+        if how == "rearrange":
+            return {**entry, "folders": [added]}
+        if how == "replace" or (how == "append" and not entry):
+            return {"schema": folder.schema.jsonValue(), "folders": [added], "written_in": self.version + 1}
+        return {**self._with_folder(table, entry or self._entry(table), added), "written_in": self.version + 1}
+
+    def _index_change(self, how: str, index: Index, written: Folder) -> tuple[str, str, DataFrame]:
+        if how == "patch":
+            return how, index.name, index.changes(Folder(written.path, diff_schema(written.schema)).read(self.spark))
+        return how, index.name, index.entries(written.read(self.spark).select(written.schema.names))
 
     def _entry(self, table: str) -> dict:
         if table not in self._tables:

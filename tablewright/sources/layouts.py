@@ -7,22 +7,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime, timedelta
-from decimal import Decimal
-from operator import eq, ge, gt, le, lt, ne
-from typing import NamedTuple
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampType
 
 from tablewright.functions.times import moment, month_of
+from tablewright.operators.indexes import Comparison, fixed_conditions, sorted_files
 from tablewright.session import side_by_side
 from tablewright.sources.database import Database
 from tablewright.sources.files import Folder
 
-OPERATORS = {"=": eq, "!=": ne, "<": lt, "<=": le, ">": gt, ">=": ge}
-
 # Spark ends the name of a bucket's file, before the extensions, with the bucket's number.
 _BUCKET_OF_FILE = re.compile(r"_(\d+)\.[^/]*$")
 
@@ -47,37 +42,9 @@ def read_time_range(rows: DataFrame, time: str, month: str, start: datetime, end
     return rows.where(in_months & (F.col(time) >= moment(start)) & (F.col(time) < moment(end)))
 
 
-class Comparison(NamedTuple):
-    """A column, one of `OPERATORS`, and a plain Python value."""
-
-    column: str
-    operator: str
-    value: object
-
-
 def sorted_subset(rows: DataFrame, conditions: Sequence[Comparison], order_by: Sequence[str]) -> DataFrame:
-    """The rows that meet all conditions, arranged for writing: sorted, nulls last, files not overlapping.
-
-    A copy chosen by the clock would be wrong a moment later. An expression can hide the clock in a subquery,
-    a function or a text such as 'now', so nothing is accepted but comparisons with explicit values.
-    """
-    for condition in conditions if isinstance(conditions, (list, tuple)) else [conditions]:
-        rows = rows.where(_fixed_condition(rows, condition))
-    order = [F.asc_nulls_last(name) for name in order_by]
-    # The source partition breaks ties, so that even one endlessly repeated row is spread over tasks.
-    matching = rows.withColumn("_source", F.spark_partition_id())
-    return matching.repartitionByRange(*order, "_source").drop("_source").sortWithinPartitions(*order)
-
-
-def _fixed_condition(rows: DataFrame, condition: object) -> Column:
-    if isinstance(condition, Comparison):
-        data_type, value = rows.schema[condition.column].dataType, condition.value
-        if isinstance(value, str if isinstance(data_type, StringType) else (int, float, Decimal, date)):
-            is_instant = isinstance(data_type, TimestampType)
-            if isinstance(value, datetime):
-                value = moment(value, data_type) if is_instant else moment(value)
-            return OPERATORS[condition.operator](F.col(condition.column), value)
-    raise ValueError("a stored subset must not depend on the clock: compare columns with explicit values of their type")
+    """The rows that meet all conditions, none of which may read the clock, sorted with nulls last for writing."""
+    return sorted_files(rows.where(fixed_conditions(rows, conditions)), [F.asc_nulls_last(name) for name in order_by])
 
 
 def lay_out_in_buckets(database: Database, sort_orders: Mapping[str, Sequence[str]], buckets: int) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -55,6 +56,38 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def executed_steps(rows: DataFrame, kind: str) -> Iterator:
+    """Run the frame afresh, and yield the steps of its physical plan that are of this class."""
+    rows = rows.select("*")
+    rows.collect()
+    pending = [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        step = pending.pop()
+        name = step.getClass().getSimpleName()
+        if name == kind:
+            yield step
+        pending += [step.executedPlan()] if name == "AdaptiveSparkPlanExec" else []
+        pending += [step.plan()] if name.endswith("QueryStageExec") else []
+        pending += [step.children().apply(number) for number in range(step.children().size())]
+
+
+def scanned(rows: DataFrame, column: str) -> Counter:
+    """The `files` opened and the `rows` read by the scans that return this column."""
+    totals = Counter()
+    for scan in executed_steps(rows, "FileSourceScanExec"):
+        schema = StructType.fromDDL(scan.schema().toDDL())
+        if column in schema.names and not isinstance(schema[column].dataType, StructType):
+            totals["files"] += scan.metrics().apply("numFiles").value()
+            totals["rows"] += scan.metrics().apply("numOutputRows").value()
+    assert totals["files"] and totals["rows"]
+    return totals
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    shuffles = executed_steps(rows, "ShuffleExchangeExec")
+    return sum(shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in shuffles)
+
+
 def write_data_folder(folder: Path, **tables: list[dict]) -> str:
     """A data folder with these rows. Missing columns are null, and missing tables are empty."""
     for table, (file_name, schema) in DATASETS.items():
@@ -122,6 +155,16 @@ def customer(email: str | None) -> dict:
     return {"table_name": "customers", "first_name": "Di", "last_name": "Dahl", "email": email}
 
 
+def product(label: int | None, price: str = "1") -> dict:
+    cells = {"product_name": "Cap", "price": price, "stock_quantity": "0", "is_active": "t"}
+    return {"table_name": "products", "product_id": label} | cells
+
+
+def order(key: int, customer_id: int) -> dict:
+    cells = {"total_amount": "0", "status": "DEFAULT", "order_date": "DEFAULT"}
+    return {"table_name": "orders", "order_id": key, "customer_id": customer_id} | cells
+
+
 def line(order_id: int, quantity: str = "3", unit_price: str = "5.00", batch_id: int = 1) -> dict:
     cells = {"quantity": quantity, "unit_price": unit_price}
     return {"table_name": "order_items", "batch_id": batch_id, "order_id": order_id, "product_id": 10} | cells

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewright import Database
+from tablewright.operators.indexes import Comparison
 from tablewright.plans.creation import load_remote_tables
 from tablewright.session import temporary_settings
 from tablewright.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP
@@ -25,7 +26,6 @@ from tablewright.sources.jdbc import (
     create_statement,
     embedded_database,
 )
-from tablewright.sources.layouts import Comparison
 from tablewright.sources.shop_data import ShopData
 from tests.support import THEN, bag, final_plan, frame, tiny_shop, values
 

@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.dialects import Dialect
+from tablewright.functions.logic import or_zero
 from tablewright.functions.text import comparison_keys
 from tablewright.functions.times import moment
-from tablewright.operators.joins import lookup, lookup_exploded
+from tablewright.operators.joins import lookup, lookup_exploded, prefilter
 from tablewright.operators.ordered import number_rows
 
+# How many rows match a request, and the sum, least and greatest of their keys, the table's first column.
+ANSWER = ("match_count", "key_sum", "first_key", "last_key")
+
 
 def requested_rows(table: DataFrame, requests: DataFrame, column: str, narrowed_by: str) -> DataFrame:
     """The rows that some request names in `column` and, unless it leaves that null, in `narrowed_by`."""
@@ -39,24 +43,57 @@ def match_text(table: DataFrame, column: str, requests: DataFrame, dialects: Seq
 
 
 def match_prefixes(table: DataFrame, key: str, column: str, requests: DataFrame) -> DataFrame:
-    """The rows whose column starts with a `search_text`, with `request_count` and the `longest_prefix`.
-
-    Each text is cut at the lengths that are asked for, which makes the search an equality join.
-    """
+    """The rows whose column starts with a `search_text`, with `request_count` and the `longest_prefix`."""
     questions = requests.groupBy("search_text").agg(F.count("*").alias("request_count"))
+    matches = (
+        lookup_exploded(_beginnings(table, key, column, requests), questions, "search_text")
+        .groupBy(key)
+        .agg(F.sum("request_count").alias("request_count"), F.max("length").alias("length"))
+    )
+    return table.join(matches, key).withColumn("longest_prefix", F.left(column, "length")).drop("length")
+
+
+def _beginnings(table: DataFrame, key: str, column: str, requests: DataFrame) -> DataFrame:
+    """Each text cut at every `length` that is asked for, which makes a prefix search an equality join."""
     asked_lengths = requests.agg(F.sort_array(F.collect_set(F.length("search_text")))).scalar()
-    beginnings = (
+    return (
         table.select(key, column, F.length(column).alias("full_length"), asked_lengths.alias("lengths"))
         .withColumn("length", F.explode(F.slice("lengths", 1, F.col("full_length") + 1)))
         .where("length <= full_length")
         .select(key, "length", F.left(column, "length").alias("search_text"))
     )
-    matches = (
-        lookup_exploded(beginnings, questions, "search_text")
-        .groupBy(key)
-        .agg(F.sum("request_count").alias("request_count"), F.max("length").alias("length"))
-    )
-    return table.join(matches, key).withColumn("longest_prefix", F.left(column, "length")).drop("length")
+
+
+def answer_equalities(table: DataFrame, requests: DataFrame, column: str, narrowed_by: str | None = None) -> DataFrame:
+    """Each request with the `ANSWER` about the rows that it names, as `requested_rows` has it. Null names nothing."""
+    narrowing = F.col(narrowed_by) if narrowed_by else F.lit(None).cast("int")
+    # A row answers the question that names its value, and the one that leaves it open. Nulls in structs are equal.
+    questions = F.explode(F.array_distinct(F.array(narrowing, F.lit(None)))).alias("_value")
+    answers = table.select("*", questions).groupBy(column, "_value").agg(*_summary(table.columns[0]))
+    asked = requests.withColumn("_value", narrowing)
+    sides = (rows.withColumn("_value", F.struct("_value")) for rows in (asked, answers))
+    return _or_nothing(lookup(*sides, [column, "_value"]).drop("_value"))
+
+
+def answer_prefixes(table: DataFrame, requests: DataFrame, column: str) -> DataFrame:
+    """Each request with the `ANSWER` about the rows whose column starts with its `search_text`."""
+    key, questions = table.columns[0], requests.select("search_text")
+    asked = prefilter(_beginnings(table, key, column, requests), questions, "search_text")
+    return _or_nothing(lookup(requests, asked.groupBy("search_text").agg(*_summary(key)), "search_text"))
+
+
+def answer_all(table: DataFrame) -> DataFrame:
+    """One row with the `ANSWER` about all rows."""
+    return _or_nothing(table.agg(*_summary(table.columns[0])))
+
+
+def _summary(key: str) -> list[Column]:
+    figures = F.count("*"), F.sum(F.col(key).cast("decimal(38,0)")), F.min(key), F.max(key)
+    return [figure.alias(name) for figure, name in zip(figures, ANSWER)]
+
+
+def _or_nothing(answered: DataFrame) -> DataFrame:
+    return answered.withColumns({name: or_zero(name) for name in ("match_count", "key_sum")})
 
 
 def orders_between(orders: DataFrame, start: datetime, end: datetime) -> DataFrame:

@@ -47,6 +47,23 @@ def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str, af
     return Numbered(sliced.withColumn(name, offset + F.row_number().over(slices.window())).drop(SLICE), offsets[-1])
 
 
+def count_bounds(
+    rows: DataFrame, bounds: Column, most: int, value: Column, name: str, inclusive: bool = True
+) -> DataFrame:
+    """Add how many of a sorted array of up to `most` bounds lie below the value or, if `inclusive`, at it.
+
+    This is a binary search, unrolled into one projection per step so that Spark can compile it.
+    """
+    searching = rows.withColumns({name: F.lit(0), "_position": value})
+    passed, position = F.col(name), F.col("_position")
+    for bit in reversed(range(most.bit_length())):
+        further = passed + (1 << bit)
+        bound = F.try_element_at(bounds, further)
+        reached = bound <= position if inclusive else bound < position
+        searching = searching.withColumn(name, F.when(reached, further).otherwise(passed))
+    return searching.drop("_position")
+
+
 class Slices:
     """An ascending order within groups of `rows`, with the large groups cut into slices.
 
@@ -71,17 +88,8 @@ class Slices:
         self._cuts = F.sort_array(F.from_json(as_json, cuts_type, MICROSECOND_FORMATS))
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the column `SLICE`: the number of cuts at or before the row.
-
-        This is a binary search, unrolled into one projection per step so that Spark can compile it.
-        """
-        searching = rows.withColumns({SLICE: F.lit(0), "_position": self._position})
-        passed, position = F.col(SLICE), F.col("_position")
-        for bit in reversed(range(self.cut_count.bit_length())):
-            further = passed + (1 << bit)
-            reached = F.try_element_at(self._cuts, further) <= position
-            searching = searching.withColumn(SLICE, F.when(reached, further).otherwise(passed))
-        return searching.drop("_position")
+        """Add the column `SLICE`: the number of cuts at or before the row."""
+        return count_bounds(rows, self._cuts, self.cut_count, self._position, SLICE)
 
     def in_cut_groups(self, rows: DataFrame) -> DataFrame:
         """The rows of the groups that have several slices."""

@@ -92,7 +92,7 @@ class _Uniqueness:
             .agg(F.min(position).alias("_first"), F.bool_or("_stored").alias("_stored"))
         )
         taken = F.col("_stored") | (F.col("_first") < F.col(position))
-        return _reject(lookup(rows.select("*", self.value), owners, "_value"), taken, self.rule).select(rows.columns)
+        return reject(lookup(rows.select("*", self.value), owners, "_value"), taken, self.rule).select(rows.columns)
 
 
 def _check_references(rows: DataFrame, spec: TableSpec, tables: Tables, position: str) -> DataFrame:
@@ -102,10 +102,11 @@ def _check_references(rows: DataFrame, spec: TableSpec, tables: Tables, position
         since = F.col(INSERTED_AT) if INSERTED_AT in parents.columns else F.lit(None).cast("bigint")
         keys = parents.select(link.parent.key, F.lit(True), since).toDF(link.column, "_found", "_since")
         missing = F.col("_found").isNull() | or_false(F.col("_since") > F.col(position))
-        rows = _reject(lookup(rows, keys, link.column), F.col(link.column).isNotNull() & missing, "foreign_key")
+        rows = reject(lookup(rows, keys, link.column), F.col(link.column).isNotNull() & missing, "foreign_key")
         rows = rows.select(columns)
     return rows
 
 
-def _reject(rows: DataFrame, condition: Column, rule: str) -> DataFrame:
+def reject(rows: DataFrame, condition: Column, rule: str) -> DataFrame:
+    """Give the rows that meet the condition this `rule`, unless they already break another."""
     return rows.withColumn("rule", F.coalesce("rule", F.when(condition, rule)))

@@ -37,7 +37,8 @@ LOAD_LOG = "load_log"
 # The rule of a sound row that is rejected only because another row of its batch is bad.
 BATCH_FAILED = "batch_failed"
 
-_ORIGIN = ("staged_id", "batch_id", "source_dialect", "table_name")
+# The columns that say where a staged row came from.
+ORIGIN = ("staged_id", "batch_id", "source_dialect", "table_name")
 
 
 @dataclass(frozen=True)
@@ -48,12 +49,14 @@ class LoadRules:
     load, which its sender could not know, unless it `sees_issued_keys`. With `in_arrival_order`, a row sees
     exactly the rows inserted before it. With `whole_batches`, one bad row fails all rows of its table in its
     batch. The dialect says how unique values compare, whether times are rounded and whether lines refresh totals.
+    Without `cells`, the rows hold plain values instead of exported text, so that DEFAULT is a text like any other.
     """
 
     dialect: Dialect = POSTGRES
     sees_issued_keys: bool = False
     in_arrival_order: bool = False
     whole_batches: bool = False
+    cells: bool = True
 
 
 class Load:
@@ -78,8 +81,7 @@ class Load:
     ):
         self.database, self.specs, self.now, self.rules, self.known = database, specs, now, rules, known
         self.scratch = scratch or Scratch(database.spark)
-        wanted = staged.where(F.col("table_name").isin([spec.name for spec in specs]))
-        self.staged = database.unrecorded(LOAD_LOG, wanted, "staged_id")
+        self.staged = unseen_rows(database, staged, specs)
         self.judged: dict[str, DataFrame] = {}
         self.inserted: dict[str, DataFrame] = {}
         self.refreshed: DataFrame | None = None
@@ -95,7 +97,7 @@ class Load:
     def log(self) -> DataFrame:
         """Each staged row's `outcome`: its rule, or 'inserted'."""
         outcome = F.coalesce("rule", F.lit("inserted")).alias("outcome")
-        return union_all(rows.select(*_ORIGIN, outcome) for rows in self.judged.values())
+        return union_all(rows.select(*ORIGIN, outcome) for rows in self.judged.values())
 
     @property
     def rejected(self) -> DataFrame:
@@ -107,7 +109,7 @@ class Load:
         return self.known[spec.name] if self.known else self.database.read(spec.name)
 
     def table_after(self, spec: TableSpec) -> DataFrame:
-        new_rows = [self.inserted[spec.name].drop(*_ORIGIN)] if spec in self.specs else []
+        new_rows = [self.inserted[spec.name].drop(*ORIGIN)] if spec in self.specs else []
         return union_all([self.database.read(spec.name), *new_rows], fill_missing=True)
 
     def commit(self, values: Mapping[str, Any] | None = None) -> None:
@@ -152,15 +154,17 @@ class Load:
         sees_all = self.rules.in_arrival_order or self.rules.sees_issued_keys
         return [parent for parent in parents if sees_all or not parent.issues_keys]
 
-    def _decide(self, spec: TableSpec) -> None:
+    def _judge(self, spec: TableSpec, staged: DataFrame) -> DataFrame:
         tables = {table.name: self.stored(table) for table in (spec, *(link.parent for link in spec.foreign_keys))}
         for parent in self._parents_loaded_first(spec):
             arrival = [F.col("staged_id").alias(INSERTED_AT)] if self.rules.in_arrival_order else []
             new_keys = self.inserted[parent.name].select(parent.key, *arrival)
             tables[parent.name] = union_all([tables[parent.name].select(parent.key), new_keys], fill_missing=True)
+        conformed = conform(staged, spec, self.now, keep=ORIGIN, cells=self.rules.cells)
+        return judge_inserts(conformed, spec, tables, "staged_id", self.rules.dialect)
 
-        conformed = conform(self.staged.where(F.col("table_name") == spec.name), spec, self.now, keep=_ORIGIN)
-        judged = self.scratch.keep(judge_inserts(conformed, spec, tables, "staged_id", self.rules.dialect))
+    def _decide(self, spec: TableSpec) -> None:
+        judged = self.scratch.keep(self._judge(spec, self.staged.where(F.col("table_name") == spec.name)))
         if self.rules.whole_batches:
             judged = self.scratch.keep(_fail_whole_batches(judged))
 
@@ -175,6 +179,12 @@ class Load:
         self.judged[spec.name], self.inserted[spec.name] = judged, inserted
 
 
+def unseen_rows(database: Database, staged: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """The staged rows of these tables that no load has judged yet."""
+    wanted = staged.where(F.col("table_name").isin([spec.name for spec in specs]))
+    return database.unrecorded(LOAD_LOG, wanted, "staged_id")
+
+
 def _fail_whole_batches(judged: DataFrame) -> DataFrame:
     failed = faulty(judged).select("batch_id", F.lit(BATCH_FAILED).alias("batch_rule")).distinct()
     return lookup(judged, failed, "batch_id").withColumn("rule", F.coalesce("rule", "batch_rule")).drop("batch_rule")

@@ -10,15 +10,29 @@ from pyspark.sql import functions as F
 from tablewright.dialects import MYSQL
 from tablewright.functions.money import exact_amount, line_amount
 from tablewright.functions.times import moment
-from tablewright.operators.constraints import faulty
-from tablewright.operators.joins import union_all
+from tablewright.operators.bloom import bloom_semi_join
+from tablewright.operators.constraints import conform, faulty, well_formed
+from tablewright.operators.joins import lookup, union_all
 from tablewright.operators.line_changes import OPS, of_op
+from tablewright.plans.imports import import_delivery, key_map_of
 from tablewright.plans.loading import BATCH_FAILED, Load, LoadRules, load_lines_with_totals, load_staged
 from tablewright.plans.numbering import highest_key, issue_numbers
 from tablewright.queries import AS_OF
 from tablewright.queries import shared_sql as sql
 from tablewright.schema import TableSpec
-from tablewright.shop import CUSTOMERS, INVOICE_NUMBERS, ORDER_ITEMS, ORDERS, SHOP, TRACKING_NUMBERS, NumberSequence
+from tablewright.session import side_by_side
+from tablewright.shop import (
+    CUSTOMERS,
+    INVOICE_NUMBERS,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    SHOP,
+    TRACKING_NUMBERS,
+    USERS,
+    NumberSequence,
+)
+from tablewright.sources.scratch import materialize
 from tablewright.sources.shop_data import ShopData
 
 JUDGED_CUSTOMERS = f"""{sql.TYPED_CUSTOMERS},
@@ -97,6 +111,105 @@ SELECT gains.*, coalesce(fresh, s.total_amount) AS total_amount,
 FROM gains JOIN (SELECT *, {sql.fitting_line_sum("all_lines")} AS fresh FROM shop_orders o) s USING (order_id)"""
 
 
+def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the sign-ups as users under new keys, as if one by one, keeping both usernames and emails unique.
+
+    A sign-up that is rejected for one of the two leaves the other free for a later one. One row per sign-up.
+    """
+    data = ShopData(spark, data_dir)
+    origin = "signup_id AS staged_id", "0L AS batch_id", "'postgres' AS source_dialect", "'users' AS table_name"
+    staged = data["signups"].selectExpr(*origin, "*")
+    load = load_staged(data.working_copy("users"), staged, [USERS], AS_OF, LoadRules(cells=False))
+    return _outcomes(load, USERS, [], ["user_id", "username", "email"]).withColumnRenamed("staged_id", "signup_id")
+
+
+def already_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a large delivery is loaded, list its well-formed rows whose key or email a stored row holds already.
+
+    Each comes with the lowest `stored_key` that does. The delivery's values go into a Bloom filter,
+    so that of the stored rows little but the holders is shuffled.
+    """
+    data = ShopData(spark, data_dir)
+
+    def clashes(spec: TableSpec) -> DataFrame:
+        column = spec.unique[0] if spec.issues_keys else spec.key
+        offered = well_formed(conform(data.staged(spec), spec, AS_OF, keep=["staged_id"]))
+        offered = materialize(offered.select("staged_id", column))
+        stored = data[spec.name].select(column, F.col(spec.key).alias("stored_key"))
+        likely = bloom_semi_join(stored, F.xxhash64(column), offered.select(F.xxhash64(column)), offered.count())
+        place = F.lit(spec.name).alias("table_name"), F.lit(column).alias("column_name")
+        holders = likely.groupBy(column).agg(F.min("stored_key").alias("stored_key"))
+        return lookup(offered, holders, column, "inner").select("staged_id", *place, "stored_key")
+
+    return union_all(side_by_side(spark, clashes, [CUSTOMERS, PRODUCTS, ORDERS]))
+
+
+ALREADY_STORED_ROWS_SQL = f"""
+WITH {sql.TYPED_CUSTOMERS}, {sql.TYPED_PRODUCTS}, {sql.TYPED_ORDERS}
+SELECT staged_id, 'customers' AS table_name, 'email' AS column_name, min(customer_id) AS stored_key
+FROM typed_customers JOIN shop_customers USING (email) WHERE rule IS NULL GROUP BY ALL
+UNION ALL SELECT staged_id, 'products', 'product_id', product_id
+FROM typed_products JOIN shop_products USING (product_id) WHERE rule IS NULL
+UNION ALL SELECT staged_id, 'orders', 'order_id', order_id
+FROM typed_orders JOIN shop_orders USING (order_id) WHERE rule IS NULL"""
+
+
+def load_delivery_under_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import another system's products, orders and lines under new keys, passing each parent's on to its lines.
+
+    The import then runs again, which inserts nothing. One row per staged row with its `outcome` and `new_key`,
+    and for an inserted line the final keys of its parents.
+    """
+    data, specs = ShopData(spark, data_dir), [PRODUCTS, ORDERS, ORDER_ITEMS]
+    database = data.working_copy(*(spec.name for spec in SHOP))
+    for _ in range(2):
+        import_delivery(database, data["staged_rows"], specs, AS_OF, "partner")
+    rows, is_line = database.read(key_map_of("partner")).drop("label"), F.col("table_name") == ORDER_ITEMS.name
+    is_new_line = is_line & F.col("new_key").isNotNull()
+    lines = database.read(ORDER_ITEMS.name).selectExpr("order_item_id AS new_key", "order_id", "product_id")
+    new_lines = lines.where(F.col("new_key") >= rows.where(is_line).agg(F.min("new_key")).scalar())
+    return union_all([rows.where(~is_new_line), rows.where(is_new_line).join(new_lines, "new_key")], fill_missing=True)
+
+
+def _under_new_keys_sql(table: str, key: str, rows: str) -> str:
+    """`rows` gives `staged_id`, `label` and the first `rule` broken, and may give more."""
+    return f"""new_{table} AS (
+    SELECT *, '{table}' AS table_name,
+           CASE WHEN outcome = 'inserted' THEN (SELECT coalesce(max({key}), 0) FROM shop_{table})
+                + count(*) FILTER (outcome = 'inserted') OVER (ORDER BY staged_id) END AS new_key
+    FROM (SELECT *, coalesce(rule, if(label IS NOT NULL
+                                      AND staged_id > min(staged_id) FILTER (rule IS NULL) OVER (PARTITION BY label),
+                                      'duplicate', 'inserted')) AS outcome FROM ({rows})))"""
+
+
+def _meant_sql(table: str, key: str) -> str:
+    return f"""if(l.{key} IN (SELECT label FROM new_{table}),
+        (SELECT max(new_key) FROM new_{table} WHERE label = l.{key}),
+        (SELECT max({key}) FROM shop_{table} s WHERE s.{key} = l.{key}))"""
+
+
+_LABELLED_ORDERS = """SELECT staged_id, order_id AS label,
+    coalesce(rule, if(customer_id IN (SELECT customer_id FROM shop_customers), NULL, 'foreign_key')) AS rule
+    FROM typed_orders"""
+
+_TRANSLATED_LINES = f"""SELECT staged_id, NULL AS label, {_meant_sql("orders", "order_id")} AS meant_order,
+    {_meant_sql("products", "product_id")} AS meant_product, l.rule AS fault FROM typed_lines l"""
+
+_JUDGED_LINES = f"""SELECT *,
+    coalesce(fault, if(meant_order IS NULL OR meant_product IS NULL, 'foreign_key', NULL)) AS rule
+    FROM ({_TRANSLATED_LINES})"""
+
+LOAD_DELIVERY_UNDER_NEW_KEYS_SQL = f"""
+WITH {sql.TYPED_PRODUCTS.replace("product_id IS NULL OR", "")}, {sql.TYPED_ORDERS.replace("order_id IS NULL OR", "")},
+{sql.TYPED_LINES},
+{_under_new_keys_sql("products", "product_id", "SELECT staged_id, product_id AS label, rule FROM typed_products")},
+{_under_new_keys_sql("orders", "order_id", _LABELLED_ORDERS)},
+{_under_new_keys_sql("order_items", "order_item_id", _JUDGED_LINES)}
+SELECT staged_id, table_name, outcome, new_key, if(outcome = 'inserted', meant_order, NULL) AS order_id,
+       if(outcome = 'inserted', meant_product, NULL) AS product_id
+FROM (FROM new_products UNION ALL BY NAME FROM new_orders UNION ALL BY NAME FROM new_order_items)"""
+
+
 def load_all_staged_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a mixed delivery into all four tables, parents first, and count the outcomes per table and dialect."""
     data = ShopData(spark, data_dir)

@@ -222,4 +222,6 @@ LEDGER_SCHEMA = _schema(
     executed_at=TIME,
 )
 
+SIGNUPS_SCHEMA = _schema(signup_id=ID, username=TEXT, email=TEXT, password_hash=TEXT, created_at=INSTANT)
+
 SESSIONS_SCHEMA = _schema(session_id=ID, user_id=ID, expires_at=TIME)

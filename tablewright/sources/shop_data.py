@@ -16,6 +16,7 @@ from tablewright.sources.scratch import new_output_folder
 DATASETS: dict[str, tuple[str, StructType]] = {
     **{spec.name: (f"shop_{spec.name}", spec.schema) for spec in shop.SHOP},
     "users": ("app_users", shop.USERS.schema),
+    "signups": ("staged_users", shop.SIGNUPS_SCHEMA),
     "user_sessions": ("user_sessions", shop.SESSIONS_SCHEMA),
     "line_changes": ("order_item_changes", shop.LINE_CHANGES_SCHEMA),
     "stock_changes": ("stock_changes", shop.STOCK_CHANGES_SCHEMA),

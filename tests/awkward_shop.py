@@ -158,6 +158,7 @@ class _Builder:
             "ledger": self.ledger(),
             "users": [self.user(key) for key in self.new_keys(60)],
             "user_sessions": self.with_copies([self.session() for _ in range(60)]),
+            "signups": [self.signup(key) for key in self.new_keys(80)],
         }
 
     def line_changes(self, lines: list[dict]) -> list[dict]:
@@ -281,6 +282,15 @@ class _Builder:
             "updated_at": self.pick(instants),
         }
 
+    def signup(self, key: int) -> dict:
+        usernames = [None, "DEFAULT", "Roy", "u" * 255 + " ", "u" * 255, "u" * 256, *map(str, range(25))]
+        return {
+            "signup_id": key,
+            "username": self.pick(usernames),
+            "email": self.pick([*ODD_EMAIL_CELLS, self.email(), *map(str, range(25))]),
+            "password_hash": None if self.chance(0.05) else "made-up",
+        }
+
     def session(self) -> dict:
         expiries = [datetime(2024, 1, 15) + timedelta(microseconds=offset) for offset in (-1, 0, 1, 10**11)]
         return {

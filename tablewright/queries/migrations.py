@@ -21,6 +21,7 @@ from tablewright.operators.mutations import Hook
 from tablewright.plans import migrations
 from tablewright.plans.loading import load_staged
 from tablewright.plans.migrations import NewColumn
+from tablewright.plans.named_loads import load_named_table
 from tablewright.plans.numbering import last_issued
 from tablewright.plans.schema_changes import SchemaChangeset
 from tablewright.plans.triggers import append_rows
@@ -33,6 +34,9 @@ from tablewright.queries.changelog import PRODUCTION
 from tablewright.queries.loads import LOADABLE_LINE
 from tablewright.session import no_rows
 from tablewright.shop import LEDGER_SCHEMA, ORDER_ITEMS
+from tablewright.sources.files import unique_name
+from tablewright.sources.named_tables import NamedTable, create_namespace
+from tablewright.sources.scratch import new_output_folder
 from tablewright.sources.shop_data import ShopData
 
 _KEPT_CUSTOMERS = f"""kept AS (
@@ -54,7 +58,7 @@ def changelog_schema_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deploy, roll back and redeploy the session flag as a changeset. One row per `stage` and session.
 
     Renewals, the rows that expire later than another of their session, arrive a day after the deploy and
-    get their flag from its trigger. The second deploy is another day later.
+    get their flag from its trigger. The second deploy is another day later. A preview is written before the first.
     """
     data, day = ShopData(spark, data_dir), timedelta(days=1)
     sessions, database = data["user_sessions"], data.working_copy()
@@ -72,6 +76,7 @@ def changelog_schema_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
         pending = F.lit(flag.is_pending(database, PRODUCTION))
         return database.read("user_sessions").select(F.lit(name).alias("stage"), "*", pending.alias("pending"))
 
+    flag.preview(database, PRODUCTION, AS_OF).write.parquet(new_output_folder(spark, "preview"))
     flag.deploy(database, PRODUCTION, AS_OF)
     append_rows(database, "user_sessions", renewals.read(spark), AS_OF + day)
     flag.deploy(database, PRODUCTION, AS_OF + day)
@@ -91,6 +96,33 @@ UNION ALL SELECT 'rolled_back', *, NULL, true FROM user_sessions
 UNION ALL SELECT 'redeployed', *, expires_at > {sql.NOW} + to_days(2), false FROM user_sessions"""
 
 
+def evolve_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add `source_dialect` to the lines, kept in Spark's catalog, without a rewrite, and go on loading into them.
+
+    Adding the column once more changes nothing. Returns all lines as plain SQL reads them by the table's name:
+    the stored ones with a null dialect, and the appended ones with their own.
+    """
+    data, namespace = ShopData(spark, data_dir), unique_name("shop").replace("-", "_")
+    create_namespace(spark, namespace, new_output_folder(spark, "catalog"))
+    lines = NamedTable(spark, namespace, ORDER_ITEMS.name)
+    lines.create(data[ORDER_ITEMS.name])
+    lines.add_column("source_dialect", "string")
+    load_named_table(lines, data["staged_rows"], ORDER_ITEMS, data.shop_tables(), AS_OF)
+    lines.add_column("source_dialect", "string")
+    return spark.sql(f"SELECT * FROM {lines.name}")
+
+
+EVOLVE_CATALOG_TABLE_SQL = f"""
+WITH {sql.TYPED_LINES}
+SELECT *, NULL AS source_dialect FROM shop_order_items
+UNION ALL
+SELECT (SELECT coalesce(max(order_item_id), 0) FROM shop_order_items) + row_number() OVER (ORDER BY staged_id),
+       order_id, product_id, quantity, unit_price, created_at, source_dialect
+FROM typed_lines JOIN (SELECT staged_id, {sql.timestamp("s.created_at")} AS created_at FROM staged_rows s)
+     USING (staged_id)
+WHERE {LOADABLE_LINE}"""
+
+
 def add_session_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean up the sessions so that they can have a primary and a foreign key. One row per session that stays."""
     database = ShopData(spark, data_dir).working_copy("users", "user_sessions")

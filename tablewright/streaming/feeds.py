@@ -29,7 +29,12 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # This guards chained stateful operators against each other's watermarks, and these streams have none.
+    # A join then keeps both its sides in one store instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Watermarks only shed state here. That can wait for the next batch, but not for a branch that gets no rows.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.multipleWatermarkPolicy": "max",
+    # This guards chained stateful operators against late rows, and these streams have none.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
@@ -88,16 +93,20 @@ def follow(
     return writer.start(checkpointLocation=f"{database.root}/streams/{name}")
 
 
-def _in_own_session(stream: DataFrame, state_bytes: int) -> DataFrame:
-    """The stream under settings for its state, which no other job gets to see.
+def state_session(spark: SparkSession, state_bytes: int) -> SparkSession:
+    """A session with settings for a stream's state, which no other job gets to see.
 
     Every partition of the state costs files in every batch, and their number is fixed by the first, so it
     follows the expected size instead of Spark's constant default.
     """
-    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
     partitions = max(spark.sparkContext.defaultParallelism, state_bytes // _STATE_BYTES_PER_PARTITION)
     defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
-    own = session_with(spark, {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None})
+    return session_with(spark, {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None})
+
+
+def _in_own_session(stream: DataFrame, state_bytes: int) -> DataFrame:
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = state_session(spark, state_bytes)
     stream.createGlobalTempView(view)
     try:
         return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")

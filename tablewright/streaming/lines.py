@@ -7,20 +7,22 @@ a batch needs is in Spark's state, so it reads no table and writes only the rows
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import MapState
 
 from tablewright.functions.money import as_order_total, exact_amount
 from tablewright.operators.diffs import pack
 from tablewright.operators.joins import union_all
 from tablewright.operators.line_changes import IMAGE, LINE, OPS, last_changes, of_op
 from tablewright.operators.totals import with_line_sums
+from tablewright.session import shuffle_partitions
 from tablewright.shop import ORDER_ITEMS, ORDERS
 from tablewright.sources.database import Database
 from tablewright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, follow, opening_stream, start_from
@@ -28,9 +30,12 @@ from tablewright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, follow, openin
 REPLICA = "order_items_replica"
 CURRENT_TOTALS = "current_order_totals"
 
-# A version of a line, as 64-bit integers. One entry of the state holds those of 2**_BLOCK_BITS adjacent lines.
-_VERSION = ["line", "is_change", "change_seq", "order_id", "quantity", "cents"]
-_BLOCK_BITS = 10
+_VERSION = ["line", "change_seq", "order_id", "quantity", "cents"]
+
+# Stored lines enter the state in bundles of about so many, and about so many bundles share a key of the state.
+BUNDLE_LINES = 64
+GROUP_BUNDLES = 4096
+_STATE_SHAPE = f"state_shape.{CURRENT_TOTALS}"
 
 
 def follow_replica(database: Database, changes: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -54,8 +59,7 @@ def follow_totals(database: Database, changes: DataFrame, trigger: Trigger = UNT
     sums = with_line_sums(database.read(ORDERS.name), lines)
     opening = sums.selectExpr("order_id", "total_amount", "false AS touched", "computed_total AS line_sum")
     stored = opening_stream(database, CURRENT_TOTALS, opening, kept_as=CURRENT_TOTALS).withColumn("known", F.lit(True))
-    counted = opening_stream(database, "counted_lines", _versions(lines, "0", "0", "quantity"))
-    gains = _gains(counted, _versions(changes, "1", "change_seq", "if(op = 'delete', 0, quantity)"))
+    gains = _gains(database, lines, changes)
     # Even an outdated change touches the orders that it names.
     named = changes.select(F.explode(F.array("order_id", "old_order_id")).alias("order_id")).dropna()
     totals = (
@@ -72,35 +76,74 @@ def follow_totals(database: Database, changes: DataFrame, trigger: Trigger = UNT
     return follow(database, CURRENT_TOTALS, totals, apply_batch, trigger, database.size(ORDER_ITEMS.name))
 
 
-def _versions(rows: DataFrame, is_change: str, change_seq: str, quantity: str) -> DataFrame:
-    values = LINE, is_change, change_seq, "order_id", quantity, "unit_price * 100"
+def _versions(rows: DataFrame, change_seq: str, quantity: str) -> DataFrame:
+    values = LINE, change_seq, "order_id", quantity, "unit_price * 100"
     return rows.selectExpr(*(f"CAST({value} AS BIGINT)" for value in values)).toDF(*_VERSION)
 
 
-def _gains(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _gains(database: Database, lines: DataFrame, changes: DataFrame) -> DataFrame:
     """A stream of amounts, as `line_sum`, by which orders move as one version of a line supersedes another.
 
-    An aggregate could keep each line's latest version, but would not tell which one that replaced.
+    An aggregate could keep each line's latest version, but would not tell which one that replaced. Lines are
+    dealt to bundles and groups by a hash, so it makes no difference how dense their keys are.
     """
-    columns = _VERSION
-
-    def latest(*frames: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat(frames).sort_values(["is_change", "change_seq"]).drop_duplicates("line", keep="last")
-
-    def supersede(block: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, len(columns))
-        before = pd.DataFrame(known, columns=columns)
-        offered = before[:0]
-        for frame in frames:
-            before = pd.concat([before, frame.loc[frame.is_change == 0, columns]])
-            offered = latest(offered, frame.loc[frame.is_change == 1, columns])
-        after = latest(before, offered)
-        state.update((after.to_numpy("<i8").tobytes(),))
-        yield before[before.line.isin(offered.line)].assign(cents=lambda old: -old.cents)
-        yield after[after.line.isin(offered.line)]
+    bundles, groups = database.run_on_latest(lambda: _state_shape(database, lines))
+    bundle = F.pmod(F.xxhash64("line"), bundles).alias("bundle")
+    bundled = _versions(lines, "0", "quantity").groupBy(bundle).agg(F.flatten(F.collect_list(F.array(*_VERSION))))
+    stored = opening_stream(database, "counted_lines", bundled.toDF("bundle", "stored"))
+
+    def latest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (frame.sort_values("change_seq").drop_duplicates("line", keep="last") for frame in frames)
 
     # Reducing each Arrow batch first keeps a line with very many changes from flooding its task.
-    reduced = changes.mapInPandas(lambda frames: map(latest, frames), changes.schema)
-    blocks = stored.unionByName(reduced).withColumn("block", F.shiftright("line", _BLOCK_BITS)).groupBy("block")
-    moves = blocks.applyInPandasWithState(supersede, stored.schema, "versions binary", "append", "NoTimeout")
+    offered = _versions(changes, "change_seq", "if(op = 'delete', 0, quantity)")
+    rows = union_all([offered.mapInPandas(latest, offered.schema).select("*", bundle), stored], fill_missing=True)
+    grouped = rows.withColumn("group", F.col("bundle") % groups).groupBy("group")
+    moves = grouped.transformWithState(_superseding(), "order_id long, quantity long, cents long", "Update", "None")
     return moves.selectExpr("order_id", "quantity * CAST(cents AS DECIMAL(10, 0)) * 0.01 AS line_sum")
+
+
+def _state_shape(database: Database, lines: DataFrame) -> list[int]:
+    """The numbers of bundles and of groups, which the first run fixes for all later ones."""
+    if not database.value(_STATE_SHAPE):
+        bundles = lines.count() // BUNDLE_LINES
+        groups = max(bundles // GROUP_BUNDLES, 8 * shuffle_partitions(database.spark))
+        database.publish(values={_STATE_SHAPE: [max(bundles, groups), groups]})
+    return database.value(_STATE_SHAPE)
+
+
+def _superseding() -> StatefulProcessor:
+    """The class is local so that it travels by value: Spark also loads it where this library is not installed."""
+    width = len(_VERSION)
+
+    class Superseding(StatefulProcessor):
+        """A change reads and writes its own line's entry of `changed`. Only a line's first change reads `stored`."""
+
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.stored = handle.getMapState("stored", "bundle long", "versions binary")
+            self.changed = handle.getMapState("changed", "line long", "versions binary")
+
+        def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+            offers = {}
+            for *version, bundle, stored, _ in rows:
+                if stored is not None:
+                    self.stored.updateValue((bundle,), (array("q", stored).tobytes(),))
+                else:
+                    offers[bundle, version[0]] = max(version, offers.get((bundle, version[0]), version))
+            read_bundle = lru_cache(maxsize=1)(self.read)
+            for (bundle, line), new in sorted(offers.items()):
+                old = self.read(self.changed, line).get(line)
+                if old and old[1] >= new[1]:
+                    continue
+                self.changed.updateValue((line,), (array("q", new).tobytes(),))
+                for sign, version in ((-1, old or read_bundle(self.stored, bundle).get(line)), (1, new)):
+                    if version:
+                        _, _, order_id, quantity, cents = version
+                        yield Row(order_id=order_id, quantity=quantity, cents=sign * cents)
+
+        def read(self, state: MapState, key: int) -> dict[int, array]:
+            """The versions in an entry, by line."""
+            numbers = array("q", *(state.getValue((key,)) or ()))
+            return {numbers[start]: numbers[start : start + width] for start in range(0, len(numbers), width)}
+
+    return Superseding()

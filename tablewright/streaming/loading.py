@@ -1,13 +1,8 @@
-"""Load staged rows continuously.
-
-A load has to know which keys and unique values are present. These streams put the stored ones into Spark's
-state with their first batch, and from then on get just the ones that a batch mentions. Once another job has
-written to the tables, the state no longer tells the truth, and batches are checked against the tables.
-"""
+"""Load staged rows continuously. They have to arrive in the order of their `staged_id`, but may arrive again."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -15,26 +10,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators.constraints import conform, faulty, well_formed
-from tablewright.operators.inserts import compared_value
+from tablewright.operators.diffs import pack
 from tablewright.operators.joins import lookup, prefilter, union_all
 from tablewright.operators.ordered import number_rows
 from tablewright.plans.loading import Load, LoadRules
-from tablewright.plans.numbering import highest_key, last_issued, last_keys
+from tablewright.plans.numbering import highest_key, last_issued
 from tablewright.plans.triggers import fire_triggers
 from tablewright.plans.violations import REJECTED_STAGED_ROWS
-from tablewright.schema import Tables, TableSpec
-from tablewright.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP
+from tablewright.schema import TableSpec
+from tablewright.session import together
+from tablewright.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from tablewright.sources.database import Database
 from tablewright.sources.scratch import Scratch
-from tablewright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, follow, opening_stream
+from tablewright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, follow
+from tablewright.streaming.known_values import KnownValues
+from tablewright.streaming.side_streams import STEP, SideStream, leading
 
 WAITING_LINES = "waiting_lines"
 RELEASED_LINES = "released_lines"
-_ARRIVED_PARENTS = "arrived_parents"
 _SEEN_LINES = "seen_staged_lines"
 
-# Loads a batch, given the `kind` and `value` of what it mentions and is present, unless that is unknown.
-_LoadBatch = Callable[[DataFrame, DataFrame | None, Scratch, dict], None]
+# The lines that wait for one parent are spread over so many keys of the join.
+SALTS = 16
+
+_PARENTS = [PRODUCTS, ORDERS]
+_LINE = ["staged_id", *(field.name for field in ORDER_ITEMS.supplied), "released_by"]
+_FOUND = {spec.name: f"has_{spec.key}" for spec in _PARENTS}
+
+# What the join is fed: waiting lines, which know the parents that they have found, and inserted parents.
+_LINES_AND_PARENTS = ", ".join(
+    [
+        *(f"{field.name} {field.type.simpleString()}" for field in ORDER_ITEMS.supplied),
+        *(f"{flag} boolean" for flag in _FOUND.values()),
+        "staged_id bigint, released_by bigint, parent string, parent_key bigint, since bigint",
+    ]
+)
 
 
 def follow_staged_rows(
@@ -47,151 +57,123 @@ def follow_staged_rows(
 ) -> StreamingQuery:
     """Run the batch load on each batch, so checks, unique values and dense keys hold across batches.
 
-    Without `now`, defaults and stamps take the time at which their batch is loaded. The state serves a table
-    whose first well-formed claim to a value always succeeds, like the customers; other loads read the tables.
+    Without `now`, defaults and stamps take the time at which their batch is loaded. Stored keys and unique values
+    are looked up in `KnownValues`, so a batch reads no table unless its dialect maintains totals.
     """
-    name, spec = "load_" + "_".join(spec.name for spec in specs), specs[0]
-
-    def load_batch(rows: DataFrame, present: DataFrame | None, scratch: Scratch, values: dict) -> None:
-        known = None if present is None else {spec.name: _as_column(present, spec, spec.unique[0])}
-        Load(database, rows, specs, now or datetime.now(timezone.utc), rules, scratch, known).commit(values)
+    names = [spec.name for spec in specs]
+    name = "_".join(["load", *names])
+    known = KnownValues(database, name, specs, rules)
 
     def apply_batch(batch: DataFrame, progress: dict[str, int]) -> None:
         with Scratch(database.spark) as scratch:
-            load_batch(batch, None, scratch, progress)
-
-    if len(specs) > 1 or len(spec.unique) != 1 or spec.foreign_keys or not spec.issues_keys or rules.whole_batches:
-        return follow(database, name, staged, apply_batch, trigger)
-
-    def values_of(rows: DataFrame, *also: str) -> DataFrame:
-        field = spec[spec.unique[0]]
-        forms = compared_value(field, rules.dialect).cast("string"), F.col(field.name).cast("string")
-        return rows.select(F.lit(spec.name), *forms, *also).toDF("kind", "compared", "value", *also)
+            rows, at = scratch.keep(batch), now or datetime.now(timezone.utc)
+            load = Load(database, rows, specs, at, rules, scratch, known.mentioned_in(rows, at))
+            load.commit(progress | known.after(load.inserted))
 
-    staged = staged.where(F.col("table_name") == spec.name)
-    claims = well_formed(conform(staged, spec, now or datetime.now(timezone.utc), keep=["staged_id"]))
-    stored, mentions = values_of(database.read(spec.name)), values_of(claims, "staged_id")
-    return _follow_with_state(database, name, specs, staged, stored, mentions, load_batch, trigger)
+    main = follow(database, name, staged.where(F.col("table_name").isin(names)), apply_batch, trigger)
+    return leading(main, [known.state])
 
 
 def follow_lines_with_parents(
     database: Database, staged: DataFrame, now: datetime | None = None, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Load products and orders, and hold each line in `WAITING_LINES` until both its parents are there.
+    """Load products and orders, and hold each line back until both its parents are there.
 
     A line is inserted in the same step as its last parent at the earliest. `RELEASED_LINES` records it with
     `released_by`, the highest `staged_id` among the line and the rows that inserted its parents.
+
+    Waiting lines live in the state of a stream-stream join with the inserted parents. The table `WAITING_LINES`
+    reports them; a batch writes only its changes to it, and reads it only when the state has to be filled anew.
     """
-    referenced = CUSTOMERS, PRODUCTS, ORDERS
-
-    def keys_of(tables: Tables) -> DataFrame:
-        keys = [tables[spec.name].select(F.lit(spec.name), F.col(spec.key).cast("string")) for spec in referenced]
-        return union_all(rows.toDF("kind", "value") for rows in keys).withColumn("compared", F.col("value"))
-
-    def load_batch(rows: DataFrame, present: DataFrame | None, scratch: Scratch, values: dict) -> None:
-        at = now or datetime.now(timezone.utc)
-        known = None
-        if present is not None:
-            if _ARRIVED_PARENTS in database:
-                arrived = database.read(_ARRIVED_PARENTS).selectExpr("kind", "CAST(key AS STRING) AS value")
-                present = present.unionByName(arrived)
-            known = {spec.name: _as_column(present, spec, spec.key) for spec in referenced}
-        parents = Load(database, rows, [PRODUCTS, ORDERS], at, scratch=scratch, known=known)
-        _release_lines(parents, rows.where(F.col("table_name") == ORDER_ITEMS.name), values)
-
-    staged = staged.where(F.col("table_name").isin(PRODUCTS.name, ORDERS.name, ORDER_ITEMS.name))
-    stored = keys_of(database.read_all(spec.name for spec in referenced))
-    mentions = keys_of({spec.name: staged for spec in referenced}).dropna()
-    return _follow_with_state(database, RELEASED_LINES, SHOP, staged, stored, mentions, load_batch, trigger)
-
-
-def _release_lines(parents: Load, staged: DataFrame, values: dict) -> None:
-    """Publish a batch's parents together with the new and the waiting lines that now have both of theirs."""
-    database, scratch, key = parents.database, parents.scratch, ORDER_ITEMS.key
+    specs = [*_PARENTS, ORDER_ITEMS]
+    known = KnownValues(database, RELEASED_LINES, specs, LoadRules())
+    waiting = SideStream(database, WAITING_LINES, _LINES_AND_PARENTS, _join_with_parents, "append")
+
+    def apply_batch(batch: DataFrame, progress: dict[str, int]) -> None:
+        with Scratch(database.spark) as scratch:
+            rows, at = scratch.keep(batch), now or datetime.now(timezone.utc)
+            parents = Load(database, rows, _PARENTS, at, scratch=scratch, known=known.mentioned_in(rows, at))
+            _release_lines(parents, rows.where(F.col("table_name") == ORDER_ITEMS.name), known, waiting, progress)
+
+    wanted = staged.where(F.col("table_name").isin([spec.name for spec in specs]))
+    return leading(follow(database, RELEASED_LINES, wanted, apply_batch, trigger), [known.state, waiting])
 
-    def with_earlier(table: str, rows: DataFrame) -> DataFrame:
-        return rows.unionByName(database.read(table)) if table in database else rows
 
+def _release_lines(parents: Load, staged: DataFrame, known: KnownValues, waiting: SideStream, progress: dict) -> None:
+    """Publish a batch's parents together with the new and the waiting lines that now have both of theirs."""
+    database, scratch, key, has_state = parents.database, parents.scratch, ORDER_ITEMS.key, known.is_current
+    inserted = (parents.inserted[spec.name].select(F.lit(spec.name), spec.key, "staged_id") for spec in _PARENTS)
+    arrived = union_all(rows.toDF("parent", "parent_key", "since") for rows in inserted)
     staged = database.unrecorded(_SEEN_LINES, staged, "staged_id")
     checked = scratch.keep(conform(staged, ORDER_ITEMS, parents.now, keep=["staged_id", F.struct("*").alias("raw")]))
-    # A waiting line remembers which parents it has found, because later batches no longer mention those.
-    found = {spec.name: f"has_{spec.key}" for spec in parents.specs}
-    fresh = well_formed(checked).drop("raw").withColumn("released_by", F.col("staged_id"))
-    judged = lines = with_earlier(WAITING_LINES, fresh.withColumns(dict.fromkeys(found.values(), F.lit(False))))
-    arrived = union_all(
-        parents.inserted[spec.name].select(F.lit(spec.name), spec.key, "staged_id").toDF("kind", "key", "since")
-        for spec in parents.specs
+    lines = well_formed(checked).withColumn("released_by", F.col("staged_id")).select(_LINE)
+    if not has_state and WAITING_LINES in database:
+        lines = lines.union(database.read(WAITING_LINES).select(_LINE))
+    judged, freed, values = together(
+        database.spark,
+        lambda: scratch.keep(_find_parents(lines, parents, arrived)),
+        lambda: waiting.ask(arrived).distinct() if has_state else lines.where("false"),
+        lambda: progress | known.after(parents.inserted),
+    )
+
+    is_ready = F.expr(" AND ".join(_FOUND.values()))
+    held, ready = judged.where(~is_ready), judged.where(is_ready).select(_LINE).union(freed)
+    last_key = database.value(last_issued(key)) if has_state else highest_key(database, ORDER_ITEMS)
+    (released, values[last_issued(key)]), place = together(
+        database.spark,
+        lambda: number_rows(ready, ["released_by", "staged_id"], key, last_key),
+        lambda: waiting.remember(held, afresh=not has_state) if known.is_undisturbed else waiting.forget(),
     )
-    for spec in parents.specs:
-        streamed = with_earlier(_ARRIVED_PARENTS, arrived).where(F.col("kind") == spec.name)
-        keys = [parents.stored(spec).select(spec.key), streamed.select(F.col("key").alias(spec.key), "since")]
-        keys = prefilter(union_all(keys, fill_missing=True), lines, spec.key).groupBy(spec.key)
-        judged = lookup(judged, keys.agg(F.max("since").alias("since"), F.count("*").alias("copies")), spec.key)
-        is_there = F.col("copies").isNotNull() | (F.col(found[spec.name]) & F.lit(bool(parents.known)))
-        judged = judged.withColumns({found[spec.name]: is_there, "released_by": F.greatest("released_by", "since")})
-        judged = judged.drop("since", "copies")
-    judged, is_ready = scratch.keep(judged), F.expr(" AND ".join(found.values()))
-
-    last_key = database.value(last_issued(key)) if parents.known else highest_key(database, ORDER_ITEMS)
-    ready = judged.where(is_ready).drop(*found.values())
-    released, last_key = number_rows(ready, ["released_by", "staged_id"], key, last_key)
     released = database.write(ORDER_ITEMS.name, fire_triggers(database, ORDER_ITEMS.name, released, parents.now))
+    comings_and_goings = [pack(held.select(_LINE), "staged_id", "new"), freed.select("staged_id")]
     parents.publish(
-        replace={WAITING_LINES: judged.where(~is_ready)},
+        replace={} if has_state else {WAITING_LINES: held.select(_LINE)},
+        patch={WAITING_LINES: union_all(comings_and_goings, fill_missing=True)} if has_state else {},
         append={
             ORDER_ITEMS.name: released,
             RELEASED_LINES: released,
-            _ARRIVED_PARENTS: arrived,
             _SEEN_LINES: checked.select("staged_id"),
             REJECTED_STAGED_ROWS: parents.rejected.unionByName(faulty(checked).select("raw.*", "rule")),
         },
-        values={**values, last_issued(key): last_key},
+        values=values | place,
     )
 
 
-def _as_column(present: DataFrame, spec: TableSpec, column: str) -> DataFrame:
-    return present.where(F.col("kind") == spec.name).select(F.col("value").cast(spec[column].type).alias(column))
+def _find_parents(lines: DataFrame, parents: Load, arrived: DataFrame) -> DataFrame:
+    """Add the flags `_FOUND`, and raise `released_by` to the parents that have `arrived` in this batch."""
+    judged = lines
+    for spec in _PARENTS:
+        stored = parents.stored(spec).select(spec.key)
+        new = arrived.where(F.col("parent") == spec.name).select(F.col("parent_key").alias(spec.key), "since")
+        keys = union_all([stored if parents.known else prefilter(stored, lines, spec.key), new], fill_missing=True)
+        judged = lookup(judged, keys.withColumn("found", F.lit(True)), spec.key)
+        changes = {_FOUND[spec.name]: F.col("found").isNotNull(), "released_by": F.greatest("released_by", "since")}
+        judged = judged.withColumns(changes).drop("since", "found")
+    return judged
 
 
-def _follow_with_state(
-    database: Database,
-    name: str,
-    specs: Sequence[TableSpec],
-    staged: DataFrame,
-    stored: DataFrame,
-    mentions: DataFrame,
-    load_batch: _LoadBatch,
-    trigger: Trigger,
-) -> StreamingQuery:
-    """Follow staged rows with the `stored` values in Spark's state, as (kind, compared, value).
+def _join_with_parents(arrivals: DataFrame) -> DataFrame:
+    """The stream of the waiting lines, each as its last parent arrives. One that lacks both first waits for its order.
 
-    `mentions` is the stream of the values that the rows name. One with a `staged_id` is present after that row.
+    A parent only has to meet the lines that came before it, so the watermark takes it out of the state again.
+    Lines have no such limit, and wait for any length of time.
     """
-    true_as_of, tables = f"state_true_as_of.{name}", [spec.name for spec in specs]
-
-    def begin(version: int = database.version) -> None:
-        if database.value(true_as_of) is None:
-            database.publish(values={true_as_of: version, **last_keys(database, specs)})
-
-    database.run_on_latest(begin)
-    # Each staged row is a group of its own, and so reaches the batch beside the state of the values it names.
-    rows = staged.select(F.struct("*").alias("row"), "staged_id")
-    asked = union_all([mentions, rows], fill_missing=True).withColumn("asked", F.lit(True))
-    groups = (
-        union_all([opening_stream(database, name, stored).withColumn("stored", F.lit(True)), asked], fill_missing=True)
-        .groupBy("kind", "compared", "row")
-        .agg(*(F.min(column).alias(column) for column in ("value", "staged_id", "stored", "asked")))
-    )
-
-    def apply_batch(batch: DataFrame, progress: dict[str, int]) -> None:
-        with Scratch(database.spark) as scratch:
-            batch = scratch.keep(batch.where("asked"))
-            arrivals, present = batch.where("row IS NOT NULL").select("row.*"), None
-            version = database.value(true_as_of)
-            is_true = version and database.unchanged_since(version, tables)
-            if is_true:
-                claimed = batch.where("row IS NULL AND staged_id IS NOT NULL").join(arrivals, "staged_id", "left_anti")
-                present = batch.where("stored").unionByName(claimed).select("kind", "value")
-            load_batch(arrivals, present, scratch, {**progress, true_as_of: database.version + 1 if is_true else 0})
-
-    return follow(database, name, groups, apply_batch, trigger, database.size(f"opening_{name}"))
+    arrivals = arrivals.withWatermark(STEP, "1 second")
+    salted = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    came = F.col(STEP).alias("came")
+    parents = arrivals.dropna(subset="parent").select("parent", "parent_key", salted, "since", came)
+    lines = arrivals.dropna(subset="staged_id").select(*_LINE, *_FOUND.values(), STEP)
+    has_order, has_product = F.col(_FOUND[ORDERS.name]), F.col(_FOUND[PRODUCTS.name])
+
+    def meeting(waiting: DataFrame, wanted: DataFrame) -> DataFrame:
+        awaited = {
+            "parent": F.when(has_order, PRODUCTS.name).otherwise(ORDERS.name),
+            "parent_key": F.when(has_order, F.col(PRODUCTS.key)).otherwise(F.col(ORDERS.key)),
+            "salt": F.pmod(F.hash("staged_id"), SALTS),
+        }
+        met = waiting.withColumns(awaited).join(wanted, list(awaited)).where(F.col(STEP) <= F.col("came"))
+        return met.withColumns({"released_by": F.greatest("released_by", "since"), STEP: F.col("came")})
+
+    with_order = meeting(lines.where(~has_order & ~has_product), parents.where(F.col("parent") == ORDERS.name))
+    with_order = with_order.withColumn(_FOUND[ORDERS.name], F.lit(True)).select(lines.columns)
+    return meeting(lines.where(has_order | has_product).union(with_order), parents).select(_LINE)

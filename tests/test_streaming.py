@@ -7,17 +7,35 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tablewright import Database
 from tablewright.plans.loading import load_staged
+from tablewright.plans.numbering import last_issued
 from tablewright.plans.violations import REJECTED_STAGED_ROWS, REJECTED_STOCK_CHANGES
+from tablewright.plans.writes import delete_rows
 from tablewright.session import temporary_settings
-from tablewright.shop import CUSTOMERS, LINE_CHANGES_SCHEMA, REQUESTS_SCHEMA, STAGED_ROWS_SCHEMA, STOCK_CHANGES_SCHEMA
+from tablewright.shop import (
+    CUSTOMERS,
+    LINE_CHANGES_SCHEMA,
+    ORDERS,
+    REQUESTS_SCHEMA,
+    STAGED_ROWS_SCHEMA,
+    STOCK_CHANGES_SCHEMA,
+)
 from tablewright.streaming.feeds import UNTIL_CAUGHT_UP, follow, play_feed
-from tablewright.streaming.lines import CURRENT_TOTALS, REPLICA, follow_replica, follow_totals
-from tablewright.streaming.loading import RELEASED_LINES, WAITING_LINES, follow_lines_with_parents, follow_staged_rows
+from tablewright.streaming.lines import BUNDLE_LINES, CURRENT_TOTALS, REPLICA, follow_replica, follow_totals
+from tablewright.streaming.loading import (
+    RELEASED_LINES,
+    SALTS,
+    WAITING_LINES,
+    follow_lines_with_parents,
+    follow_staged_rows,
+)
+from tablewright.streaming.side_streams import SideStream
 from tablewright.streaming.stock import STOCK_LEVELS, daily_refusals, follow_refusals, follow_stock_levels
-from tests.support import NOW, THEN, by_key, customer, frame, line, staged, tiny_shop, values
+from tests.support import NOW, THEN, by_key, customer, frame, line, order, product, staged, tiny_shop, values
 
 
 class Crashing(Database):
@@ -138,11 +156,6 @@ def numbered(first: int, *rows: dict) -> list[dict]:
     return [row | {"staged_id": key, "created_at": "DEFAULT"} for key, row in enumerate(rows, first)]
 
 
-def order(key: int, customer_id: int) -> dict:
-    cells = {"total_amount": "0", "status": "DEFAULT", "order_date": "DEFAULT"}
-    return {"table_name": "orders", "order_id": key, "customer_id": customer_id} | cells
-
-
 def test_a_line_waits_unseen_until_its_order_is_inserted(deliver):
     early = numbered(1, line(103), line(100), order(103, 99), line(104), line(100, quantity="x"))
     database = deliver(follow_lines_with_parents, STAGED_ROWS_SCHEMA, early)
@@ -157,10 +170,12 @@ def test_a_line_waits_unseen_until_its_order_is_inserted(deliver):
     assert rejected == {3: "foreign_key", 5: "type", 8: "primary_key"}
 
 
-def run_batch(spark, database, job, schema, rows) -> None:
+def run_batch(spark, database, job, schema, rows) -> StreamingQuery:
     feed = f"{database.root}/feed"
     frame(spark, schema, rows).write.parquet(feed, mode="append")
-    job(database, spark.readStream.schema(schema).parquet(feed)).awaitTermination()
+    running = job(database, spark.readStream.schema(schema).parquet(feed))
+    running.awaitTermination()
+    return running
 
 
 @pytest.mark.parametrize(
@@ -187,11 +202,96 @@ def test_a_later_batch_neither_scans_nor_shuffles_a_stored_table(spark, shop, jo
     assert shop.version == version + 1
 
 
-def test_a_stream_notices_a_customer_that_another_job_has_loaded(spark, shop):
-    run_batch(spark, shop, load_customers, STAGED_ROWS_SCHEMA, numbered(5, customer("a")))
+def garble(database: Database, *tables: str) -> None:
+    """Make any further read of these tables' present files fail."""
+    for table in tables:
+        for name in database.read(table).inputFiles():
+            Path(urlparse(name).path).write_text("garbled for the test")
+
+
+@pytest.fixture
+def state_rows(monkeypatch) -> dict[str, int]:
+    """The number of rows in each side stream's state after its latest step."""
+    sizes, ask = {}, SideStream.ask
+
+    def ask_and_note(side: SideStream, questions):
+        answers = ask(side, questions)
+        latest = [progress for progress in side._query.recentProgress if progress.stateOperators][-1]
+        sizes[side.name] = sum(operator.numRowsTotal for operator in latest.stateOperators)
+        return answers
+
+    monkeypatch.setattr(SideStream, "ask", ask_and_note)
+    return sizes
+
+
+def test_a_stream_notices_another_jobs_write_and_then_fills_its_state_anew(spark, shop, state_rows):
+    def load(first: int, *emails: str | None) -> None:
+        run_batch(spark, shop, load_customers, STAGED_ROWS_SCHEMA, numbered(first, *map(customer, emails)))
+
+    load(5, "a")
     load_staged(shop, staged(spark, customer("b")), [CUSTOMERS], NOW)
-    run_batch(spark, shop, load_customers, STAGED_ROWS_SCHEMA, numbered(6, customer("b"), customer("c")))
-    assert by_key(shop.read("customers").where("customer_id > 3"), "customer_id", "email") == {4: "a", 5: "b", 6: "c"}
+    delete_rows(shop, "customers", F.col("email") == "a")
+    load(6, "b", "c")
+    load(8, "d")
+    shop.compact("customers")
+    garble(shop, "customers")
+    load(9, "a", "b", "d", "d", None)
+
+    rejected = by_key(shop.read(REJECTED_STAGED_ROWS), "staged_id", "rule")
+    assert rejected == {6: "unique", 10: "unique", 11: "unique", 12: "unique", 13: "not_null"}
+    assert shop.value(last_issued("customer_id")) == 8
+    assert list(state_rows.values()) == [3 + len("abcd")]
+
+
+def test_a_running_stream_of_several_tables_reads_them_for_its_first_batch_only(spark, shop, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    stream = spark.readStream.schema(STAGED_ROWS_SCHEMA).parquet(str(feed))
+    running = follow_staged_rows(shop, stream, [CUSTOMERS, ORDERS], trigger={"processingTime": "100 milliseconds"})
+    for rows in (numbered(1, customer("a")), numbered(2, order(103, 4), order(104, 5)), numbered(4, order(103, 1))):
+        frame(spark, STAGED_ROWS_SCHEMA, rows).coalesce(1).write.parquet(str(feed), mode="append")
+        running.processAllAvailable()
+        garble(shop, "customers", "orders")
+    running.stop()
+    assert by_key(shop.read(REJECTED_STAGED_ROWS), "staged_id", "rule") == {3: "foreign_key", 4: "primary_key"}
+
+
+def test_waiting_lines_live_in_the_join_and_parents_leave_it_again(spark, shop, state_rows):
+    def load(first: int, *rows: dict) -> None:
+        run_batch(spark, shop, follow_lines_with_parents, STAGED_ROWS_SCHEMA, numbered(first, *rows))
+
+    load(1, line(103) | {"product_id": 14}, line(104) | {"product_id": 15}, line(105))
+    garble(shop, WAITING_LINES, "orders", "products")
+    load(4, product(14), order(104, 1), *(order(key, 1) for key in range(200, 210)))
+    load(20, order(103, 1), line(100) | {"product_id": 15})
+    load(40, product(15))
+
+    assert state_rows[WAITING_LINES] < 4 * SALTS
+    assert by_key(shop.read(RELEASED_LINES), "staged_id", "released_by") == {1: 20, 2: 40, 21: 40}
+
+
+def test_a_waiting_line_follows_what_other_jobs_do_to_its_parents(spark, shop):
+    def load(first: int, *rows: dict) -> None:
+        run_batch(spark, shop, follow_lines_with_parents, STAGED_ROWS_SCHEMA, numbered(first, *rows))
+
+    load(2, line(103) | {"product_id": 13}, line(104))
+    delete_rows(shop, "products", F.col("product_id") == 13)
+    load_staged(shop, staged(spark, order(104, 1)), [ORDERS], NOW)
+    load(4, order(103, 1))
+    assert (values(shop.read(RELEASED_LINES), "staged_id"), values(shop.read(WAITING_LINES), "staged_id")) == ([3], [2])
+
+
+@pytest.mark.parametrize("gap", [1, 1_000_003], ids=["dense", "sparse"])
+def test_a_change_writes_only_its_own_lines_entry_of_the_state(spark, shop, gap):
+    columns = f"id * {gap} AS order_item_id", "100L AS order_id", "1 AS quantity", "decimal(1) AS unit_price"
+    shop.publish(replace={"order_items": spark.range(20_000).selectExpr(*columns)})
+    written = []
+    for seq in (1, 2):
+        changes = [change(seq, "update", number * gap, 101, quantity=seq) for number in range(0, 20_000, 2000)]
+        progress = run_batch(spark, shop, follow_totals, LINE_CHANGES_SCHEMA, changes).lastProgress
+        written += [state.numRowsUpdated for state in progress.stateOperators if "transform" in state.operatorName]
+    assert written == [20_000 // BUNDLE_LINES + 10, 10]
+    assert by_key(shop.read(CURRENT_TOTALS).where("touched"), "order_id", "total_amount") == {100: 19_990, 101: 20}
 
 
 def played(database, feed) -> list[list[int]]:

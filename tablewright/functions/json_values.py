@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.logic import evaluated_once, first_that_applies
+from tablewright.functions.logic import evaluated_once, first_that_applies, or_false
 from tablewright.sources.shipping import supply_library
 
 # Settings for the session that parses unchecked text and writes the result.
@@ -57,10 +57,12 @@ def describe_json(rows: DataFrame, value: Column, member: str) -> DataFrame:
     first = F.left(F.ltrim(json_text(value), F.lit(" \t\r\n")), F.lit(1))
     openers = {"object": "{", "array": "[", "string": '"', "boolean": "tf", "null": "n", "number": "-0123456789"}
     found = F.try_variant_get(value["parsed"], f"$['{member}']", "variant")
-    members = F.col("_members")
+    members, is_text_object = F.col("_members"), or_false(value["text"].rlike(r"^\s*\{"))
+    in_python = rows.where(is_text_object).withColumn("_members", _members_of(rows, value["text"]))
     return (
-        rows.withColumn("json_type", first_that_applies({kind: first.isin(*marks) for kind, marks in openers.items()}))
-        .withColumn("_members", _members_of(rows, F.when(value["text"].rlike(r"^\s*\{"), value["text"])))
+        rows.where(~is_text_object)
+        .unionByName(in_python, allowMissingColumns=True)
+        .withColumn("json_type", first_that_applies({kind: first.isin(*marks) for kind, marks in openers.items()}))
         .withColumns(
             {
                 "member_count": F.array_size(

@@ -10,17 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.dialects import DIALECTS
-from tablewright.operators.diffs import changed_cells, diff_tables
+from tablewright.operators.diffs import changed_cells
+from tablewright.operators.digests import diff_by_digests
+from tablewright.operators.indexes import Index
+from tablewright.operators.zones import Layout
 from tablewright.plans.deploy import validate
 from tablewright.plans.fleet import ACTIONS, Fleet
 from tablewright.plans.loading import LoadRules, load_staged
 from tablewright.plans.migrations import NewColumn
-from tablewright.plans.schema_changes import SchemaChangeset
+from tablewright.plans.reconcile import reconcile
+from tablewright.plans.schema_changes import CreateIndex, SchemaChangeset
 from tablewright.plans.undo import LEDGER, Rollback
 from tablewright.plans.violations import ConstraintViolation, require_none
 from tablewright.queries.listing import all_queries
-from tablewright.session import build_session
+from tablewright.session import build_session, few_rows
 from tablewright.shop import SHOP
+from tablewright.sources.indexed import IndexedTable, lay_out_for_indexes
 from tablewright.sources.shop_data import ShopData
 
 
@@ -68,9 +73,30 @@ def _add_column(data: ShopData, options: Namespace) -> int:
         _show(changeset.preview(database, database_id, options.now), options)
     else:
         changeset.deploy(database, database_id, options.now)
-    status = changeset.status(database, database_id)
-    _show(status, options)
-    return 0 if status.first().state in ("new", "applied") else 1
+    return _show_status(changeset.status(database, database_id), options)
+
+
+def _create_index(data: ShopData, options: Namespace) -> int:
+    """Build an index as a recorded changeset. Exits with 1 if its number has run with another wording."""
+    database = _fleet(data, options).create(options.database_id)
+    changeset = CreateIndex(options.changeset_no, Index(options.name, options.table, options.columns))
+    changeset.deploy(database, options.database_id, options.now)
+    return _show_status(changeset.status(database, options.database_id), options)
+
+
+def _lay_out(data: ShopData, options: Namespace) -> int:
+    """Rewrite the tables of one database so that lookups by their declared indexes skip most files."""
+    database = _fleet(data, options).create(options.database_id)
+    lay_out_for_indexes(database, {spec.name: Layout.of(spec) for spec in SHOP if options.table in (None, spec.name)})
+    return 0
+
+
+def _find(data: ShopData, options: Namespace) -> int:
+    """Show the rows that have one of the values in a column. Exits with 1 if there are none."""
+    table = IndexedTable(_fleet(data, options).database(options.database_id), options.table)
+    found = table.equal_to(options.column, few_rows(data.spark, "value string", zip(options.values)), "value")
+    _show(found, options)
+    return 1 if found.isEmpty() else 0
 
 
 def _rollback(data: ShopData, options: Namespace) -> int:
@@ -98,11 +124,20 @@ def _compare(data: ShopData, options: Namespace) -> int:
     fleet = _fleet(data, options)
     before, after = (fleet.database(database_id).read(options.table) for database_id in options.database_ids)
     key, *columns = before.columns
-    differences = changed_cells(diff_tables(before, after, key), key, columns)
+    differences = changed_cells(diff_by_digests(before, after, key), key, columns)
     _show(differences, options)
     return 0 if differences.isEmpty() else 1
 
 
+def _reconcile(data: ShopData, options: Namespace) -> int:
+    """Make a table of the replica equal to that of the source, and show the key ranges that differed."""
+    fleet = _fleet(data, options)
+    source, replica = fleet.database(options.source_id), fleet.database(options.replica_id)
+    ranges = reconcile(source.read(options.table), replica, options.table)
+    _show(ranges.dropna(subset="first_bad_key").orderBy("range_start"), options)
+    return 0
+
+
 def _load(data: ShopData, options: Namespace) -> int:
     """Load the staged rows into one database, creating it if absent. Exits with 1 if a strict load fails."""
     database = _fleet(data, options).create(options.database_id)
@@ -134,9 +169,15 @@ def _show(rows: DataFrame, options: Namespace) -> None:
     rows.show(options.show, truncate=40)
 
 
+def _show_status(status: DataFrame, options: Namespace) -> int:
+    _show(status, options)
+    return 0 if status.first().state in ("new", "applied") else 1
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tablewright")
     commands = parser.add_subparsers(required=True, metavar="command")
+    tables = [spec.name for spec in SHOP]
 
     def add(name: str, run: Callable[[ShopData, Namespace], int], with_root: bool = True) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -159,7 +200,7 @@ def _parser() -> ArgumentParser:
     widen = add("add-column", _add_column)
     widen.add_argument("database_id")
     widen.add_argument("changeset_no", type=int)
-    widen.add_argument("table", choices=[spec.name for spec in SHOP])
+    widen.add_argument("table", choices=tables)
     widen.add_argument("column")
     widen.add_argument("type", help="a Spark SQL type")
     filling = widen.add_mutually_exclusive_group()
@@ -167,15 +208,37 @@ def _parser() -> ArgumentParser:
     filling.add_argument("--trigger", help="a SQL expression that also fills every row written later")
     widen.add_argument("--dry-run", action="store_true", help="only show the table as it would be")
 
+    index = add("create-index", _create_index)
+    index.add_argument("database_id")
+    index.add_argument("changeset_no", type=int)
+    index.add_argument("name")
+    index.add_argument("table", choices=tables)
+    index.add_argument("columns", nargs="+", metavar="column")
+
+    lay_out = add("lay-out", _lay_out)
+    lay_out.add_argument("database_id")
+    lay_out.add_argument("--table", choices=tables, help="only this table")
+
+    find = add("find", _find)
+    find.add_argument("database_id")
+    find.add_argument("table", help="a table or an index")
+    find.add_argument("column")
+    find.add_argument("values", nargs="+", metavar="value")
+
     undo = add("rollback", _rollback)
     undo.add_argument("database_id")
     undo.add_argument("--count", type=int, default=1, help="how many changesets to undo")
     undo.add_argument("--dry-run", action="store_true", help="only show what undoing the last one would do")
 
     compare = add("compare", _compare)
-    compare.add_argument("table", choices=[spec.name for spec in SHOP])
+    compare.add_argument("table", choices=tables)
     compare.add_argument("database_ids", nargs=2, metavar="database_id")
 
+    repair = add("reconcile", _reconcile)
+    repair.add_argument("table", choices=tables)
+    repair.add_argument("source_id")
+    repair.add_argument("replica_id")
+
     load = add("load", _load)
     load.add_argument("database_id")
     load.add_argument("--strict", action="store_true", help="load nothing if any row is rejected")

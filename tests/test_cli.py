@@ -56,6 +56,18 @@ def test_a_column_is_previewed_added_once_and_rolled_back(run, tmp_path):
     assert status == 0 and "|9.98|" in printed and "|new|true|" in printed
 
 
+def test_rows_are_found_in_a_layout_and_in_an_index_and_a_replica_is_repaired(run, tmp_path):
+    root = f"--root={tmp_path}/fleet"
+    assert run("lay-out", root, "mysql-copy-shop", "--table=orders")[0] == 0
+    assert "|applied|" in run("create-index", root, "mysql-copy-shop", "9", "by_status", "orders", "status")[1]
+    assert "|100|" in run("find", root, "mysql-copy-shop", "orders", "customer_id", "1", "x")[1]
+    assert run("find", root, "mysql-copy-shop", "by_status", "status", "pending")[0] == 0
+
+    run("run", root, "--target=mysql-new-shop", "--branch=main")
+    assert "|0|2|3|0|1|0|100|2|" in run("reconcile", root, "orders", "mysql-new-shop", "mysql-copy-shop")[1]
+    assert run("find", root, "mysql-copy-shop", "by_status", "status", "pending")[0] == 1
+
+
 def test_a_load_fails_on_a_rejected_row_only_when_strict(run, tmp_path):
     load = ("load", f"--root={tmp_path}/fleet", "mysql-new-shop")
     assert run(*load, "--strict")[0] == 1

@@ -10,7 +10,20 @@ import pytest
 
 from tablewright.queries.listing import all_queries
 from tablewright.shop import LINE_CHANGES_SCHEMA, SESSIONS_SCHEMA, STOCK_CHANGES_SCHEMA
-from tests.support import NOW, THEN, bag, customer, line, records, tiny_shop, write_data_folder
+from tests.support import (
+    NOW,
+    THEN,
+    bag,
+    changelog_of,
+    customer,
+    line,
+    order,
+    product,
+    records,
+    staged,
+    tiny_shop,
+    write_data_folder,
+)
 
 
 def day(number: int) -> datetime:
@@ -47,7 +60,7 @@ def folder(spark, tmp_path_factory) -> str:
         ["request_id", "customer_id", "new_customer_id"],
         *[(6, 1, None), (7, 2, 3), (8, 2, 50), (9, 3, 50), (10, 1, 1), (11, 99, 1)],
     )
-    staged = [
+    delivery = [
         customer("DEFAULT") | {"first_name": None, "last_name": "x" * 101, "phone": "1" * 20 + "  "},
         *named(
             ["table_name", "product_id", "product_name", "price", "stock_quantity", "is_active"],
@@ -66,7 +79,7 @@ def folder(spark, tmp_path_factory) -> str:
             STOCK_CHANGES_SCHEMA.names, *[(1, 10, -4, day(2))] * 2, (2, 11, None, day(2)), (3, 13, -5, day(3))
         ),
         requests=[row | {"kind": "stock_check"} for row in checks] + [row | {"kind": "rekey"} for row in rekeys],
-        staged_rows=[row | {"staged_id": key, "created_at": "DEFAULT"} for key, row in enumerate(staged, 1)],
+        staged_rows=[row | {"staged_id": key, "created_at": "DEFAULT"} for key, row in enumerate(delivery, 1)],
         users=[{"user_id": 1, "username": "di", "email": "di@example.com"}],
         user_sessions=named(
             SESSIONS_SCHEMA.names, (1, 1, day(2)), *[(1, 1, day(3))] * 2, (2, 1, None), (3, 9, NOW), (4, None, NOW)
@@ -146,3 +159,148 @@ def test_query_gives_the_result_worked_out_by_hand(spark, folder, name):
 def test_a_replay_issues_keys_after_those_of_known_operations_only(spark, folder):
     lines = all_queries()["replay_all_statements"](spark, folder).where("table_name = 'order_items'")
     assert bag(lines.where("product_id = 14"), "row_key") == Counter([(2001,)])
+
+
+NOON = day(16).replace(hour=12)
+FEBRUARY = datetime(2024, 2, 5)
+SESSIONS = [(1, 1, day(14)), (1, 1, NOON), (2, 1, day(16)), (3, None, day(20)), (4, 2, None), (5, 2, FEBRUARY)]
+
+
+@pytest.fixture(scope="module")
+def busy_folder(spark, tmp_path_factory) -> str:
+    """The shop with a changeset, and with a delivery that gets in that changeset's way."""
+    changelog = changelog_of(
+        spark,
+        (1, "delete", "customers", 2),
+        (1, "delete", "products", 13),
+        (1, "update", "products", 10, "price", "6"),
+        (1, "update", "products", 11, "price", "21"),
+        (1, "update", "orders", 100, "status", "paid"),
+    )
+    delivery = [customer("bo@example.com"), customer("RENE@example.com"), line(103) | {"product_id": 14}, product(13)]
+    delivery += [product(10, price="9"), order(103, 3), line(100), product(14), line(102), line(999)]
+    changes = named(
+        LINE_CHANGES_SCHEMA.names,
+        (1, "update", 1001, 101, 11, 2, 19.99),
+        (2, "delete", 1002, 101, 12, 1, 7.5),
+        (3, "insert", 1010, 102, 13, 1, 1.0),
+    )
+    requests = named(
+        ["request_id", "kind", "search_text", "customer_id", "order_id", "product_id"],
+        *[(1, "email", "bo@example.com"), (2, "email", "BO@example.com"), (3, "last_name", "Roy")],
+        *[(4, "product_name", ""), (5, "product_name", "M%")],
+        *[(6, "customer_orders", None, 1), (7, "customer_orders", "paid", 1)],
+        *[(8, "order_lines", None, None, 100, 11), (9, "order_lines")],
+    )
+    return write_data_folder(
+        tmp_path_factory.mktemp("busy"),
+        **{name: records(rows) for name, rows in tiny_shop(spark).items()},
+        changelog=records(changelog),
+        staged_rows=records(staged(spark, *delivery)),
+        line_changes=[change | {"changed_at": day(2)} for change in changes],
+        requests=requests,
+        user_sessions=named(SESSIONS_SCHEMA.names, *SESSIONS),
+    )
+
+
+EXPECTED_WHEN_BUSY = {
+    "changelog_rollback_conflicts": [
+        ("customers", 2, "*", "email_taken"),
+        ("orders", 102, "*", "clear"),
+        ("orders", 100, "status", "clear"),
+        ("products", 13, "*", "key_taken"),
+        ("products", 10, "price", "overwritten"),
+        ("products", 11, "price", "clear"),
+    ],
+    "changelog_rollback_in_use": [
+        (100, 1, THEN, 44.97, "pending", THEN, day(16), 3, 44.97),
+        (101, 1, THEN, 7.5, "paid", THEN, THEN, 1, 7.5),
+        (102, 2, THEN, 50, "paid", THEN, THEN, 0, 0),
+    ],
+    "changelog_schema_lifecycle": [
+        (stage, *session, flag, stage == "rolled_back")
+        for stage, flags in [
+            ("deployed", [False, True, True, True, None, True]),
+            ("rolled_back", [None] * 6),
+            ("redeployed", [False, False, False, True, None, True]),
+        ]
+        for session, flag in zip(SESSIONS, flags)
+    ],
+    "load_with_total_triggers": [
+        ("products", 14, 8, None, None, NOW, NOW),
+        ("orders", 100, None, THEN, 44.97, THEN, NOW),
+        ("orders", 102, None, THEN, 15, THEN, NOW),
+        ("orders", 103, 6, NOW, 15, NOW, NOW),
+        *(("order_items", key, source, None, None, NOW, None) for key, source in ((1003, 3), (1004, 7), (1005, 9))),
+    ],
+    "maintain_derived_column": [
+        (1000, 100, 10, 2, 4.99, 9.98, "backfill"),
+        (1001, 101, 11, 2, 19.99, 39.98, "change"),
+        (1010, 102, 13, 1, 1, 1, "change"),
+        (1011, 100, 10, 3, 5, 15, "load"),
+        (1012, 102, 10, 3, 5, 15, "load"),
+    ],
+    "stream_lines_awaiting_parents": [
+        (3, 103, 14, 3, 5, 8, "delayed"),
+        (7, 100, 10, 3, 5, 7, "direct"),
+        (9, 102, 10, 3, 5, 9, "direct"),
+        (10, 999, 10, 3, 5, None, "waiting"),
+    ],
+    "load_delivery_under_new_keys": [
+        *((source, "products", "inserted", key, None, None) for source, key in ((4, 14), (5, 15), (8, 16))),
+        (6, "orders", "inserted", 103, None, None),
+        (3, "order_items", "inserted", 1003, 103, 16),
+        (7, "order_items", "inserted", 1004, 100, 15),
+        (9, "order_items", "inserted", 1005, 102, 15),
+        (10, "order_items", "foreign_key", None, None, None),
+    ],
+    "already_stored_rows": [
+        (1, "customers", "email", 2),
+        (4, "products", "product_id", 13),
+        (5, "products", "product_id", 10),
+    ],
+    "evolve_catalog_table": [
+        (1000, 100, 10, 2, 4.99, THEN, None),
+        (1001, 100, 11, 1, 19.99, THEN, None),
+        (1002, 101, 12, 1, 7.5, THEN, None),
+        (1003, 100, 10, 3, 5, NOW, "postgres"),
+        (1004, 102, 10, 3, 5, NOW, "postgres"),
+    ],
+    "maintain_partial_index": [
+        ("built", 1, 1, day(14), day(12)),
+        *((stage, 2, 1, day(16), day(12)) for stage in ("built", "merged")),
+        *((stage, 3, None, day(20), day(12)) for stage in ("built", "merged", "purged")),
+        *((stage, *session, NOW) for stage in ("merged", "purged") for session in ((1, 1, NOON), (5, 2, FEBRUARY))),
+    ],
+    "serve_indexed_lookups": [
+        ("date_range", 0, 0, 0, None, None),
+        ("email", 1, 1, 2, 2, 2),
+        ("email", 2, 0, 0, None, None),
+        ("last_name", 3, 1, 1, 1, 1),
+        ("product_name", 4, 4, 46, 10, 13),
+        ("product_name", 5, 0, 0, None, None),
+        ("customer_orders", 6, 2, 201, 100, 101),
+        ("customer_orders", 7, 1, 101, 101, 101),
+        ("order_lines", 8, 1, 1001, 1001, 1001),
+        ("order_lines", 9, 0, 0, None, None),
+    ],
+}
+
+
+@pytest.mark.parametrize("name", EXPECTED_WHEN_BUSY)
+def test_query_gives_the_result_worked_out_by_hand_for_the_busy_shop(spark, busy_folder, name):
+    assert bag(all_queries()[name](spark, busy_folder)) == Counter(map(exact, EXPECTED_WHEN_BUSY[name]))
+
+
+def test_the_profile_of_the_products_is_the_one_worked_out_by_hand(spark, busy_folder):
+    profile = all_queries()["profile_stored_columns"](spark, busy_folder).where("table_name = 'products'")
+    assert set(bag(profile.drop("table_name"))) == {
+        ("product_id", 4, 0, 4, True, None, 10, 13, None, None),
+        ("product_name", 4, 0, 4, True, 4, None, None, None, None),
+        ("description", 4, 2, 2, True, 5, None, None, None, None),
+        ("price", 4, 0, 4, True, None, 1, 20, None, None),
+        ("stock_quantity", 4, 0, 4, True, None, 0, 100, None, None),
+        ("is_active", 4, 0, 2, False, None, None, None, None, None),
+        ("created_at", 4, 0, 1, False, None, None, None, THEN, THEN),
+        ("updated_at", 4, 0, 1, False, None, None, None, THEN, THEN),
+    }

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.multi_index import HIGHEST, LOWEST, MultiIndex, Points, fit_codebooks
+from tablewright.llm.tasks import MAX_TASKS
 from tablewright.sources.scratch import Scratch, materialize
 from tablewright.sources.shipping import supply_library
 
@@ -111,7 +112,7 @@ class _ShardedIndex:
         def dealt(rows: DataFrame, first: Column, last: Column, step: int) -> DataFrame:
             tiled = rows.withColumn("tile", F.explode(F.sequence(first.cast("int"), last.cast("int"), F.lit(step))))
             # Both sides come from one table, and Spark can tell their columns apart only if they are named anew.
-            return tiled.toDF(*tiled.columns).repartitionById(tiles, "tile")
+            return tiled.toDF(*tiled.columns).repartitionById(min(tiles, MAX_TASKS), "tile")
 
         def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
             return _search_tile(shard, block, codebooks, width, scale, count, same_label)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.corpus import whole_text
 from tablewright.llm.quotient_filter import FILTER_COLUMNS, Counts, QuotientFilter, merge, permute, restore
-from tablewright.llm.tasks import Columns, as_columns, each_row, map_batches, map_partitions, small_batches
+from tablewright.llm.tasks import MAX_TASKS, Columns, as_columns, each_row, map_batches, map_partitions, small_batches
 from tablewright.llm.words import Words, most_frequent, run_starts
 from tablewright.operators.joins import union_all
 from tablewright.session import shuffle_partitions
@@ -45,7 +45,6 @@ SHARD_KEYS = 1 << 22
 
 # One shuffle divides a task's keys by at most so many more bits, or its filters would become tiny.
 FAN_OUT_BITS = 10
-MAX_TASKS = 1 << 15
 
 _FILTERS = f"shard long, {FILTER_COLUMNS}"
 _PHRASES = "lang string, phrase string, count long"

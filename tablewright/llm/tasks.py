@@ -22,6 +22,9 @@ Item = TypeVar("Item")
 # Arrays over this much text stay close to the processor's caches.
 BATCH_BYTES = 1 << 20
 
+# A shuffle has at most so many partitions. Beyond that, a task works through several pieces in turn.
+MAX_TASKS = 1 << 15
+
 
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str

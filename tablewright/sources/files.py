@@ -42,21 +42,23 @@ class Folder:
 
 
 class FileSystem:
-    """The file system that holds `root`."""
+    """The file system that holds `root`. Addresses and sizes are also given for paths on any other."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path, self._settings = spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+        self._fs = self._path(root).getFileSystem(self._settings)
 
     def absolute(self, path: str) -> str:
-        return self._fs.makeQualified(self._path(path)).toString()
+        located = self._path(path)
+        return located.getFileSystem(self._settings).makeQualified(located).toString()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
     def size(self, path: str) -> int:
         """The bytes in all files under `path`."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
+        located = self._path(path)
+        return located.getFileSystem(self._settings).getContentSummary(located).getLength()
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))

@@ -16,7 +16,7 @@ from tablewright.plans.creation import create_tables
 from tablewright.session import COLLECT_LIMIT, collect_small, session_with, temporary_settings
 from tablewright.sources import database as database_module
 from tablewright.sources.database import ConcurrentChange
-from tablewright.sources.files import folder_name
+from tablewright.sources.files import Folder, folder_name
 from tablewright.sources.scratch import Scratch, shared_folder
 from tests.support import by_key, frame, values
 
@@ -162,3 +162,10 @@ def test_a_job_with_settings_of_its_own_inherits_the_sessions_and_changes_none(s
     with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         own = session_with(spark, {COLLECT_LIMIT: "2"})
     assert (own.conf.get("spark.sql.session.timeZone"), spark.conf.get(COLLECT_LIMIT, None)) == ("Asia/Tokyo", None)
+
+
+def test_a_table_may_lie_on_another_file_system_than_the_database(spark, database, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.elsewhere.link./data", tmp_path.as_uri())
+    written = Folder.write(spark.range(3), str(tmp_path / "rows"))
+    database.publish(replace={"t": Folder("viewfs://elsewhere/data/rows", written.schema)})
+    assert database.read("t").count() == 3 and database.size("t") > 0

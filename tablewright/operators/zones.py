@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.dialects import MYSQL
+from tablewright.functions.text import comparison_key
 from tablewright.operators.curves import with_curve_place
 from tablewright.operators.joins import union_all
 from tablewright.operators.ordered import count_bounds
@@ -27,26 +29,47 @@ class Layout:
     Rows are clustered by all of the `orders` at once, which serves ranges and prefixes as well as single values.
     With n orders, a lookup in one of them reads about files ** (1 - 1 / n) files, so they should be few.
     The `filtered` columns get Bloom filters, which serve single values and cost the orders nothing.
+
+    A `lenient` text column is clustered or filtered by its `folded` form, which the files hold as a hidden column.
+    That serves single values under the text comparison of every dialect, but no ranges or prefixes.
     """
 
     orders: Sequence[Sequence[str]]
     filtered: Sequence[str] = ()
+    lenient: Sequence[str] = ()
 
     @classmethod
-    def of(cls, spec: TableSpec) -> Layout:
+    def of(cls, spec: TableSpec, lenient: Sequence[str] = ()) -> Layout:
         """Filters for the key and the unique columns, and an order for each other index.
 
         An index that only puts a column in front of another, such as a status before a date, shares that one's order.
         """
         filtered = [spec.key, *spec.unique]
         served = {(column,) for column in filtered} | {index for index in spec.indexes if index[1:] in spec.indexes}
-        return cls([index for index in spec.indexes if index not in served] or [(spec.key,)], filtered)
+        return cls([index for index in spec.indexes if index not in served] or [(spec.key,)], filtered, lenient)
+
+    def in_files(self) -> Layout:
+        """This layout in terms of the columns that the files hold."""
+
+        def stored(names: Sequence[str]) -> list[str]:
+            return [folded_name(name) if name in self.lenient else name for name in names]
+
+        return Layout([stored(order) for order in self.orders], stored(self.filtered))
 
     @property
     def leading_columns(self) -> list[str]:
         return list(dict.fromkeys(order[0] for order in self.orders))
 
 
+def folded_name(column: str) -> str:
+    return f"layout_folded_{column}"
+
+
+def folded(column: str) -> Column:
+    """A number that is the same for all texts that any dialect takes for equal."""
+    return F.xxhash64(comparison_key(F.col(column), MYSQL)).alias(folded_name(column))
+
+
 def into_zones(rows: DataFrame, layout: Layout, row_count: int, zones: int, files_per_zone: int = 1) -> DataFrame:
     """The rows with their `ZONE`, arranged for writing: a sorted partition for each file, all of about one size.
 

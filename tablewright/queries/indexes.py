@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.dialects import POSTGRES
+from tablewright.dialects import DIALECTS, MYSQL
 from tablewright.functions.times import moment
 from tablewright.operators import lookups
 from tablewright.operators.indexes import Comparison, Index
@@ -21,7 +22,7 @@ from tablewright.plans.undo import rollback
 from tablewright.plans.writes import delete_rows, merge_rows
 from tablewright.queries import AS_OF
 from tablewright.queries.changelog import PRODUCTION
-from tablewright.queries.lookups import ORDERS_BY_CUSTOMER_STATUS_SQL, ORDERS_IN_DATE_RANGE_SQL
+from tablewright.queries.lookups import ORDERS_BY_CUSTOMER_STATUS_SQL, ORDERS_IN_DATE_RANGE_SQL, customer_matches_sql
 from tablewright.session import few_rows, no_rows, together
 from tablewright.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SESSIONS_SCHEMA, SHOP
 from tablewright.sources.database import Database
@@ -41,9 +42,9 @@ SHOP_INDEXES = [
 ]
 
 
-def _laid_out(data: ShopData, *names: str) -> list[IndexedTable]:
+def _laid_out(data: ShopData, *names: str, lenient: Sequence[str] = ()) -> list[IndexedTable]:
     database = data.working_copy(*names)
-    lay_out_for_indexes(database, {spec.name: Layout.of(spec) for spec in SHOP if spec.name in names})
+    lay_out_for_indexes(database, {spec.name: Layout.of(spec, lenient) for spec in SHOP if spec.name in names})
     return [IndexedTable(database, name) for name in names]
 
 
@@ -103,24 +104,26 @@ UNION ALL {_answers_sql("date_range", "orders", "order_id", "date_trunc('month',
 
 
 def indexed_customer_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the customers sorted by last name, with a Bloom filter on the email, and fetch those asked for by either.
+    """Store the customers once, clustered by last name with a Bloom filter on the email, for lookups in any dialect.
 
-    One row for each column that a customer is `found_by`, with the number of requests. Text compares exactly.
+    It gives the customers of `customers_by_email` and `customers_by_last_name`, with the column they are `found_by`.
     """
-    data = ShopData(spark, data_dir)
-    (customers,) = _laid_out(data, "customers")
+    data, columns = ShopData(spark, data_dir), ["email", "last_name"]
+    (customers,) = _laid_out(data, "customers", lenient=columns)
 
     def found_by(column: str) -> DataFrame:
         requests = data.requests(column)
-        found = lookups.match_text(customers.equal_to(column, requests, "search_text"), column, requests, [POSTGRES])
-        return found.select(F.lit(column).alias("found_by"), *CUSTOMERS.columns, "request_count")
+        candidates = customers.equal_to(column, requests, "search_text", MYSQL)
+        found = lookups.match_text(candidates, column, requests, list(DIALECTS.values()))
+        figures = "request_count", "first_request_id"
+        return found.select(F.lit(column).alias("found_by"), "dialect", "customer_id", *columns, *figures)
 
-    return found_by("email").union(found_by("last_name"))
+    return union_all(map(found_by, columns))
 
 
 INDEXED_CUSTOMER_LOOKUPS_SQL = " UNION ALL ".join(
-    f"""SELECT kind AS found_by, c.*, count(*) AS request_count
-    FROM shop_customers c JOIN app_requests ON kind = '{column}' AND {column} = search_text GROUP BY ALL"""
+    f"""SELECT kind AS found_by, dialect, c.customer_id, email, last_name, count(*) AS request_count,
+           min(request_id) AS first_request_id FROM {customer_matches_sql(column)} GROUP BY ALL"""
     for column in ("email", "last_name")
 )
 

@@ -46,7 +46,7 @@ WHERE EXISTS (SELECT 1 FROM app_requests r WHERE kind = 'customer_orders' AND r.
                                              AND coalesce(search_text = status, true))"""
 
 
-def _matches_sql(column: str) -> str:
+def customer_matches_sql(column: str) -> str:
     return f"""{sql.per_dialect("shop_customers")} c
     JOIN (SELECT *, {sql.compared("search_text")} AS wanted FROM {sql.per_dialect("app_requests")}) USING (dialect)
     WHERE kind = '{column}' AND {sql.compared(column)} = wanted"""
@@ -60,7 +60,7 @@ def customers_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CUSTOMERS_BY_EMAIL_SQL = f"""
-SELECT dialect, c.customer_id, email, count(*) AS request_count FROM {_matches_sql("email")} GROUP BY ALL"""
+SELECT dialect, c.customer_id, email, count(*) AS request_count FROM {customer_matches_sql("email")} GROUP BY ALL"""
 
 
 def customers_by_last_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def customers_by_last_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CUSTOMERS_BY_LAST_NAME_SQL = f"""
 SELECT dialect, c.customer_id, first_name, last_name, min(request_id) AS first_request_id
-FROM {_matches_sql("last_name")} GROUP BY ALL"""
+FROM {customer_matches_sql("last_name")} GROUP BY ALL"""
 
 
 def products_by_name_prefix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,14 +91,14 @@ class Database:
     def indexes(self, table: str) -> list[Index]:
         return [Index.from_json(saved) for saved in self.value(INDEXES, {}).values() if saved["table"] == table]
 
-    def read(self, table: str, pruning: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
-        """The table's rows. `pruning` narrows the scans of folders, by path, and sees their partition columns."""
+    def read(self, table: str, scans: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """The table's rows. `scans` gives, by path, narrower scans to use in place of whole folders."""
         entry = self._entry(table)
         folders = entry["folders"]
         plain = [folder["path"] for folder in takewhile(lambda folder: not folder["diff"], folders)]
         schema = StructType.fromJson(entry["schema"])
-        scans = ((pruning or {}).get(path, lambda scan: scan)(Folder(path, schema).read(self.spark)) for path in plain)
-        rows = union_all(scan.select(schema.names) for scan in scans)
+        parts = ((scans or {}).get(path) or Folder(path, schema).read(self.spark) for path in plain)
+        rows = union_all(part.select(schema.names) for part in parts)
         if len(plain) == len(folders):
             return rows
         return apply_diff(rows, self._as_one_diff(schema, folders[len(plain) :]), schema.names[0])
@@ -221,7 +221,7 @@ class Database:
         diffs = [
             Folder(folder["path"], diff_schema(schema)).only([key, "new"]).read(self.spark)
             if folder["diff"]
-            else pack(Folder(folder["path"], schema).read(self.spark), key, "new")
+            else pack(Folder(folder["path"], schema).read(self.spark).select(schema.names), key, "new")
             for folder in folders
         ]
         states = union_all(diff.withColumn("folder_no", F.lit(number)) for number, diff in enumerate(diffs))

@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.dialects import POSTGRES, Dialect
+from tablewright.functions.text import comparison_key
 from tablewright.operators.joins import lookup
-from tablewright.operators.zones import ZONE, Layout, into_zones, overlapping_zones, zone_map
+from tablewright.operators.zones import ZONE, Layout, folded, folded_name, into_zones, overlapping_zones, zone_map
 from tablewright.session import side_by_side
 from tablewright.sources.database import Database
 from tablewright.sources.files import Folder
@@ -27,9 +29,11 @@ FILE_BYTES = 128 * 2**20
 MIN_ZONES = 16
 MAX_ZONES = 20_000
 
-# So many values may be handed to the reader. A row group without any of them is then read one time in ten.
-MAX_PUSHED_VALUES = 1000
-FALSE_POSITIVE_RATE = 0.1 / MAX_PUSHED_VALUES
+# The reader may be handed as many values as the table has files, within these bounds; more would be in most files.
+# The Bloom filters are so sized that a row group without any of so many values is read only this often.
+MIN_PUSHED_VALUES = 1000
+MAX_PUSHED_VALUES = 20_000
+READ_IN_VAIN = 0.1
 
 # The types whose values come back unchanged from a visit to Python.
 _PUSHED_TYPES = ("string", "bigint", "int")
@@ -49,22 +53,29 @@ def lay_out_for_indexes(database: Database, layouts: Mapping[str, Layout], min_z
 
 
 class IndexedTable:
-    """Lookups in a table of a database. Text compares exactly. Without a layout they give the same rows by a scan."""
+    """Lookups in a table or an index of a database. Without a layout they give the same rows, but open every file."""
 
     def __init__(self, database: Database, table: str):
         self.database, self.table = database, table
-        self._layout: dict[str, Any] = database.value(_layout_of(table), {"clustered": [], "filtered": []})
+        self._layout: dict[str, Any] = database.value(_layout_of(table), {})
         self._types = dict(database.read(table).dtypes)
 
-    def equal_to(self, column: str, requests: DataFrame, argument: str | None = None) -> DataFrame:
+    def equal_to(
+        self, column: str, requests: DataFrame, argument: str | None = None, dialect: Dialect = POSTGRES
+    ) -> DataFrame:
         """The rows whose column equals the `argument`, by default the column of the same name, of some request."""
         values = requests.select(F.col(argument or column).try_cast(self._types[column]).alias(column)).dropna()
-        rows, values = self._within(column, values.select(column, column)), values.distinct()
-        if column in self._layout["clustered"] + self._layout["filtered"] and self._types[column] in _PUSHED_TYPES:
-            few = values.take(MAX_PUSHED_VALUES + 1)
-            if len(few) <= MAX_PUSHED_VALUES:
-                return rows.where(F.col(column).isin([value for (value,) in few]))
-        return lookup(rows, values, column, "left_semi")
+        is_exact = self._types[column] != "string" or not dialect.ignores_case
+        if column in self._layout.get("lenient", []):
+            probes = values.select(folded(column))
+            rows = self._within(folded_name(column), probes.select("*", "*"), self._among_few(probes))
+        elif is_exact:
+            rows = self._within(column, values.select("*", "*")).where(self._among_few(values))
+        else:
+            rows = self.database.read(self.table)
+        compared = (F.col(column) if is_exact else comparison_key(F.col(column), dialect)).alias("_compared")
+        found = lookup(rows.select("*", compared), values.select(compared).distinct(), "_compared", "left_semi")
+        return found.drop("_compared")
 
     def between(self, column: str, start: Column, end: Column) -> DataFrame:
         """The rows from the constant `start` until just before the constant `end`."""
@@ -77,15 +88,26 @@ class IndexedTable:
         beyond = F.concat(F.col(argument).cast("binary"), F.lit(b"\xff")).cast("string")
         return self._within(column, requests.select(argument, beyond))
 
-    def _within(self, column: str, ranges: DataFrame) -> DataFrame:
-        """The table without the zones that lie outside all the ranges."""
+    def _within(self, column: str, ranges: DataFrame, condition: Column | str = "true") -> DataFrame:
+        """The table without the zones that lie outside all ranges, and without laid-out rows that fail a condition."""
         layout, spark = self._layout, self.database.spark
-        if column not in layout["clustered"]:
+        if not layout:
             return self.database.read(self.table)
-        zones = Folder(layout["map_path"], StructType.fromJson(layout["map_schema"])).read(spark)
-        wanted = overlapping_zones(zones.select(ZONE, f"{column}.*"), layout["zones"], ranges.toDF("low", "high"))
-        pruning = {layout["path"]: lambda zoned: zoned.join(F.broadcast(wanted), ZONE, "left_semi")}
-        return self.database.read(self.table, pruning)
+        scan = Folder(layout["path"], StructType.fromJson(layout["schema"])).read(spark)
+        if column in layout["clustered"]:
+            zones = Folder(layout["map_path"], StructType.fromJson(layout["map_schema"])).read(spark)
+            wanted = overlapping_zones(zones.select(ZONE, f"{column}.*"), layout["zones"], ranges.toDF("low", "high"))
+            scan = scan.join(F.broadcast(wanted), ZONE, "left_semi")
+        return self.database.read(self.table, {layout["path"]: scan.where(condition)})
+
+    def _among_few(self, values: DataFrame) -> Column:
+        """That a column has one of the values of this frame's only column, if they are few. Otherwise just true."""
+        ((name, data_type),) = values.dtypes
+        if data_type not in _PUSHED_TYPES:
+            return F.lit(True)
+        most = self._layout.get("pushed_values", MIN_PUSHED_VALUES)
+        few = [value for (value,) in values.distinct().take(most + 1)]
+        return F.col(name).isin(few) if len(few) <= most else F.lit(True)
 
 
 def _layout_of(table: str) -> str:
@@ -95,23 +117,27 @@ def _layout_of(table: str) -> str:
 def _write(database: Database, table: str, layout: Layout, min_zones: int) -> tuple[Folder, dict[str, Any]]:
     rows, path = database.read(table), database.new_path(table)
     row_count, files = rows.count(), max(ceil(database.size(table) / FILE_BYTES), min_zones)
-    zones = min(files, MAX_ZONES)
-    zoned = into_zones(rows, layout, row_count, zones, ceil(files / zones))
-    zoned.write.options(**_bloom_filters(layout, ceil(row_count / files))).parquet(path, partitionBy=ZONE)
+    zones, lenient, layout = min(files, MAX_ZONES), list(layout.lenient), layout.in_files()
+    zoned = into_zones(rows.select("*", *map(folded, lenient)), layout, row_count, zones, ceil(files / zones))
+    pushed_values = min(max(files, MIN_PUSHED_VALUES), MAX_PUSHED_VALUES)
+    filters = _bloom_filters(layout, ceil(row_count / files), READ_IN_VAIN / pushed_values)
+    zoned.write.options(**filters).parquet(path, partitionBy=ZONE)
     mapped = database.write(table, zone_map(Folder(path, zoned.schema).read(database.spark), layout.leading_columns))
     return Folder(path, rows.schema), {
         "path": path,
+        "schema": zoned.schema.jsonValue(),
         "zones": zones,
         "map_path": mapped.path,
         "map_schema": mapped.schema.jsonValue(),
         "clustered": layout.leading_columns if row_count else [],
-        "filtered": list(layout.filtered),
+        "lenient": lenient,
+        "pushed_values": pushed_values,
     }
 
 
-def _bloom_filters(layout: Layout, rows_per_file: int) -> dict[str, Any]:
+def _bloom_filters(layout: Layout, rows_per_file: int, false_positives: float) -> dict[str, Any]:
     options = {"parquet.bloom.filter.max.bytes": FILE_BYTES}
     for column in layout.filtered:
-        settings = {"enabled": True, "expected.ndv": max(rows_per_file, 1), "fpp": FALSE_POSITIVE_RATE}
+        settings = {"enabled": True, "expected.ndv": max(rows_per_file, 1), "fpp": false_positives}
         options |= {f"parquet.bloom.filter.{name}#{column}": value for name, value in settings.items()}
     return options

@@ -65,7 +65,7 @@ def lay_out_in_buckets(database: Database, sort_orders: Mapping[str, Sequence[st
         f"{table}.buckets": {"count": buckets, "order": list(sort_orders[table]), "path": folder.path}
         for table, folder in written.items()
     }
-    database.publish(replace=written, values=described)
+    database.publish(rearrange=written, values=described)
 
 
 def read_buckets(database: Database, table: str) -> DataFrame:

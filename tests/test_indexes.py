@@ -24,7 +24,7 @@ from tablewright.plans.undo import LEDGER, Rollback, rollback
 from tablewright.plans.violations import ConstraintViolation
 from tablewright.plans.writes import delete_rows, merge_rows
 from tablewright.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from tests.support import NOW, bag, by_key, frame, line, scanned, staged, tiny_shop, values
+from tests.support import NOW, bag, by_key, frame, line, scanned, staged, tiny_shop
 
 ROWS = "id long, owner int, level int"
 HIGH = Index("high", "t", ["owner"], included=["level"], conditions=[Comparison("level", ">", 1)])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright import Database
-from tablewright.dialects import POSTGRES
+from tablewright.dialects import MYSQL, POSTGRES
 from tablewright.functions.times import moment
 from tablewright.operators.curves import with_hilbert_index
 from tablewright.operators.lookups import match_prefixes, match_text, orders_between, requested_rows
@@ -98,6 +98,20 @@ def test_without_the_bloom_filter_the_same_lookup_reads_every_customer(large):
     assert scanned(IndexedTable(large.as_of(1), "customers").equal_to("email", requests), "email")["rows"] == ROWS
 
 
+def test_a_lenient_layout_skips_as_much_for_a_dialect_that_ignores_case(spark, large, database):
+    plain, columns = large.as_of(1).read("customers"), ["email", "last_name"]
+    database.publish(replace={"customers": large.as_of(1).folder("customers")})
+    lay_out_for_indexes(database, {"customers": Layout.of(CUSTOMERS, lenient=columns)})
+    lenient, exact = IndexedTable(database, "customers"), IndexedTable(large, "customers")
+    wanted = plain.where("customer_id = 5").first()
+    requests = frame(spark, "email string, last_name string", [(f"{wanted.email.upper()} ", wanted.last_name.lower())])
+    for column in columns:
+        found, by_scan = (table.equal_to(column, requests, dialect=MYSQL) for table in (lenient, exact))
+        assert 5 in values(found, "customer_id") and bag(found) == bag(by_scan)
+        assert scanned(found, column)["rows"] < ROWS / 4
+        assert lenient.equal_to(column, requests).isEmpty()
+
+
 def test_one_copy_of_the_orders_skips_most_files_for_a_customer_and_for_a_date_range(large):
     plain, orders = large.as_of(1).read("orders"), IndexedTable(large, "orders")
     requests = frame(large.spark, "customer_id long, status string", [(1234, "paid"), (1235, None)])
@@ -147,6 +161,10 @@ def test_lookups_stay_right_after_any_later_write_and_with_several_files_in_a_zo
     merge_rows(shop, "customers", frame(spark, "customer_id long, last_name string", [(2, "Roy")]), NOW)
     delete_rows(shop, "customers", F.col("customer_id") == 1)
     assert called_roy() == [2, 4]
+    assert by_key(shop.fetch("customers", spark.range(4).toDF("customer_id")), "customer_id", "last_name") == {
+        2: "Roy",
+        3: "Cole",
+    }
     shop.compact("customers")
     assert called_roy() == [2, 4]
 

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,6 +29,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every partition of the state, however small, reserves its full write buffer on the disk.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # A join then keeps both its sides in one store instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
     # Watermarks only shed state here. That can wait for the next batch, but not for a branch that gets no rows.
@@ -38,6 +40,13 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
+# On a mounted disk, the default way to rename a checkpoint's file starts several processes.
+_MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def start_from(database: Database, opening: Tables) -> None:
     """Create the tables that a stream keeps, unless an earlier run has. Other streams may be running already."""
@@ -88,25 +97,26 @@ def follow(
         database.run_on_latest(lambda: apply_if_new(batch, batch_id))
 
     if state_bytes is not None:
-        stream = _in_own_session(stream, state_bytes)
+        stream = _in_session(stream, state_session(database, state_bytes))
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     return writer.start(checkpointLocation=f"{database.root}/streams/{name}")
 
 
-def state_session(spark: SparkSession, state_bytes: int) -> SparkSession:
+def state_session(database: Database, state_bytes: int) -> SparkSession:
     """A session with settings for a stream's state, which no other job gets to see.
 
     Every partition of the state costs files in every batch, and their number is fixed by the first, so it
     follows the expected size instead of Spark's constant default.
     """
+    spark = database.spark
     partitions = max(spark.sparkContext.defaultParallelism, state_bytes // _STATE_BYTES_PER_PARTITION)
     defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
+    defaults |= _MOUNTED_DISK_DEFAULTS if database.root.startswith("file:") else {}
     return session_with(spark, {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None})
 
 
-def _in_own_session(stream: DataFrame, state_bytes: int) -> DataFrame:
+def _in_session(stream: DataFrame, own: SparkSession) -> DataFrame:
     spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
-    own = state_session(spark, state_bytes)
     stream.createGlobalTempView(view)
     try:
         return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")

@@ -18,11 +18,11 @@ from tablewright.plans.numbering import highest_key, last_issued
 from tablewright.plans.triggers import fire_triggers
 from tablewright.plans.violations import REJECTED_STAGED_ROWS
 from tablewright.schema import TableSpec
-from tablewright.session import together
+from tablewright.session import no_rows, together
 from tablewright.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from tablewright.sources.database import Database
 from tablewright.sources.scratch import Scratch
-from tablewright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, follow
+from tablewright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, follow, start_from
 from tablewright.streaming.known_values import KnownValues
 from tablewright.streaming.side_streams import STEP, SideStream, leading
 
@@ -85,7 +85,9 @@ def follow_lines_with_parents(
     Waiting lines live in the state of a stream-stream join with the inserted parents. The table `WAITING_LINES`
     reports them; a batch writes only its changes to it, and reads it only when the state has to be filled anew.
     """
-    specs = [*_PARENTS, ORDER_ITEMS]
+    specs, no_lines = [*_PARENTS, ORDER_ITEMS], no_rows(database.spark, _LINES_AND_PARENTS).select(_LINE)
+    no_key = F.lit(None).cast("bigint").alias(ORDER_ITEMS.key)
+    start_from(database, {WAITING_LINES: no_lines, RELEASED_LINES: no_lines.select("*", no_key)})
     known = KnownValues(database, RELEASED_LINES, specs, LoadRules())
     waiting = SideStream(database, WAITING_LINES, _LINES_AND_PARENTS, _join_with_parents, "append")
 
@@ -107,7 +109,7 @@ def _release_lines(parents: Load, staged: DataFrame, known: KnownValues, waiting
     staged = database.unrecorded(_SEEN_LINES, staged, "staged_id")
     checked = scratch.keep(conform(staged, ORDER_ITEMS, parents.now, keep=["staged_id", F.struct("*").alias("raw")]))
     lines = well_formed(checked).withColumn("released_by", F.col("staged_id")).select(_LINE)
-    if not has_state and WAITING_LINES in database:
+    if not has_state:
         lines = lines.union(database.read(WAITING_LINES).select(_LINE))
     judged, freed, values = together(
         database.spark,

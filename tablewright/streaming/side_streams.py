@@ -6,13 +6,16 @@ its questions through a folder to a side stream that has a checkpoint of its own
 
     <folder>/inbox/<step>/      what the last batch left to be remembered, and what this one asks
     <folder>/answers/<batch>/   what the side stream has put out
+    <folder>/done/<step>/       earlier steps, moved out of the inbox so that watching it stays cheap
 
 The step reached is published with the main stream's batch. A batch that is run again therefore finds its questions
-delivered and its answers written, and nothing enters the state that has not been published.
+delivered and its answers written, and nothing enters the state that has not been published. As for
+publishing, renaming a folder has to be atomic.
 """
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from itertools import count, takewhile
@@ -51,13 +54,12 @@ class SideStream:
 
     def ask(self, questions: DataFrame) -> DataFrame:
         """What the plan puts out for these rows and for those that the last batch left to be remembered."""
-        place, files = self.database.value(self._value), self.database.files
+        place = self.database.value(self._value)
         inbox = f"{place['folder']}/inbox/{place[STEP]}"
-        if not files.exists(inbox):
+        if not self.database.files.exists(inbox):
             self._write(questions, place)
-            if not files.rename(place["parcel"], inbox):
-                raise OSError(f"could not deliver {place['parcel']}")
-        self._query = self._query or self._start(place["folder"])
+            self._move(place["parcel"], inbox)
+        self._query = self._query or self._start(place["folder"], place["first_bytes"])
         self._query.processAllAvailable()
         return self.database.spark.read.schema(self._answer_schema).parquet(*self._unread_answers(place))
 
@@ -67,13 +69,14 @@ class SideStream:
         if afresh:
             self.stop()
             place = {"folder": f"{self.database.root}/streams/{unique_name(self.name)}", STEP: 0, "answers_read": 0}
-            self.database.files.make_folder(f"{place['folder']}/inbox")
         place = place | {
             STEP: place[STEP] + 1,
             "answers_read": place["answers_read"] + len(self._unread_answers(place)),
             "parcel": f"{place['folder']}/{unique_name('parcel')}",
         }
         self._write(facts, place)
+        if afresh:
+            place["first_bytes"] = self.database.files.size(place["parcel"])
         return {self._value: place}
 
     def forget(self) -> dict[str, Any]:
@@ -87,24 +90,30 @@ class SideStream:
             query.stop()
 
     def _write(self, rows: DataFrame, place: dict) -> None:
-        rows.withColumn(STEP, F.timestamp_seconds(F.lit(place[STEP]))).write.parquet(
-            f"{place['parcel']}/{unique_name('rows')}"
-        )
+        stamped = rows.withColumn(STEP, F.timestamp_seconds(F.lit(place[STEP])))
+        stamped.write.parquet(f"{place['parcel']}/{unique_name('rows')}")
+
+    def _move(self, source: str, target: str) -> None:
+        """Rename a folder, unless an earlier attempt has."""
+        files = self.database.files
+        files.make_folder(posixpath.dirname(target))
+        if not files.exists(target) and not files.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
 
     def _unread_answers(self, place: dict) -> list[str]:
         paths = (f"{place['folder']}/answers/{number}" for number in count(place["answers_read"]))
         return list(takewhile(self.database.files.exists, paths))
 
-    def _start(self, folder: str) -> StreamingQuery:
-        files = self.database.files
-
+    def _start(self, folder: str, state_bytes: int) -> StreamingQuery:
         def answer(batch: DataFrame, batch_id: int) -> None:
-            draft, final = f"{folder}/answers/{unique_name('_draft')}", f"{folder}/answers/{batch_id}"
+            draft = f"{folder}/answers/{unique_name('_draft')}"
             batch.write.parquet(draft)
-            if not files.exists(final) and not files.rename(draft, final):
-                raise OSError(f"could not deliver {draft}")
+            self._move(draft, f"{folder}/answers/{batch_id}")
+            # Only here is it certain that the stream is not listing the inbox.
+            if self.step > 1:
+                self._move(f"{folder}/inbox/{self.step - 1}", f"{folder}/done/{self.step - 1}")
 
-        spark = state_session(self.database.spark, files.size(f"{folder}/inbox/1"))
+        spark = state_session(self.database, state_bytes)
         reader = spark.readStream.schema(f"{self.schema}, {STEP} timestamp")
         answers = self.plan(reader.parquet(f"{folder}/inbox", recursiveFileLookup=True))
         self._answer_schema = answers.schema

@@ -55,11 +55,14 @@ def follow_stock_levels(database: Database, changes: DataFrame, trigger: Trigger
     )
 
     def apply_batch(batch: DataFrame, progress: dict[str, int]) -> None:
-        with Scratch(database.spark) as scratch:
-            moved = scratch.keep(batch.where("change_count > 0"))
-            rejected = moved.where("rejected IS NOT NULL").selectExpr("rejected.*", "'not_null' AS rule")
-            patch = pack(moved.where("known").select(opening.columns), "product_id", "new")
-            database.publish(append={REJECTED_STOCK_CHANGES: rejected}, patch={STOCK_LEVELS: patch}, values=progress)
+        # One pass writes both outputs. Each is then read with just its own columns.
+        is_rejected, level = F.col("rejected").isNotNull(), F.struct(*opening.columns[1:]).alias("new")
+        cells = [F.col("rejected")[name].alias(name) for name in changes.columns if name != "product_id"]
+        moved = batch.where(is_rejected | (F.col("known") & (F.col("change_count") > 0)))
+        moved = moved.select("product_id", level, *cells, F.when(is_rejected, "not_null").alias("rule"))
+        rejected, patch = database.write_split({STOCK_LEVELS: moved}, F.col("rule").isNotNull())
+        quarantined = rejected[STOCK_LEVELS].only([*changes.columns, "rule"])
+        database.publish(append={REJECTED_STOCK_CHANGES: quarantined}, patch=patch, values=progress)
 
     return follow(database, STOCK_LEVELS, levels, apply_batch, trigger, database.size(PRODUCTS.name))
 

@@ -59,4 +59,4 @@ def test_every_row_gets_one_result_and_keeps_its_other_columns(spark, name):
     rows = records(result.select("doc_id", F.length("text").alias("length"), column))
     assert all(row[column] is not None and not isinstance(row[column], str) for row in rows)
     assert [row[column] for row in rows if not row["length"]] == [for_no_content] * 3
-    assert sorted(Counter(tuple(row.values()) for row in rows if row["doc_id"] == 5).values()) == [1, 2]
+    assert sorted(Counter(repr(row) for row in rows if row["doc_id"] == 5).values()) == [1, 2]

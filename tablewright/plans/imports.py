@@ -99,9 +99,9 @@ def import_delivery(
 ) -> bool:
     """Publish the rows, their key map, the quarantine and the last issued keys in one step.
 
-    Says whether the delivery had any row that had not been judged before. If not, nothing is written.
+    Says whether anything was published. After a system's first delivery, that takes a row not judged before.
     """
-    if unseen_rows(database, staged, specs).isEmpty():
+    if key_map_of(system) in database and unseen_rows(database, staged, specs).isEmpty():
         return False
     with Scratch(database.spark) as scratch:
         delivery = Import(database, staged, specs, now, system, scratch)

@@ -265,6 +265,7 @@ def test_waiting_lines_live_in_the_join_and_parents_leave_it_again(spark, shop,
     load(4, product(14), order(104, 1), *(order(key, 1) for key in range(200, 210)))
     load(20, order(103, 1), line(100) | {"product_id": 15})
     load(40, product(15))
+    load(41, line(100, quantity="x"))
 
     assert state_rows[WAITING_LINES] < 4 * SALTS
     assert by_key(shop.read(RELEASED_LINES), "staged_id", "released_by") == {1: 20, 2: 40, 21: 40}

@@ -15,6 +15,8 @@ from tablewright.sources.scratch import Scratch, materialize
 # The score of a phrase whose parts never occur without each other.
 FULL_SCORE = 1_000_000
 
+BANDS_PER_DOUBLING = 32
+
 
 def mine_collocations(
     docs: DataFrame, min_count: int = 10, nested_percent: int = 50, max_numbered_words: int = MAX_NUMBERED_WORDS
@@ -41,9 +43,10 @@ def mine_collocations(
 def best_collocations(collocations: DataFrame, count: int) -> DataFrame:
     """Each language's first `count` by falling score, then falling count, then phrase, with their `rank` from 1.
 
-    A language's phrases first compete in many heats and then in fewer, so no task gets all of them.
+    A histogram of the scores rules out nearly all phrases. Those that are left may be many if their scores are
+    alike, so they compete in many heats and then in fewer, and no task gets all of them.
     """
-    partitions = shuffle_partitions(collocations.sparkSession)
+    partitions, collocations = shuffle_partitions(collocations.sparkSession), _contenders(collocations, count)
     for heats in (partitions, isqrt(partitions), 1):
         heat = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(heats)))
         rank = F.row_number().over(heat.orderBy(F.desc("score"), F.desc("count"), "phrase"))
@@ -51,6 +54,15 @@ def best_collocations(collocations: DataFrame, count: int) -> DataFrame:
     return collocations
 
 
+def _contenders(collocations: DataFrame, count: int) -> DataFrame:
+    """The phrases in those narrow bands of scores above which their language has fewer than `count` others."""
+    band = F.floor(BANDS_PER_DOUBLING * F.log2(F.col("score") + 1)).alias("band")
+    bands = collocations.groupBy("lang", band).agg(F.count("*").alias("size"), F.min("score").alias("least"))
+    above = F.sum("size").over(Window.partitionBy("lang").orderBy(F.desc("band"))) - F.col("size")
+    floors = bands.withColumn("above", above).where(F.col("above") < count).groupBy("lang").agg(F.min("least"))
+    return lookup(collocations, floors.toDF("lang", "least"), "lang").where("score >= least").drop("least")
+
+
 def _cuts(phrases: DataFrame) -> DataFrame:
     """A row for each way to `cut` a phrase into a `left` and a `right` part."""
     words, cut = F.split("phrase", " "), F.col("cut")

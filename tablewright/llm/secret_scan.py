@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tablewright.functions.logic import evaluated_once
 from tablewright.llm import key_formats
-from tablewright.llm.corpus import unused_name, whole_text, with_text
+from tablewright.llm.corpus import whole_text, with_text
 from tablewright.sources.shipping import supply_library
 
 SPANS = "array<struct<kind: string, start: int, end: int, confirmed: boolean>>"
@@ -70,20 +69,20 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", only_confirmed: bool
 
     Texts without a secret stay as they are, null ones too. Otherwise odd input is treated as in `find_secrets`.
     """
-    spans, text = unused_name(), whole_text()
+    supply_library(docs.sparkSession)
 
-    def mask_next(done: Column, span: Column) -> Column:
-        before = F.concat(F.substring(text, done.end + 1, span.start - done.end), F.lit(mask))
-        kept = F.when(span.start < done.end, done.kept).otherwise(F.concat(done.kept, before))
-        return F.struct(kept.alias("kept"), F.greatest(done.end, span.end).alias("end"))
+    def masked(text: str) -> str | None:
+        kept, reached = [], 0
+        for span in (span for span in scan(text) if span.confirmed or not only_confirmed):
+            kept += [text[reached : span.start]] if span.start >= reached else []
+            reached = max(reached, span.end)
+        return mask.join([*kept, text[reached:]]) if kept else None
 
-    def finish(done: Column) -> Column:
-        return F.concat(done.kept, F.substr(text, done.end + 1))
+    def mask_all(texts: pa.Array) -> pa.Array:
+        suspicious = pc.match_substring_regex(texts, _SUSPICIOUS).to_pylist()
+        return pa.array([masked(text.as_py()) if look else None for text, look in zip(texts, suspicious)], texts.type)
 
-    chosen = F.filter(_secrets(docs.sparkSession), lambda span: span.confirmed | F.lit(not only_confirmed))
-    masked = F.aggregate(spans, F.struct(F.lit("").alias("kept"), F.lit(0).alias("end")), mask_next, finish)
-    redacted = F.when(F.size(spans) > 0, masked).otherwise(F.col("text"))
-    return with_text(docs.withColumn(spans, evaluated_once(chosen)), redacted).drop(spans)
+    return with_text(docs, F.coalesce(F.arrow_udf(mask_all, "string")(whole_text()), "text"))
 
 
 def scan(text: str) -> list[Span]:

@@ -1,8 +1,8 @@
 """Ready-made reports over a corpus folder, each a function of `(spark, data_dir)`.
 
-The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic) and
-`benchmark` (item_id, text). Where SQL can state a result, a constant beside the function does so in
-DuckDB's dialect, and the tests hold the function to it.
+The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic),
+`benchmark` (item_id, text) and `embeddings` (vec_id, embedding, label). Where SQL can state a result, a constant
+beside the function does so in DuckDB's dialect, and the tests hold the function to it.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.collocations import best_collocations, mine_collocations
 from tablewright.llm.corpus import in_fold, read_table
 from tablewright.llm.decontamination import find_contamination
+from tablewright.llm.hard_negatives import mine_hard_negatives
 from tablewright.llm.language_model import score_likelihood, train_language_model
 from tablewright.llm.lexicon import Lexicon
 from tablewright.llm.line_rules import STATISTICS, judge_documents
@@ -34,6 +35,8 @@ TOXICITY_FOLD = (4, 2)
 QUALITY_FOLD = (3, 1)
 LIKELIHOOD_FOLD = (10, 0)
 
+IS_ANCHOR = "vec_id % 100 = 0"
+
 
 def corpus_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """The lexicon that the corpus's labels teach, outside the held-out fold."""
@@ -230,6 +233,29 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five negatives for each of five positives of every hundredth embedding, searched among all of them."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), F.expr(IS_ANCHOR))
+
+
+HARD_NEGATIVE_TRIPLES_SQL = """
+WITH points AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS MATERIALIZED (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS same,
+           list_dot_product(a.vector, b.vector)::BIGINT AS score
+    FROM points a JOIN points b ON a.vec_id != b.vec_id WHERE a.vec_id % 100 = 0),
+positives AS (
+    SELECT * FROM scores WHERE same QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+SELECT anchor_id, p.vec_id AS positive_id,
+       row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.same AND 100 * n.score BETWEEN 80 * p.score AND 100 * p.score QUALIFY rank <= 5
+"""
+
+
 def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's 2000 best collocations: a phrase's count `a`, its parts' `l` and `r`, and all words `n`."""
     best = best_collocations(mine_collocations(read_table(spark, data_dir, "documents")), 2000)

@@ -25,6 +25,7 @@ _TABLES = {
     "documents": {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"},
     "labels": {"doc_id": "int64", "quality": "int32", "toxic": "int32"},
     "benchmark": {"item_id": "int64", "text": "string"},
+    "embeddings": {"vec_id": "int64", "embedding": pa.list_(pa.float32()), "label": "int32"},
 }
 
 _SYLLABLES = [first + second for first in "bdgkmnprvz" for second in "aeou"]

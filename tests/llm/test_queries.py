@@ -15,6 +15,7 @@ from tests.support import bag, by_key, records
 
 WITH_SQL = [
     queries.near_duplicate_components,
+    queries.hard_negative_triples,
     queries.line_rule_verdicts,
     queries.benchmark_contamination,
     queries.top_collocations,
@@ -43,7 +44,7 @@ def test_query_matches_its_sql(spark, sample_dir, query):
     assert (result.columns, bag(result)) == (columns, Counter(expected))
 
 
-@pytest.mark.parametrize("query", WITH_SQL[1:])
+@pytest.mark.parametrize("query", WITH_SQL[2:])
 def test_query_matches_its_sql_on_odd_rows(spark, tmp_path, query):
     items = [{"item_id": row["doc_id"], "text": row["text"] and row["text"][:200]} for row in odd_documents()]
     folder = write_corpus(tmp_path, documents=odd_documents()[:5] + odd_documents()[6:], benchmark=items)

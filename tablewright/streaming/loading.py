@@ -66,7 +66,7 @@ def follow_staged_rows(
 
     def apply_batch(batch: DataFrame, progress: dict[str, int]) -> None:
         with Scratch(database.spark) as scratch:
-            rows, at = scratch.keep(batch), now or datetime.now(timezone.utc)
+            rows, at = scratch.keep(batch.dropDuplicates(["staged_id"])), now or datetime.now(timezone.utc)
             load = Load(database, rows, specs, at, rules, scratch, known.mentioned_in(rows, at))
             load.commit(progress | known.after(load.inserted))
 
@@ -93,7 +93,7 @@ def follow_lines_with_parents(
 
     def apply_batch(batch: DataFrame, progress: dict[str, int]) -> None:
         with Scratch(database.spark) as scratch:
-            rows, at = scratch.keep(batch), now or datetime.now(timezone.utc)
+            rows, at = scratch.keep(batch.dropDuplicates(["staged_id"])), now or datetime.now(timezone.utc)
             parents = Load(database, rows, _PARENTS, at, scratch=scratch, known=known.mentioned_in(rows, at))
             _release_lines(parents, rows.where(F.col("table_name") == ORDER_ITEMS.name), known, waiting, progress)
 
@@ -155,27 +155,23 @@ def _find_parents(lines: DataFrame, parents: Load, arrived: DataFrame) -> DataFr
 
 
 def _join_with_parents(arrivals: DataFrame) -> DataFrame:
-    """The stream of the waiting lines, each as its last parent arrives. One that lacks both first waits for its order.
+    """The stream of the waiting lines, each as its last parent arrives. It waits for each parent separately.
 
     A parent only has to meet the lines that came before it, so the watermark takes it out of the state again.
     Lines have no such limit, and wait for any length of time.
     """
     arrivals = arrivals.withWatermark(STEP, "1 second")
-    salted = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
-    came = F.col(STEP).alias("came")
-    parents = arrivals.dropna(subset="parent").select("parent", "parent_key", salted, "since", came)
     lines = arrivals.dropna(subset="staged_id").select(*_LINE, *_FOUND.values(), STEP)
-    has_order, has_product = F.col(_FOUND[ORDERS.name]), F.col(_FOUND[PRODUCTS.name])
-
-    def meeting(waiting: DataFrame, wanted: DataFrame) -> DataFrame:
-        awaited = {
-            "parent": F.when(has_order, PRODUCTS.name).otherwise(ORDERS.name),
-            "parent_key": F.when(has_order, F.col(PRODUCTS.key)).otherwise(F.col(ORDERS.key)),
-            "salt": F.pmod(F.hash("staged_id"), SALTS),
-        }
-        met = waiting.withColumns(awaited).join(wanted, list(awaited)).where(F.col(STEP) <= F.col("came"))
-        return met.withColumns({"released_by": F.greatest("released_by", "since"), STEP: F.col("came")})
-
-    with_order = meeting(lines.where(~has_order & ~has_product), parents.where(F.col("parent") == ORDERS.name))
-    with_order = with_order.withColumn(_FOUND[ORDERS.name], F.lit(True)).select(lines.columns)
-    return meeting(lines.where(has_order | has_product).union(with_order), parents).select(_LINE)
+    every_salt, came = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"), F.col(STEP).alias("came")
+
+    def once_it_has(spec: TableSpec) -> DataFrame:
+        parents = arrivals.where(F.col("parent") == spec.name)
+        parents = parents.select(F.col("parent_key").alias(spec.key), every_salt, "since", came)
+        waiting = lines.where(~F.col(_FOUND[spec.name])).withColumn("salt", F.pmod(F.hash("staged_id"), SALTS))
+        met = waiting.join(parents, [spec.key, "salt"]).where(F.col(STEP) <= F.col("came"))
+        met = met.withColumn("released_by", F.greatest("released_by", "since"))
+        return lines.where(_FOUND[spec.name]).select(_LINE).union(met.select(_LINE))
+
+    with_product = once_it_has(PRODUCTS).selectExpr("staged_id", "released_by AS since")
+    with_both = once_it_has(ORDERS).join(with_product, "staged_id")
+    return with_both.withColumn("released_by", F.greatest("released_by", "since")).select(_LINE)

@@ -9,8 +9,8 @@ its questions through a folder to a side stream that has a checkpoint of its own
     <folder>/done/<step>/       earlier steps, moved out of the inbox so that watching it stays cheap
 
 The step reached is published with the main stream's batch. A batch that is run again therefore finds its questions
-delivered and its answers written, and nothing enters the state that has not been published. As for
-publishing, renaming a folder has to be atomic.
+delivered and its answers written, and nothing enters the state that has not been published. Like publishing,
+this needs an atomic rename of folders.
 """
 
 from __future__ import annotations

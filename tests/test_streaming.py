@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from random import Random
 from urllib.parse import urlparse
 
 import pytest
@@ -15,6 +17,7 @@ from tablewright.plans.loading import load_staged
 from tablewright.plans.numbering import last_issued
 from tablewright.plans.violations import REJECTED_STAGED_ROWS, REJECTED_STOCK_CHANGES
 from tablewright.plans.writes import delete_rows
+from tablewright.queries import streams
 from tablewright.session import temporary_settings
 from tablewright.shop import (
     CUSTOMERS,
@@ -35,7 +38,23 @@ from tablewright.streaming.loading import (
 )
 from tablewright.streaming.side_streams import SideStream
 from tablewright.streaming.stock import STOCK_LEVELS, daily_refusals, follow_refusals, follow_stock_levels
-from tests.support import NOW, THEN, by_key, customer, frame, line, order, product, staged, tiny_shop, values
+from tests.support import (
+    NOW,
+    THEN,
+    bag,
+    by_key,
+    customer,
+    frame,
+    line,
+    order,
+    product,
+    records,
+    run_sql,
+    staged,
+    tiny_shop,
+    values,
+    write_data_folder,
+)
 
 
 class Crashing(Database):
@@ -143,7 +162,7 @@ def test_keys_stay_dense_and_emails_unique_across_batches(deliver):
         return [person | {"staged_id": key, "email": email} for key, email in emails.items()]
 
     deliver(load, STAGED_ROWS_SCHEMA, customers({1: None, 2: "a"}))
-    database = deliver(load, STAGED_ROWS_SCHEMA, customers({3: "a", 4: "b"}))
+    database = deliver(load, STAGED_ROWS_SCHEMA, customers({2: "a", 3: "a", 4: "b"}) * 2)
     assert by_key(database.read("customers").where("customer_id > 3"), "customer_id", "email") == {4: "a", 5: "b"}
     assert by_key(database.read(REJECTED_STAGED_ROWS), "staged_id", "rule") == {1: "not_null", 3: "unique"}
 
@@ -271,6 +290,26 @@ def test_waiting_lines_live_in_the_join_and_parents_leave_it_again(spark, shop,
     assert by_key(shop.read(RELEASED_LINES), "staged_id", "released_by") == {1: 20, 2: 40, 21: 40}
 
 
+def test_lines_are_released_in_whichever_order_they_and_their_parents_arrive(spark, tmp_path):
+    random = Random(0)
+    rows = [*(order(key, 1) for key in range(200, 230)), *map(product, range(20, 50))]
+    rows += [line(random.randrange(200, 232)) | {"product_id": random.randrange(10, 52)} for _ in range(400)]
+    arrivals = numbered(1, *random.sample(rows, len(rows)), *rows[:10])
+    tables = {name: records(table) for name, table in tiny_shop(spark).items()}
+    folder = write_data_folder(tmp_path, **tables, staged_rows=arrivals)
+    expected = run_sql(folder, streams.STREAM_LINES_AWAITING_PARENTS_SQL)[1]
+    assert bag(streams.stream_lines_awaiting_parents(spark, folder)) == Counter(expected)
+
+
+def test_the_lines_that_wait_for_one_parent_are_released_by_many_tasks(spark, shop):
+    for rows in (numbered(1, *[line(103)] * 2000), numbered(5000, order(103, 1))):
+        run_batch(spark, shop, follow_lines_with_parents, STAGED_ROWS_SCHEMA, rows)
+    answers = spark.read.parquet(f"{shop.root}/streams/{WAITING_LINES}-*/answers/0")
+    per_task = values(answers.groupBy(F.input_file_name()).count(), "count")
+    assert shop.read(RELEASED_LINES).count() == sum(per_task) == 2000 and max(per_task) < 700
+    assert shop.read(WAITING_LINES).isEmpty()
+
+
 def test_a_waiting_line_follows_what_other_jobs_do_to_its_parents(spark, shop):
     def load(first: int, *rows: dict) -> None:
         run_batch(spark, shop, follow_lines_with_parents, STAGED_ROWS_SCHEMA, numbered(first, *rows))

@@ -25,7 +25,7 @@ from tablewright.plans.violations import ConstraintViolation, require_none
 from tablewright.queries.listing import all_queries
 from tablewright.session import build_session, few_rows
 from tablewright.shop import SHOP
-from tablewright.sources.indexed import IndexedTable, lay_out_for_indexes
+from tablewright.sources.indexed import IndexedTable, lay_out_for_indexes, refresh_layouts
 from tablewright.sources.shop_data import ShopData
 
 
@@ -87,7 +87,11 @@ def _create_index(data: ShopData, options: Namespace) -> int:
 def _lay_out(data: ShopData, options: Namespace) -> int:
     """Rewrite the tables of one database so that lookups by their declared indexes skip most files."""
     database = _fleet(data, options).create(options.database_id)
-    lay_out_for_indexes(database, {spec.name: Layout.of(spec) for spec in SHOP if options.table in (None, spec.name)})
+    if options.refresh:
+        print("laid out again:", *refresh_layouts(database))
+    else:
+        specs = [spec for spec in SHOP if options.table in (None, spec.name)]
+        lay_out_for_indexes(database, {spec.name: Layout.of(spec) for spec in specs})
     return 0
 
 
@@ -217,7 +221,9 @@ def _parser() -> ArgumentParser:
 
     lay_out = add("lay-out", _lay_out)
     lay_out.add_argument("database_id")
-    lay_out.add_argument("--table", choices=tables, help="only this table")
+    which = lay_out.add_mutually_exclusive_group()
+    which.add_argument("--table", choices=tables, help="only this table")
+    which.add_argument("--refresh", action="store_true", help="only the tables whose layout later writes have worn")
 
     find = add("find", _find)
     find.add_argument("database_id")

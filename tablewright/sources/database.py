@@ -118,8 +118,11 @@ class Database:
             raise LookupError(f"{table} has been appended to or patched, so it is no longer one folder")
         return Folder(folder["path"], StructType.fromJson(entry["schema"]))
 
+    def paths(self, table: str) -> list[str]:
+        return [folder["path"] for folder in self._entry(table)["folders"]]
+
     def size(self, table: str) -> int:
-        return sum(self.files.size(folder["path"]) for folder in self._entry(table)["folders"])
+        return sum(map(self.files.size, self.paths(table)))
 
     def unrecorded(self, table: str, rows: DataFrame, key: str) -> DataFrame:
         """Those of `rows` whose key the table does not hold; all of them if there is no such table yet."""

@@ -8,6 +8,7 @@ are also handed to the Parquet reader, which then skips row groups by their stat
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import asdict
 from math import ceil
 from typing import Any
 
@@ -43,7 +44,7 @@ def lay_out_for_indexes(database: Database, layouts: Mapping[str, Layout], min_z
     """Rewrite tables in these layouts, and publish them together. Until then the old files serve all readers.
 
     No row or column changes, so other jobs read and write such a table like any other. Lookups stay right after
-    later writes, but they look at all rows written since; lay the table out again once those are many.
+    later writes, but they look at all rows written since; `refresh_layouts` takes care of those.
     """
     written = side_by_side(database.spark, lambda table: _write(database, table, layouts[table], min_zones), layouts)
     database.publish(
@@ -52,13 +53,30 @@ def lay_out_for_indexes(database: Database, layouts: Mapping[str, Layout], min_z
     )
 
 
+def refresh_layouts(database: Database, stale_share: float = 0.1) -> list[str]:
+    """Lay out again the tables that have more than this share of their bytes outside their zones, and name them."""
+    stale = {}
+    for table in database.table_names:
+        if saved := database.value(_layout_of(table)):
+            later = [path for path in database.paths(table) if path != saved["rows"]["path"]]
+            if later and sum(map(database.files.size, later)) > stale_share * database.size(table):
+                stale[table] = Layout(**saved["declared"])
+    if stale:
+        lay_out_for_indexes(database, stale)
+    return list(stale)
+
+
 class IndexedTable:
-    """Lookups in a table or an index of a database. Without a layout they give the same rows, but open every file."""
+    """Lookups in a table or an index of a database. Without a layout they give the same rows, but open every file.
+
+    The zones' files are listed once, so keep the object for as many lookups as there are.
+    """
 
     def __init__(self, database: Database, table: str):
         self.database, self.table = database, table
         self._layout: dict[str, Any] = database.value(_layout_of(table), {})
-        self._types = dict(database.read(table).dtypes)
+        self._zoned = self._folder("rows") if self._layout else None
+        self._types = dict(self._table_with(self._zoned).dtypes)
 
     def equal_to(
         self, column: str, requests: DataFrame, argument: str | None = None, dialect: Dialect = POSTGRES
@@ -90,15 +108,20 @@ class IndexedTable:
 
     def _within(self, column: str, ranges: DataFrame, condition: Column | str = "true") -> DataFrame:
         """The table without the zones that lie outside all ranges, and without laid-out rows that fail a condition."""
-        layout, spark = self._layout, self.database.spark
-        if not layout:
-            return self.database.read(self.table)
-        scan = Folder(layout["path"], StructType.fromJson(layout["schema"])).read(spark)
-        if column in layout["clustered"]:
-            zones = Folder(layout["map_path"], StructType.fromJson(layout["map_schema"])).read(spark)
-            wanted = overlapping_zones(zones.select(ZONE, f"{column}.*"), layout["zones"], ranges.toDF("low", "high"))
+        layout, scan = self._layout, self._zoned
+        if column in layout.get("clustered", []):
+            zones = self._folder("zone_map").select(ZONE, f"{column}.*")
+            wanted = overlapping_zones(zones, layout["zones"], ranges.toDF("low", "high"))
             scan = scan.join(F.broadcast(wanted), ZONE, "left_semi")
-        return self.database.read(self.table, {layout["path"]: scan.where(condition)})
+        return self._table_with(scan and scan.where(condition))
+
+    def _table_with(self, scan: DataFrame | None) -> DataFrame:
+        """The table with all later writes, but with this scan in place of its laid-out files."""
+        return self.database.read(self.table, scan and {self._layout["rows"]["path"]: scan})
+
+    def _folder(self, name: str) -> DataFrame:
+        saved = self._layout[name]
+        return Folder(saved["path"], StructType.fromJson(saved["schema"])).read(self.database.spark)
 
     def _among_few(self, values: DataFrame) -> Column:
         """That a column has one of the values of this frame's only column, if they are few. Otherwise just true."""
@@ -114,21 +137,20 @@ def _layout_of(table: str) -> str:
     return f"layout.{table}"
 
 
-def _write(database: Database, table: str, layout: Layout, min_zones: int) -> tuple[Folder, dict[str, Any]]:
+def _write(database: Database, table: str, declared: Layout, min_zones: int) -> tuple[Folder, dict[str, Any]]:
     rows, path = database.read(table), database.new_path(table)
     row_count, files = rows.count(), max(ceil(database.size(table) / FILE_BYTES), min_zones)
-    zones, lenient, layout = min(files, MAX_ZONES), list(layout.lenient), layout.in_files()
+    zones, lenient, layout = min(files, MAX_ZONES), list(declared.lenient), declared.in_files()
     zoned = into_zones(rows.select("*", *map(folded, lenient)), layout, row_count, zones, ceil(files / zones))
     pushed_values = min(max(files, MIN_PUSHED_VALUES), MAX_PUSHED_VALUES)
     filters = _bloom_filters(layout, ceil(row_count / files), READ_IN_VAIN / pushed_values)
     zoned.write.options(**filters).parquet(path, partitionBy=ZONE)
     mapped = database.write(table, zone_map(Folder(path, zoned.schema).read(database.spark), layout.leading_columns))
     return Folder(path, rows.schema), {
-        "path": path,
-        "schema": zoned.schema.jsonValue(),
+        "rows": {"path": path, "schema": zoned.schema.jsonValue()},
+        "zone_map": {"path": mapped.path, "schema": mapped.schema.jsonValue()},
+        "declared": asdict(declared),
         "zones": zones,
-        "map_path": mapped.path,
-        "map_schema": mapped.schema.jsonValue(),
         "clustered": layout.leading_columns if row_count else [],
         "lenient": lenient,
         "pushed_values": pushed_values,

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 
 import pytest
@@ -13,10 +14,12 @@ from tests.support import tiny_shop, write_data_folder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    # Hadoop starts a process for every file that it creates, and this is the cheapest way to start one.
+    spawning = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
     settings = {
         # The tests run thousands of tiny jobs, on which large memory pages and long plan descriptions are wasted.
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m {spawning}",
         "spark.buffer.pageSize": "1m",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.artifact.isolation.enabled": "false",

@@ -18,7 +18,7 @@ from tablewright.operators.zones import ZONE, Layout, overlapping_zones
 from tablewright.plans.writes import delete_rows, merge_rows
 from tablewright.shop import CUSTOMERS, ORDERS, PRODUCTS, SHOP, USERS
 from tablewright.sources import indexed
-from tablewright.sources.indexed import IndexedTable, lay_out_for_indexes
+from tablewright.sources.indexed import IndexedTable, lay_out_for_indexes, refresh_layouts
 from tests.support import NOW, bag, by_key, final_plan, frame, scanned, values
 
 ROWS, FILES = 64_000, 64
@@ -156,7 +156,7 @@ def test_lookups_stay_right_after_any_later_write_and_with_several_files_in_a_zo
         found = IndexedTable(shop, "customers").equal_to("last_name", frame(spark, "last_name string", [("Roy",)]))
         return values(found, "customer_id")
 
-    assert called_roy() == [1]
+    assert called_roy() == [1] and refresh_layouts(shop) == []
     shop.publish(append={"customers": frame(spark, "customer_id long, last_name string", [(4, "Roy")])})
     merge_rows(shop, "customers", frame(spark, "customer_id long, last_name string", [(2, "Roy")]), NOW)
     delete_rows(shop, "customers", F.col("customer_id") == 1)
@@ -165,8 +165,10 @@ def test_lookups_stay_right_after_any_later_write_and_with_several_files_in_a_zo
         2: "Roy",
         3: "Cole",
     }
+    assert refresh_layouts(shop, stale_share=0.9) == []
     shop.compact("customers")
     assert called_roy() == [2, 4]
+    assert refresh_layouts(shop, stale_share=0.9) == ["customers"] and called_roy() == [2, 4]
 
 
 def test_a_layout_that_fails_leaves_all_tables_as_they_were(shop):

@@ -40,7 +40,7 @@ MAX_NUMBERED_WORDS = (1 << 21) - 1
 MAX_TOKEN_BYTES = 64
 
 # What a task holds at a time: text while it counts, and keys while it merges.
-COUNTED_BYTES = 1 << 23
+COUNTED_BYTES = 1 << 22
 SHARD_KEYS = 1 << 22
 
 # One shuffle divides a task's keys by at most so many more bits, or its filters would become tiny.

@@ -2,11 +2,15 @@
 
 The benchmark's windows are broadcast as hashes, and the documents are scanned in place. Only windows whose
 hash is in that set leave their task, to be compared with the benchmark's words themselves.
+
+Many items may share a window, such as their instructions. So a hit carries just a digest of its window's items,
+and a document looks the items up once for each digest that it has.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Callable, Collection
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +25,7 @@ WINDOW_WORDS = 10
 # A benchmark with more windows than this is scanned for in several passes, each with its own broadcast.
 MAX_BROADCAST_WINDOWS = 2_000_000
 
-# A window is hashed in full only where so many of its first words open some window of the benchmark.
+# A window is hashed in full only where so many of its first words, or all it has, open some window of the benchmark.
 OPENING_WORDS = 4
 
 # Every ASCII character but letters and digits separates words. Java looks listed characters up in one table,
@@ -41,7 +45,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     items count once. Documents with null or repeated ids are searched like any other, and long ones
     whole. An empty benchmark hits nothing, no rows give no rows, and columns with the added names are replaced.
     """
-    found = with_facts(docs.withColumn("n_words", _count_words()), _findings(docs, benchmark, window_words))
+    findings = _findings(docs, benchmark, window_words, _spans_and_items)
+    found = with_facts(docs.withColumn("n_words", _count_words()), findings)
     return found.withColumns(
         {
             "n_hit": F.coalesce("n_hit", F.lit(0)),
@@ -55,7 +60,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows without any hit, unchanged."""
     key = unused_name()
-    contaminated = _findings(docs, benchmark, window_words).select(F.col(KEY).alias(key))
+    contaminated = _findings(docs, benchmark, window_words, lambda hits, _: hits.select(KEY).distinct().toDF(key))
     return lookup(docs.withColumn(key, row_key()), contaminated, key, "left_anti").drop(key)
 
 
@@ -78,8 +83,8 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int =
     # A leading space makes sure of part 1, and the one-element array lets the text be split only once.
     parts = F.regexp_extract_all(F.concat(F.lit(" "), whole_text()), F.lit(f"(?:^|{WORD})[{SEPARATORS}]*"), 0)
     text = F.when(spans.isNull(), F.col("text")).otherwise(F.transform(F.array(parts), rejoin)[0])
-    findings = _findings(docs, benchmark, window_words).select(KEY, F.col("spans").alias(name))
-    return with_text(with_facts(docs, findings), text).drop(name)
+    findings = _findings(docs, benchmark, window_words, lambda hits, _: _spans(hits))
+    return with_text(with_facts(docs, findings.select(KEY, F.col("spans").alias(name))), text).drop(name)
 
 
 def _words() -> Column:
@@ -104,63 +109,84 @@ def _window() -> Column:
     return F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ").alias("window")
 
 
-def _findings(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    """The `n_hit`, `spans` and `item_ids` of each contaminated row."""
+def _findings(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, summarise: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """What `summarise` makes of the hits (key, start, length, item_set) and of the members (item_set, item_id)."""
     with Scratch(docs.sparkSession) as scratch:
-        windows = scratch.keep(_benchmark_windows(benchmark, window_words))
-        count, shortest = windows.agg(F.count("*"), F.min("length")).first()
+        item_windows = scratch.keep(_item_windows(benchmark, window_words))
+        windows = scratch.keep(item_windows.groupBy("window", "length").agg(_item_set()))
+        count, sizes = windows.agg(F.count("*"), F.collect_set(F.least("length", F.lit(OPENING_WORDS)))).first()
         passes = max(ceil(count / MAX_BROADCAST_WINDOWS), 1)
         shares = (windows.where(F.pmod(F.xxhash64("window"), F.lit(passes)) == number) for number in range(passes))
-        opening_words = min(shortest or 1, OPENING_WORDS)
-        suspects = union_all([scratch.keep(_scan(docs, share, opening_words)) for share in shares])
-        return materialize(_summarise(lookup(suspects, windows, "window", "inner")))
+        suspects = union_all([scratch.keep(_scan(docs, share, sizes or [OPENING_WORDS])) for share in shares])
+        hits = lookup(suspects, windows, "window", "inner").drop("window")
+        examples = windows.groupBy("item_set").agg(F.min("window").alias("window"))
+        return materialize(summarise(hits, lookup(item_windows, examples, "window", "inner")["item_set", "item_id"]))
 
 
-def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each distinct `window`, its `length` in words, and the `items` that have it."""
+def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each `item_id` with each of its distinct windows, and that one's `length` in words."""
     items = benchmark.select(F.col("item_id").cast("string"), _words()).where(F.size("words") > 0)
     return (
         items.withColumn("length", F.least(F.size("words"), F.lit(window_words)))
         .select("*", _starts(F.col("length")))
-        .groupBy(_window(), "length")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+        .select("item_id", _window(), "length")
+        .distinct()
     )
 
 
-def _scan(docs: DataFrame, windows: DataFrame, opening_words: int) -> DataFrame:
-    """The `start` and text of each `window` of a document whose hash is among those of `windows`."""
+def _item_set() -> Column:
+    """An aggregate of 128 bits that stands for a set of distinct items, however many they are."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low"))
+    return F.struct(*halves).alias("item_set")
 
-    def opening(words: Column, start: Column) -> Column:
-        return F.xxhash64(*(F.get(words, start + step) for step in range(opening_words))).alias("opening")
 
-    openings = windows.select(opening(F.split("window", " "), F.lit(0)), "length").distinct()
+def _scan(docs: DataFrame, windows: DataFrame, opening_sizes: Collection[int]) -> DataFrame:
+    """The `start` and text of each `window` of a document whose hash is among those of `windows`."""
     hashes = windows.select(F.xxhash64("window").alias("hash"))
+    opened = _opened_windows(docs, windows, opening_sizes)
+    return opened.join(F.broadcast(hashes), F.xxhash64("window") == F.col("hash"), "left_semi")
+
+
+def _opened_windows(docs: DataFrame, windows: DataFrame, opening_sizes: Collection[int]) -> DataFrame:
+    """The documents' windows that open like one of `windows`. A short one does not shorten the others' openings."""
+
+    def opening(words: Column, start: Column, size: int) -> Column:
+        # Places beyond the last word are null, and leave the hash as it is.
+        return F.xxhash64(*(F.get(words, start + step) for step in range(size)))
+
+    known = opening(F.split("window", " "), F.lit(0), OPENING_WORDS).alias("opening")
+    own = [opening(F.col("words"), F.col("start"), size) for size in sorted(opening_sizes)]
     return (
         docs.select(row_key(), _words())
-        .select("*", _starts(opening_words))
-        .select("*", opening(F.col("words"), F.col("start")))
-        .join(F.broadcast(openings), "opening")
+        .select("*", _starts(min(opening_sizes)))
+        .withColumn("opening", own[0] if len(own) == 1 else F.explode(F.array(*own)))
+        .join(F.broadcast(windows.select(known, "length").distinct()), "opening")
         .where(F.col("start") + F.col("length") <= F.size("words"))
         .select(KEY, "start", _window())
-        .join(F.broadcast(hashes), F.xxhash64("window") == F.col("hash"), "left_semi")
     )
 
 
-def _summarise(hits: DataFrame) -> DataFrame:
-    """Merge each row's overlapping or touching hits into spans. A row has at most one hit per word and length."""
-    hits = hits.select(KEY, "start", (F.col("start") + F.col("length")).alias("end"), "items").distinct()
+def _spans(hits: DataFrame) -> DataFrame:
+    """Merge each row's overlapping or touching hits into `spans`. A row has at most one hit per word and length."""
+    hits = hits.select(KEY, "start", (F.col("start") + F.col("length")).alias("end")).distinct()
     in_order = Window.partitionBy(KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opened = hits.withColumn("opens", F.col("start") > F.coalesce(reached, F.lit(-1)))
-    all_items = F.array_distinct(F.flatten(F.collect_set("items")))
     return (
         opened.withColumn("span", F.count_if("opens").over(in_order))
         .groupBy(KEY, "span")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), all_items.alias("items"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy(KEY)
         .agg(
             F.sum(F.col("end") - F.col("start")).alias("n_hit"),
             F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
-            F.sort_array(all_items).alias("item_ids"),
         )
     )
+
+
+def _spans_and_items(hits: DataFrame, members: DataFrame) -> DataFrame:
+    items = lookup(hits.select(KEY, "item_set").distinct(), members, "item_set")
+    listed = items.groupBy(KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return _spans(hits).join(listed, KEY)

@@ -76,6 +76,29 @@ def test_spans_are_cut_from_long_and_repeated_rows_and_other_columns_stay(spark)
 
 def test_the_scan_stays_in_the_jvm_and_shuffles_no_document(spark):
     windows = frame(spark, "window string, length int", [("a b", 2)])
-    plan = final_plan(decontamination._scan(documents(spark, ["a b c"]), windows, 2))
+    plan = final_plan(decontamination._scan(documents(spark, ["a b c"]), windows, [2]))
     assert plan.count("BroadcastHashJoin") == 2 and not re.search("Python|Arrow|Pandas", plan)
     assert all("opening" in step for step in plan.splitlines() if "hashpartitioning" in step)
+
+
+def test_a_one_word_item_does_not_let_more_of_the_long_windows_through(spark):
+    windows = frame(spark, "window string, length int", [("the sum of two and two", 6), ("zebra", 1)])
+    docs = documents(spark, ["the cat and the dog " * 200 + "saw a zebra do the sum of two and three"])
+    opened = decontamination._opened_windows(docs, windows, [1, 4])
+    assert values(opened, "window") == ["the sum of two and three", "zebra"]
+
+
+def test_instructions_that_all_items_share_are_looked_up_once_per_document(spark):
+    instructions = " ".join(f"rule{number}" for number in range(40))
+    items = [(number, f"{instructions} question{number}") for number in range(500)]
+    texts = [f"{instructions} then " * 20, items[7][1], "rule31 " + items[8][1].split("rule31")[1], "nothing"]
+    docs, benchmark = documents(spark, texts), frame(spark, ITEMS, items)
+
+    found = by_key(find_contamination(docs, benchmark), "doc_id", "n_hit", "item_ids")
+    pairs = decontamination._findings(
+        docs, benchmark, 10, lambda hits, members: hits.drop("start").distinct().join(members, "item_set")
+    )
+
+    every_item = sorted(str(number) for number, _ in items)
+    assert found == {0: (800, every_item), 1: (41, every_item), 2: (10, ["8"]), 3: (0, [])}
+    assert pairs.count() == 500 + 501 + 1

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from typing import NamedTuple
 
@@ -32,6 +32,13 @@ SIGNATURE_BYTES = {
     **{"ES256": [64], "ES256K": [64], "ES384": [96], "ES512": [132], "EdDSA": [64, 114]},
 }
 
+# The size of a private number on each curve that a JSON web key can name, and the sizes of an RSA modulus.
+SCALAR_BYTES = {
+    **{"P-256": 32, "P-384": 48, "P-521": 66, "secp256k1": 32},
+    **{"Ed25519": 32, "Ed448": 57, "X25519": 32, "X448": 56},
+}
+MODULUS_BYTES = range(64, 2050)
+
 
 class Malformed(ValueError):
     """The bytes are not of the format that was tried."""
@@ -74,6 +81,33 @@ def is_pgp_secret_key(content: bytes) -> bool:
     return False
 
 
+def is_putty_key(key_type: str, is_encrypted: bool, public: bytes, private: bytes) -> bool:
+    """Whether both blocks are filled by strings of declared lengths, or the private one by blocks of ciphertext."""
+    with suppress(Malformed):
+        fields = _ssh_strings(public)
+        _require(len(fields) > 1 and fields[0] == key_type.encode() and private)
+        return len(private) % 16 == 0 if is_encrypted else all(_ssh_strings(private))
+    return False
+
+
+def is_rsa_key(parts: Mapping[str, bytes]) -> bool:
+    """Whether the modulus `n`, the exponents `e` and `d` and, if given, the primes `p` and `q` fit together."""
+    size = len(parts.get("n", b""))
+    if size not in MODULUS_BYTES or any(len(parts.get(name, b"")) > size for name in "edpq"):
+        return False
+    n, e, d, p, q = (int.from_bytes(parts.get(name, b"")) for name in "nedpq")
+    return bool(n & e & d & 1) and e > 1 and d < n < d * d and (p * q == n or p == q == 0)
+
+
+def web_key_kind(key_type: str | None, curve: str | None, parts: Mapping[str, bytes]) -> str | None:
+    """What a JSON web key with these decoded members is. A public key is no credential."""
+    if key_type == "RSA" and is_rsa_key(parts):
+        return "rsa_key"
+    if key_type in ("EC", "OKP") and len(parts.get("d", b"")) == len(parts.get("x", b"")) == SCALAR_BYTES.get(curve):
+        return "ec_key"
+    return "symmetric_key" if key_type == "oct" and len(parts.get("k", b"")) >= 16 else None
+
+
 def token_kind(parts: Sequence[bytes]) -> str | None:
     """What the decoded parts of a compact web token make. An unsigned or cut-off token is no credential."""
     try:
@@ -142,6 +176,14 @@ def _elements(content: memoryview) -> list[tuple[int, memoryview]]:
     return found
 
 
+def _ssh_strings(content: bytes) -> list[memoryview]:
+    """The strings, each after its length, that fill `content` exactly."""
+    reader, found = _Reader(content), []
+    while not reader.is_done:
+        found.append(reader.ssh_string())
+    return found
+
+
 def _der_key(reader: _Reader, may_wrap: bool = True) -> str:
     tag, content = reader.der_element()
     _require(tag == SEQUENCE and content)

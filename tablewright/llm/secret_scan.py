@@ -2,7 +2,8 @@
 
 Spelling finds assigned passwords, access key ids and long hexadecimal strings. Private keys and web tokens
 are reported only once `key_formats` has confirmed their structure, whether they stand in PEM armour, as bare
-base64 or hexadecimal, inside a JSON string, or under further layers of encoding.
+base64 or hexadecimal, in the fields of a JSON, XML or PuTTY key, inside a JSON string, or under further layers
+of encoding.
 """
 
 from __future__ import annotations
@@ -42,6 +43,19 @@ _ARMOUR_FIELD = re.compile(r"^[ \t]*+(?:[A-Za-z-]++: .*|=[A-Za-z0-9+/]{4}[ \t\r]
 _LEGACY_CIPHER = re.compile(r"DEK-Info: [A-Z0-9-]+,((?:[0-9A-Fa-f]{16}){1,2})")
 _TOKEN = re.compile(r"(?<![\w-])(?=(e[wy][\w-]{10,}+(?:\.[\w-]*+){2,4}))", re.ASCII)
 
+# Keys whose numbers stand in named fields. A web key's quotes may be single or escaped, or missing around a name.
+_OBJECT = re.compile(r"\{[^{}]*+\}")
+_MEMBER = re.compile(r"""(?<![\w-])(\w{1,3})\\*+["']?\s*+:\s*+\\*+["']([\w-]++)=*+\\*+["']""", re.ASCII)
+_XML_KEY = re.compile(r"<RSAKeyValue>(?:\s*+<\w++>[^<]*+</\w++>)++\s*+</RSAKeyValue>")
+_XML_FIELD = re.compile(r"<(\w++)>([^<]*+)</")
+_XML_NAMES = {"Modulus": "n", "Exponent": "e", "D": "d", "P": "p", "Q": "q"}
+_PUTTY_BLOCK = r"Lines: \d++((?:\s++[A-Za-z0-9+/=]++(?!\S))++)"
+_PUTTY_KEY = re.compile(
+    rf"PuTTY-User-Key-File-\d: (\S++)[ \t\r]*+\n\s*+Encryption: (\S++)"
+    rf"\s++Comment:(?:(?!PuTTY-User-Key).)*+\s++Public-{_PUTTY_BLOCK}"
+    rf"(?:\s++(?:Key|Argon2)-\w++: \S++)*+\s++Private-{_PUTTY_BLOCK}\s++Private-MAC: [0-9a-f]{{40,64}}"
+)
+
 # Enough symbols, in either encoding, to see how a key begins.
 _HEAD_SYMBOLS = 32
 
@@ -135,7 +149,7 @@ def _confirmed(text: str) -> Iterator[Span]:
     """The keys and tokens of a text. One that is found in several ways is reported once, at its widest."""
     # Line breaks that a JSON string has escaped become real ones of the same width.
     text = text.replace("\\r", "  ").replace("\\n", " \n")
-    found = [*_armoured_keys(text), *_tokens(text)]
+    found = [*_armoured_keys(text), *_web_keys(text), *_xml_keys(text), *_putty_keys(text), *_tokens(text)]
     for encoding in (_BASE64, _HEX):
         found += [span for run in encoding.runs.finditer(text) for span in _encoded_secrets(run, encoding)]
     reached = 0
@@ -145,9 +159,13 @@ def _confirmed(text: str) -> Iterator[Span]:
             yield span
 
 
+def _from_base64_lines(lines: str) -> bytes:
+    return _from_base64("".join(_BASE64.lines.findall(lines)))
+
+
 def _armoured_keys(text: str) -> Iterator[Span]:
     for block in _ARMOUR.finditer(text):
-        content = _from_base64("".join(_BASE64.lines.findall(_ARMOUR_FIELD.sub("", block[2]))))
+        content = _from_base64_lines(_ARMOUR_FIELD.sub("", block[2]))
         if key := key_formats.leading_key(content):
             yield Span(key.kind, *block.span())
         elif key_formats.is_pgp_secret_key(content):
@@ -158,6 +176,28 @@ def _armoured_keys(text: str) -> Iterator[Span]:
                 yield Span("encrypted_key", *block.span())
 
 
+def _web_keys(text: str) -> Iterator[Span]:
+    for match in (match for match in _OBJECT.finditer(text) if "kty" in match[0]):
+        members = dict(_MEMBER.findall(match[0]))
+        parts = {name: _from_base64(value) for name, value in members.items()}
+        if kind := key_formats.web_key_kind(members.get("kty"), members.get("crv"), parts):
+            yield Span(kind, *match.span())
+
+
+def _xml_keys(text: str) -> Iterator[Span]:
+    for match in _XML_KEY.finditer(text):
+        fields = dict(_XML_FIELD.findall(match[0]))
+        if key_formats.is_rsa_key({name: _from_base64_lines(fields.get(tag, "")) for tag, name in _XML_NAMES.items()}):
+            yield Span("rsa_key", *match.span())
+
+
+def _putty_keys(text: str) -> Iterator[Span]:
+    for match in _PUTTY_KEY.finditer(text):
+        key_type, cipher, *blocks = match.groups()
+        if key_formats.is_putty_key(key_type, cipher != "none", *map(_from_base64_lines, blocks)):
+            yield Span("putty_key", *match.span())
+
+
 def _tokens(text: str) -> Iterator[Span]:
     for match in _TOKEN.finditer(text):
         parts = match[1].split(".")

@@ -79,6 +79,30 @@ KEYS = [
 SIGNED = token({"alg": "HS256", "typ": "JWT"}, b'{"sub": "nobody"}', noise(32))
 LEGACY_FIELDS = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{noise(16).hex().upper()}\n\n"
 
+# Two well-known Mersenne primes make a modulus that anyone can factor.
+P, Q = 2**521 - 1, 2**607 - 1
+NUMBERS = {"n": P * Q, "e": 65537, "d": pow(65537, -1, (P - 1) * (Q - 1)), "p": P, "q": Q}
+PARTS = {name: number.to_bytes((number.bit_length() + 7) // 8) for name, number in NUMBERS.items()}
+ARGON_FIELDS = f"Key-Derivation: Argon2id\nArgon2-Memory: 8192\nArgon2-Salt: {noise(16).hex()}\n"
+
+
+def web_key(**members: str | bytes) -> str:
+    return json.dumps(members, default=lambda content: base64.urlsafe_b64encode(content).decode().rstrip("="))
+
+
+def xml_key(**parts: bytes) -> str:
+    tags = {name: {"n": "Modulus", "e": "Exponent"}.get(name, name.upper()) for name in parts}
+    fields = "".join(f"\n  <{tags[name]}>{wrapped(part)}</{tags[name]}>" for name, part in parts.items())
+    return f"<RSAKeyValue>{fields}\n</RSAKeyValue>"
+
+
+def putty_key(private: bytes, cipher: str = "none", fields: str = "", key_type: str = "ssh-ed25519") -> str:
+    return (
+        f"PuTTY-User-Key-File-3: {key_type}\nEncryption: {cipher}\nComment: made up\n"
+        f"Public-Lines: 2\n{wrapped(strings(b'ssh-ed25519', noise(32)))}\n"
+        f"{fields}Private-Lines: 1\n{wrapped(private)}\nPrivate-MAC: {noise(32).hex()}"
+    )
+
 
 def confirmed(text: str) -> list[tuple[str, str]]:
     return [(span.kind, text[span.start : span.end]) for span in scan(text) if span.confirmed]
@@ -109,9 +133,39 @@ def test_tokens_and_armour_are_confirmed_by_their_headers_and_lengths(kind, writ
     assert confirmed(f"See.eyewitnesses.{written}. Next") == [(kind, written)]
 
 
+@pytest.mark.parametrize(
+    "kind, key",
+    [
+        ("rsa_key", web_key(kty="RSA", kid="made up", **PARTS)),
+        ("rsa_key", web_key(kty="RSA", n=PARTS["n"], e=PARTS["e"], d=PARTS["d"]).replace('"', "'")),
+        ("ec_key", web_key(kty="EC", crv="P-384", x=noise(48), y=noise(48), d=noise(48))),
+        ("ec_key", re.sub(r'"(\w+)":', r"\n \1:", web_key(kty="OKP", crv="Ed25519", x=noise(32), d=noise(32)))),
+        ("symmetric_key", web_key(kty="oct", k=noise(16))),
+        ("rsa_key", xml_key(**PARTS)),
+        ("putty_key", putty_key(strings(noise(32)))),
+        ("putty_key", putty_key(noise(48), "aes256-cbc", ARGON_FIELDS)),
+    ],
+    ids=lambda value: value[:13],
+)
+def test_a_key_in_named_fields_is_found_as_it_is_in_a_json_string_and_encoded(kind, key):
+    for written in (key, key.replace("\n", "\r\n"), json.dumps(key)[1:-1], encoded(key)):
+        assert confirmed(f'🌿 {{"keys": [{written}]}}') == [(kind, written)]
+
+
 @pytest.mark.parametrize(
     "written",
     [
+        web_key(kty="RSA", n=PARTS["n"], e=PARTS["e"]),
+        web_key(kty="RSA", **PARTS | {"q": PARTS["p"]}),
+        web_key(kty="EC", crv="P-256", x=noise(32), y=noise(32)),
+        web_key(kty="EC", crv="P-256", x=noise(32), y=noise(32), d="your-key-here"),
+        web_key(kty="EC"),
+        web_key(kty="oct", k="changeme"),
+        xml_key(n=PARTS["n"], e=PARTS["e"]),
+        xml_key(**PARTS | {"p": noise(66)}),
+        putty_key(noise(36)),
+        putty_key(noise(47), "aes256-cbc"),
+        putty_key(strings(noise(32)), key_type="ssh-rsa"),
         armoured("RSA PRIVATE KEY", noise(600)),
         armoured("RSA PRIVATE KEY", RSA[:-1]),
         armoured("RSA PRIVATE KEY", noise(601), LEGACY_FIELDS),
@@ -142,7 +196,11 @@ def test_random_and_cut_off_bytes_are_no_keys_and_garbled_ones_raise_nothing():
 
 
 @pytest.mark.parametrize(
-    "unit", ["a", "eyJhbGciOiJIUzI1NiJ9.", "token ", "-----BEGIN A-----", "M" * 64 + "\n", encoded(KEYS[4][1]) + "\n"]
+    "unit",
+    [
+        *("a", "eyJhbGciOiJIUzI1NiJ9.", "token ", "-----BEGIN A-----", "M" * 64 + "\n", encoded(KEYS[4][1]) + "\n"),
+        *('{"kty": ', "<RSAKeyValue><D>", "PuTTY-User-Key-File-2: a Encryption: none Comment: "),
+    ],
 )
 def test_long_repetitive_texts_are_scanned_quickly(unit):
     began = time.process_time()

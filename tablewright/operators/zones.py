@@ -92,6 +92,12 @@ def zone_map(zoned: DataFrame, columns: Sequence[str]) -> DataFrame:
     return zoned.groupBy(ZONE).agg(*ends)
 
 
+def beyond_prefix(prefix: Column) -> Column:
+    """A value that sorts after every text that starts with the prefix, and before any later text."""
+    # No text has this byte.
+    return F.concat(prefix.cast("binary"), F.lit(b"\xff")).cast("string")
+
+
 def overlapping_zones(zones: DataFrame, zone_count: int, ranges: DataFrame) -> DataFrame:
     """The zones that overlap at least one of any number of ranges. Both have a `low` and an inclusive `high`.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from tablewright.functions.times import moment
 from tablewright.operators import lookups
 from tablewright.operators.indexes import Comparison, Index
 from tablewright.operators.joins import union_all
-from tablewright.operators.zones import Layout
+from tablewright.operators.read_costs import cost_summary, file_ranges
+from tablewright.operators.zones import Layout, beyond_prefix
 from tablewright.plans.indexing import create_index
 from tablewright.plans.migrations import NewColumn, add_columns
 from tablewright.plans.schema_changes import CreateIndex, CreateTable, SchemaChangelog, ledger_of
@@ -23,7 +25,7 @@ from tablewright.plans.writes import delete_rows, merge_rows
 from tablewright.queries import AS_OF
 from tablewright.queries.changelog import PRODUCTION
 from tablewright.queries.lookups import ORDERS_BY_CUSTOMER_STATUS_SQL, ORDERS_IN_DATE_RANGE_SQL, customer_matches_sql
-from tablewright.session import few_rows, no_rows, together
+from tablewright.session import few_rows, no_rows, side_by_side, together
 from tablewright.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SESSIONS_SCHEMA, SHOP
 from tablewright.sources.database import Database
 from tablewright.sources.indexed import IndexedTable, lay_out_for_indexes
@@ -41,6 +43,14 @@ SHOP_INDEXES = [
     CreateIndex(15, Index("products_by_name", "products", ["product_name"])),
 ]
 
+# The kinds of request that a clustered column serves, each with its table and that column.
+CLUSTERED_LOOKUPS = {
+    "last_name": ("customers", "last_name"),
+    "product_name": ("products", "product_name"),
+    "customer_orders": ("orders", "customer_id"),
+    "order_lines": ("order_items", "order_id"),
+}
+
 
 def _laid_out(data: ShopData, *names: str, lenient: Sequence[str] = ()) -> list[IndexedTable]:
     database = data.working_copy(*names)
@@ -151,6 +161,30 @@ SELECT 'customer' AS found_by, * FROM ({ORDERS_BY_CUSTOMER_STATUS_SQL})
 UNION ALL BY NAME SELECT 'date' AS found_by, * FROM ({ORDERS_IN_DATE_RANGE_SQL})"""
 
 
+def lookup_costs_by_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what the application's requests have to read, in the 'stored' files and in the 'indexed' layout.
+
+    One row for each of the two and each `kind` of request that a clustered column serves: the files that a single
+    request cannot skip by their ranges, on average and at most, and their mean share of the table's rows.
+    """
+    data = ShopData(spark, data_dir)
+    database = data.working_copy(*(spec.name for spec in SHOP))
+    lay_out_for_indexes(database, {spec.name: Layout.of(spec) for spec in SHOP})
+    layouts = {"stored": data.shop_tables(), "indexed": database.read_all(database.table_names)}
+
+    def measure(case: tuple[str, str]) -> DataFrame:
+        kind, layout = case
+        table, column = CLUSTERED_LOOKUPS[kind]
+        requests = data.requests(kind)
+        low = F.col(column if column in requests.columns else "search_text")
+        ranges = requests.select(low, beyond_prefix(low) if kind == "product_name" else low).toDF("low", "high")
+        labels = {"kind": kind, "table_name": table, "column_name": column, "layout": layout}
+        summary = cost_summary(file_ranges(layouts[layout][table], column), ranges)
+        return summary.select(*(F.lit(label).alias(name) for name, label in labels.items()), "*")
+
+    return union_all(side_by_side(spark, measure, product(CLUSTERED_LOOKUPS, layouts)))
+
+
 def changelog_build_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a database from changesets that create its tables and, once these are filled, their indexes.
 

@@ -19,7 +19,16 @@ from pyspark.sql.types import StructType
 from tablewright.dialects import POSTGRES, Dialect
 from tablewright.functions.text import comparison_key
 from tablewright.operators.joins import lookup
-from tablewright.operators.zones import ZONE, Layout, folded, folded_name, into_zones, overlapping_zones, zone_map
+from tablewright.operators.zones import (
+    ZONE,
+    Layout,
+    beyond_prefix,
+    folded,
+    folded_name,
+    into_zones,
+    overlapping_zones,
+    zone_map,
+)
 from tablewright.session import side_by_side
 from tablewright.sources.database import Database
 from tablewright.sources.files import Folder
@@ -102,9 +111,7 @@ class IndexedTable:
 
     def near_prefixes(self, column: str, requests: DataFrame, argument: str) -> DataFrame:
         """The rows of the zones in which the column can start with the `argument` of some request."""
-        # No text has this byte, so it sorts after every continuation.
-        beyond = F.concat(F.col(argument).cast("binary"), F.lit(b"\xff")).cast("string")
-        return self._within(column, requests.select(argument, beyond))
+        return self._within(column, requests.select(argument, beyond_prefix(F.col(argument))))
 
     def _within(self, column: str, ranges: DataFrame, condition: Column | str = "true") -> DataFrame:
         """The table without the zones that lie outside all ranges, and without laid-out rows that fail a condition."""

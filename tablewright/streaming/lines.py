@@ -7,15 +7,14 @@ a batch needs is in Spark's state, so it reads no table and writes only the rows
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
-from pyspark.sql.streaming.stateful_processor import MapState
+from pyspark.sql.streaming.stateful_processor import ListState
 
 from tablewright.functions.money import as_order_total, exact_amount
 from tablewright.operators.diffs import pack
@@ -34,7 +33,9 @@ _VERSION = ["line", "change_seq", "order_id", "quantity", "cents"]
 
 # Stored lines enter the state in bundles of about so many, and about so many bundles share a key of the state.
 BUNDLE_LINES = 64
-GROUP_BUNDLES = 4096
+GROUP_BUNDLES = 128
+# Changed lines get an entry each, and are bundled too once a key has more than so many of those.
+MAX_LOOSE_ENTRIES = 64
 _STATE_SHAPE = f"state_shape.{CURRENT_TOTALS}"
 
 
@@ -89,7 +90,9 @@ def _gains(database: Database, lines: DataFrame, changes: DataFrame) -> DataFram
     """
     bundles, groups = database.run_on_latest(lambda: _state_shape(database, lines))
     bundle = F.pmod(F.xxhash64("line"), bundles).alias("bundle")
-    bundled = _versions(lines, "0", "quantity").groupBy(bundle).agg(F.flatten(F.collect_list(F.array(*_VERSION))))
+    # A task holds few lines of any one bundle, so gathering them before the shuffle would only add work.
+    dealt = _versions(lines, "0", "quantity").select("*", bundle).repartition("bundle")
+    bundled = dealt.groupBy("bundle").agg(F.flatten(F.collect_list(F.array(*_VERSION))))
     stored = opening_stream(database, "counted_lines", bundled.toDF("bundle", "stored"))
 
     def latest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,9 +100,11 @@ def _gains(database: Database, lines: DataFrame, changes: DataFrame) -> DataFram
 
     # Reducing each Arrow batch first keeps a line with very many changes from flooding its task.
     offered = _versions(changes, "change_seq", "if(op = 'delete', 0, quantity)")
-    rows = union_all([offered.mapInPandas(latest, offered.schema).select("*", bundle), stored], fill_missing=True)
-    grouped = rows.withColumn("group", F.col("bundle") % groups).groupBy("group")
-    moves = grouped.transformWithState(_superseding(), "order_id long, quantity long, cents long", "Update", "None")
+    offered = offered.mapInPandas(latest, offered.schema).select(bundle, F.array(*_VERSION), F.lit(False))
+    rows = offered.union(stored.select("*", F.lit(True))).toDF("bundle", "versions", "stored")
+    grouped = rows.select((F.col("bundle") % groups).alias("group"), "versions", "stored").groupBy("group")
+    move = "order_id long, quantity long, cents long"
+    moves = grouped.transformWithStateInPandas(_superseding(), move, "Update", "None")
     return moves.selectExpr("order_id", "quantity * CAST(cents AS DECIMAL(10, 0)) * 0.01 AS line_sum")
 
 
@@ -116,34 +121,62 @@ def _superseding() -> StatefulProcessor:
     """The class is local so that it travels by value: Spark also loads it where this library is not installed."""
     width = len(_VERSION)
 
+    def stacked(parts: Iterable[np.ndarray]) -> np.ndarray:
+        """Runs of versions as one matrix, with a row per version."""
+        return np.concatenate([np.empty(0, np.int64), *parts], axis=None, dtype=np.int64).reshape(-1, width)
+
+    def read(state: ListState) -> list[np.ndarray]:
+        return [np.frombuffer(entry, np.int64) for (entry,) in state.get()]
+
+    def entries(parts: Iterable[np.ndarray]) -> list[tuple[bytes]]:
+        return [(part.astype(np.int64, casting="safe").tobytes(),) for part in parts]
+
+    def newest(versions: np.ndarray) -> np.ndarray:
+        """The position of each line's version with the highest `change_seq`; of copies, the first."""
+        order = np.lexsort((~versions[:, 1], versions[:, 0]))
+        return order[np.unique(versions[order, 0], return_index=True)[1]]
+
+    def of_lines(versions: np.ndarray, lines: np.ndarray) -> np.ndarray:
+        found = versions[np.isin(versions[:, 0], lines)]
+        return found[newest(found)]
+
     class Superseding(StatefulProcessor):
-        """A change reads and writes its own line's entry of `changed`. Only a line's first change reads `stored`."""
+        """Each call to the state is a round trip to the JVM, so all the changes of a group share a few calls."""
 
         def init(self, handle: StatefulProcessorHandle) -> None:
-            self.stored = handle.getMapState("stored", "bundle long", "versions binary")
-            self.changed = handle.getMapState("changed", "line long", "versions binary")
-
-        def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-            offers = {}
-            for *version, bundle, stored, _ in rows:
-                if stored is not None:
-                    self.stored.updateValue((bundle,), (array("q", stored).tobytes(),))
-                else:
-                    offers[bundle, version[0]] = max(version, offers.get((bundle, version[0]), version))
-            read_bundle = lru_cache(maxsize=1)(self.read)
-            for (bundle, line), new in sorted(offers.items()):
-                old = self.read(self.changed, line).get(line)
-                if old and old[1] >= new[1]:
-                    continue
-                self.changed.updateValue((line,), (array("q", new).tobytes(),))
-                for sign, version in ((-1, old or read_bundle(self.stored, bundle).get(line)), (1, new)):
-                    if version:
-                        _, _, order_id, quantity, cents = version
-                        yield Row(order_id=order_id, quantity=quantity, cents=sign * cents)
-
-        def read(self, state: MapState, key: int) -> dict[int, array]:
-            """The versions in an entry, by line."""
-            numbers = array("q", *(state.getValue((key,)) or ()))
-            return {numbers[start]: numbers[start : start + width] for start in range(0, len(numbers), width)}
+            self.stored = handle.getListState("stored", "versions binary")
+            self.changed = handle.getListState("changed", "versions binary")
+
+        def handleInputRows(
+            self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object
+        ) -> Iterator[pd.DataFrame]:
+            offers = stacked([])
+            for frame in rows:
+                versions, stored = frame["versions"].to_numpy(), frame["stored"].to_numpy(bool)
+                if stored.any():
+                    self.stored.appendList(entries(versions[stored]))
+                offers = stacked([offers, *versions[~stored]])
+                offers = offers[newest(offers)]
+            if len(offers):
+                old, new = self.supersede(offers)
+                moves = np.concatenate([old[:, 2:] * (1, 1, -1), new[:, 2:]])
+                yield pd.DataFrame(moves, columns=["order_id", "quantity", "cents"])
+
+        def supersede(self, offers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Save the offers that are not outdated. Returns the versions that they replace, and themselves."""
+            saved = read(self.changed)
+            changed = stacked(saved)
+            both = stacked([changed, offers])
+            winners = newest(both)
+            new = both[winners[winners >= len(changed)]]
+            starts = range(0, len(winners), BUNDLE_LINES)
+            if len(saved) + len(new) > len(starts) + MAX_LOOSE_ENTRIES:
+                self.changed.put(entries(both[winners[start : start + BUNDLE_LINES]] for start in starts))
+            elif len(new):
+                self.changed.appendList(entries(new))
+            old = of_lines(changed, new[:, 0])
+            if len(first_changed := np.setdiff1d(new[:, 0], old[:, 0])):
+                old = stacked([old, of_lines(stacked(read(self.stored)), first_changed)])
+            return old, new
 
     return Superseding()

@@ -5,8 +5,11 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -28,7 +31,14 @@ from tablewright.shop import (
     STOCK_CHANGES_SCHEMA,
 )
 from tablewright.streaming.feeds import UNTIL_CAUGHT_UP, follow, play_feed
-from tablewright.streaming.lines import BUNDLE_LINES, CURRENT_TOTALS, REPLICA, follow_replica, follow_totals
+from tablewright.streaming.lines import (
+    BUNDLE_LINES,
+    CURRENT_TOTALS,
+    REPLICA,
+    _superseding,
+    follow_replica,
+    follow_totals,
+)
 from tablewright.streaming.loading import (
     RELEASED_LINES,
     SALTS,
@@ -334,6 +344,55 @@ def test_a_change_writes_only_its_own_lines_entry_of_the_state(spark, shop, gap)
     assert by_key(shop.read(CURRENT_TOTALS).where("touched"), "order_id", "total_amount") == {100: 19_990, 101: 20}
 
 
+def test_a_large_batch_of_changes_enters_the_state_in_bundles(spark, shop):
+    columns = "id AS order_item_id", "100L AS order_id", "1 AS quantity", "decimal(1) AS unit_price"
+    shop.publish(replace={"order_items": spark.range(20_000).selectExpr(*columns)})
+
+    def run(changes) -> tuple[int, dict]:
+        states = run_batch(spark, shop, follow_totals, LINE_CHANGES_SCHEMA, list(changes)).lastProgress.stateOperators
+        (written,) = (state.numRowsUpdated for state in states if "transform" in state.operatorName)
+        return written, by_key(shop.read(CURRENT_TOTALS).where("touched"), "order_id", "total_amount")
+
+    written, totals = run(change(2**62 + 2 * key + 1, "update", key, 101, 2) for key in range(5000, 25_000))
+    assert written < 3 * 20_000 // BUNDLE_LINES and totals == {100: 5000, 101: 40_000}
+
+    outdated = [change(2**62 + 2 * key, "update", key, 102) for key in range(5000, 25_000)]
+    deletes = [change(2**62 + 100_000 + key, "delete", key, 101) for key in range(4990, 5010)]
+    assert run(outdated + deletes) == (20, {100: 4990, 101: 39_980, 102: 0})
+
+
+def test_superseded_versions_cancel_out_and_leave_the_state():
+    def list_state(*_) -> Mock:
+        saved = []
+
+        def put(entries) -> None:
+            saved[:] = entries
+
+        return Mock(get=saved.copy, appendList=saved.extend, put=put)
+
+    processor, random, sums = _superseding(), Random(0), Counter()
+    processor.init(Mock(getListState=list_state))
+
+    def offer(versions: list[list[int]], stored: bool) -> None:
+        rows = pd.DataFrame({"versions": list(np.array(versions)), "stored": stored})
+        for moves in processor.handleInputRows((0,), iter([rows[:1], rows[1:]]), None):
+            for order_id, quantity, cents in moves.to_numpy():
+                sums[order_id] += quantity * cents
+
+    offer([[key, 0, 0, 1, 100] for key in range(200)], stored=True)
+    feed = [[random.randrange(300), seq, *random.choices(range(9), k=3)] for seq in range(-2000, 2000)]
+    latest = {}
+    for size in [1, 5, 40, 400] * 10:
+        batch = random.choices(feed, k=size)
+        offer(batch, stored=False)
+        for version in batch:
+            latest[version[0]] = max(version, latest.get(version[0], version))
+        expected = Counter({0: -100 * sum(key < 200 for key in latest)})
+        for _, _, order_id, quantity, cents in latest.values():
+            expected[order_id] += quantity * cents
+        assert sums == expected and len(processor.changed.get()) < 70
+
+
 def played(database, feed) -> list[list[int]]:
     batches = []
 

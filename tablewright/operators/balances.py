@@ -35,16 +35,22 @@ class _Outcome(NamedTuple):
     highest: float
 
 
-def bounded_balance(moves: DataFrame, account: str, order_by: Sequence[str], floor: int, ceiling: int) -> DataFrame:
+def bounded_balance(
+    moves: DataFrame, account: str, order_by: Sequence[str], floor: int, ceiling: int, cut_by: DataFrame | None = None
+) -> DataFrame:
     """Add `accepted` and the `balance` after each move.
 
     A move has its account's `opening` balance and a `delta`. It is refused, and changes nothing, if
     its delta is null or would leave the balance below `floor` or above `ceiling`.
+    `cut_by` may give a cheaper frame with the moves' accounts and ordering columns, from which to choose the slices.
     """
-    slices, has_delta = Slices(moves, order_by, within=[account]), F.col("delta").isNotNull()
+    slices = Slices(moves if cut_by is None else cut_by, order_by, within=[account])
+    has_delta = F.col("delta").isNotNull()
     summed = slices.running_sum(moves.withColumn("accepted", has_delta), F.col("delta"), "balance")
     summed = materialize(summed.withColumn("balance", F.col("opening") + F.col("balance")))
     crossing = summed.where(has_delta & ~F.col("balance").between(floor, ceiling)).select(account).distinct()
+    # Knowing their size, Spark broadcasts a few such accounts before it has shuffled all moves to meet them.
+    crossing = materialize(crossing)
     contested = lookup(summed.select(moves.columns), crossing, account, "left_semi")
 
     walker = _Walker(account, order_by, floor, ceiling)

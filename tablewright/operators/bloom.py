@@ -25,8 +25,13 @@ def bloom_semi_join(rows: DataFrame, row_hash: Column, hashes: DataFrame, count:
 
     If even the largest filter would let most others through, none is built and all rows stay.
     """
+    return bloom_split(rows, row_hash, hashes, count)[0]
+
+
+def bloom_split(rows: DataFrame, row_hash: Column, hashes: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that `bloom_semi_join` keeps, and those that it drops."""
     if count * LEAST_BITS_PER_KEY > 8 * MAX_FILTER_BYTES:
-        return rows
+        return rows, rows.where("false")
     words = PAGE_WORDS * max(ceil(min(count * MOST_BITS_PER_KEY / 64, MAX_FILTER_BYTES / 8) / PAGE_WORDS), 1)
     marks = min(round(0.45 * 64 * words / max(count, 1)), 6)
 
@@ -48,4 +53,5 @@ def bloom_semi_join(rows: DataFrame, row_hash: Column, hashes: DataFrame, count:
     )
     word = F.pmod(row_hash, words)
     is_marked = F.get("_words", (word % PAGE_WORDS).cast("int")).bitwiseAND(mask(row_hash)) == mask(row_hash)
-    return rows.join(F.broadcast(pages), (page(word) == F.col("_page")) & is_marked, "left_semi")
+    passes = (page(word) == F.col("_page")) & is_marked
+    return rows.join(F.broadcast(pages), passes, "left_semi"), rows.join(F.broadcast(pages), passes, "left_anti")

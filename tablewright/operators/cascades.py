@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.logic import or_false
-from tablewright.operators.joins import lookup
+from tablewright.operators.joins import lookup, lookup_sparse
 from tablewright.schema import Tables, TableSpec, references_to
-from tablewright.sources.scratch import Scratch
+from tablewright.sources.scratch import Scratch, materialize
 
 REMOVED_AT = "removed_at"
 
@@ -26,8 +26,8 @@ def mark_removals(
     while a row refers to its target through a key that does not cascade and outlives that step.
     Null, unknown and repeated keys do nothing.
 
-    The keys that cascade are kept in `scratch`. Each level is then computed once, and Spark knows its
-    size in time to broadcast a small one instead of shuffling the whole child table.
+    The keys that go are kept in `scratch`. Each level is then computed once, and the rows that stay
+    are not shuffled.
     """
     names = {spec.name for spec in specs}
     for spec in specs:
@@ -54,9 +54,9 @@ def mark_removals(
         for link in spec.foreign_keys:
             if link.cascade and link.parent.name in names:
                 gone = removed(marked(link.parent)).select(link.parent.key, REMOVED_AT).toDF(link.column, "step")
-                rows = _take_earlier_step(lookup(rows, scratch.keep(gone), link.column))
+                rows = _take_earlier_step(lookup_sparse(rows, scratch.keep(gone), link.column))
         if spec.name in deletes:
-            rows = _take_earlier_step(rows.join(permitted_deletes(spec), spec.key, "left"))
+            rows = _take_earlier_step(lookup_sparse(rows, scratch.keep(permitted_deletes(spec)), spec.key))
         return rows
 
     return {spec.name: marked(spec) for spec in specs}
@@ -99,11 +99,28 @@ def mark_orphans(tables: Tables, specs: Sequence[TableSpec]) -> dict[str, DataFr
     """
     marked = {}
     for spec in specs:
-        rows = tables[spec.name].withColumn("orphaned", F.lit(False))
-        columns = rows.columns
-        for link in spec.foreign_keys:
-            parents = marked[link.parent.name].select(link.parent.key, "orphaned").toDF(link.column, "_parent")
-            lost = F.col(link.column).isNotNull() & F.coalesce("_parent", F.lit(True))
-            rows = lookup(rows, parents, link.column).withColumn("orphaned", F.col("orphaned") | lost).select(columns)
-        marked[spec.name] = rows
+        parents = {
+            link.column: marked[link.parent.name].select(link.parent.key, "orphaned") for link in spec.foreign_keys
+        }
+        marked[spec.name] = with_orphaned(tables[spec.name], parents)
+    return marked
+
+
+def with_orphaned(rows: DataFrame, parents: Tables, references: DataFrame | None = None) -> DataFrame:
+    """Add `orphaned` to the rows. By referring column, `parents` has each parent's key and whether it is orphaned.
+
+    Only the distinct references are joined to the parents, and a row with exactly one sound parent is not shuffled.
+    `references` may give a cheaper frame with the same values in the referring columns.
+    """
+    marked = rows.withColumn("orphaned", F.lit(False))
+    for column, keys in parents.items():
+        named = (rows if references is None else references).select(column).dropna().distinct()
+        irregular = (
+            named.join(keys.toDF(column, "_lost"), column, "left")
+            .fillna(True, "_lost")
+            .withColumn("_parents", F.count("*").over(Window.partitionBy(column)))
+            .where("_lost OR _parents > 1")
+        )
+        marked = lookup_sparse(marked, materialize(irregular.drop("_parents")), column)
+        marked = marked.withColumn("orphaned", F.col("orphaned") | or_false("_lost")).drop("_lost")
     return marked

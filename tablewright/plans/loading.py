@@ -19,7 +19,7 @@ from tablewright.functions.times import moment
 from tablewright.operators.constraints import conform, faulty, well_formed
 from tablewright.operators.diffs import pack
 from tablewright.operators.inserts import INSERTED_AT, judge_inserts
-from tablewright.operators.joins import lookup, union_all
+from tablewright.operators.joins import lookup, prefilter, union_all
 from tablewright.operators.mutations import as_stored_by
 from tablewright.operators.ordered import number_rows
 from tablewright.operators.totals import refresh_totals
@@ -103,7 +103,7 @@ class Load:
     def rejected(self) -> DataFrame:
         """The rejected rows as they were staged, with their `rule`."""
         rules = union_all(faulty(rows).select("staged_id", "rule") for rows in self.judged.values())
-        return self.staged.join(rules, "staged_id")
+        return prefilter(self.staged, rules, "staged_id", distinct=False).join(rules, "staged_id")
 
     def stored(self, spec: TableSpec) -> DataFrame:
         return self.known[spec.name] if self.known else self.database.read(spec.name)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tablewright.dialects import Dialect
 from tablewright.operators.cascades import mark_orphans
 from tablewright.operators.constraints import faulty, well_formed
+from tablewright.operators.joins import split_by_keys
 from tablewright.operators.line_changes import OPS, of_op
 from tablewright.operators.mutations import as_stored_by
 from tablewright.operators.statements import (
@@ -110,17 +111,20 @@ class Replay:
     def _change_lines_and_stock(self, scratch: Scratch, progress: dict) -> None:
         """Lines never touch stock, so these two feeds are judged side by side."""
         products, orders, lines = (self.database.read(spec.name) for spec in (PRODUCTS, ORDERS, ORDER_ITEMS))
+        # Most lines have no change. They are copied past all joins.
+        named, others = split_by_keys(lines, self.line_changes, ORDER_ITEMS.key, distinct=False)
+        named = scratch.keep(named)
         changes, calls = together(
             self.database.spark,
-            lambda: scratch.keep(judge_line_changes(self.line_changes, lines, orders, products)),
+            lambda: scratch.keep(judge_line_changes(self.line_changes, named, orders, products)),
             lambda: scratch.keep(judge_stock_calls(self.stock_changes, products)),
         )
         tables = {
-            ORDER_ITEMS.name: run_line_changes(lines, well_formed(changes)),
+            ORDER_ITEMS.name: run_line_changes(named, well_formed(changes)).unionByName(others),
             PRODUCTS.name: adjust_stock(products, well_formed(calls), self.now).select(products.columns),
         }
         if self.dialect.maintains_totals:
-            moves = scratch.keep(moves_of_changes(lines, well_formed(changes)))
+            moves = scratch.keep(moves_of_changes(named, well_formed(changes)))
             tables[ORDERS.name] = fire_total_triggers(orders, lines, moves, self.now)
         self.database.publish(
             replace=self._stored_form(tables),

@@ -9,12 +9,16 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators import duplicates, joins
-from tablewright.operators.joins import lookup, lookup_exploded
+from tablewright.operators import bloom, duplicates, joins
+from tablewright.operators.cascades import mark_orphans, mark_removals, with_orphaned
+from tablewright.operators.joins import lookup, lookup_exploded, lookup_sparse
+from tablewright.operators.statements import fire_total_triggers
 from tablewright.queries import lookups, totals
 from tablewright.queries.listing import all_queries, sql_of
 from tablewright.session import temporary_settings
-from tests.support import bag, by_key, final_plan, frame, run_sql
+from tablewright.shop import ORDERS, SHOP
+from tablewright.sources.scratch import Scratch
+from tests.support import NOW, bag, by_key, final_plan, frame, run_sql, shuffled_rows
 
 # Nothing is small enough to broadcast, and a few kilobytes make a partition large.
 AS_IF_HUGE = {
@@ -85,6 +89,57 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir,
         assert bag(query(spark, awkward_dir)) == Counter(run_sql(awkward_dir, sql_of(query))[1])
 
 
+@pytest.fixture
+def too_many_keys_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_MATCHES", 0)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.mark.usefixtures("too_many_keys_to_broadcast")
+def test_orphan_checks_and_cascades_leave_the_lines_that_stay_unshuffled(spark):
+    lines = spark.range(100_000).selectExpr("id AS order_item_id", "id div 100 AS order_id", "id % 10 AS product_id")
+    tables = {
+        "customers": spark.range(1, 100).toDF("customer_id"),
+        "products": spark.range(10).toDF("product_id"),
+        "orders": spark.range(1000).selectExpr("id AS order_id", "id % 100 AS customer_id"),
+        "order_items": lines,
+    }
+    checked = mark_orphans(tables, SHOP)["order_items"]
+    assert shuffled_rows(checked) < 10_000 and bag(checked, "orphaned") == {(True,): 1000, (False,): 99_000}
+
+    deletes = {"customers": frame(spark, "customer_id bigint, step bigint", [(7, 1)])}
+    marked = mark_removals(tables, SHOP, deletes, Scratch(spark))["order_items"]
+    assert shuffled_rows(marked) < 10_000 and bag(marked, "removed_at") == {(1,): 1000, (None,): 99_000}
+
+
+@pytest.mark.usefixtures("too_many_keys_to_broadcast")
+def test_total_triggers_shuffle_only_the_orders_that_they_refresh(spark):
+    orders = spark.range(50_000).selectExpr("id AS order_id", "decimal(0) AS total_amount")
+    orders = frame(spark, ORDERS.schema, []).unionByName(orders, allowMissingColumns=True)
+    lines = orders.selectExpr("order_id", "2 AS quantity", "decimal(1) AS unit_price")
+    moves = spark.range(10).selectExpr("id AS change_seq", "id AS order_id", "1 AS amount", "true AS holds_line")
+    refreshed = fire_total_triggers(orders, lines, moves, NOW)
+    assert shuffled_rows(refreshed) < 5000 and bag(refreshed, "total_amount") == {(3,): 10, (0,): 49_990}
+
+
+@pytest.mark.usefixtures("too_many_keys_to_broadcast")
+@pytest.mark.parametrize("filter_bytes", [2048, 8], ids=["crowded filter", "no filter"])
+def test_a_sparse_lookup_equals_a_plain_one_with_null_and_repeated_keys(spark, monkeypatch, filter_bytes):
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", filter_bytes)
+    rows = spark.range(30_000).selectExpr("nullif(id % 20000, 5) AS key", "id")
+    table = spark.range(5000).selectExpr("nullif(id % 4000, 6) AS key", "id AS value")
+    assert bag(lookup_sparse(rows, table, "key")) == bag(lookup(rows, table, "key"))
+
+
+def test_a_null_reference_is_no_orphan_and_a_repeated_parent_matches_as_in_a_join(spark):
+    rows = frame(spark, "key bigint", [(None,), (1,), (2,), (3,), (4,)])
+    parents = frame(spark, "id bigint, orphaned boolean", [(1, False), (2, False), (2, False), (3, True)])
+    expected = [(None, False), (1, False), (2, False), (2, False), (3, True), (4, True)]
+    assert bag(with_orphaned(rows, {"key": parents})) == Counter(expected)
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "GreaterThanOrEqual(order_date,2023-10-01" in final_plan(lookups.orders_in_date_range(spark, sample_dir))
